@@ -14,7 +14,8 @@ _SPACE = r"\s\p{Z}\x{FEFF}"
 NAME_PATTERN = rf"[A-Za-z{_SPACE}'-]+"
 EMAIL_PATTERN = rf"[^{_SPACE}@]+@[^{_SPACE}@]+\.[^{_SPACE}@]+"
 
-_FIRST_ACCENT, _LAST_ACCENT = "\u0300", "\u036f"
+# Unicode's block of combining diacritical marks.
+_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 
 
 def _base_letters() -> dict[str, str]:
@@ -22,7 +23,7 @@ def _base_letters() -> dict[str, str]:
     bases = {"ς": "σ"}
     for letter in map(chr, range(0xC0, 0x2000)):
         base, *marks = unicodedata.normalize("NFD", letter)
-        if letter.islower() and marks and all(_FIRST_ACCENT <= m <= _LAST_ACCENT for m in marks):
+        if letter.islower() and marks and all(mark in _ACCENTS for mark in marks):
             bases[letter] = base
     return bases
 
@@ -68,9 +69,8 @@ def name_key(name: str) -> str:
     Unlike a collated string, the key hashes and broadcasts as plain text, and it keeps apart names
     that differ in their kind of white space. ASCII names skip the accent handling.
     """
-    accents = quoted(f"[{_FIRST_ACCENT}-{_LAST_ACCENT}]")
-    letters, bases = quoted("".join(_BASE_LETTERS)), quoted("".join(_BASE_LETTERS.values()))
-    unaccented = f"translate(regexp_replace(lower({name}), {accents}, ''), {letters}, {bases})"
+    letters, bases = "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values())
+    unaccented = f"translate(lower({name}), {quoted(letters + _ACCENTS)}, {quoted(bases)})"
     return f"if(octet_length({name}) > length({name}), {unaccented}, lower({name}))"
 
 

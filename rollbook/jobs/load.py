@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.text import record_key, row_json
 from rollbook.operators.frames import extend
+from rollbook.operators.ordering import with_file_places
 from rollbook.plans import admission, grades, normalise
 from rollbook.plans.admission import REFUSED_FILES
 from rollbook.plans.roster import ROSTER_FORMAT, ROSTER_QUARANTINE, quarantine_rows
@@ -58,11 +59,12 @@ class RosterLoad:
     def events(self) -> list[DataFrame]:
         is_new = "if(is_new, 'inserted', 'existing')"
         row = f"if(raw IS NULL, NULL, {row_json(*POSITION, 'exported_at', 'raw.*')})"
+        outcomes, marks = with_file_places(self.outcomes), with_file_places(self.marks)
         events = [
             as_events(self.departments, "department", "department_name", is_new),
-            as_events(self.outcomes, "student", "student_id", "outcome", "reason", row),
+            as_events(outcomes, "student", "student_id", "outcome", "reason", row),
             as_events(self.subjects, "subject", "subject_id", is_new),
-            as_events(self.marks, "mark", record_key(*MARKS.key), "'inserted'"),
+            as_events(marks, "mark", record_key(*MARKS.key), "'inserted'"),
         ]
         if self.verdicts is not None:
             events.append(refusal_events(self.verdicts, "roster_file", "error_rule", "error_line"))

@@ -20,6 +20,16 @@ def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", *named(**expressions))
 
 
+def extend_apart(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """As :func:`extend`, but through a one-row generator, which splits a long chain of projections.
+
+    Spark compiles such a chain into one method, and the JVM only interprets methods of over 8,000
+    bytes. A generator starts a new method. Filters don't pass it either, so they can't make Spark
+    compute the expressions twice.
+    """
+    return rows.selectExpr("*", f"inline(array(struct({', '.join(named(**expressions))})))")
+
+
 def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per value of the key columns, with a column for each SQL aggregate."""
     return rows.groupBy(*keys).agg(*map(F.expr, named(**aggregates)))

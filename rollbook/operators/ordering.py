@@ -26,22 +26,34 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, keys, order, "max_by")
 
 
+def with_file_places(stored: DataFrame) -> DataFrame:
+    """Add ``_file`` and ``_place`` in it to all rows of a materialized table."""
+    return extend(stored, _file="_metadata.file_name", _place="_metadata.row_index")
+
+
 def _written_order(file_name: str) -> tuple[int, int, str]:
     return int(file_name.split("-")[1]), len(file_name), file_name
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:
-    """Add a column that counts the rows from 1 without gaps, in ``order`` if one is given.
+def number_by_places(placed: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Turn the file places of whole tables into numbers from 1; also return how many there are.
 
-    The rows are sorted across all tasks and written. A row's number is its place in its file plus
-    the sizes of the files before it, so it can't change when a task is retried.
+    A row's number is its place plus the sizes of the files before its own, so it can't change when
+    a task is retried. One count per file is collected.
     """
-    stored = materialize(rows.orderBy(*order) if order else rows)
-    if len(stored.inputFiles()) <= 1:
-        return extend(stored, **{name: "_metadata.row_index + 1"})
-    placed = extend(stored, _file="_metadata.file_name", _place="_metadata.row_index")
     sizes = dict(placed.groupBy("_file").count().collect())
     files = sorted(sizes, key=_written_order)
     starts = zip(files, accumulate(map(sizes.get, files), initial=1), strict=False)
-    offsets = literal_rows(rows.sparkSession, starts, "_file STRING, _start BIGINT")
-    return placed.join(offsets, "_file").selectExpr(*rows.columns, f"_start + _place AS {name}")
+    offsets = literal_rows(placed.sparkSession, starts, "_file STRING, _start BIGINT")
+    numbered = placed.join(offsets, "_file").selectExpr(
+        "* EXCEPT (_file, _place, _start)", f"_start + _place AS {name}"
+    )
+    return numbered, sum(sizes.values())
+
+
+def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add a column that counts the rows from 1 in ``order``, by a sort across all tasks."""
+    stored = materialize(rows.orderBy(*order))
+    if len(stored.inputFiles()) <= 1:
+        return extend(stored, **{name: "_metadata.row_index + 1"})
+    return number_by_places(with_file_places(stored), name)[0]

@@ -24,23 +24,35 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of partitions. A shuffle that names it isn't merged into fewer."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark sizes the rows at no more than ``spark.sql.autoBroadcastJoinThreshold``.
 
     Sizes of files are measured. Filters and aggregates get no credit and joins multiply, so
     materialize a derived table first if it is likely to be much smaller than its inputs.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= _broadcast_limit(rows)
+
+
+def _reads_little(rows: DataFrame) -> bool:
+    """Whether each input is small, so that no key can have too many rows for a task."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    limit = _broadcast_limit(rows)
+    return all(inputs.apply(n).stats().sizeInBytes() <= limit for n in range(inputs.size()))
 
 
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work; a large one has splits enough."""
-    if not is_small(rows):
+    if not _reads_little(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
@@ -50,7 +62,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
 
     It takes one pass over the key columns with a frequent-items sketch of fixed size.
     """
-    if rows.isStreaming or is_small(rows):
+    if rows.isStreaming or _reads_little(rows):
         return None
     digest = f"xxhash64({listed(f'CAST({key} AS STRING)' for key in keys)})"
     sketch = f"approx_top_k({digest}, {MAX_HOT_KEYS}, {_SKETCH_SIZE})"
@@ -70,7 +82,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     is_hot = None if is_small(table) else hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(table, list(keys), how)
-    salts = 4 * _shuffle_partitions(rows)
+    salts = 4 * shuffle_partitions(rows)
     salted = extend(rows, _salt=f"if({is_hot}, pmod(hash(*), {salts}), 0)")
     copied = extend(table, _salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -101,7 +113,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
             f"pmod(hash({listed(rows.columns)}), coalesce({own}, 1)) AS {own}_tile",
             f"explode(sequence(0, coalesce({other}, 1) - 1)) AS {other}_tile",
         )
-        return tiled.repartition(_shuffle_partitions(rows), *keys, *tiles)
+        return tiled.repartition(shuffle_partitions(rows), *keys, *tiles)
 
     tiles = ["_height_tile", "_width_tile"]
     down, across = place(left, "_height", "_width"), place(right, "_width", "_height")

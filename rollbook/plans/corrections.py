@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from rollbook.operators.dimensions import Dimension
-from rollbook.operators.frames import extend
 from rollbook.operators.groups import KeyGroups
 from rollbook.operators.ordering import last_per_key
 from rollbook.operators.skew import lookup

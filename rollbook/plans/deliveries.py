@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed, trimmed
-from rollbook.operators.frames import extend, summarise
+from rollbook.operators.frames import extend, literal_rows, summarise
 from rollbook.operators.groups import KeyGroups
 from rollbook.operators.ordering import first_per_key, last_per_key
 from rollbook.operators.similarity import edit_distance_join
@@ -34,8 +34,9 @@ def profile(roster: DataFrame, columns: tuple[str, ...] = ROSTER_FIELDS) -> Data
         filled="count(value)",
         padded="count_if(value != raw)",
     )
+    no_values = [(column, None, 0, 0, 0, 0) for column in columns]
     return summarise(
-        values,
+        values.union(literal_rows(roster.sparkSession, no_values, values.schema.toDDL())),
         ["column_name"],
         null_count="sum(cells - texts)",
         blank_count="sum(texts - filled)",

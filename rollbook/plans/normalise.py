@@ -2,21 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.text import name_key
+from rollbook.functions.text import name_key, trimmed
 from rollbook.operators.constraints import require_unique
 from rollbook.operators.dimensions import Dimension
 from rollbook.operators.frames import extend
 from rollbook.operators.merge import absent_from
-from rollbook.plans.roster import department_name, mark_slots
+from rollbook.plans.roster import mark_slots, storable_department
 from rollbook.tables import MARKS, POSITION
 
 DEPARTMENT = Dimension("department_id", "department_name", key="department_key")
 SUBJECT = Dimension("subject_id", "subject_name", key="subject_key", scope=("department_id",))
 
 
-def department_mentions(roster: DataFrame, *keep: str) -> DataFrame:
+def department_mentions(roster: DataFrame) -> DataFrame:
     """Each raw row's trimmed ``department`` and its ``department_key``, with nothing else typed."""
-    names = roster.selectExpr(*POSITION, *keep, f"{department_name('department')} AS department")
+    texts = roster.selectExpr(*POSITION, f"{trimmed('department')} AS text")
+    names = extend(texts, department=storable_department("text"))
     return extend(names, department_key=name_key("department"))
 
 

@@ -113,7 +113,7 @@ def differences(report: DataFrame, published: DataFrame) -> DataFrame:
                            ELSE 'differs' END AS status""",
             f"if(action = 'updated', concat_ws(',', {listed(differing)}), NULL) AS changed",
             "new.gpa AS current_gpa",
-            "old.gpa AS published_gpa",
+            "CAST(old.gpa AS DECIMAL(3,2)) AS published_gpa",
         )
     )
 

@@ -16,7 +16,7 @@ from rollbook.functions.text import (
     name_key,
     trimmed,
 )
-from rollbook.operators.frames import extend
+from rollbook.operators.frames import extend, extend_apart
 from rollbook.operators.groups import KeyGroups
 from rollbook.operators.rules import Rules
 from rollbook.operators.skew import spread
@@ -64,17 +64,11 @@ MARK_RULES = ("mark_range", "subject")
 STUDENT_RULES = tuple(name for name in ROSTER_RULES.names if name not in MARK_RULES)
 
 
-def department_name(text: str) -> str:
-    """A delivered department's trimmed name; null if it is blank or too long to store."""
-    name = trimmed(text)
+def storable_department(name: str) -> str:
+    """A trimmed department name; null if it is too long to store."""
     return f"if({fits(name, tables.DEPARTMENT_WIDTH)}, {name}, NULL)"
 
 
-def _mark(slot: int, prefix: str = "") -> str:
-    usual, fallback = f"{prefix}subject{slot}_marks", f"{prefix}subject{slot}_mark"
-    return f"coalesce({trimmed(usual)}, {trimmed(fallback)})"
-
-
 def _score(number: str) -> str:
     return f"if({number} BETWEEN {tables.MIN_SCORE} AND {tables.MAX_SCORE}, {number}, NULL)"
 
@@ -88,12 +82,14 @@ def with_one_mark_column(roster: DataFrame) -> DataFrame:
 
 def usable_marks(roster: DataFrame) -> DataFrame:
     """One row per slot with a subject and a numeric mark; ``score`` is null if out of range."""
-    slots = spread(roster, POSITION).selectExpr(
-        *POSITION,
-        *(f"{trimmed(f'subject{n}')} AS subject{n}" for n in SLOTS),
-        *(f"{_mark(n)} AS mark{n}" for n in SLOTS),
+    fields = (f"{trimmed(field)} AS {field}" for field in ROSTER_FORMAT.optional)
+    slots = unpivot_slots(
+        spread(roster, POSITION).selectExpr(*POSITION, *fields),
+        POSITION,
+        SLOTS,
+        subject="subject{}",
+        mark="coalesce(subject{0}_marks, subject{0}_mark)",
     )
-    slots = unpivot_slots(slots, POSITION, SLOTS, subject="subject{}", mark="mark{}")
     usable = slots.where(f"subject IS NOT NULL AND {is_decimal('mark')}")
     scored = extend(usable, number=leading_integer("mark"))
     return scored.selectExpr(*slots.columns, f"{_score('number')} AS score")
@@ -122,23 +118,20 @@ def check_fields(identified: DataFrame) -> DataFrame:
 
     ``subjectN`` is null unless slot N is usable.
     """
-    rows = extend(
-        identified,
-        **{name: trimmed(f"raw.{name}") for name in ("first_name", "last_name", "email")},
-        **{f"mark{n}": _mark(n, "raw.") for n in SLOTS},
-        department=department_name("raw.department"),
-        date_text=trimmed("raw.joining_date"),
-    )
-    rows = extend(
-        rows,
-        **{
-            f"subject{n}": f"if({is_decimal(f'mark{n}')}, {trimmed(f'raw.subject{n}')}, NULL)"
-            for n in SLOTS
-        },
-        **{f"number{n}": leading_integer(f"mark{n}") for n in SLOTS},
-        joining_date=calendar_date("date_text"),
+    fields = (f"{trimmed(f'raw.{field}')} AS {field}" for field in ROSTER_FIELDS[1:])
+    rows = identified.selectExpr("*", *fields)
+    rows = extend(rows, **{f"mark{n}": f"coalesce(subject{n}_marks, subject{n}_mark)" for n in SLOTS})
+    rows = rows.selectExpr(
+        *identified.columns,
+        "first_name",
+        "last_name",
+        "email",
+        f"{storable_department('department')} AS department",
+        f"{calendar_date('joining_date')} AS joining_date",
+        *(f"if({is_decimal(f'mark{n}')}, subject{n}, NULL) AS subject{n}" for n in SLOTS),
+        *(f"{leading_integer(f'mark{n}')} AS number{n}" for n in SLOTS),
     )
-    rows = extend(
+    rows = extend_apart(
         rows,
         **{f"subject_key{n}": name_key(f"subject{n}") for n in SLOTS},
         **{f"score{n}": _score(f"number{n}") for n in SLOTS},

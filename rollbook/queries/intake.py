@@ -2,42 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.jobs.load import refusal_events
-from rollbook.operators.skew import spread
-from rollbook.plans import admission, deliveries, grades, roster
-from rollbook.sources.delimited import DelimitedFormat
+from rollbook.jobs.read import read_grades, read_rosters
+from rollbook.plans import admission, deliveries, roster
 from rollbook.sources.snapshot import Snapshot
-from rollbook.tables import (
-    DEPARTMENTS,
-    GRADE_LINES,
-    POSITION,
-    ROSTER,
-    ROSTER_LINES,
-    STUDENTS,
-    Table,
-)
-
-
-def _checked_layouts(snapshot: Snapshot, lines: Table, kind: DelimitedFormat, entity: str) -> DataFrame:
-    with snapshot.journal().run("read") as run:
-        layouts = kind.layouts(snapshot[lines])
-        run.record(refusal_events(layouts, entity, "fault", "header_line"))
-    return layouts
+from rollbook.tables import DEPARTMENTS, GRADE_LINES, ROSTER, ROSTER_LINES, STUDENTS
 
 
 def read_roster_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Roster files of any layout as one table of trimmed fields; bad headers are logged."""
+    """Roster files of any layout as one table of trimmed fields; bad headers are reported."""
     snapshot = Snapshot(spark, folder)
-    layouts = _checked_layouts(snapshot, ROSTER_LINES, roster.ROSTER_FORMAT, "roster_file")
-    lines = spread(snapshot[ROSTER_LINES], POSITION)
-    return roster.with_one_mark_column(roster.ROSTER_FORMAT.rows(lines, layouts))
+    return read_rosters(snapshot[ROSTER_LINES], snapshot.journal())
 
 
 def read_grade_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of grade files as typed bands, each with its fault; bad headers are logged."""
+    """The lines of grade files as typed bands, each with its fault; bad headers are reported."""
     snapshot = Snapshot(spark, folder)
-    layouts = _checked_layouts(snapshot, GRADE_LINES, grades.GRADE_FORMAT, "grade_file")
-    return grades.parse_bands(snapshot[GRADE_LINES], layouts)
+    return read_grades(snapshot[GRADE_LINES], snapshot.journal())
 
 
 def roster_file_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,12 +50,14 @@ COLUMN_PROFILE = select(
         SELECT column_name, raw, {trim("raw")} AS value,
                count(value) OVER (PARTITION BY column_name, value) AS frequency
         FROM roster UNPIVOT INCLUDE NULLS (raw FOR column_name IN ({_FIELDS})))""",
-    """SELECT column_name, count(*) - count(raw) AS null_count,
+    f"""SELECT column_name, count(frequency) - count(raw) AS null_count,
         count(raw) - count(value) AS blank_count, count(value) AS filled_count,
         count(*) FILTER (raw != value) AS padded_count, count(DISTINCT value) AS distinct_count,
         max(length(value))::INTEGER AS max_length,
-        first(value ORDER BY frequency DESC, value) AS top_value, max(frequency) AS top_count
-    FROM cells GROUP BY column_name""",
+        first(value ORDER BY frequency DESC, value) AS top_value,
+        coalesce(max(frequency), 0) AS top_count
+    FROM (SELECT unnest({ROSTER_FIELDS}) AS column_name) LEFT JOIN cells USING (column_name)
+    GROUP BY column_name""",
 )
 
 QUALITY_BY_DEPARTMENT = select(

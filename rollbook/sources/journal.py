@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.text import quoted
 from rollbook.operators.frames import extend, literal_rows, union_all
-from rollbook.operators.ordering import number_rows
+from rollbook.operators.ordering import number_by_places, with_file_places
+from rollbook.scratch import materialize
 from rollbook.sources.folders import Folder
 from rollbook.sources.parquet_store import ParquetStore
 from rollbook.tables import AUDIT_TRAIL, Table
@@ -44,6 +45,7 @@ def as_events(
         f"{outcome} AS outcome",
         f"string({reason}) AS reason",
         f"string({payload}) AS payload",
+        *(column for column in ("_file", "_place") if column in rows.columns),
     )
 
 
@@ -79,11 +81,20 @@ class Run:
         self._notes = []
 
     def record(self, *events: DataFrame) -> None:
-        """Write the events that :func:`as_events` made, however many there are."""
-        numbered = number_rows(union_all(events), "number")
+        """Write the events that :func:`as_events` made, however many there are.
+
+        Events are numbered by their place in a file. Those made from rows ``with_file_places`` have
+        one already; the others are stored first.
+        """
+        placed = [frame for frame in events if "_file" in frame.columns]
+        if loose := [frame for frame in events if "_file" not in frame.columns]:
+            placed.append(with_file_places(materialize(union_all(loose))))
+        numbered, count = number_by_places(union_all(placed), "number")
+        if not count:
+            return
         stamped = extend(
             numbered,
-            seq=f"number + {self._reserve(numbered.count())}",
+            seq=f"number + {self._reserve(count)}",
             event_ts=f"TIMESTAMP_NTZ '{_now()}'",
             stage=quoted(self.stage),
         )

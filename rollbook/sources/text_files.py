@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.frames import extend, summarise
 from rollbook.operators.ordering import number_rows
-from rollbook.operators.skew import lookup
+from rollbook.operators.skew import lookup, shuffle_partitions
 from rollbook.scratch import materialize
 from rollbook.sources.folders import Folder
 
@@ -63,8 +63,9 @@ def read_text_files(spark: SparkSession, location: str) -> TextFiles:
 
 def write_text_files(lines: DataFrame, location: str) -> None:
     """Write numbered lines as one text file per ``file_id=N`` folder, a very long one in parts."""
+    part = F.expr(f"line_no DIV {_LINES_PER_PART}")
     (
-        lines.repartitionByRange("file_id", F.expr(f"line_no DIV {_LINES_PER_PART}"))
+        lines.repartitionByRange(shuffle_partitions(lines), "file_id", part)
         .sortWithinPartitions("file_id", "line_no")
         .select("file_id", "line")
         .write.partitionBy("file_id")
