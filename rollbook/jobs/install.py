@@ -27,11 +27,11 @@ def install(
     report: Store,
     journal: Journal,
     policy: Policy = Policy.STRICT,
-) -> PublishCounts:
-    """Create the tables, load the text files at two locations, and publish."""
+) -> tuple[DataFrame, PublishCounts]:
+    """Create the tables, load text files and publish; return the refused files and the counts."""
     create_tables(normalised, report)
-    load_files(rosters, grade_files, normalised, journal, policy)
-    return publish(normalised, report, journal)
+    refused = load_files(rosters, grade_files, normalised, journal, policy)
+    return refused, publish(normalised, report, journal)
 
 
 def rebuild(

@@ -4,14 +4,14 @@ Everything is decided before the first table is written, and students are writte
 student therefore has all their marks, and running a stopped load again finishes it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import record_key, row_json
-from rollbook.operators.frames import extend
+from rollbook.operators.frames import extend, union_all
 from rollbook.operators.ordering import with_file_places
 from rollbook.plans import admission, grades, normalise
 from rollbook.plans.admission import REFUSED_FILES
@@ -41,12 +41,22 @@ class Policy(StrEnum):
     QUARANTINE = "quarantine"
 
 
+def _refusals(files: DataFrame, fault: str, line: str) -> DataFrame:
+    refused = files.where(f"{fault} IS NOT NULL")
+    return refused.selectExpr("file_id", f"{fault} AS reason", f"{line} AS line_no")
+
+
+def _refusal_events(refusals: DataFrame, entity: str) -> DataFrame:
+    return as_events(refusals, entity, "file_id", "'rejected'", "reason", row_json("line_no"))
+
+
 @dataclass(frozen=True)
 class RosterLoad:
     """What a roster adds to the store.
 
     ``outcomes`` has a row per roster row. Under the strict policy it covers the loaded files only,
-    and ``verdicts`` has a row per file. Departments and subjects are all those used, with ``is_new``.
+    and ``verdicts`` has a row per file. Departments and subjects are all those in use, flagged with
+    ``is_new``. A roster that was read from text has the ``layouts`` of its files.
     """
 
     outcomes: DataFrame
@@ -55,44 +65,51 @@ class RosterLoad:
     subjects: DataFrame
     marks: DataFrame
     verdicts: DataFrame | None = None
+    layouts: DataFrame | None = None
+
+    def refusals(self) -> list[DataFrame]:
+        """The refused files, each with its reason and line."""
+        causes = (
+            (self.layouts, "fault", "header_line"),
+            (self.verdicts, "error_rule", "error_line"),
+        )
+        return [_refusals(files, fault, line) for files, fault, line in causes if files is not None]
 
     def events(self) -> list[DataFrame]:
         is_new = "if(is_new, 'inserted', 'existing')"
         row = f"if(raw IS NULL, NULL, {row_json(*POSITION, 'exported_at', 'raw.*')})"
         outcomes, marks = with_file_places(self.outcomes), with_file_places(self.marks)
-        events = [
+        return [
             as_events(self.departments, "department", "department_name", is_new),
             as_events(outcomes, "student", "student_id", "outcome", "reason", row),
             as_events(self.subjects, "subject", "subject_id", is_new),
             as_events(marks, "mark", record_key(*MARKS.key), "'inserted'"),
+            *(_refusal_events(files, "roster_file") for files in self.refusals()),
         ]
-        if self.verdicts is not None:
-            events.append(refusal_events(self.verdicts, "roster_file", "error_rule", "error_line"))
-        return events
 
 
 @dataclass(frozen=True)
 class GradeLoad:
-    """What grade files add to the store: their headers, all their bands, and the sound ones' fate."""
+    """What grade files add to the store: their layouts, their bands, and the sound ones' fate."""
 
     layouts: DataFrame
     bands: DataFrame
     outcomes: DataFrame
 
+    def refusals(self) -> list[DataFrame]:
+        """The refused files, each with its reason and line."""
+        return [
+            _refusals(self.layouts, "fault", "header_line"),
+            _refusals(grades.first_faults(self.bands), "fault", "line_no"),
+        ]
+
     def events(self) -> list[DataFrame]:
         return [
-            refusal_events(self.layouts, "grade_file", "fault", "header_line"),
-            refusal_events(grades.first_faults(self.bands), "grade_file", "fault", "line_no"),
             as_events(self.outcomes, "grade", "grade_id", "outcome"),
+            *(_refusal_events(files, "grade_file") for files in self.refusals()),
         ]
 
 
-def refusal_events(files: DataFrame, entity: str, fault: str, line: str) -> DataFrame:
-    """A log event for each file that has a ``fault``, naming its ``line``."""
-    refused = files.where(f"{fault} IS NOT NULL")
-    return as_events(refused, entity, "file_id", "'rejected'", fault, row_json(f"{line} AS line_no"))
-
-
 def plan_roster(roster: DataFrame, store: Store, journal: Journal, policy: Policy) -> RosterLoad:
     """Validate a roster against the store and work out what it adds. The store isn't written."""
     stored_ids, stored_marks, stored_departments, stored_subjects = in_parallel(
@@ -153,13 +170,15 @@ def commit_roster(
     """Write a planned load.
 
     The students go in last, after their log events too. Until then, planning the same roster again
-    reaches the same decisions and finds the ids that were given out.
+    reaches the same decisions and finds the ids that were given out. Where marks can't precede
+    their students, both go in last, in one transaction.
     """
 
-    def write_parents_and_marks() -> None:
+    def write_ahead() -> None:
         add_departments(store, load.departments)
         add_subjects(store, load.subjects, run.started_at)
-        store.append(MARKS, load.marks)
+        if not store.foreign_keys:
+            store.append(MARKS, load.marks)
 
     def set_aside() -> None:
         rejected = load.outcomes.where("outcome = 'rejected'")
@@ -170,8 +189,11 @@ def commit_roster(
     def log() -> None:
         run.record(*other_events, *load.events())
 
-    in_parallel(store.spark, write_parents_and_marks, set_aside, log)
-    store.append(STUDENTS, load.students)
+    in_parallel(store.spark, write_ahead, set_aside, log)
+    if store.foreign_keys:
+        store.append_together({STUDENTS: load.students, MARKS: load.marks})
+    else:
+        store.append(STUDENTS, load.students)
 
 
 def load_roster(
@@ -201,36 +223,40 @@ def load_files(
     store: Store,
     journal: Journal,
     policy: Policy = Policy.STRICT,
-) -> Run:
+    quoting: bool = False,
+) -> DataFrame:
     """Load the roster and grade text files at two locations, each a file or a folder of files.
 
-    A refused file stops no other. The returned run's events say what became of each.
+    A refused file stops no other; the result has the path, reason and line of each. With
+    ``quoting``, a roster field may be enclosed in double quotes.
     """
     spark = store.spark
+    roster_format = replace(ROSTER_FORMAT, quoting=quoting)
 
-    def delivered(paths: DataFrame, entity: str) -> DataFrame:
-        return as_events(paths, entity, "file_id", "'started'", payload=row_json("path"))
-
-    def plan_roster_files() -> tuple[RosterLoad, list[DataFrame]]:
+    def plan_roster_files() -> tuple[RosterLoad, DataFrame]:
         lines, paths = read_text_files(spark, rosters)
-        layouts = ROSTER_FORMAT.layouts(lines)
-        roster = ROSTER_FORMAT.raw_rows(lines, layouts)
+        layouts = roster_format.layouts(lines)
+        roster = roster_format.raw_rows(lines, layouts)
         roster = extend(roster, exported_at="CAST(NULL AS TIMESTAMP_NTZ)")
-        bad_headers = refusal_events(layouts, "roster_file", "fault", "header_line")
-        events = [delivered(paths, "roster_file"), bad_headers]
-        return plan_roster(roster, store, journal, policy), events
+        return replace(plan_roster(roster, store, journal, policy), layouts=layouts), paths
 
-    def plan_grade_files() -> tuple[GradeLoad, list[DataFrame]]:
+    def plan_grade_files() -> tuple[GradeLoad, DataFrame]:
         lines, paths = read_text_files(spark, grade_files)
-        load = plan_grades(lines, store)
-        return load, [delivered(paths, "grade_file"), *load.events()]
+        return plan_grades(lines, store), paths
 
     with journal.run("load") as run:
         require_inputs(spark, rosters, grade_files)
         store.create(*NORMALISED_TABLES)
-        (roster_load, roster_events), (grade_load, grade_events) = in_parallel(
-            spark, plan_roster_files, plan_grade_files
-        )
+        planned = in_parallel(spark, plan_roster_files, plan_grade_files)
+        (roster_load, roster_paths), (grade_load, grade_paths) = planned
         _add_bands(store, grade_load)
-        commit_roster(roster_load, store, journal, run, *grade_events, *roster_events)
-    return run
+        file_events = [
+            as_events(roster_paths, "roster_file", "file_id", "'read'", payload=row_json("path")),
+            as_events(grade_paths, "grade_file", "file_id", "'read'", payload=row_json("path")),
+        ]
+        commit_roster(roster_load, store, journal, run, *file_events, *grade_load.events())
+    return union_all(
+        files.join(paths, "file_id").selectExpr("path", "reason", "line_no")
+        for load, paths in planned
+        for files in load.refusals()
+    )

@@ -28,13 +28,14 @@ def _merge_into(store: Store, table: Table, source: DataFrame, run: Run, entity:
     changes = merged.where("action IN ('inserted', 'updated')")
     if not changes.isEmpty():
         overwritten = f"if(old IS NULL, NULL, {row_json('old.*')})"
-        run.record(as_events(changes, entity, record_key(*table.key), "action", payload=overwritten))
+        key = record_key(*table.key)
+        run.record(as_events(changes, entity, key, "action", payload=overwritten))
         store.replace(table, merged)
     return merged
 
 
 def refresh_report(source: Store, target: Store, journal: Journal) -> DataFrame:
-    """Bring the published rows up to date and add missing ones; return all with their ``action``."""
+    """Update stale published rows and add missing ones; return all with their ``action``."""
     with journal.run("refresh") as run:
         target.create(STUDENT_ACADEMICS)
         report = materialize(check_report(gpa_report(read_records(source))))
@@ -102,7 +103,8 @@ def merge_spellings(store: Store, journal: Journal) -> DataFrame:
             extend(subject_ids, table_name="'subjects'")
         )
         key = record_key("student_id", "old_subject_id")
-        events = as_events(moves, "mark", key, "action", payload=row_json("new_subject_id", "score"))
+        details = row_json("new_subject_id", "score")
+        events = as_events(moves, "mark", key, "action", payload=details)
         in_parallel(
             store.spark,
             lambda: journal.set_aside(MERGED_IDS, merged_ids),

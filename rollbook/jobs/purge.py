@@ -65,7 +65,9 @@ def purge(normalised: Store, report: Store, journal: Journal) -> dict[Table, int
     return deleted
 
 
-def purge_before(cutoff: date, normalised: Store, report: Store, journal: Journal) -> list[Deletion]:
+def purge_before(
+    cutoff: date, normalised: Store, report: Store, journal: Journal
+) -> list[Deletion]:
     """Delete the students who joined before ``cutoff``, with their marks and published rows.
 
     The students go last, so a run that stopped still finds whose rows are left to delete.

@@ -1,6 +1,7 @@
 """Solving sparse, symmetric, positive definite equations by conjugate gradients."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
@@ -35,7 +36,7 @@ def _solve_in_memory(matrix: DataFrame) -> DataFrame:
     error = first_error = residual @ direction
     for _ in range(_MAX_STEPS):
         if error <= first_error * _TOLERANCE**2:
-            solved = equations.select(["unknown"]).append_column("solution", [solution])
+            solved = pa.table({"unknown": names, "solution": solution})
             return matrix.sparkSession.createDataFrame(solved)
         image = np.bincount(rows, weights * direction[columns], len(names))
         step = error / (direction @ image)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed
-from rollbook.operators.frames import extend, summarise
+from rollbook.operators.frames import summarise
 from rollbook.operators.skew import lookup, tiled_join
 from rollbook.scratch import materialize
 
-SMALL_GROUP_ROWS = 32
+SMALL_GROUP_ROWS = 64
 
 
 def split_by_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
@@ -39,26 +39,28 @@ def small_group_pairs(
 def shared_pairs(rows: DataFrame, key: str, item: str, value: str, min_groups: int) -> DataFrame:
     """Each group's two values for every pair of items that at least ``min_groups`` groups hold.
 
-    Returns item_a, item_b, value_a and value_b with ``item_a < item_b``. Rarer pairs may appear
-    too, some incompletely, and are for the caller to drop. A group holds an item at most once.
+    Returns structs ``a < b`` of item and value. Rarer pairs may appear too, some incompletely, and
+    are for the caller to drop. A group holds an item at most once.
 
-    A large group isn't paired out. A pair that reaches ``min_groups`` either occurs in a small
-    group, and is looked up in the large ones, or both its items are in that many large groups.
+    In a large group, only the items that ``min_groups`` large groups hold are paired out. Any other
+    pair needs a small group to reach that number, so it is found there and looked up.
     """
     small, large = split_by_size(rows, key)
-    pairs = small_group_pairs(small, key, [item, value]).where(f"a.{item} < b.{item}")
-    columns = ["item_a", "value_a", "item_b", "value_b"]
-    pairs = pairs.selectExpr("a.*", "b.*").toDF(*columns)
+    in_small = small_group_pairs(small, key, [item, value]).where(f"a.{item} < b.{item}")
     if large is None:
-        return pairs
+        return in_small
 
     holders = materialize(summarise(large, [item], is_common=f"count(*) >= {min_groups}"))
-    large = lookup(large, holders, [item]).selectExpr(key, item, value, "is_common")
-    first, second = (large.toDF(key, f"item_{s}", f"value_{s}", f"common_{s}") for s in "ab")
-    among_large = tiled_join(first.where("common_a"), second.where("common_b"), [key])
-    known = materialize(pairs.selectExpr("item_a", "item_b").distinct())
-    looked_up = tiled_join(known, first, ["item_a"]).join(second, [key, "item_b"])
-    looked_up = extend(looked_up, is_counted="common_a AND common_b").where("NOT is_counted")
-    return pairs.union(among_large.where("item_a < item_b").selectExpr(*columns)).union(
-        looked_up.selectExpr(*columns)
+    entries = lookup(large, holders, [item]).selectExpr(
+        key, item, f"struct({item}, {value})", "is_common"
     )
+    x, y = (entries.toDF(key, f"{side}_item", side, f"{side}_is_common") for side in "xy")
+    paired_out = tiled_join(x.where("x_is_common"), y.where("y_is_common"), [key])
+
+    both_ways = f"stack(2, a.{item}, b.{item}, b.{item}, a.{item}) AS (x_item, y_item)"
+    found = materialize(in_small.selectExpr(both_ways).distinct())
+    looked_up = lookup(found, x.where("NOT x_is_common"), ["x_item"], "inner")
+    looked_up = looked_up.join(y, [key, "y_item"]).where("y_is_common OR x_item < y_item")
+
+    in_large = paired_out.where("x_item < y_item").unionByName(looked_up)
+    return in_small.union(in_large.selectExpr("least(x, y)", "greatest(x, y)"))

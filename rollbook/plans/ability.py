@@ -21,9 +21,8 @@ _PASSES = (("student_id", 0.5), ("subject_id", 2.0), ("student_id", 0.5))
 
 def _eliminated_cells(marks: DataFrame) -> DataFrame:
     """The normal equations over subjects that remain once these marks' students are solved for."""
-    pairs = small_group_pairs(
-        marks, "student_id", ["subject_id", "excess"], damping="1 / (count(*) + 1)", total="sum(excess)"
-    )
+    per_student = {"damping": "1 / (count(*) + 1)", "total": "sum(excess)"}
+    pairs = small_group_pairs(marks, "student_id", ["subject_id", "excess"], **per_student)
     upper = summarise(
         extend(pairs, low="a.subject_id", high="b.subject_id"),
         ["low", "high"],

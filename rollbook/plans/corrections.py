@@ -35,7 +35,7 @@ MERGED_IDS = Table(
 
 
 def sift_students(roster: DataFrame) -> DataFrame:
-    """Each row's ``failed`` rules, with its typed student if valid and its ``raw`` fields if not."""
+    """Each row's ``failed`` rules, with its typed student if valid and else its ``raw`` fields."""
     invalid = ROSTER_RULES.any_broken()
     attributes = [column for column in STUDENT_VALUES if column in STUDENTS.columns]
     checked = checked_by_student(roster).rows()

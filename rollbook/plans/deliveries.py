@@ -10,6 +10,7 @@ from rollbook.operators.similarity import edit_distance_join
 from rollbook.operators.skew import spread
 from rollbook.plans.normalise import DEPARTMENT, department_mentions, roster_departments
 from rollbook.plans.roster import ROSTER_RULES, checked_by_student, identify
+from rollbook.scratch import materialize
 from rollbook.tables import POSITION, ROSTER_FIELDS
 
 KEY_FIELDS = ("student_id", "email", "department", "joining_date")
@@ -91,7 +92,7 @@ def repeated_deliveries(roster: DataFrame) -> DataFrame:
     fields = listed(f"{field}, {field} IS NULL" for field in ROSTER_FIELDS)
     sums = listed(f"sum(CAST(xxhash64({seed}, {fields}) AS DECIMAL(20)))" for seed in range(3))
     files = summarise(roster, ["file_id"], row_count="count(*)", fingerprint=f"array({sums})")
-    grouped = KeyGroups.of(files, "fingerprint", "row_count")
+    grouped = KeyGroups.of(materialize(files), "fingerprint", "row_count")
     files = grouped.with_totals(original_file_id="min(file_id)").rows()
     return files.selectExpr(
         "file_id", "row_count", "original_file_id", "file_id != original_file_id AS is_resent"
@@ -117,7 +118,8 @@ def department_history(roster: DataFrame, departments: DataFrame) -> DataFrame:
     def one_row_per_export(rows: DataFrame) -> DataFrame:
         moment = ["student_key", "exported_at"]
         valid = rows.where(f"NOT {ROSTER_RULES.any_broken()}")
-        return last_per_key(valid.selectExpr(*moment, *POSITION, "department_key"), moment, POSITION)
+        valid = valid.selectExpr(*moment, *POSITION, "department_key")
+        return last_per_key(valid, moment, POSITION)
 
     periods = (
         checked_by_student(roster)

@@ -26,7 +26,7 @@ _SUGGESTIONS = """file_id BIGINT, line_no BIGINT, department_id BIGINT, fold INT
 
 
 def _examples(roster: DataFrame, departments: DataFrame, features: int) -> DataFrame:
-    """The rows that name a subject, with label and fold. A slot holds its feature, or 0 if empty."""
+    """The rows that name a subject, with label and fold. A slot holds a feature; 0 is empty."""
     names = spread(roster, POSITION).selectExpr(
         *POSITION, *(f"{trimmed(field)} AS {field}" for field in ("department", *SUBJECT_FIELDS))
     )
@@ -39,13 +39,15 @@ def _examples(roster: DataFrame, departments: DataFrame, features: int) -> DataF
         ),
     )
     labelled = DEPARTMENT.with_ids(hashed, DEPARTMENT.stored_members(departments))
-    rows = materialize(labelled.drop("department_key")).where(f"greatest({listed(SUBJECT_FIELDS)}) > 0")
+    rows = materialize(labelled.drop("department_key"))
+    rows = rows.where(f"greatest({listed(SUBJECT_FIELDS)}) > 0")
     files = number_rows(rows.selectExpr("file_id").distinct(), "number", ["file_id"])
-    return lookup(rows, files.selectExpr("file_id", f"int(pmod(number, {FOLDS})) AS fold"), ["file_id"])
+    folds = files.selectExpr("file_id", f"int(pmod(number, {FOLDS})) AS fold")
+    return lookup(rows, folds, ["file_id"])
 
 
 def _fit(examples: DataFrame, features: int, fallback_id: int) -> dict[str, np.ndarray]:
-    """A model per fold from one pass: all folds are counted, and each one's own counts taken off."""
+    """A model per fold from one pass: each takes the counts of all folds less its own."""
     words = examples.where("department_id IS NOT NULL").selectExpr(
         "fold", "department_id", f"explode(array({listed(SUBJECT_FIELDS)})) AS feature"
     )
@@ -93,9 +95,10 @@ def suggested_departments(roster: DataFrame, departments: DataFrame) -> DataFram
             for field in SUBJECT_FIELDS:
                 scores += model["weights"][fold, model["weight_row"][batch[field].to_numpy()]]
             odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            likeliest = model["department_ids"][odds.argmax(axis=1)]
             yield (
                 batch.select(_KEPT)
-                .append_column("predicted_id", pa.array(model["department_ids"][odds.argmax(axis=1)]))
+                .append_column("predicted_id", pa.array(likeliest))
                 .append_column("confidence", pa.array(1 / odds.sum(axis=1, dtype=np.float64)))
             )
 

@@ -56,7 +56,10 @@ def gpa_ranks(records: Records) -> DataFrame:
     """Each student's rank in their class and among all. Ranks come from counts, not from a sort."""
     gpas = materialize(_gpas(records))
     in_class = histogram(gpas, _CLASS, "gpa").selectExpr(
-        "struct(department, cohort) AS class", "gpa", "total AS class_size", "above + 1 AS class_rank"
+        "struct(department, cohort) AS class",
+        "gpa",
+        "total AS class_size",
+        "above + 1 AS class_rank",
     )
     overall = histogram(gpas, [], "gpa").selectExpr("gpa", "above + 1 AS overall_rank")
     ranks = materialize(in_class.join(overall, "gpa"))

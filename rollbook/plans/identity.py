@@ -66,7 +66,9 @@ def _near_pairs(people: DataFrame) -> DataFrame:
     views = extend(views, holders="struct(kind, lowest_id)")
     compared = spread(views.where("student_id = lowest_id"), ["student_id"])
     near = materialize(one_slip_pairs(compared, "holders", "text", ["kind", "same"]))
-    near = near.selectExpr("stack(2, one, other.lowest_id, other, one.lowest_id) AS (holders, near_id)")
+    near = near.selectExpr(
+        "stack(2, one, other.lowest_id, other, one.lowest_id) AS (holders, near_id)"
+    )
     pairs = tiled_join(views.selectExpr("holders", "student_id"), near, ["holders"])
     return pairs.selectExpr(
         "least(student_id, near_id) AS student_a", "greatest(student_id, near_id) AS student_b"
@@ -85,7 +87,8 @@ def similar_students(students: DataFrame, min_score: float = 0.75) -> DataFrame:
     and nearly the same date, or the same first name and nearly the same email. Names ignore case,
     accents and which of the two comes first. ``score``, from 0 to 1, weighs the three similarities.
     """
-    people = extend(_people(students), first_key=name_key("first_name"), last_key=name_key("last_name"))
+    people = _people(students)
+    people = extend(people, first_key=name_key("first_name"), last_key=name_key("last_name"))
     people = extend(
         people,
         name="if(first_key < last_key, first_key || ' ' || last_key, last_key || ' ' || first_key)",

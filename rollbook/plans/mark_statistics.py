@@ -12,7 +12,8 @@ from rollbook.tables import IS_VALID_SCORE, MAX_SCORE, MIN_SCORE
 
 def _co_moment(count: str, sum_x: str, sum_y: str, sum_xy: str) -> str:
     """n * sum(xy) - sum(x) * sum(y), in decimals so that it neither overflows nor cancels."""
-    return f"double(CAST({count} AS DECIMAL(19)) * {sum_xy} - CAST({sum_x} AS DECIMAL(19)) * {sum_y})"
+    count, sum_x = (f"CAST({factor} AS DECIMAL(19))" for factor in (count, sum_x))
+    return f"double({count} * {sum_xy} - {sum_x} * {sum_y})"
 
 
 def score_coverage(marks: DataFrame, bands: DataFrame) -> DataFrame:
@@ -78,20 +79,21 @@ def score_statistics(marks: DataFrame, subjects: DataFrame) -> DataFrame:
 def subject_correlations(marks: DataFrame, subjects: DataFrame, min_students: int = 3) -> DataFrame:
     """Pearson's coefficient for each pair of subjects that enough students take together."""
     valid = of_known_subjects(marks.where(IS_VALID_SCORE), subjects)
+    pairs = shared_pairs(valid, "student_id", "subject_id", "score", min_students)
     sums = summarise(
-        shared_pairs(valid, "student_id", "subject_id", "score", min_students),
-        ["item_a", "item_b"],
+        pairs.selectExpr("a.*", "b.*").toDF("subject_a", "a", "subject_b", "b"),
+        ["subject_a", "subject_b"],
         n="count(*)",
-        a="sum(value_a)",
-        b="sum(value_b)",
-        aa="sum(value_a * value_a)",
-        ab="sum(value_a * value_b)",
-        bb="sum(value_b * value_b)",
+        a="sum(a)",
+        b="sum(b)",
+        aa="sum(a * a)",
+        ab="sum(a * b)",
+        bb="sum(b * b)",
     )
     spread = f"sqrt({_co_moment('n', 'a', 'a', 'aa')} * {_co_moment('n', 'b', 'b', 'bb')})"
     return sums.where(f"n >= {min_students}").selectExpr(
-        "item_a AS subject_a",
-        "item_b AS subject_b",
+        "subject_a",
+        "subject_b",
         "n AS student_count",
         f"round(try_divide({_co_moment('n', 'a', 'b', 'ab')}, {spread}), 8) AS correlation",
     )

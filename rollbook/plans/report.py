@@ -22,15 +22,13 @@ REPORT_QUARANTINE = Table(
     key=("student_id", "payload"),
 )
 
+_WIDTHS = {**tables.STUDENTS.widths, "department": tables.DEPARTMENT_WIDTH}
 REPORT_RULES = Rules(
     missing_field="""student_id != 0 AND first_name != '' AND last_name != '' AND email != ''
                      AND joining_date IS NOT NULL AND gpa IS NOT NULL""",
     email=matches("email", EMAIL_PATTERN),
     gpa_range=f"gpa BETWEEN {tables.MIN_POINTS} AND {tables.MAX_POINTS}",
-    too_long=" AND ".join(
-        fits(column, width)
-        for column, width in {**tables.STUDENTS.widths, "department": tables.DEPARTMENT_WIDTH}.items()
-    ),
+    too_long=" AND ".join(fits(column, width) for column, width in _WIDTHS.items()),
 )
 
 # Aggregates over graded marks, and the GPA that follows from them.

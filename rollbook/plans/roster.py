@@ -36,6 +36,9 @@ ROSTER_QUARANTINE = Table(
     key=(*POSITION, "content_hash"),
 )
 
+# A slot's mark, under whichever of its two header names is filled.
+_MARK = "coalesce(subject{0}_marks, subject{0}_mark)"
+
 
 def _all(*conditions: str) -> str:
     return " AND ".join(f"({condition})" for condition in conditions)
@@ -75,8 +78,7 @@ def _score(number: str) -> str:
 
 def with_one_mark_column(roster: DataFrame) -> DataFrame:
     """Trimmed roster fields, with the two header names of each mark merged into the usual one."""
-    marks = zip(tables.MARK_FIELDS, tables.FALLBACK_MARK_FIELDS, strict=True)
-    merged = (f"coalesce({usual}, {fallback}) AS {usual}" for usual, fallback in marks)
+    merged = (f"{_MARK.format(n)} AS subject{n}_marks" for n in SLOTS)
     return roster.selectExpr(*POSITION, *STUDENT_FIELDS, *tables.SUBJECT_FIELDS, *merged)
 
 
@@ -88,7 +90,7 @@ def usable_marks(roster: DataFrame) -> DataFrame:
         POSITION,
         SLOTS,
         subject="subject{}",
-        mark="coalesce(subject{0}_marks, subject{0}_mark)",
+        mark=_MARK,
     )
     usable = slots.where(f"subject IS NOT NULL AND {is_decimal('mark')}")
     scored = extend(usable, number=leading_integer("mark"))
@@ -120,7 +122,7 @@ def check_fields(identified: DataFrame) -> DataFrame:
     """
     fields = (f"{trimmed(f'raw.{field}')} AS {field}" for field in ROSTER_FIELDS[1:])
     rows = identified.selectExpr("*", *fields)
-    rows = extend(rows, **{f"mark{n}": f"coalesce(subject{n}_marks, subject{n}_mark)" for n in SLOTS})
+    rows = extend(rows, **{f"mark{n}": _MARK.format(n) for n in SLOTS})
     rows = rows.selectExpr(
         *identified.columns,
         "first_name",

@@ -89,8 +89,8 @@ REPEATED_DELIVERIES = f"""
 DEPARTMENT_HISTORY = select(
     QUARANTINE_LOAD,
     """exports AS (
-        FROM placed WHERE failed = ''
-        QUALIFY row_number() OVER (PARTITION BY student_id, exported_at ORDER BY place DESC) = 1)""",
+        FROM placed WHERE failed = '' QUALIFY row_number()
+            OVER (PARTITION BY student_id, exported_at ORDER BY place DESC) = 1)""",
     """moves AS (
         FROM exports QUALIFY department_id IS DISTINCT FROM
             lag(department_id) OVER (PARTITION BY student_id ORDER BY exported_at))""",

@@ -1,7 +1,6 @@
 """Rehearsals of the load job and of its steps."""
 
 from contextlib import suppress
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,7 @@ from rollbook.operators.merge import absent_from
 from rollbook.plans import admission, normalise
 from rollbook.scratch import materialize, scratch_location
 from rollbook.session import in_parallel
+from rollbook.sources.journal import utc_now
 from rollbook.sources.parquet_store import ParquetStore
 from rollbook.sources.snapshot import Snapshot
 from rollbook.sources.store import Store
@@ -72,7 +72,8 @@ def load_text_files(spark: SparkSession, folder: str) -> DataFrame:
 def load_roster_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Load the roster, each file whole or not at all; return each file's counts or first error."""
     snapshot = Snapshot(spark, folder)
-    done = load.load_roster(snapshot[ROSTER], snapshot.copy(), snapshot.journal(), load.Policy.STRICT)
+    store, journal = snapshot.copy(), snapshot.journal()
+    done = load.load_roster(snapshot[ROSTER], store, journal, load.Policy.STRICT)
     return admission.file_report(done.verdicts, done.outcomes)
 
 
@@ -136,7 +137,7 @@ def load_subjects(spark: SparkSession, folder: str) -> DataFrame:
     students = normalise.new_students(outcomes, departments)
     subjects = normalise.resolve_subjects(students, store.read(SUBJECTS))
     load.add_departments(store, departments)
-    load.add_subjects(store, subjects, datetime.now(UTC))
+    load.add_subjects(store, subjects, utc_now())
     return _flag_new(SUBJECTS, store, snapshot).drop("created_at")
 
 
@@ -155,7 +156,7 @@ def load_grade_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_audit_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the roster; return what the log says of each student row, department, subject and mark."""
+    """Load the roster; return the log's events on its rows, departments, subjects and marks."""
     snapshot = Snapshot(spark, folder)
     store, journal = snapshot.copy(), snapshot.journal()
     with journal.run("load") as run:

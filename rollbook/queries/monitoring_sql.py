@@ -19,7 +19,8 @@ RUN_SUMMARIES = select(
     EVENTS,
     """SELECT run_id, arg_min(stage, seq) AS stage, min(event_ts) AS first_ts,
         max(event_ts) AS last_ts,
-        coalesce(arg_max(outcome, seq) FILTER (entity = 'run' AND outcome IN ('completed', 'failed')),
+        coalesce(arg_max(outcome, seq)
+                     FILTER (entity = 'run' AND outcome IN ('completed', 'failed')),
                  'unfinished') AS status,
         count(*) AS event_count, count(*) FILTER (outcome = 'inserted') AS inserted,
         count(*) FILTER (outcome = 'existing') AS existing,

@@ -1,6 +1,6 @@
 """DuckDB common table expressions that several expected results are built from.
 
-They are written apart from the Spark code, and in the plainest way, so that the two check each other.
+They share nothing with the Spark code and take the plainest way, so that the two check each other.
 """
 
 _SPACE = r"\t-\r\p{Z}\x{FEFF}"
@@ -10,7 +10,8 @@ _NAME = rf"[A-Za-z{_SPACE}''-]+"
 
 SLOTS = range(1, 6)
 STUDENT_FIELDS = ["student_id", "first_name", "last_name", "email", "department", "joining_date"]
-ROSTER_FIELDS = STUDENT_FIELDS + [f"subject{n}{end}" for end in ("", "_marks", "_mark") for n in SLOTS]
+_SLOT_FIELDS = [f"subject{n}{end}" for end in ("", "_marks", "_mark") for n in SLOTS]
+ROSTER_FIELDS = STUDENT_FIELDS + _SLOT_FIELDS
 _GRADE_FIELDS = ["grade_id", "grade_code", "grade_label", "percentage_range", "gpa_equivalent"]
 
 
@@ -30,7 +31,8 @@ def fold(name: str) -> str:
 def exact_mean(value: str, precision: int, scale: int) -> str:
     """DuckDB averages decimals as doubles, so the mean is rounded in whole numbers."""
     total = f"sum(CAST(({value})::DECIMAL(12, 2) * {10**scale} AS BIGINT))"
-    units = f"sign({total}) * ((2 * abs({total}) + count({value})) // nullif(2 * count({value}), 0))"
+    count = f"count({value})"
+    units = f"sign({total}) * ((2 * abs({total}) + {count}) // nullif(2 * {count}, 0))"
     return f"CAST(({units})::BIGINT * {10**-scale:.{scale}f} AS DECIMAL({precision}, {scale}))"
 
 
@@ -247,4 +249,6 @@ def _report(departments: str, students: str, subjects: str, marks: str, bands: s
 
 
 REPORT = _report("departments", "students", "subjects", "marks", "grade_bands")
-FRESH_REPORT = _report("all_departments", "new_students", "all_subjects", "new_marks", "first_bands")
+FRESH_REPORT = _report(
+    "all_departments", "new_students", "all_subjects", "new_marks", "first_bands"
+)

@@ -95,7 +95,7 @@ def stream_audit_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_run_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each run's stretches of unbroken activity in the arriving log; several mean that it stalled."""
+    """Each run's stretches of unbroken activity in the arriving log; several mean a stall."""
     return _follow(RunActivity(spark, scratch_location(spark)), _log_events(spark, folder))
 
 

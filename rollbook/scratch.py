@@ -13,10 +13,11 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.session import is_local
 from rollbook.sources.folders import Folder, OwnFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = Lock()
 
 
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
     return context.getCheckpointDir()
@@ -37,7 +38,7 @@ def _own_folder(spark: SparkSession) -> OwnFolder:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    application = (spark.sparkContext.applicationId, shared_folder(spark))
     with _lock:
         if application not in _application_folders:
             folder = _own_folder(spark)

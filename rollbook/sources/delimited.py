@@ -1,4 +1,4 @@
-"""Comma-separated text without quoting, in which every file has a header of its own.
+"""Comma-separated text in which every file has a header of its own.
 
 Spark's CSV reader binds all files by one header and can't tell which line a row came from, so
 files are read as numbered lines and each line is joined to its file's layout.
@@ -9,12 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.text import is_blank, listed, quoted, trimmed
+from rollbook.functions.text import is_blank, listed, matches, quoted, trimmed
 from rollbook.operators.frames import extend, summarise
 from rollbook.operators.skew import lookup
 from rollbook.scratch import materialize
 
 _IS_BLANK = is_blank("line")
+_QUOTED_CELL = r'[\s\x{FEFF}]*"((?:[^"]++|"")*+)"\s*'
 
 
 def _array(names: Sequence[str]) -> str:
@@ -23,18 +24,30 @@ def _array(names: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class DelimitedFormat:
-    """The header names that a kind of file must have, and those that it may have."""
+    """The header names that a kind of file must have, and those that it may have.
+
+    Quotes are ordinary characters, unless ``quoting`` lets them enclose a field with commas.
+    """
 
     required: tuple[str, ...]
     optional: tuple[str, ...] = ()
+    quoting: bool = False
 
     @property
     def fields(self) -> tuple[str, ...]:
         return self.required + self.optional
 
+    def _split(self, line: str) -> str:
+        if not self.quoting:
+            return f"split({line}, ',')"
+        cell = quoted(rf",({_QUOTED_CELL}(?=,|\z)|[^,]*)")
+        inside = f"""replace(regexp_extract(cell, {quoted(_QUOTED_CELL)}), '""', '"')"""
+        unquoted = f"if({matches('cell', _QUOTED_CELL)}, {inside}, cell)"
+        return f"transform(regexp_extract_all(',' || {line}, {cell}), cell -> {unquoted})"
+
     def _judge(self, headers: DataFrame) -> DataFrame:
         """Add the ``names`` of each ``header`` and its ``fault``, if it has one."""
-        names = f"transform(split(header.line, ','), name -> {trimmed('name')})"
+        names = f"transform({self._split('header.line')}, name -> {trimmed('name')})"
         fault = f"""CASE
             WHEN header IS NULL THEN 'empty'
             WHEN array_compact(names) != array_distinct(array_compact(names)) THEN 'repeated_column'
@@ -59,7 +72,7 @@ class DelimitedFormat:
         data = lookup(lines, layouts.where("fault IS NULL"), ["file_id"], "inner")
         data = data.where(f"line_no > header_line AND NOT {_IS_BLANK}")
         fields = (f"get(cells, places[{i}]) AS {name}" for i, name in enumerate(self.fields))
-        return extend(data, cells="split(line, ',')").selectExpr("file_id", "line_no", *fields)
+        return extend(data, cells=self._split("line")).selectExpr("file_id", "line_no", *fields)
 
     def rows(self, lines: DataFrame, layouts: DataFrame) -> DataFrame:
         """As :meth:`raw_rows`, but trimmed, and with null for empty fields."""
@@ -72,7 +85,7 @@ class DelimitedFormat:
         Lines are counted per file and width in one pass; only those counts meet the header.
         """
         widths = summarise(
-            extend(lines, width=f"if({_IS_BLANK}, NULL, size(split(line, ',')))"),
+            extend(lines, width=f"if({_IS_BLANK}, NULL, size({self._split('line')}))"),
             ["file_id", "width"],
             lines="count(*)",
             earliest="min(if(width IS NULL, NULL, struct(line_no, line, width)))",
@@ -100,7 +113,7 @@ class DelimitedFormat:
 
 
 def needs_quoting(columns: Sequence[str]) -> str:
-    """Whether a row's text holds a comma or a line break, which this format can't carry."""
+    """Whether a row's text holds a comma or a line break, which unquoted fields can't carry."""
     return f"(concat_ws('', {listed(columns)}) RLIKE r'[,\\r\\n]')"
 
 

@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from threading import Lock
@@ -20,8 +20,11 @@ from rollbook.tables import AUDIT_TRAIL, Table
 
 logger = logging.getLogger(__name__)
 
+Clock = Callable[[], datetime]
 
-def _now() -> datetime:
+
+def utc_now() -> datetime:
+    """The time in UTC, to the second and without a zone, as the tables store it."""
     return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
 
@@ -52,10 +55,11 @@ def as_events(
 class Run:
     """One run of a job in the log. Its events are numbered from 1 without gaps."""
 
-    def __init__(self, spark: SparkSession, log_location: str, stage: str):
+    def __init__(self, spark: SparkSession, log_location: str, stage: str, clock: Clock):
         self.id = f"{stage}-{uuid.uuid4().hex}"
         self.stage = stage
-        self.started_at = _now()
+        self.started_at = clock()
+        self._clock = clock
         self._spark = spark
         self._folder = f"{log_location}/run_date={self.started_at.date()}/run_id={self.id}"
         self._lock = Lock()
@@ -73,7 +77,8 @@ class Run:
         """Log a single event, with ``details`` as its payload. :meth:`flush` writes it."""
         payload = json.dumps(details) if details else None
         event = (self.stage, entity, key, outcome, reason, payload)
-        self._notes.append((self.id, self._reserve(1) + 1, _now(), *event, self.started_at.date()))
+        seq = self._reserve(1) + 1
+        self._notes.append((self.id, seq, self._clock(), *event, self.started_at.date()))
         logger.info(" ".join(part for part in event if part))
 
     def flush(self) -> None:
@@ -95,7 +100,7 @@ class Run:
         stamped = extend(
             numbered,
             seq=f"number + {self._reserve(count)}",
-            event_ts=f"TIMESTAMP_NTZ '{_now()}'",
+            event_ts=f"TIMESTAMP_NTZ '{self._clock()}'",
             stage=quoted(self.stage),
         )
         self._write(stamped)
@@ -119,15 +124,18 @@ class Journal:
     With a ``base``, the log continues that folder's ``audit_trail.parquet``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, base: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, base: str | None = None, clock: Clock = utc_now
+    ):
         self.spark = spark
+        self._clock = clock
         self.tables = ParquetStore(spark, location, base)
         self._log = Folder(spark, f"{location}/log")
 
     @contextmanager
     def run(self, stage: str) -> Iterator[Run]:
         """Log the start of a block, and then whether it completed or failed."""
-        run = Run(self.spark, self._log.location, stage)
+        run = Run(self.spark, self._log.location, stage, self._clock)
         run.note("run", "started")
         run.flush()
         try:

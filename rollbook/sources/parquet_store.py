@@ -75,6 +75,11 @@ class ParquetStore(Store):
         """How many folders a read of the table opens."""
         return len(self._current(table))
 
+    def compact(self, table: Table, min_folders: int = 2) -> None:
+        """Rewrite a table that has grown to ``min_folders`` folders as one, of well-sized files."""
+        if self.folder_count(table) >= min_folders:
+            self.replace(table, self.read(table).hint("rebalance"))
+
     def superseded(self, table: Table) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention policy may remove."""
         return sorted(set(self._all_writes(table)) - set(self._current(table)))

@@ -34,7 +34,7 @@ class Snapshot:
         return Journal(self.spark, scratch_location(self.spark), base=self.folder)
 
     def text_files(self, lines: Table) -> str:
-        """Turn a table of lines back into the text files that were delivered; return their folder."""
+        """Turn a table of lines back into the delivered text files; return their folder."""
         location = scratch_location(self.spark)
         write_text_files(self[lines], location)
         return location

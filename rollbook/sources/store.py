@@ -1,6 +1,7 @@
 """What the jobs need from a place that holds tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ class Store(ABC):
 
     spark: SparkSession
 
+    # Whether the store refuses a row whose parent it lacks.
+    foreign_keys = False
+
     @abstractmethod
     def has(self, table: Table) -> bool:
         """Whether the table exists."""
@@ -70,6 +74,11 @@ class Store(ABC):
         if absent:
             raise StoreUnreachable(f"{self} has no table {', '.join(absent)}")
 
+    def append_together(self, additions: Mapping[Table, DataFrame]) -> None:
+        """Append to several tables in turn. A store with transactions does so all or nothing."""
+        for table, rows in additions.items():
+            self.append(table, rows)
+
     def append_absent(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key isn't stored, so that doing it twice adds nothing."""
         if self.has(table):

@@ -19,6 +19,10 @@ _STALL = STALL_SECONDS * _SECOND
 _MAX_LAG = MAX_LAG_DAYS * 86_400 * _SECOND
 
 
+def _period(micros: str, length: int) -> str:
+    return f"({micros} - pmod({micros}, {length})) DIV {length}"
+
+
 def _without_copies(events: DataFrame, *columns: str) -> DataFrame:
     """Each event once. No watermark is set, because a copy may come any time after its original.
 
@@ -29,7 +33,8 @@ def _without_copies(events: DataFrame, *columns: str) -> DataFrame:
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
     narrow = events.selectExpr("run_id", "seq", *columns)
     return narrow.mapInArrow(thin_out, narrow.schema).dropDuplicates(["run_id", "seq"])
@@ -77,9 +82,9 @@ class RunActivity(LiveTable):
     )
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        micros = epoch_micros("event_ts")
+        events = _without_copies(stream, "event_ts")
         return summarise(
-            extend(_without_copies(stream, "event_ts"), slice=f"{micros} - pmod({micros}, {_STALL})"),
+            extend(events, slice=_period(epoch_micros("event_ts"), _STALL)),
             self.table.key,
             first_ts="min(event_ts)",
             last_ts="max(event_ts)",
@@ -142,13 +147,12 @@ class PublishLag(LiveTable):
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         self._store.append_absent(self._inserts, extend(changes.distinct(), batch_id=str(batch_id)))
+        self._store.compact(self._inserts, self._max_folders)
         events = self._store.read(self._inserts)
-        if self._store.folder_count(self._inserts) >= self._max_folders:
-            self._store.replace(self._inserts, events)
 
         # A partner lies in the same period or in the next one, later for a load and earlier for a
         # publish. Where both events are new, the load finds the pair.
-        events = extend(events, period=f"(micros - pmod(micros, {_MAX_LAG})) DIV {_MAX_LAG}")
+        events = extend(events, period=_period("micros", _MAX_LAG))
         event = "struct(run_id, seq, micros, batch_id)"
         seekers = events.where(f"batch_id = {batch_id}").selectExpr(
             "record_key",

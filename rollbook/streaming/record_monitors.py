@@ -62,7 +62,8 @@ class RosterQuality(LiveTable):
             verdict=f"coalesce({ROSTER_RULES.first_broken()}, 'valid')",
         )
         super()._apply(summarise(rows, self.table.key, row_count="count(*)"), batch_id)
-        days = summarise(self._latest(), self.daily.key, row_count="sum(row_count)", file_count="count(*)")
+        files = self._latest()
+        days = summarise(files, self.daily.key, row_count="sum(row_count)", file_count="count(*)")
         self._store.replace(self.daily, days)
 
     def read(self) -> DataFrame:
