@@ -14,7 +14,7 @@ _AXES = {"mean_score": "centre_mean", "min_score": "centre_min", "max_score": "c
 _SEED = 7
 
 # Fitting stops once no centre moves by more than this many points of score.
-_SETTLED = 0.25
+_SETTLED = 0.75
 
 
 def _centres(points: DataFrame, segments: int) -> list[tuple[float, ...]]:
@@ -24,7 +24,7 @@ def _centres(points: DataFrame, segments: int) -> list[tuple[float, ...]]:
     few = weighted.drop("weight").take(segments + 1)
     if len(few) <= segments:
         return [tuple(map(float, point)) for point in few] or [(0.0, 0.0, 0.0)]
-    means = KMeans(k=segments, weightCol="weight", seed=_SEED, tol=_SETTLED, maxIter=50)
+    means = KMeans(k=segments, weightCol="weight", seed=_SEED, tol=_SETTLED)
     model = means.fit(weighted.withColumn("features", array_to_vector(F.array(*_AXES))))
     return [tuple(map(float, centre)) for centre in model.clusterCenters()]
 
