@@ -20,14 +20,13 @@ def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", *named(**expressions))
 
 
-def extend_apart(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """As :func:`extend`, but through a one-row generator, which splits a long chain of projections.
+def split_generated_code(rows: DataFrame) -> DataFrame:
+    """The same rows, but what follows is compiled apart from what came before.
 
-    Spark compiles such a chain into one method, and the JVM only interprets methods of over 8,000
-    bytes. A generator starts a new method. Filters don't pass it either, so they can't make Spark
-    compute the expressions twice.
+    Spark turns a chain of projections into one method, and the JVM only interprets methods of over
+    8,000 bytes. A generator, here of a single row, starts a new method.
     """
-    return rows.selectExpr("*", f"inline(array(struct({', '.join(named(**expressions))})))")
+    return rows.selectExpr("*", "explode(array(0)) AS _once").drop("_once")
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:

@@ -29,9 +29,8 @@ class KeyGroups:
     is_hot: str | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str, like: DataFrame | None = None) -> "KeyGroups":
-        """Group the rows. Hot keys are sought in ``like``, if a cheaper frame has the same keys."""
-        is_hot = hot_key_test(rows if like is None else like, keys)
+    def of(cls, rows: DataFrame, *keys: str) -> "KeyGroups":
+        is_hot = hot_key_test(rows, keys)
         if is_hot is None:
             return cls(keys, rows.repartition(*keys))
         usual = rows.where(f"NOT ({is_hot})").repartition(*keys)

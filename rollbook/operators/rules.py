@@ -31,6 +31,10 @@ class Rules:
     def any_broken(self, *names: str) -> str:
         return "(" + " OR ".join(map(self.broken, names or self.names)) + ")"
 
+    def none_broken(self) -> str:
+        """Whether the row is valid, as one condition that Spark won't push down rule by rule."""
+        return f"({self.first_broken()} IS NULL)"
+
     def first_broken(self, *names: str) -> str:
         """The name of the first broken rule; null if there is none."""
         return f"coalesce({self._labels(names)})"

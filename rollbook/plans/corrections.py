@@ -59,7 +59,7 @@ def resent_slots(
     """The slots of valid rows of stored students; ``subject_id`` is null if none is stored."""
     stored = students.selectExpr("student_id AS student_key", "true AS is_stored")
     rows = checked_by_student(roster).with_lookup(stored).rows()
-    rows = rows.where(f"is_stored AND NOT {ROSTER_RULES.any_broken()}")
+    rows = rows.where(f"is_stored AND {ROSTER_RULES.none_broken()}")
     rows = DEPARTMENT.with_ids(rows, DEPARTMENT.stored_members(departments))
     slots = mark_slots(rows, *_RECENCY, "student_id", "department", "department_id")
     slots = SUBJECT.with_ids(slots, SUBJECT.stored_members(subjects))
@@ -104,7 +104,7 @@ def moved_marks(marks: DataFrame, mapping: DataFrame) -> DataFrame:
     concerned = mapping.selectExpr("old_id", "new_id").union(mapping.selectExpr("new_id", "new_id"))
     concerned = concerned.distinct().toDF("subject_id", "new_subject_id")
     rivals = lookup(marks, concerned, ["subject_id"], "inner")
-    grouped = KeyGroups.of(rivals, "student_id", like=marks)
+    grouped = KeyGroups.of(rivals, "student_id")
     return (
         grouped.with_totals("new_subject_id", survivor="min(subject_id)")
         .rows()

@@ -117,7 +117,7 @@ def department_history(roster: DataFrame, departments: DataFrame) -> DataFrame:
 
     def one_row_per_export(rows: DataFrame) -> DataFrame:
         moment = ["student_key", "exported_at"]
-        valid = rows.where(f"NOT {ROSTER_RULES.any_broken()}")
+        valid = rows.where(ROSTER_RULES.none_broken())
         valid = valid.selectExpr(*moment, *POSITION, "department_key")
         return last_per_key(valid, moment, POSITION)
 

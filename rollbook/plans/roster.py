@@ -16,7 +16,7 @@ from rollbook.functions.text import (
     name_key,
     trimmed,
 )
-from rollbook.operators.frames import extend, extend_apart
+from rollbook.operators.frames import extend, split_generated_code
 from rollbook.operators.groups import KeyGroups
 from rollbook.operators.rules import Rules
 from rollbook.operators.skew import spread
@@ -121,7 +121,7 @@ def check_fields(identified: DataFrame) -> DataFrame:
     ``subjectN`` is null unless slot N is usable.
     """
     fields = (f"{trimmed(f'raw.{field}')} AS {field}" for field in ROSTER_FIELDS[1:])
-    rows = identified.selectExpr("*", *fields)
+    rows = split_generated_code(identified.selectExpr("*", *fields))
     rows = extend(rows, **{f"mark{n}": _MARK.format(n) for n in SLOTS})
     rows = rows.selectExpr(
         *identified.columns,
@@ -133,13 +133,13 @@ def check_fields(identified: DataFrame) -> DataFrame:
         *(f"if({is_decimal(f'mark{n}')}, subject{n}, NULL) AS subject{n}" for n in SLOTS),
         *(f"{leading_integer(f'mark{n}')} AS number{n}" for n in SLOTS),
     )
-    rows = extend_apart(
-        rows,
+    rows = extend(
+        split_generated_code(rows),
         **{f"subject_key{n}": name_key(f"subject{n}") for n in SLOTS},
         **{f"score{n}": _score(f"number{n}") for n in SLOTS},
         department_key=name_key("department"),
     )
-    return _ROW_RULES.check(rows)
+    return split_generated_code(_ROW_RULES.check(rows))
 
 
 def check_duplicates(students: KeyGroups) -> KeyGroups:
@@ -154,7 +154,7 @@ def checked_by_student(roster: DataFrame) -> KeyGroups:
     Fields are checked ahead of the shuffle, which then carries only the columns that are used.
     """
     rows = check_fields(identify(spread(roster, POSITION)))
-    return check_duplicates(KeyGroups.of(rows, "student_key", like=identify(roster)))
+    return check_duplicates(KeyGroups.of(rows, "student_key"))
 
 
 def broken_rules(roster: DataFrame) -> DataFrame:

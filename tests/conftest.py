@@ -22,6 +22,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# The tests' many short jobs would not repay the JVM's optimising compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m"
+
 # No table counts as small, and a handful of rows makes a key hot.
 _AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -42,7 +45,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -39,13 +39,17 @@ def run(spark, tmp_path):
         for n, (department, marks, _) in CLASS.items()
     )
     (tmp_path / "rosters").write_text("\n".join([",".join(ROSTER_FIELDS[:16]), *lines]))
-    return lambda command, *paths: cli.main([*command.split(), *(f"--{p}={tmp_path / p}" for p in paths)])
+
+    def run_command(command, *options):
+        return cli.main([*command.split(), *(f"--{name}={tmp_path / name}" for name in options)])
+
+    return run_command
 
 
 def test_install_check_query_and_purge(spark, run, store, report, tmp_path):
     places = ("store", "report", "journal")
     assert run("install", "rosters", "grades", *places) == cli.OK
-    gpas = rows(report.read(STUDENT_ACADEMICS), "student_academics_id", "string(student_academics_gpa)")
+    gpas = [(row[0], str(row[-1])) for row in rows(report.read(STUDENT_ACADEMICS))]
     assert gpas == [(n, gpa) for n, (_, _, gpa) in CLASS.items()]
 
     assert run("load", "rosters", "grades", "store", "journal") == cli.OK

@@ -133,7 +133,8 @@ def test_no_label_helps_to_predict_its_own_file(spark):
         entry("3", ("MAPS", None), department="law", file_id=2),
         entry("4", ("Unheard Of", None), department=None, file_id=2),
     )
-    found = rows(suggested_departments(roster, departments), "line_no", "department_id", "predicted_id")
+    suggestions = suggested_departments(roster, departments)
+    found = rows(suggestions, "line_no", "department_id", "predicted_id")
     assert found == [(1, 1, 2), (3, 2, 1), (4, None, 1)]
 
 
@@ -152,8 +153,9 @@ def test_few_distinct_points_give_few_segments(spark):
     students = table_of(spark, STUDENTS, map(student, range(1, 5)))
     scores = {1: (80, 90), 2: (10, 30), 3: (30, 10), 4: (50, 101), 5: (1, 2)}
     marks = [(who, n, score) for who, own in scores.items() for n, score in enumerate(own)]
-    found = performance_segments(students, table_of(spark, MARKS, marks))
-    assert rows(found, "student_id", "segment", "centre_mean") == [(1, 2, 85), (2, 1, 20), (3, 1, 20)]
+    segments = performance_segments(students, table_of(spark, MARKS, marks))
+    found = rows(segments, "student_id", "segment", "centre_mean")
+    assert found == [(1, 2, 85), (2, 1, 20), (3, 1, 20)]
 
 
 def test_identity_clusters_equal_comparing_all_pairs(spark, both_routes):

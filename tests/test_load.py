@@ -186,7 +186,7 @@ def test_a_load_that_stops_before_each_write_ends_as_one_that_did_not(
     assert rows(journal.read(ROSTER_QUARANTINE), *roster.columns) == rows(rejected, *roster.columns)
 
 
-def test_a_strict_load_names_the_first_error_and_refuses_the_same_files_again(spark, store, journal):
+def test_a_strict_load_names_the_first_error_and_refuses_alike_next_time(spark, store, journal):
     files = [
         [entry("1", email="nobody"), entry("2", department=""), entry("3"), entry("3")],
         [entry("1", email="nobody"), entry("2", department="")],
@@ -236,7 +236,11 @@ def test_the_log_accounts_for_every_record(spark, store, tmp_path):
 
 def test_the_first_band_of_a_sound_file_wins(spark, store, journal):
     fill(store, grade_bands=[band(1, None, 5, "9.9")])
-    files = ["2,A,,0-9,1\n3,B,,9-0,1", "1,C,,0-9,1\n2,D,,0-9,1\n2,E,,0-9,1", "2,F,,0-9,1\n3,G,,0-9,1"]
+    files = [
+        "2,A,,0-9,1\n3,B,,9-0,1",
+        "1,C,,0-9,1\n2,D,,0-9,1\n2,E,,0-9,1",
+        "2,F,,0-9,1\n3,G,,0-9,1",
+    ]
     lines = lines_of(spark, *(f"{GRADE_HEADER}\n{text}" for text in files))
     for _ in range(2):
         load_grades(lines, store, journal)

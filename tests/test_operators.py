@@ -80,7 +80,8 @@ def test_number_rows_counts_in_order(spark, both_routes):
 
 
 def test_first_and_last_keep_whole_rows_with_their_nulls(spark):
-    frame = literal_rows(spark, [(1, 2, "b"), (1, 1, None), (None, 3, "c")], "k INT, at INT, v STRING")
+    records = [(1, 2, "b"), (1, 1, None), (None, 3, "c")]
+    frame = literal_rows(spark, records, "k INT, at INT, v STRING")
     assert rows(first_per_key(frame, ["k"], ["at"])) == [(None, 3, "c"), (1, 1, None)]
     assert rows(last_per_key(frame, ["k"], ["at"])) == [(None, 3, "c"), (1, 2, "b")]
 
@@ -152,9 +153,11 @@ def test_upsert_treats_null_as_a_value(spark):
 
 
 def test_constraints(spark):
-    frame = literal_rows(spark, [(1, None, "abc"), (2, 7, "ab"), (2, 1, None)], "k INT, p INT, t STRING")
+    records = [(1, None, "abc"), (2, 7, "ab"), (2, 1, None)]
+    frame = literal_rows(spark, records, "k INT, p INT, t STRING")
     assert rows(orphans(frame, "p", spark.range(3), "id"), "k", "p") == [(2, 7)]
-    assert rows(out_of_bounds(frame, ["k"], {"t": 2}, {"p": (1, 6)})) == [("p", "2", 7), ("t", "1", 3)]
+    findings = out_of_bounds(frame, ["k"], widths={"t": 2}, ranges={"p": (1, 6)})
+    assert rows(findings) == [("p", "2", 7), ("t", "1", 3)]
     assert rows(require_unique(frame, ["k", "p"])) == rows(frame)
     with pytest.raises(Exception, match=r"repeated key \(k\): 2"):
         require_unique(frame, ["k"]).collect()
@@ -218,7 +221,8 @@ def test_shared_pairs_are_complete_without_pairing_out_a_huge_group(spark, monke
         for a, b in combinations(sorted(items), 2)
     ]
     support = Counter(pair[:2] for pair in every)
-    assert [p for p in found if support[p[:2]] >= 3] == sorted(p for p in every if support[p[:2]] >= 3)
+    expected = sorted(pair for pair in every if support[pair[:2]] >= 3)
+    assert [pair for pair in found if support[pair[:2]] >= 3] == expected
     assert len(found) == len(set(found)) < len(every) / 100
 
 

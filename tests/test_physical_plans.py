@@ -67,4 +67,5 @@ def test_scans_read_only_what_is_needed(plan):
     assert re.search(r"PushedFilters: .*IsNotNull\(score\)", report)
     weekly = plan(intake.approx_distinct_students)
     assert "ReadSchema: struct<exported_at:timestamp_ntz,student_id:string>" in weekly
-    assert re.search(r"PushedFilters: .*EqualTo\(entity,student\)", plan(monitoring.open_rejections))
+    rejections = plan(monitoring.open_rejections)
+    assert re.search(r"PushedFilters: .*EqualTo\(entity,student\)", rejections)

@@ -132,7 +132,7 @@ def test_a_late_event_joins_two_stretches(spark, follow, tmp_path):
     assert joined == [("r", NOON, after(1200), 3), ("r", after(1800.001), after(1800.001), 1)]
 
 
-def test_publish_lags_do_not_depend_on_which_event_comes_first(spark, follow, tmp_path, as_if_large):
+def test_publish_lags_do_not_depend_on_the_order_of_arrival(spark, follow, tmp_path, as_if_large):
     limit = 60 * 86_400
     times = [-1, 0, 0, 1.5, *range(1000, 9000, 1000), limit - 1, limit, limit + 0.5, 2 * limit]
     loads = [event(n, after(t), record_key="7") for n, t in enumerate(times)]

@@ -17,7 +17,7 @@ def read(form, lines):
     return rows(form.rows(lines, form.layouts(lines)))
 
 
-def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path, configured, both_routes):
+def test_line_numbers_run_on_across_splits(spark, tmp_path, configured, both_routes):
     long = [f"line {n} é\r" if n % 7 else "" for n in range(300)]
     (tmp_path / "b long.txt").write_bytes("\n".join(long).encode())
     (tmp_path / "a.txt").write_bytes(b"one\rline\n")

@@ -69,7 +69,7 @@ def test_purge_deletes_nothing_unless_both_stores_answer(school, store, journal)
     assert store.count(MARKS) == 3
 
 
-def test_a_failure_in_the_first_store_spares_not_the_second(
+def test_a_failure_in_the_first_store_does_not_stop_the_second(
     school, store, report, journal, monkeypatch
 ):
     stop_at(monkeypatch, store, "clear", STUDENTS)
@@ -158,7 +158,8 @@ def test_merging_spellings_can_be_restarted(store, journal, monkeypatch):
     maintain.merge_spellings(store, journal)
 
     assert rows(store.read(MARKS)) == [(1, 1, None), (2, 1, 30), (2, 5, 50)]
-    assert rows(store.read(SUBJECTS, "subject_id", "department_id")) == [(1, 1), (4, None), (5, None)]
+    remaining = store.read(SUBJECTS, "subject_id", "department_id")
+    assert rows(remaining) == [(1, 1), (4, None), (5, None)]
     assert rows(store.read(STUDENTS, "department_id")) == [(1,)]
     assert rows(store.read(DEPARTMENTS, "department_id")) == [(1,), (3,)]
     merged_ids = rows(journal.read(MERGED_IDS))
@@ -167,9 +168,10 @@ def test_merging_spellings_can_be_restarted(store, journal, monkeypatch):
 
 def test_key_checks_keep_the_offending_rows(spark, journal):
     subjects = [subject(1, "Maps"), subject(2, "MÁPS"), subject(3, None), subject(4, None)]
+    marks = [(1, 11, 1), (1, 11, 2), (1, 11, 2), (11, 1, 3), (None, 1, 4)]
     contents = {
         SUBJECTS: table_of(spark, SUBJECTS, subjects),
-        MARKS: table_of(spark, MARKS, [(1, 11, 1), (1, 11, 2), (1, 11, 2), (11, 1, 3), (None, 1, 4)]),
+        MARKS: table_of(spark, MARKS, marks),
         STUDENTS: table_of(spark, STUDENTS, []),
     }
     assert rows(maintain.check_keys(contents, journal)) == [
