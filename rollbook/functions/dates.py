@@ -4,6 +4,7 @@ from rollbook.functions.text import matches, quoted
 
 # yyyy-MM-dd. The calendar has no year 0.
 _DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def calendar_date(text: str) -> str:
@@ -12,8 +13,8 @@ def calendar_date(text: str) -> str:
 
 
 def epoch_micros(timestamp: str) -> str:
-    """Microseconds since 1970."""
-    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {timestamp})"
+    """Microseconds since 1970. ``timestampdiff`` would go through the session's zone."""
+    return f"(({timestamp} - {_EPOCH}) DIV INTERVAL 1 MICROSECOND)"
 
 
 def display_time(timestamp: str, zone: str) -> str:
@@ -22,7 +23,8 @@ def display_time(timestamp: str, zone: str) -> str:
     Day and clock are formatted apart: ``date_format`` would take the whole value through the
     session's zone and move times that fall in its daylight-saving gap.
     """
-    local = f"convert_timezone('UTC', {quoted(zone)}, {timestamp})"
+    shifted = f"from_utc_timestamp(timestamp_micros({epoch_micros(timestamp)}), {quoted(zone)})"
+    local = f"timestampadd(MICROSECOND, unix_micros({shifted}), {_EPOCH})"
     day = f"date_format(CAST({local} AS DATE), 'dd MMM yyyy')"
     clock = f"left(substring_index(CAST({local} AS STRING), ' ', -1), 8)"
     return f"concat({day}, ' ', {clock})"

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed
 from rollbook.operators.frames import extend, summarise
+from rollbook.operators.frequent import frequent_values
 from rollbook.scratch import materialize
 
 HOT_ROWS_SETTING = "spark.rollbook.hotKeyRows"
 TILE_ROWS_SETTING = "spark.rollbook.tileRows"
 _DEFAULTS = {HOT_ROWS_SETTING: 20_000, TILE_ROWS_SETTING: 500}
 
-# A key is hot only if it holds over 1 in this many rows, so there are fewer hot keys than this.
-MAX_HOT_KEYS = 2_000
-_SKETCH_SIZE = 20 * MAX_HOT_KEYS
+# A key is hot only if it also holds this share of the rows, so only about 1,000 can be.
+_HOT_SHARE = 0.001
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -60,15 +60,14 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A SQL condition that holds for the keys with too many rows for one task; None without any.
 
-    It takes one pass over the key columns with a frequent-items sketch of fixed size.
+    It takes one pass over the key columns.
     """
     if rows.isStreaming or _reads_little(rows):
         return None
     digest = f"xxhash64({listed(f'CAST({key} AS STRING)' for key in keys)})"
-    sketch = f"approx_top_k({digest}, {MAX_HOT_KEYS}, {_SKETCH_SIZE})"
-    least = f"greatest({_setting(rows, HOT_ROWS_SETTING)}, total / {MAX_HOT_KEYS})"
-    counted = summarise(rows, [], top=sketch, total="count(*)")
-    [(hot,)] = counted.selectExpr(f"filter(top, key -> key.count > {least}).item").collect()
+    frequent = frequent_values(rows, {"digest": digest}, _HOT_SHARE).collect()
+    least = _setting(rows, HOT_ROWS_SETTING)
+    hot = [key.value for key in frequent if key.estimated_rows > least]
     return f"{digest} IN ({listed(f'{value}L' for value in hot)})" if hot else None
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed, trimmed
 from rollbook.operators.frames import extend, literal_rows, summarise
+from rollbook.operators.frequent import frequent_values
 from rollbook.operators.groups import KeyGroups
 from rollbook.operators.ordering import first_per_key, last_per_key
 from rollbook.operators.similarity import edit_distance_join
@@ -154,19 +155,8 @@ def weekly_students(roster: DataFrame) -> DataFrame:
     )
 
 
-def frequent_values(
+def placeholders(
     roster: DataFrame, columns: tuple[str, ...] = KEY_FIELDS, share: float = 0.003
 ) -> DataFrame:
-    """The values that about ``share`` of all rows or more hold, from one sketch per column.
-
-    A count is off by less than an eighth of that share of the rows.
-    """
-    most = int(2 / share)
-    sketches = {c: f"approx_top_k(lower({trimmed(c)}), {most}, {15 * most})" for c in columns}
-    return (
-        summarise(roster, [], total="count(*)", **sketches)
-        .selectExpr("total", _stacked(columns, "top"))
-        .selectExpr("total", "column_name", "inline(top) AS (value, estimated_rows)")
-        .where(f"value IS NOT NULL AND estimated_rows >= total * {share}")
-        .drop("total")
-    )
+    """The trimmed, lower-cased values that about ``share`` of all rows or more hold."""
+    return frequent_values(roster, {name: f"lower({trimmed(name)})" for name in columns}, share)

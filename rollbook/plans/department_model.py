@@ -60,12 +60,14 @@ def _fit(examples: DataFrame, features: int, fallback_id: int) -> dict[str, np.n
     counts = np.zeros((FOLDS, len(vocabulary), len(department_ids)))
     counts[folds, weight_row[seen], np.searchsorted(department_ids, labels)] = tally
     training = counts.sum(axis=0) - counts
-    priors = np.log(training.sum(axis=1) + _SMOOTHING)
-    training[:, 0] = 0
-    smoothed = training + _SMOOTHING
-    weights = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    # A model suggests only departments that it has seen, or else the fallback.
+    sizes = training.sum(axis=1) + _SMOOTHING * (department_ids == fallback_id)
+    priors = np.log(sizes, out=np.full_like(sizes, -np.inf), where=sizes > 0)
     # Empty slots, and names that a model never saw, speak for no department.
-    weights[training.sum(axis=2) == 0] = 0
+    training[:, 0] = 0
+    smoothed = training + _SMOOTHING * training.any(axis=2, keepdims=True)
+    shares = smoothed / np.maximum(smoothed.sum(axis=1, keepdims=True), _SMOOTHING)
+    weights = np.log(shares, out=np.zeros_like(shares), where=shares > 0)
     return {
         "department_ids": department_ids,
         "weight_row": weight_row,

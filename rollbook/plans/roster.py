@@ -82,19 +82,25 @@ def with_one_mark_column(roster: DataFrame) -> DataFrame:
     return roster.selectExpr(*POSITION, *STUDENT_FIELDS, *tables.SUBJECT_FIELDS, *merged)
 
 
+def _all_slots(roster: DataFrame) -> DataFrame:
+    fields = (f"{trimmed(field)} AS {field}" for field in ROSTER_FORMAT.optional)
+    rows = spread(roster, POSITION).selectExpr(*POSITION, *fields)
+    return unpivot_slots(rows, POSITION, SLOTS, subject="subject{}", mark=_MARK)
+
+
 def usable_marks(roster: DataFrame) -> DataFrame:
     """One row per slot with a subject and a numeric mark; ``score`` is null if out of range."""
-    fields = (f"{trimmed(field)} AS {field}" for field in ROSTER_FORMAT.optional)
-    slots = unpivot_slots(
-        spread(roster, POSITION).selectExpr(*POSITION, *fields),
-        POSITION,
-        SLOTS,
-        subject="subject{}",
-        mark=_MARK,
-    )
-    usable = slots.where(f"subject IS NOT NULL AND {is_decimal('mark')}")
+    usable = _all_slots(roster).where(f"subject IS NOT NULL AND {is_decimal('mark')}")
     scored = extend(usable, number=leading_integer("mark"))
-    return scored.selectExpr(*slots.columns, f"{_score('number')} AS score")
+    return scored.selectExpr(*usable.columns, f"{_score('number')} AS score")
+
+
+def ignored_slots(roster: DataFrame) -> DataFrame:
+    """The slots that hold something but aren't usable, each with the ``reason``."""
+    reason = f"""CASE WHEN subject IS NULL THEN 'no_subject' WHEN mark IS NULL THEN 'no_mark'
+                      WHEN NOT {is_decimal("mark")} THEN 'not_a_number' END"""
+    filled = _all_slots(roster).where("subject IS NOT NULL OR mark IS NOT NULL")
+    return extend(filled, reason=reason).where("reason IS NOT NULL")
 
 
 def identify(roster: DataFrame) -> DataFrame:

@@ -21,12 +21,14 @@ def _centres(points: DataFrame, segments: int) -> list[tuple[float, ...]]:
     """K-means centres. Equal points become one weighted point, so iterations stay cheap."""
     weighted = summarise(points, list(_AXES), weight="double(count(*))")
     weighted = materialize(weighted.orderBy(*_AXES))
-    few = weighted.drop("weight").take(segments + 1)
+    few = [tuple(map(float, point)) for point in weighted.drop("weight").take(segments + 1)]
     if len(few) <= segments:
-        return [tuple(map(float, point)) for point in few] or [(0.0, 0.0, 0.0)]
+        return few or [(0.0, 0.0, 0.0)]
     means = KMeans(k=segments, weightCol="weight", seed=_SEED, tol=_SETTLED)
     model = means.fit(weighted.withColumn("features", array_to_vector(F.array(*_AXES))))
-    return [tuple(map(float, centre)) for centre in model.clusterCenters()]
+    centres = [tuple(map(float, centre)) for centre in model.clusterCenters()]
+    # On very few points the random start can come up with too few centres.
+    return list(dict.fromkeys(centres + few))[:segments]
 
 
 def performance_segments(students: DataFrame, marks: DataFrame, segments: int = 5) -> DataFrame:

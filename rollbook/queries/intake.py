@@ -30,6 +30,11 @@ def roster_marks(spark: SparkSession, folder: str) -> DataFrame:
     return roster.usable_marks(Snapshot(spark, folder)[ROSTER])
 
 
+def ignored_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """The half-filled and non-numeric slots, which a load passes over without a word."""
+    return roster.ignored_slots(Snapshot(spark, folder)[ROSTER])
+
+
 def roster_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule that each roster row breaks."""
     return roster.broken_rules(Snapshot(spark, folder)[ROSTER])
@@ -72,4 +77,4 @@ def approx_distinct_students(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
     """Ids, emails, departments and dates that very many roster rows share."""
-    return deliveries.frequent_values(Snapshot(spark, folder)[ROSTER])
+    return deliveries.placeholders(Snapshot(spark, folder)[ROSTER])

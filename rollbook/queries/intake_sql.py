@@ -43,6 +43,14 @@ ROSTER_FILE_LAYOUTS = select(
 
 USABLE_MARKS = select(CHECKED, "FROM slots")
 
+IGNORED_SLOTS = select(
+    CHECKED,
+    """SELECT *, if(subject IS NULL, 'no_subject', if(mark IS NULL, 'no_mark', 'not_a_number'))
+        AS reason
+    FROM all_slots ANTI JOIN slots USING (file_id, line_no, slot)
+    WHERE coalesce(subject, mark) IS NOT NULL""",
+)
+
 BROKEN_RULES = select(CHECKED, "SELECT file_id, line_no, student_id, failed FROM checked")
 
 COLUMN_PROFILE = select(

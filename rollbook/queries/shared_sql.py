@@ -102,10 +102,11 @@ def _checked(roster: str) -> str:
     tidy AS (
         SELECT * REPLACE ({", ".join(f"{trim(field)} AS {field}" for field in ROSTER_FIELDS)})
         FROM {roster}),
+    all_slots AS ({slots}),
     slots AS (
         SELECT * EXCLUDE (whole), if(whole BETWEEN 0 AND 100, whole, NULL) AS score
         FROM (SELECT *, try_cast(regexp_extract(mark, '^[+-]?\d+') AS INTEGER) AS whole
-              FROM ({slots}) WHERE subject IS NOT NULL AND regexp_full_match(mark, '{DECIMAL}'))),
+              FROM all_slots WHERE subject IS NOT NULL AND regexp_full_match(mark, '{DECIMAL}'))),
     slot_faults AS (
         SELECT file_id, line_no, count(score) < count(*) AS bad_score,
                max(length(subject)) > 100

@@ -12,6 +12,7 @@ from rollbook.scratch import materialize
 from rollbook.sources.folders import Folder
 
 _LINES_PER_PART = 100_000
+_SHELVES = 48
 
 
 class TextFiles(NamedTuple):
@@ -62,12 +63,17 @@ def read_text_files(spark: SparkSession, location: str) -> TextFiles:
 
 
 def write_text_files(lines: DataFrame, location: str) -> None:
-    """Write numbered lines as one text file per ``file_id=N`` folder, a very long one in parts."""
+    """Write numbered lines as one text file per ``file_id=N`` folder, a very long one in parts.
+
+    The folders stand on a few shelves, because Spark lists a crowded folder with a task per entry.
+    """
+    folders = ["shelf", "file_id"]
     part = F.expr(f"line_no DIV {_LINES_PER_PART}")
     (
-        lines.repartitionByRange(shuffle_partitions(lines), "file_id", part)
-        .sortWithinPartitions("file_id", "line_no")
-        .select("file_id", "line")
-        .write.partitionBy("file_id")
+        extend(lines, shelf=f"pmod(hash(file_id), {_SHELVES})")
+        .repartitionByRange(shuffle_partitions(lines), *folders, part)
+        .sortWithinPartitions(*folders, "line_no")
+        .select(*folders, "line")
+        .write.partitionBy(*folders)
         .text(location)
     )

@@ -93,10 +93,10 @@ class RunActivity(LiveTable):
 
     def read(self) -> DataFrame:
         in_time = "OVER (PARTITION BY run_id ORDER BY slice)"
-        silence = f"timestampdiff(MICROSECOND, lag(last_ts) {in_time}, first_ts)"
-        slices = extend(super().read(), silence=silence)
+        stalled = f"first_ts - lag(last_ts) {in_time} > INTERVAL {STALL_SECONDS} SECONDS"
+        slices = extend(super().read(), follows_stall=stalled)
         return summarise(
-            extend(slices, stretch=f"count_if(silence > {_STALL}) {in_time}"),
+            extend(slices, stretch=f"count_if(follows_stall) {in_time}"),
             ["run_id", "stretch"],
             first_ts="min(first_ts)",
             last_ts="max(last_ts)",

@@ -138,6 +138,18 @@ def test_no_label_helps_to_predict_its_own_file(spark):
     assert found == [(1, 1, 2), (3, 2, 1), (4, None, 1)]
 
 
+def test_relabelling_a_fold_does_not_change_its_suggestions(spark):
+    departments = table_of(spark, DEPARTMENTS, [(1, "Art"), (2, "Law"), (3, "Music")])
+    others = [entry("1", ("Maps", None)), entry("2", ("Torts", None), department="Law")]
+
+    def suggestion(label):
+        row = entry("3", ("Maps", None), ("Harp", None), department=label, file_id=2)
+        found = suggested_departments(roster_of(spark, *others, row), departments)
+        return rows(found.where("file_id = 2"), "predicted_id", "confidence")
+
+    assert suggestion("Music") == suggestion(None)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_segments_are_tight_and_each_student_is_in_the_nearest(spark, data, scale):
     found = frame_of(analysis.student_segments(spark, data / scale))

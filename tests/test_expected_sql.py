@@ -28,6 +28,7 @@ EXPECTED = {
     intake.read_grade_files: intake_sql.GRADE_FILE_ROWS,
     intake.roster_file_check: intake_sql.ROSTER_FILE_LAYOUTS,
     intake.roster_marks: intake_sql.USABLE_MARKS,
+    intake.ignored_marks: intake_sql.IGNORED_SLOTS,
     intake.roster_validate: intake_sql.BROKEN_RULES,
     intake.roster_profile: intake_sql.COLUMN_PROFILE,
     intake.roster_quality_by_department: intake_sql.QUALITY_BY_DEPARTMENT,

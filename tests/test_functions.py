@@ -98,6 +98,7 @@ def test_display_time_ignores_the_session_zone(spark):
     expected = {
         datetime(2024, 1, 1, 20, 0, 0, 500): "02 Jan 2024 01:30:00",
         datetime(2024, 3, 9, 21): "10 Mar 2024 02:30:00",
+        datetime(2024, 3, 10, 2, 30): "10 Mar 2024 08:00:00",
         datetime(2024, 9, 1, 18, 30): "02 Sep 2024 00:00:00",
     }
     shown = dates.display_time("x", "Asia/Kolkata")

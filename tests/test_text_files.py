@@ -31,7 +31,7 @@ def test_lines_survive_being_written_in_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_files, "_LINES_PER_PART", 10)
     lines = lines_of(spark, "\n".join(map(str, range(60))), "\n x\r\n", "")
     write_text_files(lines, str(tmp_path / "out"))
-    assert len(list(tmp_path.glob("out/file_id=1/part*"))) > 1
+    assert len(list(tmp_path.glob("out/*/file_id=1/part*"))) > 1
     assert rows(read_text_files(spark, str(tmp_path / "out")).lines) == rows(lines)
 
 
