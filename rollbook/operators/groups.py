@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from rollbook.functions.text import listed
 from rollbook.operators.frames import extend, summarise
 from rollbook.operators.ordering import number_rows
-from rollbook.operators.skew import hot_key_test, lookup
+from rollbook.operators.skew import hot_key_test, lookup, narrowed
 from rollbook.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -50,7 +50,7 @@ class KeyGroups:
     def with_lookup(self, table: DataFrame) -> "KeyGroups":
         """Add the columns of a table with at most one row per key; null where it has none."""
         return self._apply(
-            lambda rows: rows.join(table, list(self.keys), "left"),
+            lambda rows: rows.join(narrowed(table, rows, self.keys), list(self.keys), "left"),
             lambda rows: lookup(rows, materialize(table.where(self.is_hot)), self.keys),
         )
 

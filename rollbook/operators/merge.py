@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed
 from rollbook.operators.frames import extend
+from rollbook.operators.skew import narrowed
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key isn't stored."""
-    return rows.join(stored.selectExpr(*key), list(key), "left_anti")
+    return rows.join(narrowed(stored.selectExpr(*key), rows, key), list(key), "left_anti")
 
 
 def compare(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

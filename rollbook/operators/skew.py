@@ -57,6 +57,18 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As much of ``table`` as a join with ``rows`` needs.
+
+    Spark can't broadcast the side whose rows an outer or anti join keeps, so a day's delivery would
+    make it shuffle the whole store. Cutting the table down to the few keys first takes only a scan.
+    """
+    if rows.isStreaming or is_small(table) or not _reads_little(rows):
+        return table
+    wanted = materialize(rows.selectExpr(*keys).distinct())
+    return materialize(table.join(wanted, list(keys), "left_semi"))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A SQL condition that holds for the keys with too many rows for one task; None without any.
 

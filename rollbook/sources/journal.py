@@ -155,6 +155,10 @@ class Journal:
         logged = self.spark.read.schema(AUDIT_TRAIL.schema).parquet(self._log.location)
         return earlier.unionByName(logged)
 
+    def stream(self) -> DataFrame:
+        """The events of this journal's runs as they are logged. One run must have started."""
+        return self.spark.readStream.schema(AUDIT_TRAIL.schema).parquet(self._log.location)
+
     def set_aside(self, table: Table, rows: DataFrame) -> None:
         """Keep rows that a job couldn't use, each once however often the job runs."""
         self.tables.append_absent(table, rows)

@@ -46,13 +46,18 @@ def run(spark, tmp_path):
     return run_command
 
 
-def test_install_check_query_and_purge(spark, run, store, report, tmp_path):
+def test_install_export_reload_check_and_purge(spark, run, store, report, tmp_path):
     places = ("store", "report", "journal")
     assert run("install", "rosters", "grades", *places) == cli.OK
     gpas = [(row[0], str(row[-1])) for row in rows(report.read(STUDENT_ACADEMICS))]
     assert gpas == [(n, gpa) for n, (_, _, gpa) in CLASS.items()]
 
-    assert run("load", "rosters", "grades", "store", "journal") == cli.OK
+    assert run(f"export --output={tmp_path / 'export'}", "store", "journal") == cli.OK
+    [exported] = tmp_path.glob("export/sheet=1/*.csv")
+    delivered = (tmp_path / "rosters").read_text().splitlines()
+    assert sorted(exported.read_text().splitlines()) == sorted(delivered)
+
+    assert run(f"load --rosters={exported.parent}", "grades", "store", "journal") == cli.OK
     assert [store.count(table) for table in NORMALISED_TABLES] == [3, 5, 15, 25, 9]
     assert run("check", *places) == cli.OK
 
@@ -60,7 +65,8 @@ def test_install_check_query_and_purge(spark, run, store, report, tmp_path):
     assert run(f"snapshot --output={tmp_path / 'snapshot'}", *places) == cli.OK
     assert run("query --name=run_summary", "snapshot", "output") == cli.OK
     runs = rows(spark.read.parquet(str(tmp_path / "output")), "stage", "status", "missing_events")
-    assert runs == [(stage, "completed", 0) for stage in ("load", "load", "publish", "purge")]
+    stages = ("export", "load", "load", "publish", "purge")
+    assert runs == [(stage, "completed", 0) for stage in stages]
 
 
 def test_exit_codes_tell_failures_from_refused_files(run, tmp_path):

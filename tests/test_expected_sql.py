@@ -1,6 +1,7 @@
 """Every query that SQL can restate gives the rows and types that DuckDB does."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -90,11 +91,21 @@ def snapshot(data):
     return str(data / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def results(spark, snapshot, request):
+    """The selected queries' results, computed a few at a time, since one leaves most cores idle."""
+    tests = (test for test in request.session.items if test.function is test_query_agrees_with_sql)
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {q: pool.submit(lambda query: query(spark, snapshot).toArrow(), q) for q in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_agrees_with_sql(spark, snapshot, query):
+def test_query_agrees_with_sql(results, snapshot, query):
     expected = duck(snapshot, EXPECTED[query])
     assert expected.num_rows > 0
-    assert_same_table(query(spark, snapshot).toArrow(), expected)
+    assert_same_table(results[query].result(), expected)
 
 
 def test_load_events_agree_with_sql_apart_from_the_run_id(spark, snapshot):

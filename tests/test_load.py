@@ -166,6 +166,17 @@ def test_a_backlog_loads_as_if_row_by_row(spark, store, journal, policy, both_ro
     assert contents(store) == expected
 
 
+def test_a_small_delivery_into_a_large_store(spark, store, journal, configured):
+    ids = spark.range(1, 200_000).toDF("student_id")
+    store.append(STUDENTS, store.empty(STUDENTS).unionByName(ids, allowMissingColumns=True))
+    store.append(MARKS, ids.selectExpr("-student_id", "1", "9").toDF(*MARKS.columns))
+    roster = roster_of(spark, entry("5", ("A", "1")), entry("-5", ("A", "1"), ("B", "2")))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        load = load_roster(roster, store, journal)
+    assert rows(load.outcomes, "student_id", "outcome") == [(-5, "inserted"), (5, "existing")]
+    assert rows(load.marks) == [(-5, 2, 2)]
+
+
 def test_a_load_that_stops_before_each_write_ends_as_one_that_did_not(
     spark, store, journal, monkeypatch
 ):

@@ -11,15 +11,17 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.constraints import orphans, out_of_bounds, require_unique
 from rollbook.operators.dimensions import Dimension
 from rollbook.operators.frames import extend, literal_rows, summarise
+from rollbook.operators.frequent import frequent_values
 from rollbook.operators.groups import KeyGroups
 from rollbook.operators.histograms import histogram, value_at_rank
 from rollbook.operators.linear import solve
-from rollbook.operators.merge import upsert
+from rollbook.operators.merge import absent_from, upsert
 from rollbook.operators.ordering import first_per_key, last_per_key, number_rows
 from rollbook.operators.rules import Rules
 from rollbook.operators.similarity import edit_distance_join, one_slip_pairs
 from rollbook.operators.skew import lookup, tiled_join
 from rollbook.operators.slots import pivot_slots, unpivot_slots
+from rollbook.scratch import materialize
 from tests.brute_force import edit_distance, lowest_reachable
 from tests.compare import rows
 
@@ -50,6 +52,23 @@ def test_hot_keys_are_spread_over_tasks(spark, as_if_large, configured):
         assert largest_task_share(KeyGroups.of(facts, "k").with_totals(n="count(*)").rows()) < 1 / 6
 
 
+def test_a_small_batch_does_not_shuffle_a_large_store(spark, configured, capsys):
+    stored, batch = materialize(spark.range(0, 100_000, 2)), materialize(spark.range(5))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        new = absent_from(batch, stored, ["id"])
+        new.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert rows(new) == [(1,), (3,)]
+
+
+def test_frequent_values_add_up_across_tasks(spark):
+    numbers = spark.range(200_000, numPartitions=4)
+    values = {"a": "if(id % 100 = 0, -1, id)", "b": "if(id < 1500, 7L, NULL)"}
+    [(*first, in_all_tasks), (*second, in_one_task)] = rows(frequent_values(numbers, values, 0.005))
+    assert (first, second, in_one_task) == (["a", -1], ["b", 7], 1500)
+    assert in_all_tasks == pytest.approx(2000, abs=150)
+
+
 def test_tiled_join_equals_a_join_and_splits_a_crowded_key(spark, as_if_large):
     left, right = skewed(spark), skewed(spark, 60).toDF("other_id", "k", "other_part")
     assert rows(tiled_join(left, right, ["k"])) == rows(left.join(right, "k"))

@@ -124,6 +124,15 @@ def test_hourly_counts_take_late_events_and_no_copies(spark, follow, tmp_path):
     )
 
 
+def test_a_live_table_can_follow_the_journal(spark, journal, tmp_path):
+    live = HourlyEvents(spark, str(tmp_path / "live"))
+    for stage in ("load", "purge"):
+        with journal.run(stage):
+            live.follow(journal.stream()).awaitTermination()
+    seen = rows(live.read(), "stage", "outcome", "event_count")
+    assert seen == [("load", "completed", 1), ("load", "started", 1), ("purge", "started", 1)]
+
+
 def test_a_late_event_joins_two_stretches(spark, follow, tmp_path):
     first = [event(1), event(3, after(1200)), event(4, after(1800.001))]
     live = RunActivity(spark, str(tmp_path / "live"))
