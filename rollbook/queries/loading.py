@@ -125,26 +125,41 @@ def load_departments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_subjects(spark: SparkSession, folder: str) -> DataFrame:
-    """Get or create the subjects that the roster's new students have marks in; return all."""
-    snapshot = Snapshot(spark, folder)
-    store, roster = snapshot.copy(), snapshot[ROSTER]
-    outcomes, departments = in_parallel(
-        spark,
-        lambda: materialize(admission.quarantine_outcomes(roster, store.read(STUDENTS))),
+def _load_catalogue(roster: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """A load's steps up to storing departments and subjects; return its students and subjects."""
+
+    def inserted_rows() -> DataFrame:
+        outcomes = admission.quarantine_outcomes(roster, store.read(STUDENTS))
+        return materialize(outcomes.where("outcome = 'inserted'").drop("raw"))
+
+    inserted, departments = in_parallel(
+        store.spark,
+        inserted_rows,
         lambda: normalise.roster_departments(roster, store.read(DEPARTMENTS)),
     )
-    students = normalise.new_students(outcomes, departments)
+    students = normalise.new_students(inserted, departments)
     subjects = normalise.resolve_subjects(students, store.read(SUBJECTS))
     load.add_departments(store, departments)
     load.add_subjects(store, subjects, utc_now())
+    return students, subjects
+
+
+def load_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Get or create the subjects that the roster's new students have marks in; return all."""
+    snapshot = Snapshot(spark, folder)
+    store = snapshot.copy()
+    _load_catalogue(snapshot[ROSTER], store)
     return _flag_new(SUBJECTS, store, snapshot).drop("created_at")
 
 
 def load_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the roster, setting bad rows aside; return the marks added."""
+    """Append the marks of the roster's new students, once they prove unique; return those added."""
     snapshot = Snapshot(spark, folder)
-    return load.load_roster(snapshot[ROSTER], snapshot.copy(), snapshot.journal()).marks
+    store = snapshot.copy()
+    students, subjects = _load_catalogue(snapshot[ROSTER], store)
+    marks = materialize(normalise.new_marks(students, subjects, store.read(MARKS)))
+    store.append(MARKS, marks)
+    return marks
 
 
 def load_grade_bands(spark: SparkSession, folder: str) -> DataFrame:
