@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs import export, install, load, maintain, publish, purge
@@ -265,6 +266,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options[name] = _OPENERS[name](spark, options[name])
         with scratch_scope(spark):
             return command(**options) or OK
-    except (OSError, ValueError, StoreUnreachable, purge.PurgeFailed) as error:
+    except (OSError, ValueError, AnalysisException, StoreUnreachable, purge.PurgeFailed) as error:
         logger.error("%s", error)
         return FAILED

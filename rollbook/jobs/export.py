@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import row_json
+from rollbook.operators.skew import shuffle_partitions
 from rollbook.plans.export import SHEET_TEXT_COLUMNS, roster_sheets
 from rollbook.plans.log import DISPLAY_ZONE, log_lines
 from rollbook.scratch import materialize
@@ -39,6 +40,8 @@ def export_log(events: DataFrame, location: str, zone: str = DISPLAY_ZONE) -> Da
     A busy day is split into parts, which are in time order when read by name.
     """
     lines = materialize(log_lines(events, zone))
-    ordered = lines.orderBy("log_name", "event_ts", "run_id", "seq").select("log_name", "line")
+    in_time = ("log_name", "event_ts", "run_id", "seq")
+    parts = lines.repartitionByRange(shuffle_partitions(lines), *in_time)
+    ordered = parts.sortWithinPartitions(*in_time).select("log_name", "line")
     ordered.write.partitionBy("log_name").text(location)
     return lines.drop("event_ts")

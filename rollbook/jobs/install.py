@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from rollbook.jobs.load import Policy, load_files, load_grades, load_roster
 from rollbook.jobs.publish import PublishCounts, publish
 from rollbook.jobs.purge import purge
+from rollbook.scratch import scratch_scope
 from rollbook.session import in_parallel
 from rollbook.sources.journal import Journal
 from rollbook.sources.store import Store
@@ -39,9 +40,10 @@ def rebuild(
 ) -> PublishCounts:
     """Purge both stores, load the whole backlog with bad rows set aside, and publish afresh."""
     purge(normalised, report, journal)
-    in_parallel(
-        normalised.spark,
-        lambda: load_grades(grade_lines, normalised, journal),
-        lambda: load_roster(roster, normalised, journal, Policy.QUARANTINE),
-    )
+    with scratch_scope(normalised.spark):
+        in_parallel(
+            normalised.spark,
+            lambda: load_grades(grade_lines, normalised, journal),
+            lambda: load_roster(roster, normalised, journal, Policy.QUARANTINE),
+        )
     return publish(normalised, report, journal)

@@ -8,7 +8,7 @@ from rollbook.jobs import load
 from rollbook.operators.frames import summarise
 from rollbook.operators.merge import absent_from
 from rollbook.plans import admission, normalise
-from rollbook.scratch import materialize, scratch_location
+from rollbook.scratch import materialize, scratch_location, scratch_scope
 from rollbook.session import in_parallel
 from rollbook.sources.journal import utc_now
 from rollbook.sources.parquet_store import ParquetStore
@@ -101,10 +101,11 @@ def load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A restart drill: stop a load between writes, run it again, and return all students."""
     snapshot = Snapshot(spark, folder)
     location, journal = scratch_location(spark), snapshot.journal()
-    with suppress(_DrillStop):
+    with scratch_scope(spark), suppress(_DrillStop):
         load.load_roster(snapshot[ROSTER], _StoppingStore(spark, location, base=folder), journal)
     store = ParquetStore(spark, location, base=folder)
-    load.load_roster(snapshot[ROSTER], store, journal)
+    with scratch_scope(spark):
+        load.load_roster(snapshot[ROSTER], store, journal)
     students = _flag_new(STUDENTS, store, snapshot)
     return with_mark_totals(students.selectExpr("student_id", "is_new", "department_id"), store)
 

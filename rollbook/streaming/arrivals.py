@@ -1,15 +1,21 @@
 """Streams over an inbox: a folder into which each arrival is moved as a folder of Parquet files."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.frames import extend
 from rollbook.scratch import scratch_location, scratch_scope
+from rollbook.session import is_local
 from rollbook.sources.folders import Folder
 from rollbook.tables import Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """The rows that arrive in an inbox, in the table's schema.
@@ -19,6 +25,23 @@ def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.schema).parquet(f"{inbox}/*")
 
 
+@contextmanager
+def _one_partition_per_local_core(spark: SparkSession) -> Iterator[None]:
+    """Limit the partitions of the streams that a local session starts in a block.
+
+    A stream copies the setting when it starts. Its state partitions are never merged and each one
+    commits a file per batch, so Spark's default of 200 would swamp a single machine.
+    """
+    with _starting:
+        usual = int(spark.conf.get(_PARTITIONS))
+        if is_local(spark):
+            spark.conf.set(_PARTITIONS, min(usual, spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -36,13 +59,9 @@ def for_each_batch(
             handle(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle_and_tidy)
-        .option("checkpointLocation", progress)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
+    with _one_partition_per_local_core(stream.sparkSession):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 class Replay:

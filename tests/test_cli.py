@@ -3,9 +3,9 @@
 import pytest
 
 from rollbook import cli
-from rollbook.tables import NORMALISED_TABLES, ROSTER_FIELDS, STUDENT_ACADEMICS
+from rollbook.tables import NORMALISED_TABLES, ROSTER_FIELDS, STUDENT_ACADEMICS, STUDENTS
 from tests.compare import rows
-from tests.samples import GRADE_HEADER
+from tests.samples import GRADE_HEADER, band, entry, fill, roster_of
 
 # A nine-band scale: each range of scores with its grade points.
 SCALE = {
@@ -69,6 +69,37 @@ def test_install_export_reload_check_and_purge(spark, run, store, report, tmp_pa
     assert runs == [(stage, "completed", 0) for stage in stages]
 
 
+def test_streams_and_upkeep(spark, run, store, report, tmp_path, capsys):
+    places = ("store", "report", "journal")
+
+    def published_rows():
+        return [(row[2], str(row[-1])) for row in rows(report.read(STUDENT_ACADEMICS))]
+
+    def stream(command, arrival, *options):
+        arrival.write.parquet(str(tmp_path / command / "inbox/1"))
+        folders = (f"--{name}={tmp_path / command / name}" for name in ("inbox", "progress"))
+        return run(" ".join([command, *folders]), *options)
+
+    assert run("create", "store", "report") == cli.OK
+    fill(store, grade_bands=[band(1, 0, 49, "1.0"), band(2, 50, 100, "3.0")])
+    first = roster_of(spark, entry("1", ("Maps", "10")))
+    assert stream("stream-load", first, "store", "journal") == cli.OK
+    assert stream("stream-publish", store.read(STUDENTS), *places) == cli.OK
+    assert published_rows() == [("Quill", "1.00")]
+
+    resent = roster_of(spark, entry("1", ("Maps", "90"), last_name="Reed"))
+    resent.write.parquet(str(tmp_path / "roster"))
+    for command in ("merge-students", "merge-marks"):
+        assert run(command, "roster", "store", "journal") == cli.OK
+    assert run("refresh", *places) == cli.OK
+    assert published_rows() == [("Reed", "3.00")]
+
+    assert run("purge --joined-before=2025-01-01", *places) == cli.OK
+    assert published_rows() == []
+    assert run("compact", "store") == cli.OK
+    assert "students/00000002-added" in capsys.readouterr().out
+
+
 def test_exit_codes_tell_failures_from_refused_files(run, tmp_path):
     assert run("publish", "store", "report", "journal") == cli.FAILED
     (tmp_path / "rosters").write_text("no,such,header")
