@@ -1,73 +1,42 @@
-"""Connected components, by the large-star and small-star steps of Kiveris et al. (2014)."""
+"""Connected components, by hooking to the lowest neighbour and shortcutting (Liu, Tarjan 2019)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import summarise
-from rollbook.operators.groups import KeyGroups
-from rollbook.operators.skew import is_small
-from rollbook.scratch import materialize
+from rollbook.operators.skew import lookup
+from rollbook.scratch import Iteration, measured
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each ``node`` that is linked to another, with the lowest node it reaches as ``component``.
 
-    Every pass shortens all chains by a constant factor and none adds a link. Once the links left
-    are small enough to broadcast, a single task finishes them.
+    Every pass shortens all chains by a constant factor and none adds a link. A node's links meet
+    only in a partial aggregate, so it may have any number of them.
     """
-    edges = links.where(f"{one} != {other}")
-    edges = edges.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS other")
-    edges = materialize(edges)
-    while not is_small(edges):
-        if _are_stars(edges):
-            roots = edges.selectExpr("other AS node", "other").distinct()
+    of_edges, of_parents = Iteration(), Iteration()
+    edges = of_edges.store(_downward(links, one, other))
+    while True:
+        parents, unsettled = measured(_unsettled_nodes(edges), "count(*)", store=of_parents.store)
+        if not unsettled:
+            roots = edges.selectExpr("low AS high", "low").distinct()
             return edges.union(roots).toDF("node", "component")
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return materialize(_finish_in_one_task(edges))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-
-
-def _with_lowest(edges: DataFrame) -> DataFrame:
-    return KeyGroups.of(edges, "node").with_totals(lowest="min(least(node, other))").rows()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's higher neighbours to the lowest node around it."""
-    higher = _with_lowest(_both_ways(edges)).where("other > node")
-    return higher.selectExpr("other", "lowest").toDF("node", "other").distinct()
-
+        edges = of_edges.store(_shortcut(edges, parents))
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lower neighbours to the lowest of them."""
-    relinked = _with_lowest(edges).selectExpr("if(other = lowest, node, other)", "lowest")
-    return relinked.toDF("node", "other").distinct()
 
+def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
+    ends = links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
+    return ends.where("high > low").distinct()
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a lower one has no other link."""
-    nodes = summarise(_both_ways(edges), ["node"], links="count(*)", lowest="min(other)")
-    return nodes.where("lowest < node AND links > 1").isEmpty()
 
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes with a lower neighbour and a further link; the lowest neighbour is the parent."""
+    ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    nodes = summarise(ends, ["node"], parent="min(other)", highest="max(other)")
+    return nodes.where("parent < node AND parent < highest").drop("highest")
 
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not ends:
-            return
-        nodes, places = np.unique(np.hstack(ends).ravel(), return_inverse=True)
-        left, right = places.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            low, high = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, high, low)
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
 
-    return edges.coalesce(1).mapInArrow(label, "node BIGINT, component BIGINT")
+def _shortcut(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Move a link to a parent on to the grandparent, and any other link to its ends' parents."""
+    for end in ("high", "low"):
+        edges = lookup(edges, parents.toDF(end, f"{end}_parent"), [end])
+    return _downward(edges, "if(high_parent < low, high_parent, high)", "coalesce(low_parent, low)")

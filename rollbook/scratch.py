@@ -6,12 +6,14 @@ be broadcast. It also stays as it is when the tables that it came from are writt
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.session import is_local
 from rollbook.sources.folders import Folder, OwnFolder
@@ -37,7 +39,8 @@ def _own_folder(spark: SparkSession) -> OwnFolder:
     return Folder(spark, shared_folder(spark)).new_child(f"rollbook-{uuid.uuid4().hex}")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which goes when the application ends."""
     application = (spark.sparkContext.applicationId, shared_folder(spark))
     with _lock:
         if application not in _application_folders:
@@ -64,12 +67,40 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_location(spark: SparkSession) -> str:
     """A location in the shared folder that nothing has used yet."""
-    return f"{_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def _stored(rows: DataFrame, location: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and return a scan of the result, in their session or in ``spark``."""
     spark = spark or rows.sparkSession
-    location = scratch_location(spark)
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _stored(rows, scratch_location(spark), spark)
+
+
+def measured(
+    rows: DataFrame, *aggregates: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[Any, ...]:
+    """The stored rows, and then the values of SQL aggregates, taken while they are written."""
+    seen = Observation()
+    totals = [F.expr(aggregate).alias(f"total_{n}") for n, aggregate in enumerate(aggregates)]
+    return store(rows.observe(seen, *totals)), *seen.get.values()
+
+
+class Iteration:
+    """Stores the successive states of a loop, and removes each when the next one is written."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark, previous = rows.sparkSession, self._folder
+        parent = Folder(spark, _scope.get() or application_folder(spark))
+        self._folder = parent.new_child(uuid.uuid4().hex)
+        stored = _stored(rows, f"{self._folder.location}/rows", spark)
+        if previous:
+            previous.remove()
+        return stored

@@ -30,6 +30,14 @@ class Folder:
         if not self._system.rename(self._path(child), self._path(new_child)):
             raise OSError(f"can't move {child} to {new_child} in {self.location}")
 
+    def write(self, child: str, content: bytes) -> None:
+        """Make a file that didn't exist before."""
+        stream = self._system.create(self._path(child), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def new_child(self, name: str) -> "OwnFolder":
         """Make a folder under this one that didn't exist before."""
         if self.exists(name):
