@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed
 from rollbook.operators.frames import extend
+from rollbook.operators.skew import tiled_join
+from rollbook.scratch import materialize
 
 
 def edit_distance_join(
@@ -31,7 +33,8 @@ def edit_distance_join(
     probes = extend(probes, _text=f"substring({left_text}, {start} + _shift + 1, {size})")
 
     distance = f"levenshtein({left_text}, {right_text})"
-    near = probes.join(index, ["_length", "_piece", "_text"]).where(f"{distance} <= {max_edits}")
+    near = tiled_join(materialize(probes), materialize(index), ["_length", "_piece", "_text"])
+    near = near.where(f"{distance} <= {max_edits}")
     return near.selectExpr(*left.columns, *right.columns, f"{distance} AS distance").distinct()
 
 
@@ -47,8 +50,8 @@ def one_slip_pairs(rows: DataFrame, row_id: str, text: str, same: Sequence[str])
     ends_run = f"substring({text}, _cut, 1) != substring({text}, _cut + 1, 1)"
     shortened = f"concat(left({text}, _cut - 1), substring({text}, _cut + 1))"
     variants = cuts.where(f"_cut > length({text}) OR {ends_run}").selectExpr(
-        row_id, f"xxhash64({listed(same)}, {shortened})"
+        row_id, f"xxhash64({listed(same)}, {shortened}) AS variant"
     )
-    # Spark sizes an explode by its input, so it must not be left to broadcast either side.
-    one, other = variants.toDF("one", "variant").hint("merge"), variants.toDF("other", "variant")
-    return one.join(other, "variant").where("one < other").drop("variant").distinct()
+    variants = materialize(variants)
+    met = tiled_join(variants.toDF("one", "variant"), variants.toDF("other", "variant"), ["variant"])
+    return met.where("one < other").drop("variant").distinct()

@@ -1,79 +1,110 @@
-"""Suggesting a roster row's department from its subject names, by naive Bayes."""
+"""Suggesting a roster row's department from its subject names, by naive Bayes.
 
-from collections.abc import Iterator
+The model is a table of the counts that aren't zero. With smoothing, a department's score is a base,
+which depends only on how many of the row's names the model knows, plus a gain for each name that
+was seen with that department. So a row meets only the departments that its names point to.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed, name_key, trimmed
+from rollbook.operators.frames import extend, summarise
 from rollbook.operators.ordering import number_rows
-from rollbook.operators.skew import lookup, spread
+from rollbook.operators.skew import lookup, shuffle_partitions, spread
 from rollbook.plans.normalise import DEPARTMENT
 from rollbook.scratch import materialize
+from rollbook.session import in_parallel
 from rollbook.tables import POSITION, SUBJECT_FIELDS
 
 FOLDS = 5
-_SMOOTHING = 0.01
+_SMOOTHING = "0.01D"
+_EACH_FOLD = f"explode(sequence(0, {FOLDS - 1}))"
 
-# Names are hashed into as many features as keep one fold's model within this many weights, so the
-# five models take at most 40 MB however many spellings the rosters hold.
-_MAX_WEIGHTS = 2_000_000
 
-_KEPT = (*POSITION, "department_id", "fold")
-_SUGGESTIONS = """file_id BIGINT, line_no BIGINT, department_id BIGINT, fold INT,
-                  predicted_id BIGINT, confidence DOUBLE"""
-
-
-def _examples(roster: DataFrame, departments: DataFrame, features: int) -> DataFrame:
-    """The rows that name a subject, with label and fold. A slot holds a feature; 0 is empty."""
-    names = spread(roster, POSITION).selectExpr(
+def _examples(roster: DataFrame, departments: DataFrame) -> DataFrame:
+    """The rows that name a subject, with their label, their fold and their sorted ``names``."""
+    texts = spread(roster, POSITION).selectExpr(
         *POSITION, *(f"{trimmed(field)} AS {field}" for field in ("department", *SUBJECT_FIELDS))
     )
-    hashed = names.selectExpr(
+    keyed = texts.selectExpr(
         *POSITION,
         f"{name_key('department')} AS department_key",
-        *(
-            f"if({field} IS NULL, 0, 1 + pmod(hash({name_key(field)}), {features})) AS {field}"
-            for field in SUBJECT_FIELDS
-        ),
+        f"sort_array(array({listed(map(name_key, SUBJECT_FIELDS))}), false) AS names",
     )
-    labelled = DEPARTMENT.with_ids(hashed, DEPARTMENT.stored_members(departments))
-    rows = materialize(labelled.drop("department_key"))
-    rows = rows.where(f"greatest({listed(SUBJECT_FIELDS)}) > 0")
+    labelled = DEPARTMENT.with_ids(keyed, DEPARTMENT.stored_members(departments))
+    rows = materialize(labelled.drop("department_key")).where("names[0] IS NOT NULL")
     files = number_rows(rows.selectExpr("file_id").distinct(), "number", ["file_id"])
     folds = files.selectExpr("file_id", f"int(pmod(number, {FOLDS})) AS fold")
     return lookup(rows, folds, ["file_id"])
 
 
-def _fit(examples: DataFrame, features: int, fallback_id: int) -> dict[str, np.ndarray]:
-    """A model per fold from one pass: each takes the counts of all folds less its own."""
-    words = examples.where("department_id IS NOT NULL").selectExpr(
-        "fold", "department_id", f"explode(array({listed(SUBJECT_FIELDS)})) AS feature"
+def _training_counts(examples: DataFrame) -> DataFrame:
+    """Per fold, how often the other folds have ``seen`` each name with each department.
+
+    Empty slots count under a null name, so a department's total follows its number of rows.
+    """
+    slots = extend(examples.where("department_id IS NOT NULL"), name="explode(names)")
+    outside = listed(f"count_if(fold != {fold})" for fold in range(FOLDS))
+    counts = summarise(slots, ["name", "department_id"], outside=f"array({outside})")
+    counts = counts.selectExpr("name", "department_id", "posexplode(outside) AS (fold, seen)")
+    return counts.where("seen > 0")
+
+
+def _classes(counts: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per fold and department: its log ``prior``, and the log chance of a name ``unseen`` with it.
+
+    A model suggests only departments that it has seen, or else the one with the lowest id.
+    """
+    fallback = extend(summarise(departments, [], department_id="min(department_id)"), fold=_EACH_FOLD)
+    fallback = extend(fallback, seen=_SMOOTHING).where("department_id IS NOT NULL")
+    sizes = summarise(
+        counts.unionByName(fallback, allowMissingColumns=True),
+        ["fold", "department_id"],
+        prior="ln(sum(seen))",
+        named="sum(if(name IS NULL, 0, seen))",
+    )
+    vocabularies = summarise(counts, ["fold"], vocabulary="count(DISTINCT name)")
+    unseen = f"-ln(named / {_SMOOTHING} + greatest(vocabulary, 1))"
+    return extend(sizes.join(vocabularies, "fold", "left"), unseen=unseen)
+
+
+def _suggestions(sets: DataFrame, counts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each distinct set of names in a fold, with its ``predicted_id`` and ``confidence``."""
+    gain = f"struct(department_id, log1p(seen / {_SMOOTHING}) AS gain, prior, unseen)"
+    known = lookup(counts.where("name IS NOT NULL"), classes, ["fold", "department_id"])
+    known = materialize(summarise(known, ["fold", "name"], gains=f"collect_list({gain})"))
+    names = sets.selectExpr("set_id", "fold", "explode(names) AS name")
+    names = lookup(names, known, ["fold", "name"], "inner")
+    names = names.repartition(shuffle_partitions(sets), "set_id")
+    names = extend(names, known="count(*) OVER (PARTITION BY set_id)")
+    scores = summarise(
+        names.selectExpr("set_id", "known", "inline(gains)"),
+        ["set_id", "known", "department_id"],
+        base="max(prior + known * unseen)",
+        gain="sum(gain)",
+    )
+    # Scores are rounded so that ties, which go to the lower id, don't hang on the order of a sum.
+    pointed_to = summarise(
+        scores,
+        ["set_id", "known"],
+        best="min(struct(-round(base + gain, 9) AS cost, department_id))",
+        odds="sum(exp(base) * expm1(gain))",
+    )
+    bases = extend(classes, known=f"explode(sequence(0L, {len(SUBJECT_FIELDS)}))")
+    unprompted = summarise(
+        extend(bases, base="prior + known * unseen"),
+        ["fold", "known"],
+        best_base="min(struct(-round(base, 9) AS cost, department_id))",
+        base_odds="sum(exp(base))",
+    )
+    scored = sets.join(pointed_to, "set_id", "left").fillna({"known": 0, "odds": 0})
+    scored = lookup(scored, materialize(unprompted), ["fold", "known"])
+    return extend(scored, winner="least(best, best_base)").selectExpr(
+        "fold",
+        "names",
+        "winner.department_id AS predicted_id",
+        "least(coalesce(exp(-winner.cost) / (odds + base_odds), 0), 1) AS confidence",
     )
-    tallies = words.groupBy("fold", "feature", "department_id").count().toArrow()
-    folds, seen, labels, tally = (column.to_numpy() for column in tallies.columns)
-    department_ids, vocabulary = np.union1d(labels, [fallback_id]), np.union1d(seen, [0])
-    weight_row = np.zeros(features + 1, dtype=np.int32)
-    weight_row[vocabulary] = np.arange(len(vocabulary))
-
-    counts = np.zeros((FOLDS, len(vocabulary), len(department_ids)))
-    counts[folds, weight_row[seen], np.searchsorted(department_ids, labels)] = tally
-    training = counts.sum(axis=0) - counts
-    # A model suggests only departments that it has seen, or else the fallback.
-    sizes = training.sum(axis=1) + _SMOOTHING * (department_ids == fallback_id)
-    priors = np.log(sizes, out=np.full_like(sizes, -np.inf), where=sizes > 0)
-    # Empty slots, and names that a model never saw, speak for no department.
-    training[:, 0] = 0
-    smoothed = training + _SMOOTHING * training.any(axis=2, keepdims=True)
-    shares = smoothed / np.maximum(smoothed.sum(axis=1, keepdims=True), _SMOOTHING)
-    weights = np.log(shares, out=np.zeros_like(shares), where=shares > 0)
-    return {
-        "department_ids": department_ids,
-        "weight_row": weight_row,
-        "priors": priors.astype(np.float32),
-        "weights": weights.astype(np.float32),
-    }
 
 
 def suggested_departments(roster: DataFrame, departments: DataFrame) -> DataFrame:
@@ -82,26 +113,14 @@ def suggested_departments(roster: DataFrame, departments: DataFrame) -> DataFram
     Whole files are dealt into folds, and a row is scored by the model that saw none of its fold.
     ``confidence`` is the model's probability for its suggestion.
     """
-    classes, lowest_id = departments.selectExpr("count(*)", "min(department_id)").first()
-    features = max(_MAX_WEIGHTS // max(classes, 1) - 1, 1)
-    examples = _examples(roster, departments, features).selectExpr(*_KEPT, *SUBJECT_FIELDS)
-    if not classes:
-        return examples.selectExpr(*_KEPT, "bigint(NULL) AS predicted_id", "0D AS confidence")
-    shared = roster.sparkSession.sparkContext.broadcast(_fit(examples, features, lowest_id))
-
-    def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            fold = batch["fold"].to_numpy()
-            scores = model["priors"][fold]
-            for field in SUBJECT_FIELDS:
-                scores += model["weights"][fold, model["weight_row"][batch[field].to_numpy()]]
-            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-            likeliest = model["department_ids"][odds.argmax(axis=1)]
-            yield (
-                batch.select(_KEPT)
-                .append_column("predicted_id", pa.array(likeliest))
-                .append_column("confidence", pa.array(1 / odds.sum(axis=1, dtype=np.float64)))
-            )
-
-    return examples.mapInArrow(suggest, _SUGGESTIONS)
+    examples = _examples(roster, departments)
+    sets = extend(examples.select("fold", "names").distinct(), set_id="monotonically_increasing_id()")
+    counts, sets = in_parallel(
+        roster.sparkSession,
+        lambda: materialize(_training_counts(examples)),
+        lambda: materialize(sets),
+    )
+    suggestions = materialize(_suggestions(sets, counts, materialize(_classes(counts, departments))))
+    return lookup(examples, suggestions, ["fold", "names"]).selectExpr(
+        *POSITION, "department_id", "fold", "predicted_id", "round(confidence, 9) AS confidence"
+    )

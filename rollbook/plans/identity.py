@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.text import name_key, trimmed
 from rollbook.operators.components import connected_components
-from rollbook.operators.frames import extend
+from rollbook.operators.frames import extend, summarise
 from rollbook.operators.groups import KeyGroups
 from rollbook.operators.similarity import one_slip_pairs
 from rollbook.operators.skew import lookup, spread, tiled_join
 from rollbook.scratch import materialize
 
+# An email that more students share belongs to an office, and says nothing about who they are.
+MAX_EMAIL_HOLDERS = 10
+
 # How much each kind of agreement adds to the score of a pair.
 _WEIGHTS = {"name_similarity": 0.4, "email_similarity": 0.35, "date_similarity": 0.25}
 
@@ -43,19 +46,33 @@ def identity_clusters(students: DataFrame) -> DataFrame:
     )
 
 
+def _described(students: DataFrame) -> DataFrame:
+    """Each student's identities, their folded ``name``, and the ``mailbox`` of a personal email."""
+    people = extend(
+        _people(students), first_key=name_key("first_name"), last_key=name_key("last_name")
+    )
+    holders = summarise(people.where("email IS NOT NULL"), ["email"], holders="count(*)")
+    offices = materialize(holders.where(f"holders > {MAX_EMAIL_HOLDERS}"))
+    return extend(
+        lookup(people, offices, ["email"]),
+        name="if(first_key < last_key, first_key || ' ' || last_key, last_key || ' ' || first_key)",
+        mailbox="if(holders IS NULL, nullif(substring_index(email, '@', 1), ''), NULL)",
+    )
+
+
 def _near_pairs(people: DataFrame) -> DataFrame:
-    """Ids ``student_a < student_b`` that differ by one slip in name, date or email.
+    """Ids ``student_a < student_b`` that differ by at most one slip in name, date or mailbox.
 
-    Students who share an identity exactly are compared as one, through their lowest id. Each of
-    them is then paired with the lowest id of the near identity, never with all who hold it.
+    Students who share an identity exactly are compared as one, through their lowest id, and are not
+    paired among themselves. Every holder of an identity is paired with every holder of a near one.
     """
     views = people.selectExpr(
         "student_id",
         """stack(3, 'name', joined, name, enrolment,
                     'date', name, joined, enrolment,
-                    'email', first_key, email, email) AS (kind, same, text, identity)""",
+                    'email', first_key, mailbox, email) AS (kind, same, text, identity)""",
     )
-    views = views.where("same IS NOT NULL AND identity IS NOT NULL")
+    views = views.where("same IS NOT NULL AND text IS NOT NULL")
     views = (
         KeyGroups.of(views, "kind", "same")
         .with_totals("identity", lowest_id="min(student_id)")
@@ -65,37 +82,32 @@ def _near_pairs(people: DataFrame) -> DataFrame:
     views = materialize(views.where("identities > 1"))
     views = extend(views, holders="struct(kind, lowest_id)")
     compared = spread(views.where("student_id = lowest_id"), ["student_id"])
-    near = materialize(one_slip_pairs(compared, "holders", "text", ["kind", "same"]))
-    near = near.selectExpr(
-        "stack(2, one, other.lowest_id, other, one.lowest_id) AS (holders, near_id)"
-    )
-    pairs = tiled_join(views.selectExpr("holders", "student_id"), near, ["holders"])
+    pairs = one_slip_pairs(compared, "holders", "text", ["kind", "same"])
+    for side in ("one", "other"):
+        holders = views.selectExpr(f"holders AS {side}", f"student_id AS {side}_id")
+        pairs = tiled_join(materialize(pairs), holders, [side]).drop(side)
     return pairs.selectExpr(
-        "least(student_id, near_id) AS student_a", "greatest(student_id, near_id) AS student_b"
+        "least(one_id, other_id) AS student_a", "greatest(one_id, other_id) AS student_b"
     ).distinct()
 
 
 def _similarity(field: str) -> str:
-    longest = f"greatest(length(a.{field}), length(b.{field}))"
-    return f"coalesce(1 - levenshtein(a.{field}, b.{field}) / {longest}, 0)"
+    return f"1 - levenshtein(a.{field}, b.{field}) / greatest(length(a.{field}), length(b.{field}))"
 
 
 def similar_students(students: DataFrame, min_score: float = 0.75) -> DataFrame:
     """Pairs of students who are probably one person although no identity agrees exactly.
 
     A pair is considered if it has the same joining date and nearly the same name, the same name
-    and nearly the same date, or the same first name and nearly the same email. Names ignore case,
-    accents and which of the two comes first. ``score``, from 0 to 1, weighs the three similarities.
+    and nearly the same date, or the same first name and nearly the same mailbox, the part of a
+    personal email before the @. Names ignore case, accents and which of the two comes first.
+    ``score``, from 0 to 1, is the weighted mean of the similarities. That of a field which either
+    student lacks is null and doesn't count.
     """
-    people = _people(students)
-    people = extend(people, first_key=name_key("first_name"), last_key=name_key("last_name"))
-    people = extend(
-        people,
-        name="if(first_key < last_key, first_key || ' ' || last_key, last_key || ' ' || first_key)",
-    )
+    people = materialize(_described(students))
     pairs = materialize(_near_pairs(people))
     for side in "ab":
-        details = f"struct(name, email, joined, enrolment) AS {side}"
+        details = f"struct(name, email, mailbox, joined, enrolment) AS {side}"
         described = people.selectExpr(f"student_id AS student_{side}", details)
         pairs = lookup(pairs, described, [f"student_{side}"], "inner")
     unlinked = pairs.where("(a.email = b.email OR a.enrolment = b.enrolment) IS NOT TRUE")
@@ -103,9 +115,12 @@ def similar_students(students: DataFrame, min_score: float = 0.75) -> DataFrame:
         "student_a",
         "student_b",
         f"{_similarity('name')} AS name_similarity",
-        f"{_similarity('email')} AS email_similarity",
+        f"{_similarity('mailbox')} AS email_similarity",
         # Any two dates share most of their characters, so three edits already mean no likeness.
-        "greatest(1 - levenshtein(a.joined, b.joined) / 3, 0) AS date_similarity",
+        """CASE WHEN levenshtein(a.joined, b.joined) > 3 THEN 0
+                ELSE 1 - levenshtein(a.joined, b.joined) / 3 END AS date_similarity""",
     )
-    score = " + ".join(f"{weight} * {column}" for column, weight in _WEIGHTS.items())
-    return extend(similarities, score=f"round({score}, 4)").where(f"score >= {min_score}")
+    earned = " + ".join(f"{weight}D * coalesce({name}, 0)" for name, weight in _WEIGHTS.items())
+    possible = " + ".join(f"nvl2({name}, {weight}D, 0)" for name, weight in _WEIGHTS.items())
+    scored = extend(similarities, score=f"round(({earned}) / ({possible}), 4)")
+    return scored.where(f"score >= {min_score}")

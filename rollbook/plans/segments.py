@@ -13,8 +13,9 @@ from rollbook.tables import IS_VALID_SCORE
 _AXES = {"mean_score": "centre_mean", "min_score": "centre_min", "max_score": "centre_max"}
 _SEED = 7
 
-# Fitting stops once no centre moves by more than this many points of score.
-_SETTLED = 0.75
+# Fitting goes on until the centres move by no more than their sums are rounded.
+_ROUNDING = 1e-9
+_MAX_STEPS = 10_000
 
 
 def _centres(points: DataFrame, segments: int) -> list[tuple[float, ...]]:
@@ -24,8 +25,10 @@ def _centres(points: DataFrame, segments: int) -> list[tuple[float, ...]]:
     few = [tuple(map(float, point)) for point in weighted.drop("weight").take(segments + 1)]
     if len(few) <= segments:
         return few or [(0.0, 0.0, 0.0)]
-    means = KMeans(k=segments, weightCol="weight", seed=_SEED, tol=_SETTLED)
+    means = KMeans(k=segments, weightCol="weight", seed=_SEED, tol=_ROUNDING, maxIter=_MAX_STEPS)
     model = means.fit(weighted.withColumn("features", array_to_vector(F.array(*_AXES))))
+    if model.summary.numIter == _MAX_STEPS:
+        raise ArithmeticError(f"the centres still move after {_MAX_STEPS} steps")
     centres = [tuple(map(float, centre)) for centre in model.clusterCenters()]
     # On very few points the random start can come up with too few centres.
     return list(dict.fromkeys(centres + few))[:segments]

@@ -19,6 +19,13 @@ def edit_distance(one, other):
     return above[-1]
 
 
+def one_slip_apart(one, other):
+    def variants(word):
+        return {word[:cut] + word[cut + 1 :] for cut in range(len(word) + 1)}
+
+    return bool(variants(one) & variants(other))
+
+
 def lowest_reachable(links):
     """Each linked node with the lowest node of its component."""
     lowest = {node: node for link in links for node in link}

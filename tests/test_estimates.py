@@ -16,7 +16,7 @@ from rollbook.plans.department_model import suggested_departments
 from rollbook.plans.segments import performance_segments
 from rollbook.queries import analysis, intake
 from rollbook.tables import DEPARTMENTS, MARKS, STUDENTS
-from tests.brute_force import edit_distance, fold, lowest_reachable
+from tests.brute_force import edit_distance, fold, lowest_reachable, one_slip_apart
 from tests.compare import rows
 from tests.samples import entry, roster_of, student, table_of
 
@@ -124,6 +124,33 @@ def test_departments_are_predicted_from_other_files(spark, data, scale, accuracy
     assert found.fold.nunique() == 5 and (found.groupby("file_id").fold.nunique() == 1).all()
 
 
+def test_suggestions_equal_dense_naive_bayes_whatever_else_is_stored(spark, both_routes):
+    chance, names = random.Random(3), [f"S{n}" for n in range(25)]
+    cases = [
+        (n % 5, chance.randint(1, 4), chance.choices(["S0"] * 9 + names, k=chance.randint(1, 5)))
+        for n in range(60)
+    ]
+    entries = (
+        entry("1", *((name, None) for name in own), file_id=file_id, department=f"D{label}")
+        for file_id, label, own in cases
+    )
+    departments = spark.range(1, 30_000).selectExpr("id", "'d' || id").toDF(*DEPARTMENTS.columns)
+    found = suggested_departments(roster_of(spark, *entries), departments)
+
+    def dense(file_id, own):
+        counts = Counter((n, d) for f, d, seen in cases if f != file_id for n in seen)
+        known = {name for name, _ in counts}
+        for label in range(1, 5):
+            size = sum(counts[name, label] for name in known)
+            shares = [(counts[n, label] + 0.01) / (size + 0.01 * len(known)) for n in own if n in known]
+            slots = 5 * sum(f != file_id and d == label for f, d, _ in cases)
+            yield (slots + 0.01 * (label == 1)) * np.prod(shares)
+
+    for line_no, predicted, confidence in rows(found, "line_no", "predicted_id", "confidence"):
+        odds = np.array([*dense(*cases[line_no - 1][::2])])
+        assert (predicted, confidence) == (odds.argmax() + 1, pytest.approx(odds.max() / odds.sum()))
+
+
 def test_no_label_helps_to_predict_its_own_file(spark):
     departments = table_of(spark, DEPARTMENTS, [(1, "Art"), (2, "Law"), (3, "LAW")])
     roster = roster_of(
@@ -158,6 +185,8 @@ def test_segments_are_tight_and_each_student_is_in_the_nearest(spark, data, scal
     distances = ((points[:, None] - centres.values) ** 2).sum(axis=2)
     assert list(centres.index) == [1, 2, 3, 4, 5] and centres.centre_mean.is_monotonic_increasing
     assert (distances.argmin(axis=1) + 1 == found.segment).all()
+    means = found.groupby("segment")[["mean_score", "min_score", "max_score"]].mean()
+    assert centres.values == pytest.approx(means.values, abs=1e-6)
     assert distances.min(axis=1).sum() < 0.22 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
@@ -190,11 +219,56 @@ def test_identity_clusters_equal_comparing_all_pairs(spark, both_routes):
     assert rows(found) == [(n, cluster, sizes[cluster]) for n, cluster in clusters.items()]
 
 
-def test_planted_slips_are_matched_and_namesakes_are_not(spark, both_routes):
-    def person(student_id, name, email, day=2):
-        first, last = name.split()
-        return (student_id, first, last, f"{email}@school.example", 1, date(2024, 9, day))
+def person(student_id, name, email, day=2):
+    address, joined = email and f"{email}@school.example", day and date(2024, 9, day)
+    return (student_id, *name.split(), address, 1, joined)
+
 
+def test_namesakes_hide_no_match_and_a_missing_email_counts_for_nothing(spark):
+    people = [
+        person(1, "Mirela Tovane", "zzzzzzzz"),
+        person(2, "Mirela Tovnae", "qqqqqqqq"),
+        person(3, "Mirela Tovane", "mirela.tovane1"),
+        person(4, "Mirela Tovnae", "mirela.tovane77"),
+        person(5, "Oskar Brindle", None),
+        person(6, "Oskar Brindl", "oskar"),
+    ]
+    found = identity.similar_students(table_of(spark, STUDENTS, people))
+    assert rows(found, "student_a", "student_b") == [(3, 4), (5, 6)]
+
+
+def test_similar_students_equal_comparing_all_pairs(spark, both_routes):
+    chance = random.Random(4)
+    names = ["ann lee", "lee ann", "ann lea", "anne lee", "ann marsh", "ivo pell"]
+    boxes = [None, *["desk"] * 5, "desks", "ann", "ann1", "ann2", "nan", "ivo", "pell"]
+    days = [None, 2, 12, 21, 30]
+    people = [person(n, *map(chance.choice, (names, boxes, days))) for n in range(90)]
+    holders = Counter(row[3] for row in people)
+
+    def fields(row):
+        mailbox = row[3].split("@")[0] if row[3] and holders[row[3]] <= 10 else None
+        return " ".join(sorted(row[1:3])), mailbox, row[5] and str(row[5])
+
+    def score(a, b):
+        name, box, day = zip(fields(a), fields(b), strict=True)
+        views = [(day, name), (name, day), ((a[1], b[1]), box)]
+        is_near = any(all(s + t) and s[0] == s[1] and one_slip_apart(*t) for s, t in views)
+        is_linked = a[3] and a[3] == b[3] or a[5] and (*a[1:3], a[5]) == (*b[1:3], b[5])
+        parts = [
+            (weight, max(1 - edit_distance(*pair) / (3 if pair is day else max(map(len, pair))), 0))
+            for weight, pair in ((0.4, name), (0.35, box), (0.25, day))
+            if all(pair)
+        ]
+        weights, similarities = zip(*parts, strict=True)
+        return round(np.average(similarities, weights=weights), 4) * (is_near and not is_linked)
+
+    expected = {(a[0], b[0]): s for a, b in combinations(people, 2) if (s := score(a, b)) >= 0.75}
+    found = identity.similar_students(table_of(spark, STUDENTS, people))
+    assert len(expected) > 100
+    assert {row[:2]: row[-1] for row in rows(found)} == pytest.approx(expected, abs=1.1e-4)
+
+
+def test_planted_slips_are_matched_and_namesakes_are_not(spark, both_routes):
     people = [
         person(1, "Mirela Tovane", "mirela.tovane1"),
         person(2, "Miréla Tovnae", "mirela.tovane77"),
