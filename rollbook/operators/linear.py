@@ -1,71 +1,39 @@
 """Solving sparse, symmetric, positive definite equations by conjugate gradients."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import summarise
-from rollbook.operators.skew import is_small, lookup
-from rollbook.scratch import materialize
+from rollbook.operators.skew import lookup
+from rollbook.scratch import Iteration, materialize, measured
 
 _TOLERANCE = 1e-11
 _MAX_STEPS = 10_000
+_STATE = ("solution", "residual", "direction")
 
 
 def solve(matrix: DataFrame) -> DataFrame:
     """The ``solution`` for each ``unknown`` of a system of equations.
 
     ``matrix`` has one row per cell, with ``unknown``, ``other`` and ``weight``. A cell on the
-    diagonal also holds its equation's right-hand side as ``target``. A matrix small enough to
-    broadcast is solved in memory. For a larger one, every step is a join and an aggregate.
+    diagonal also holds its equation's right-hand side as ``target``. A step is one join and one
+    aggregate, whose sums are taken while it is written. Only the latest step stays on disk.
     """
-    matrix = materialize(matrix)
-    return _solve_in_memory(matrix) if is_small(matrix) else _solve_by_joins(matrix)
-
-
-def _solve_in_memory(matrix: DataFrame) -> DataFrame:
-    cells = matrix.toArrow()
-    equations = cells.filter(pc.field("unknown") == pc.field("other"))
-    names = equations["unknown"].combine_chunks()
-    rows, columns = (pc.index_in(cells[end], names).to_numpy() for end in ("unknown", "other"))
-    weights, diagonal = cells["weight"].to_numpy(), equations["weight"].to_numpy()
-
-    solution, residual = np.zeros(len(names)), equations["target"].to_numpy()
-    direction = residual / diagonal
-    error = first_error = residual @ direction
-    for _ in range(_MAX_STEPS):
-        if error <= first_error * _TOLERANCE**2:
-            solved = pa.table({"unknown": names, "solution": solution})
-            return matrix.sparkSession.createDataFrame(solved)
-        image = np.bincount(rows, weights * direction[columns], len(names))
-        step = error / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        last_error, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / last_error * direction
-    raise ArithmeticError(f"no solution after {_MAX_STEPS} steps")
-
-
-def _solve_by_joins(matrix: DataFrame) -> DataFrame:
+    matrix, steps, first_error = materialize(matrix), Iteration(), None
     state = matrix.where("unknown = other").selectExpr(
-        "unknown",
-        "weight AS diagonal",
-        "0D AS solution",
-        "target AS residual",
-        "target / weight AS direction",
+        "other", "0D AS solution", "target AS residual", "target / weight AS direction"
     )
-    first_error = None
+    # An unknown's state reaches its own equation through the cell on the diagonal.
+    own = {name: f"sum(if(unknown = other, {name}, 0))" for name in (*_STATE, "weight")}
     for _ in range(_MAX_STEPS):
-        products = lookup(matrix, state.selectExpr("unknown AS other", "direction"), ["other"])
-        images = summarise(products, ["unknown"], image="sum(weight * direction)")
-        state = materialize(state.join(images, "unknown"))
-        sums = state.selectExpr(
-            "coalesce(sum(residual * residual / diagonal), 0D)",
+        products = lookup(matrix, state, ["other"])
+        state, error, curvature, overlap, image_size = measured(
+            summarise(products, ["unknown"], image="sum(weight * direction)", **own),
+            "coalesce(sum(residual * residual / weight), 0D)",
             "sum(direction * image)",
-            "sum(residual * image / diagonal)",
-            "sum(image * image / diagonal)",
+            "sum(residual * image / weight)",
+            "sum(image * image / weight)",
+            store=steps.store,
         )
-        error, curvature, overlap, image_size = sums.first()
         first_error = error if first_error is None else first_error
         if error <= first_error * _TOLERANCE**2:
             return state.selectExpr("unknown", "solution")
@@ -73,10 +41,9 @@ def _solve_by_joins(matrix: DataFrame) -> DataFrame:
         shrinkage = max(1 - (2 * step * overlap - step**2 * image_size) / error, 0.0)
         residual = f"(residual - {step!r}D * image)"
         state = state.selectExpr(
-            "unknown",
-            "diagonal",
+            "unknown AS other",
             f"solution + {step!r}D * direction AS solution",
             f"{residual} AS residual",
-            f"{residual} / diagonal + {shrinkage!r}D * direction AS direction",
+            f"{residual} / weight + {shrinkage!r}D * direction AS direction",
         )
     raise ArithmeticError(f"no solution after {_MAX_STEPS} steps")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed
 from rollbook.operators.frames import extend, summarise, union_all
+from rollbook.operators.groups import KeyGroups
 from rollbook.operators.linear import solve
-from rollbook.operators.ordering import number_rows
 from rollbook.operators.pairs import small_group_pairs, split_by_size
 from rollbook.operators.skew import lookup
 from rollbook.plans.report import of_known_subjects
@@ -81,12 +81,14 @@ def _training_means(known: DataFrame) -> list[float]:
 def predicted_marks(marks: DataFrame) -> DataFrame:
     """Every mark with a prediction of its score. A valid score never helps to predict its fold.
 
-    Valid marks are dealt into folds in key order, so a student's marks land in different ones.
+    A student's valid marks are dealt into the folds in turn, from one that a hash of the id picks.
     The model without each fold, and the one with all of them that predicts the missing scores,
     are fitted together: every effect is an array with one entry per model.
     """
-    known = number_rows(marks.where(IS_VALID_SCORE), "number", MARKS.key)
-    known = known.selectExpr(*MARKS.columns, f"int(pmod(number, {FOLDS})) AS fold")
+    own = KeyGroups.of(marks.where(IS_VALID_SCORE), "student_id")
+    fold = f"int(pmod(hash(student_id) + place, {FOLDS})) AS fold"
+    known = own.with_row_number("place", ["subject_id"]).rows()
+    known = materialize(known.selectExpr(*MARKS.columns, fold))
     means = _training_means(known)
 
     effects: dict[str, DataFrame] = {}
