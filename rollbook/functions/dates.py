@@ -1,9 +1,12 @@
 """Dates and times. Timestamps are UTC without a zone; nothing depends on the session's zone."""
 
-from rollbook.functions.text import matches, quoted
+import re
+
+from rollbook.functions.text import listed, matches, quoted
 
 # yyyy-MM-dd. The calendar has no year 0.
 _DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE_FIELDS = ("yyyy", "MM", "dd")
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -12,6 +15,19 @@ def calendar_date(text: str) -> str:
     return f"if({matches(text, _DATE_PATTERN)}, try_cast({text} AS DATE), NULL)"
 
 
+def formatted_date(text: str, date_format: str) -> str:
+    """The date that the whole text spells in a format such as dd/MM/yyyy; else null.
+
+    The format has ``yyyy``, ``MM`` and ``dd`` once each, and any other character stands for itself.
+    """
+    if sorted(re.findall("y+|M+|d+", date_format)) != sorted(_DATE_FIELDS):
+        raise ValueError(f"a date format needs yyyy, MM and dd once each: {date_format}")
+    shape = "".join("[0-9]" if sign in "yMd" else re.escape(sign) for sign in date_format)
+    parts = (f"substring({text}, {date_format.index(f) + 1}, {len(f)})" for f in _DATE_FIELDS)
+    reordered = f"concat_ws('-', {listed(parts)})"
+    return f"if({matches(text, shape)}, {calendar_date(reordered)}, NULL)"
+
+
 def epoch_micros(timestamp: str) -> str:
     """Microseconds since 1970. ``timestampdiff`` would go through the session's zone."""
     return f"(({timestamp} - {_EPOCH}) DIV INTERVAL 1 MICROSECOND)"

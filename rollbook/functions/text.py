@@ -88,11 +88,15 @@ def json_text_field(document: str, field: str) -> str:
     """A top-level text field of a JSON object; null if the JSON is invalid or has no such text.
 
     Spark's parser stops at the end of the first value. Nesting the document in an object that has
-    a field after it makes trailing junk an error too.
+    a field after it makes trailing junk an error too. Junk that continues or closes that object
+    would break an array, so the document must also stand alone in one.
     """
     nested = f"""concat('{{"document":', {document}, ',"closed":true}}')"""
     schema = quoted(f"document STRUCT<{field}: VARIANT>, closed BOOLEAN")
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     value = f"parsed.document.{field}"
-    text = f"if(parsed.closed AND schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+    in_array = f"""concat('{{"document":[', {document}, '],"closed":true}}')"""
+    is_alone = f"from_json({in_array}, 'closed BOOLEAN', {strict}).closed"
+    is_text = f"parsed.closed AND schema_of_variant({value}) = 'STRING' AND {is_alone}"
+    text = f"if({is_text}, string({value}), NULL)"
     return f"transform(array(from_json({nested}, {schema}, {strict})), parsed -> {text})[0]"

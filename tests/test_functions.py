@@ -54,11 +54,17 @@ CASES = {
         {"2024-02-29": date(2024, 2, 29), "1582-10-10": date(1582, 10, 10)}
         | dict.fromkeys(["2021-02-30", "2024-2-1", "20240201", "0000-01-01", "2024-02-01T00"]),
     ),
+    "formatted date": (
+        dates.formatted_date("x", "dd.MM.yyyy"),
+        {"29.02.2024": date(2024, 2, 29), "10.10.1582": date(1582, 10, 10)}
+        | dict.fromkeys(["30.02.2024", "1.2.2024", "01x02x2024", "01.02.0000", "01.02.2024 ", None]),
+    ),
     "json field": (
         text.json_text_field("x", "d"),
         {'{"d": "a\\"b"}': 'a"b', ' {"x": {"d": 1}, "d": ""} ': "", '{"x":1,"x":2,"d":"a"}': "a"}
         | dict.fromkeys(['{"d": 5}', '{"d": "a", "x": ', '{"d": "a"} x', "{'d': 'a'}", None])
-        | dict.fromkeys(['[{"d": "a"}]', '{"D": "a"}', '{"d": null}', '{"d": ["a"]}', ""]),
+        | dict.fromkeys(['[{"d": "a"}]', '{"D": "a"}', '{"d": null}', '{"d": ["a"]}', ""])
+        | dict.fromkeys(['{"d":"a"},"x":1', '{"d":"a"},"closed":true} junk', '{"d":"a"},{}']),
     ),
 }
 
