@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.jobs import export, install, load, maintain, publish, purge
+from rollbook.jobs import export, install, load, maintain, migrate, publish, purge
 from rollbook.plans import integrity, log
 from rollbook.queries import (
     analysis,
@@ -63,6 +63,11 @@ _OPTIONS = {
     "roster": {"help": "roster rows in Parquet"},
     "policy": {"help": "what a bad row does", "type": load.Policy, "choices": list(load.Policy)},
     "quoting": {"help": "allow roster fields in double quotes", "action": "store_true"},
+    "date_formats": {"help": "further formats of dates, such as dd/MM/yyyy", "nargs": "+"},
+    "target": {"help": "a .toml file of database settings, with constraints = true"},
+    "first_day": {"help": "leave out runs that began earlier", "type": date.fromisoformat},
+    "last_day": {"help": "leave out runs that began later", "type": date.fromisoformat},
+    "logs": {"help": "the folder of the daily text logs"},
     "joined_before": {"help": "delete only earlier students", "type": date.fromisoformat},
     "zone": {"help": "the time zone that lines show"},
     "inbox": {"help": "the folder into which arrivals are moved"},
@@ -91,14 +96,18 @@ def _create(store, report):
     install.create_tables(store, report)
 
 
-def _load(rosters, grades, store, journal, policy=load.Policy.STRICT, quoting=False):
+def _load(
+    rosters, grades, store, journal, policy=load.Policy.STRICT, quoting=False, date_formats=()
+):
     """Validate roster and grade text files, and store what is new."""
-    return _show_findings(load.load_files(rosters, grades, store, journal, policy, quoting))
+    refused = load.load_files(rosters, grades, store, journal, policy, quoting, date_formats)
+    return _show_findings(refused)
 
 
-def _load_rows(roster, store, journal, policy=load.Policy.QUARANTINE):
+def _load_rows(roster, store, journal, policy=load.Policy.QUARANTINE, date_formats=()):
     """Load roster rows that are already split into fields."""
-    return _show_findings(*load.load_roster(roster, store, journal, policy).refusals())
+    done = load.load_roster(roster, store, journal, policy, date_formats)
+    return _show_findings(*(files.drop("content_hash") for files in done.refusals()))
 
 
 def _publish(store, report, journal):
@@ -114,6 +123,20 @@ def _purge(store, report, journal, joined_before=None):
         purge.purge(store, report, journal)
 
 
+def _vacuum(store, journal):
+    """Print and log the folders of a store in which deleted rows can still be read."""
+    remaining = purge.vacuum(store, journal)
+    for folder in remaining:
+        print(folder)
+    return FINDINGS if remaining else OK
+
+
+def _migrate(store, target, journal):
+    """Copy the rows that break no constraint into a database that enforces them."""
+    outcomes = migrate.migrate(store, target, journal)
+    return _show_findings(outcomes.where("outcome != 'stored'"))
+
+
 def _install(rosters, grades, store, report, journal, policy=load.Policy.STRICT):
     """Create the tables, load text files and publish."""
     refused, _ = install.install(rosters, grades, store, report, journal, policy)
@@ -161,9 +184,9 @@ def _export(store, journal, output):
     export.export_rosters(store, output, journal)
 
 
-def _export_log(journal, output, zone=log.DISPLAY_ZONE):
-    """Write the log as daily text files."""
-    export.export_log(journal.events(), output, zone)
+def _export_log(journal, logs, first_day=date.min, last_day=date.max, zone=log.DISPLAY_ZONE):
+    """Add the events that they lack to the daily text logs."""
+    export.append_log(journal.events(), logs, first_day, last_day, zone)
 
 
 def _snapshot(store, report, journal, output):
@@ -182,10 +205,10 @@ def _compact(store):
             print(folder)
 
 
-def _stream_load(spark, inbox, store, journal, progress, interval=None):
+def _stream_load(spark, inbox, store, journal, progress, interval=None, date_formats=()):
     """Load roster rows as they arrive in an inbox."""
     roster = read_inbox(spark, inbox, ROSTER)
-    load_continuously(roster, store, journal, progress, interval).awaitTermination()
+    load_continuously(roster, store, journal, progress, interval, date_formats).awaitTermination()
 
 
 def _stream_publish(spark, inbox, store, report, journal, progress, interval=None):
@@ -209,6 +232,8 @@ COMMANDS: dict[str, Callable[..., int | None]] = {
     "load-rows": _load_rows,
     "publish": _publish,
     "purge": _purge,
+    "vacuum": _vacuum,
+    "migrate": _migrate,
     "install": _install,
     "rebuild": _rebuild,
     "refresh": _refresh,

@@ -1,17 +1,25 @@
 """Jobs that write text files: the store as rosters, and the log as daily files."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import row_json
+from rollbook.operators.merge import absent_from
 from rollbook.operators.skew import shuffle_partitions
 from rollbook.plans.export import SHEET_TEXT_COLUMNS, roster_sheets
-from rollbook.plans.log import DISPLAY_ZONE, log_lines
-from rollbook.scratch import materialize
+from rollbook.plans.log import DISPLAY_ZONE, LOG_NAME_PREFIX, log_lines
+from rollbook.scratch import materialize, measured
 from rollbook.session import in_parallel
 from rollbook.sources.delimited import needs_quoting, write_delimited
+from rollbook.sources.folders import Folder, write_marked
 from rollbook.sources.journal import Journal, as_events
 from rollbook.sources.store import Store
-from rollbook.tables import DEPARTMENTS, MARKS, STUDENTS, SUBJECTS
+from rollbook.tables import DEPARTMENTS, MARKS, STUDENTS, SUBJECTS, Table
+
+_WRITTEN_EVENTS = Table(
+    "events", {"run_id": "STRING", "seq": "BIGINT", "log_name": "STRING"}, key=("run_id", "seq")
+)
 
 
 def export_rosters(store: Store, location: str, journal: Journal) -> DataFrame:
@@ -34,14 +42,54 @@ def export_rosters(store: Store, location: str, journal: Journal) -> DataFrame:
     return sheets
 
 
+def _write_lines(lines: DataFrame, location: str) -> None:
+    in_time = ("log_name", "event_ts", "run_id", "seq")
+    parts = lines.repartitionByRange(shuffle_partitions(lines), *in_time)
+    ordered = parts.sortWithinPartitions(*in_time).select("log_name", "line")
+    ordered.write.partitionBy("log_name").text(location)
+
+
 def export_log(events: DataFrame, location: str, zone: str = DISPLAY_ZONE) -> DataFrame:
     """Write log events to a new location as text, a folder per day; return the lines.
 
     A busy day is split into parts, which are in time order when read by name.
     """
     lines = materialize(log_lines(events, zone))
-    in_time = ("log_name", "event_ts", "run_id", "seq")
-    parts = lines.repartitionByRange(shuffle_partitions(lines), *in_time)
-    ordered = parts.sortWithinPartitions(*in_time).select("log_name", "line")
-    ordered.write.partitionBy("log_name").text(location)
+    _write_lines(lines, location)
+    return lines.drop("event_ts")
+
+
+def append_log(
+    events: DataFrame,
+    location: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    zone: str = DISPLAY_ZONE,
+) -> DataFrame:
+    """Add the unwritten events of a range of ``run_date`` to daily text logs; return their lines.
+
+    Lines go into new files, so no written one changes. An export prepares its files under
+    ``_exports``, commits by listing their events there, and then moves the files into place. The
+    next export finishes those moves if need be, and ignores an export that didn't commit.
+    """
+    spark, logs = events.sparkSession, Folder(events.sparkSession, location)
+
+    def deliver(export: str) -> None:
+        for path in logs.glob(f"_exports/{export}/text/*/part-*"):
+            *_, day, name = path.split("/")
+            logs.move(f"_exports/{export}/text/{day}/{name}", f"{day}/{export}-{name}")
+
+    lines = log_lines(events.where(f"run_date BETWEEN '{first_day}' AND '{last_day}'"), zone)
+    if committed := [path.split("/")[-3] for path in logs.glob("_exports/*/events/_SUCCESS")]:
+        deliver(committed[-1])
+        lists = (f"{logs.location}/_exports/{export}/events" for export in committed)
+        written = spark.read.schema(_WRITTEN_EVENTS.schema).parquet(*lists)
+        days = f"log_name BETWEEN '{LOG_NAME_PREFIX}{first_day}' AND '{LOG_NAME_PREFIX}{last_day}'"
+        lines = absent_from(lines, written.where(days), _WRITTEN_EVENTS.key)
+    lines, count = measured(lines, "count(*)")
+    if count:
+        export = f"{len(logs.glob('_exports/*')) + 1:08d}"
+        _write_lines(lines, f"{logs.location}/_exports/{export}/text")
+        write_marked(_WRITTEN_EVENTS.conform(lines), f"{logs.location}/_exports/{export}/events")
+        deliver(export)
     return lines.drop("event_ts")

@@ -4,6 +4,7 @@ Everything is decided before the first table is written, and students are writte
 student therefore has all their marks, and running a stopped load again finishes it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
@@ -14,13 +15,19 @@ from rollbook.functions.text import record_key, row_json
 from rollbook.operators.frames import extend, union_all
 from rollbook.operators.ordering import with_file_places
 from rollbook.plans import admission, grades, normalise
-from rollbook.plans.admission import REFUSED_FILES
-from rollbook.plans.roster import ROSTER_FORMAT, ROSTER_QUARANTINE, quarantine_rows
+from rollbook.plans.refusals import REFUSALS, grade_refusals, header_refusals, roster_refusals
+from rollbook.plans.roster import (
+    ROSTER_FORMAT,
+    ROSTER_QUARANTINE,
+    identify,
+    quarantine_rows,
+    text_roster,
+)
 from rollbook.scratch import materialize
-from rollbook.session import in_parallel
+from rollbook.session import in_background, in_parallel
 from rollbook.sources.journal import Journal, Run, as_events
 from rollbook.sources.store import Store
-from rollbook.sources.text_files import read_text_files, require_inputs
+from rollbook.sources.text_files import TextFiles, read_text_files, require_inputs
 from rollbook.tables import (
     DEPARTMENTS,
     GRADE_BANDS,
@@ -29,6 +36,7 @@ from rollbook.tables import (
     POSITION,
     STUDENTS,
     SUBJECTS,
+    Table,
 )
 
 ROSTER_TABLES = (DEPARTMENTS, STUDENTS, SUBJECTS, MARKS)
@@ -41,22 +49,13 @@ class Policy(StrEnum):
     QUARANTINE = "quarantine"
 
 
-def _refusals(files: DataFrame, fault: str, line: str) -> DataFrame:
-    refused = files.where(f"{fault} IS NOT NULL")
-    return refused.selectExpr("file_id", f"{fault} AS reason", f"{line} AS line_no")
-
-
-def _refusal_events(refusals: DataFrame, entity: str) -> DataFrame:
-    return as_events(refusals, entity, "file_id", "'rejected'", "reason", row_json("line_no"))
-
-
 @dataclass(frozen=True)
 class RosterLoad:
     """What a roster adds to the store.
 
     ``outcomes`` has a row per roster row. Under the strict policy it covers the loaded files only,
     and ``verdicts`` has a row per file. Departments and subjects are all those in use, flagged with
-    ``is_new``. A roster that was read from text has the ``layouts`` of its files.
+    ``is_new``.
     """
 
     outcomes: DataFrame
@@ -65,15 +64,10 @@ class RosterLoad:
     subjects: DataFrame
     marks: DataFrame
     verdicts: DataFrame | None = None
-    layouts: DataFrame | None = None
 
-    def refusals(self) -> list[DataFrame]:
-        """The refused files, each with its reason and line."""
-        causes = (
-            (self.layouts, "fault", "header_line"),
-            (self.verdicts, "error_rule", "error_line"),
-        )
-        return [_refusals(files, fault, line) for files, fault, line in causes if files is not None]
+    def refusals(self, lines: DataFrame | None = None) -> list[DataFrame]:
+        """The files refused for a row, quoting its text if the roster was read from ``lines``."""
+        return [] if self.verdicts is None else [roster_refusals(self.verdicts, lines)]
 
     def events(self) -> list[DataFrame]:
         is_new = "if(is_new, 'inserted', 'existing')"
@@ -84,59 +78,89 @@ class RosterLoad:
             as_events(outcomes, "student", "student_id", "outcome", "reason", row),
             as_events(self.subjects, "subject", "subject_id", is_new),
             as_events(marks, "mark", record_key(*MARKS.key), "'inserted'"),
-            *(_refusal_events(files, "roster_file") for files in self.refusals()),
         ]
 
+    def set_aside(self, journal: Journal) -> None:
+        rejected = self.outcomes.where("outcome = 'rejected'")
+        journal.set_aside(ROSTER_QUARANTINE, quarantine_rows(rejected))
+
+    def write_ahead(self, store: Store, created_at: datetime) -> None:
+        """Write all that may precede the students.
+
+        Until those are stored, planning the same roster again reaches the same decisions and finds
+        the ids that were given out.
+        """
+
+        def add_catalogue() -> None:
+            add_departments(store, self.departments)
+            add_subjects(store, self.subjects, created_at)
+
+        if store.foreign_keys:
+            add_catalogue()
+        else:
+            in_parallel(store.spark, add_catalogue, lambda: store.append(MARKS, self.marks))
+
+    def write_students(self, store: Store) -> None:
+        """Write the students; with their marks, in one transaction, if those couldn't go ahead."""
+        if store.foreign_keys:
+            store.append_together({STUDENTS: self.students, MARKS: self.marks})
+        else:
+            store.append(STUDENTS, self.students)
+
 
 @dataclass(frozen=True)
 class GradeLoad:
-    """What grade files add to the store: their layouts, their bands, and the sound ones' fate."""
+    """What grade files add to the store: the sound files' bands with their fate, and the others."""
 
-    layouts: DataFrame
-    bands: DataFrame
     outcomes: DataFrame
-
-    def refusals(self) -> list[DataFrame]:
-        """The refused files, each with its reason and line."""
-        return [
-            _refusals(self.layouts, "fault", "header_line"),
-            _refusals(grades.first_faults(self.bands), "fault", "line_no"),
-        ]
+    refusals: DataFrame
 
     def events(self) -> list[DataFrame]:
-        return [
-            as_events(self.outcomes, "grade", "grade_id", "outcome"),
-            *(_refusal_events(files, "grade_file") for files in self.refusals()),
-        ]
+        bands = as_events(with_file_places(self.outcomes), "grade", "grade_id", "outcome")
+        return [bands, _refusal_events(self.refusals, "grade_file")]
+
+    def write(self, store: Store) -> None:
+        store.append(GRADE_BANDS, self.outcomes.where("outcome = 'inserted'"))
+
+
+def _refusal_events(refusals: DataFrame, entity: str) -> DataFrame:
+    details = row_json("error_line", "record_id", "column_name", "bad_value")
+    return as_events(refusals, entity, "file_id", "'rejected'", "error_rule", details)
 
 
-def plan_roster(roster: DataFrame, store: Store, journal: Journal, policy: Policy) -> RosterLoad:
+def _file_events(files: TextFiles, entity: str) -> DataFrame:
+    seen = files.paths.unionByName(files.unread, allowMissingColumns=True)
+    outcome = "if(reason IS NULL, 'read', 'rejected')"
+    return as_events(seen, entity, "file_id", outcome, "reason", row_json("path"))
+
+
+def prepare(store: Store, journal: Journal, *tables: Table) -> None:
+    """Create the tables where they are absent, and close the log of any run that stopped there."""
+    store.create(*tables)
+    journal.settle(store, *tables)
+
+
+def plan_roster(
+    roster: DataFrame, store: Store, policy: Policy, date_formats: Sequence[str] = ()
+) -> RosterLoad:
     """Validate a roster against the store and work out what it adds. The store isn't written."""
-    stored_ids, stored_marks, stored_departments, stored_subjects = in_parallel(
+    stored_ids, stored_departments, stored_subjects = in_parallel(
         store.spark,
-        lambda: store.read(STUDENTS, *STUDENTS.key),
-        lambda: store.read(MARKS, *MARKS.key),
+        lambda: store.read_for(STUDENTS, identify(roster), *STUDENTS.key),
         lambda: store.read(DEPARTMENTS),
         lambda: store.read(SUBJECTS),
     )
     verdicts = None
     if Policy(policy) is Policy.STRICT:
-        faults = materialize(admission.fatal_faults(roster, stored_ids))
-        verdicts = materialize(admission.file_verdicts(faults, journal.read(REFUSED_FILES)))
-        loaded = admission.of_loaded_files(faults, verdicts)
-        outcomes, departments = in_parallel(
-            store.spark,
-            lambda: materialize(admission.strict_outcomes(loaded)),
-            lambda: normalise.resolve_departments(loaded, stored_departments),
-        )
+        faults = materialize(admission.fatal_faults(roster, stored_ids, date_formats))
+        verdicts = materialize(admission.file_verdicts(faults))
+        outcomes = materialize(admission.strict_outcomes(faults, verdicts))
     else:
-        outcomes, departments = in_parallel(
-            store.spark,
-            lambda: materialize(admission.quarantine_outcomes(roster, stored_ids)),
-            lambda: normalise.roster_departments(roster, stored_departments),
-        )
+        outcomes = materialize(admission.quarantine_outcomes(roster, stored_ids, date_formats))
+    departments = normalise.resolve_departments(outcomes, stored_departments)
     students = normalise.new_students(outcomes, departments)
     subjects = normalise.resolve_subjects(students, stored_subjects)
+    stored_marks = store.read_for(MARKS, students, *MARKS.key)
     marks = materialize(normalise.new_marks(students, subjects, stored_marks))
     return RosterLoad(outcomes, departments, students, subjects, marks, verdicts)
 
@@ -145,8 +169,12 @@ def plan_grades(lines: DataFrame, store: Store) -> GradeLoad:
     """Validate the lines of grade files and work out what they add. The store isn't written."""
     layouts = grades.GRADE_FORMAT.layouts(lines)
     bands = materialize(grades.parse_bands(lines, layouts))
-    stored = store.read(GRADE_BANDS, *GRADE_BANDS.key)
-    return GradeLoad(layouts, bands, materialize(grades.band_outcomes(bands, stored)))
+    outcomes, refusals = in_parallel(
+        store.spark,
+        lambda: materialize(grades.band_outcomes(bands, store.read(GRADE_BANDS, *GRADE_BANDS.key))),
+        lambda: materialize(header_refusals(layouts, "grade").union(grade_refusals(bands))),
+    )
+    return GradeLoad(outcomes, refusals)
 
 
 def add_departments(store: Store, departments: DataFrame) -> None:
@@ -160,49 +188,32 @@ def add_subjects(store: Store, subjects: DataFrame, created_at: datetime) -> Non
     store.append(SUBJECTS, extend(subjects.where("is_new"), created_at=stamp))
 
 
-def _add_bands(store: Store, load: GradeLoad) -> None:
-    store.append(GRADE_BANDS, load.outcomes.where("outcome = 'inserted'"))
-
-
-def commit_roster(
-    load: RosterLoad, store: Store, journal: Journal, run: Run, *other_events: DataFrame
-) -> None:
-    """Write a planned load.
-
-    The students go in last, after their log events too. Until then, planning the same roster again
-    reaches the same decisions and finds the ids that were given out. Where marks can't precede
-    their students, both go in last, in one transaction.
-    """
-
-    def write_ahead() -> None:
-        add_departments(store, load.departments)
-        add_subjects(store, load.subjects, run.started_at)
-        if not store.foreign_keys:
-            store.append(MARKS, load.marks)
-
-    def set_aside() -> None:
-        rejected = load.outcomes.where("outcome = 'rejected'")
-        journal.set_aside(ROSTER_QUARANTINE, quarantine_rows(rejected))
-        if load.verdicts is not None:
-            journal.set_aside(REFUSED_FILES, load.verdicts.where("status = 'refused'"))
-
-    def log() -> None:
-        run.record(*other_events, *load.events())
-
-    in_parallel(store.spark, write_ahead, set_aside, log)
-    if store.foreign_keys:
-        store.append_together({STUDENTS: load.students, MARKS: load.marks})
-    else:
-        store.append(STUDENTS, load.students)
+def commit_roster(load: RosterLoad, store: Store, journal: Journal, run: Run) -> None:
+    """Write a planned load. What it sets aside is kept before its students are stored."""
+    refusals = load.refusals()
+    events = [*load.events(), *(_refusal_events(files, "roster_file") for files in refusals)]
+    with run.writing(store, ROSTER_TABLES, *events):
+        with in_background(store.spark, lambda: load.write_ahead(store, run.started_at)):
+            load.set_aside(journal)
+            for files in refusals:
+                journal.set_aside(REFUSALS, files)
+        load.write_students(store)
 
 
 def load_roster(
-    roster: DataFrame, store: Store, journal: Journal, policy: Policy = Policy.QUARANTINE
+    roster: DataFrame,
+    store: Store,
+    journal: Journal,
+    policy: Policy = Policy.QUARANTINE,
+    date_formats: Sequence[str] = (),
 ) -> RosterLoad:
-    """Load rows in the layout of :data:`rollbook.tables.ROSTER`. Stored rows never change."""
+    """Load rows in the layout of :data:`rollbook.tables.ROSTER`. Stored rows never change.
+
+    A joining date may also be in one of the ``date_formats``, if they agree on the day.
+    """
     with journal.run("load") as run:
-        store.create(*ROSTER_TABLES)
-        load = plan_roster(roster, store, journal, policy)
+        prepare(store, journal, *ROSTER_TABLES)
+        load = plan_roster(roster, store, policy, date_formats)
         commit_roster(load, store, journal, run)
     return load
 
@@ -210,10 +221,13 @@ def load_roster(
 def load_grades(lines: DataFrame, store: Store, journal: Journal) -> GradeLoad:
     """Load the numbered lines of grade files. A file with a faulty line adds nothing."""
     with journal.run("load") as run:
-        store.create(GRADE_BANDS)
+        prepare(store, journal, GRADE_BANDS)
         load = plan_grades(lines, store)
-        run.record(*load.events())
-        _add_bands(store, load)
+        with (
+            in_background(store.spark, lambda: journal.set_aside(REFUSALS, load.refusals)),
+            run.writing(store, [GRADE_BANDS], *load.events()),
+        ):
+            load.write(store)
     return load
 
 
@@ -224,39 +238,60 @@ def load_files(
     journal: Journal,
     policy: Policy = Policy.STRICT,
     quoting: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Load the roster and grade text files at two locations, each a file or a folder of files.
+    """Load the roster and grade text files at two locations, each a file or a tree of files.
 
-    A refused file stops no other; the result has the path, reason and line of each. With
-    ``quoting``, a roster field may be enclosed in double quotes.
+    A refused file stops no other, and the next run judges it afresh. The result has the ``path`` of
+    each file that was refused or couldn't be read, with the ``reason`` and any ``line_no``,
+    ``record_id``, ``column_name`` and ``bad_value``. With ``quoting``, a roster field may be
+    enclosed in double quotes.
     """
     spark = store.spark
     roster_format = replace(ROSTER_FORMAT, quoting=quoting)
 
-    def plan_roster_files() -> tuple[RosterLoad, DataFrame]:
-        lines, paths = read_text_files(spark, rosters)
-        layouts = roster_format.layouts(lines)
-        roster = roster_format.raw_rows(lines, layouts)
-        roster = extend(roster, exported_at="CAST(NULL AS TIMESTAMP_NTZ)")
-        return replace(plan_roster(roster, store, journal, policy), layouts=layouts), paths
+    def plan_roster_files() -> tuple[TextFiles, RosterLoad, DataFrame]:
+        files = read_text_files(spark, rosters)
+        layouts = roster_format.layouts(files.lines)
+        roster = text_roster(roster_format, files.lines, layouts)
+        load = plan_roster(roster, store, policy, date_formats)
+        refusals = union_all([header_refusals(layouts, "roster"), *load.refusals(files.lines)])
+        return files, load, materialize(refusals)
 
-    def plan_grade_files() -> tuple[GradeLoad, DataFrame]:
-        lines, paths = read_text_files(spark, grade_files)
-        return plan_grades(lines, store), paths
+    def plan_grade_files() -> tuple[TextFiles, GradeLoad, DataFrame]:
+        files = read_text_files(spark, grade_files)
+        load = plan_grades(files.lines, store)
+        return files, load, load.refusals
 
     with journal.run("load") as run:
         require_inputs(spark, rosters, grade_files)
-        store.create(*NORMALISED_TABLES)
+        prepare(store, journal, *NORMALISED_TABLES)
         planned = in_parallel(spark, plan_roster_files, plan_grade_files)
-        (roster_load, roster_paths), (grade_load, grade_paths) = planned
-        _add_bands(store, grade_load)
-        file_events = [
-            as_events(roster_paths, "roster_file", "file_id", "'read'", payload=row_json("path")),
-            as_events(grade_paths, "grade_file", "file_id", "'read'", payload=row_json("path")),
+        (roster_texts, roster, refusals), (grade_texts, bands, _) = planned
+        about_files = [
+            _file_events(roster_texts, "roster_file"),
+            _file_events(grade_texts, "grade_file"),
+            _refusal_events(refusals, "roster_file"),
         ]
-        commit_roster(roster_load, store, journal, run, *file_events, *grade_load.events())
-    return union_all(
-        files.join(paths, "file_id").selectExpr("path", "reason", "line_no")
-        for load, paths in planned
-        for files in load.refusals()
+        with run.writing(store, NORMALISED_TABLES, *about_files, *bands.events(), *roster.events()):
+            in_parallel(
+                spark,
+                lambda: bands.write(store),
+                lambda: roster.write_ahead(store, run.started_at),
+                lambda: roster.set_aside(journal),
+                lambda: journal.set_aside(REFUSALS, refusals.union(bands.refusals)),
+            )
+            roster.write_students(store)
+    return union_all(_not_loaded(files, refusals) for files, _, refusals in planned)
+
+
+def _not_loaded(files: TextFiles, refusals: DataFrame) -> DataFrame:
+    refused = refusals.join(files.paths, "file_id").selectExpr(
+        "path",
+        "error_rule AS reason",
+        "error_line AS line_no",
+        "record_id",
+        "column_name",
+        "bad_value",
     )
+    return refused.unionByName(files.unread, allowMissingColumns=True)

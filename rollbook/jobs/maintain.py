@@ -3,46 +3,57 @@
 A table is exchanged as a whole, so a job that stops loses no row and can simply be run again.
 """
 
+from itertools import compress
+
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import record_key, row_json
-from rollbook.jobs.load import add_departments
+from rollbook.jobs.load import add_departments, prepare
 from rollbook.jobs.publish import read_records
 from rollbook.operators.frames import extend
-from rollbook.operators.merge import upsert
+from rollbook.operators.merge import upsert_actions, upserted
 from rollbook.plans import corrections, integrity
 from rollbook.plans.corrections import MERGED_IDS, UNRESOLVED_SLOTS, repoint, without_merged
 from rollbook.plans.normalise import DEPARTMENT, SUBJECT, roster_departments
 from rollbook.plans.report import REPORT_QUARANTINE, as_published, check_report, gpa_report
 from rollbook.plans.roster import ROSTER_QUARANTINE, quarantine_rows
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, measured
 from rollbook.session import in_parallel
 from rollbook.sources.journal import Journal, Run, as_events
 from rollbook.sources.store import Store
 from rollbook.tables import DEPARTMENTS, MARKS, STUDENT_ACADEMICS, STUDENTS, SUBJECTS, Table
 
+_IS_CHANGE = "action IN ('inserted', 'updated')"
+
+
+def _merge_into(store: Store, table: Table, source: DataFrame, run: Run) -> DataFrame:
+    """Upsert a table, and log each change with the values that it overwrites.
 
-def _merge_into(store: Store, table: Table, source: DataFrame, run: Run, entity: str) -> DataFrame:
-    """Upsert a table, after logging each change with the values that it overwrites."""
-    merged = materialize(upsert(store.read(table), source, table.key))
-    changes = merged.where("action IN ('inserted', 'updated')")
-    if not changes.isEmpty():
-        overwritten = f"if(old IS NULL, NULL, {row_json('old.*')})"
-        key = record_key(*table.key)
-        run.record(as_events(changes, entity, key, "action", payload=overwritten))
-        store.replace(table, merged)
-    return merged
+    Only the source's rows are stored on the way. The table is written once, if anything changes.
+    """
+    target = store.read(table)
+    actions, changed = measured(upsert_actions(target, source, table.key), f"any({_IS_CHANGE})")
+    if changed:
+        changes = actions.where(_IS_CHANGE)
+        key, overwritten = record_key(*table.key), f"if(old IS NULL, NULL, {row_json('old.*')})"
+        events = as_events(changes, table.entity, key, "action", payload=overwritten)
+        with run.writing(store, [table], events):
+            if changes.where("action = 'updated'").isEmpty():
+                store.append(table, changes)
+            else:
+                store.replace(table, upserted(target, changes, table.key))
+    return upserted(target, actions, table.key)
 
 
 def refresh_report(source: Store, target: Store, journal: Journal) -> DataFrame:
     """Update stale published rows and add missing ones; return all with their ``action``."""
     with journal.run("refresh") as run:
-        target.create(STUDENT_ACADEMICS)
+        prepare(target, journal, STUDENT_ACADEMICS)
         report = materialize(check_report(gpa_report(read_records(source))))
         valid = as_published(report.where("reason IS NULL"))
         merged, _ = in_parallel(
             target.spark,
-            lambda: _merge_into(target, STUDENT_ACADEMICS, valid, run, "student"),
+            lambda: _merge_into(target, STUDENT_ACADEMICS, valid, run),
             lambda: journal.set_aside(REPORT_QUARANTINE, report.where("reason IS NOT NULL")),
         )
     return merged.drop("old")
@@ -51,6 +62,7 @@ def refresh_report(source: Store, target: Store, journal: Journal) -> DataFrame:
 def update_students(roster: DataFrame, store: Store, journal: Journal) -> DataFrame:
     """Take each student's latest valid roster row; return all students with their ``action``."""
     with journal.run("merge") as run:
+        journal.settle(store, STUDENTS, DEPARTMENTS)
         rows, departments = in_parallel(
             store.spark,
             lambda: materialize(corrections.sift_students(roster)),
@@ -61,7 +73,7 @@ def update_students(roster: DataFrame, store: Store, journal: Journal) -> DataFr
         invalid = quarantine_rows(rows.where("failed != ''"))
         merged, _ = in_parallel(
             store.spark,
-            lambda: _merge_into(store, STUDENTS, latest, run, "student"),
+            lambda: _merge_into(store, STUDENTS, latest, run),
             lambda: journal.set_aside(ROSTER_QUARANTINE, invalid),
         )
     return merged.drop("old")
@@ -73,14 +85,15 @@ def correct_marks(roster: DataFrame, store: Store, journal: Journal) -> DataFram
     No department or subject is created; slots that name an unknown one go to the journal.
     """
     with journal.run("merge") as run:
+        journal.settle(store, MARKS)
         stored = store.read_all(STUDENTS, DEPARTMENTS, SUBJECTS)
         slots = materialize(corrections.resent_slots(roster, *stored))
         merged, _ = in_parallel(
             store.spark,
-            lambda: _merge_into(store, MARKS, corrections.latest_marks(slots), run, "mark"),
+            lambda: _merge_into(store, MARKS, corrections.latest_marks(slots), run),
             lambda: journal.set_aside(UNRESOLVED_SLOTS, slots.where("subject_id IS NULL")),
         )
-    changes = merged.where("action IN ('inserted', 'updated')")
+    changes = merged.where(_IS_CHANGE)
     return changes.selectExpr(*MARKS.key, "old.score AS old_score", "score AS new_score", "action")
 
 
@@ -91,35 +104,36 @@ def merge_spellings(store: Store, journal: Journal) -> DataFrame:
     so a run that stopped leaves no orphan and the next one finds the same merges.
     """
     with journal.run("merge") as run:
-        departments, subjects, students, marks = store.read_all(
-            DEPARTMENTS, SUBJECTS, STUDENTS, MARKS
-        )
-        department_ids = materialize(corrections.variant_ids(DEPARTMENT, departments))
+        tables = DEPARTMENTS, SUBJECTS, STUDENTS, MARKS
+        journal.settle(store, *tables)
+        departments, subjects, students, marks = store.read_all(*tables)
+        department_ids = corrections.variant_ids(DEPARTMENT, departments)
+        department_ids, merged_departments = measured(department_ids, "count(*)")
         subjects = repoint(subjects, "department_id", department_ids)
-        subject_ids = materialize(corrections.variant_ids(SUBJECT, subjects))
-        moves = materialize(corrections.moved_marks(marks, subject_ids))
-
-        merged_ids = extend(department_ids, table_name="'departments'").unionByName(
-            extend(subject_ids, table_name="'subjects'")
-        )
-        key = record_key("student_id", "old_subject_id")
-        details = row_json("new_subject_id", "score")
-        events = as_events(moves, "mark", key, "action", payload=details)
-        in_parallel(
-            store.spark,
-            lambda: journal.set_aside(MERGED_IDS, merged_ids),
-            lambda: run.record(events),
-        )
-
-        moved = moves.where("action = 'moved'").withColumnRenamed("new_subject_id", "subject_id")
-        marks = without_merged(marks, "subject_id", subject_ids).unionByName(MARKS.conform(moved))
-        in_parallel(
-            store.spark,
-            lambda: store.replace(MARKS, marks),
-            lambda: store.replace(STUDENTS, repoint(students, "department_id", department_ids)),
-        )
-        store.replace(SUBJECTS, without_merged(subjects, "subject_id", subject_ids))
-        store.replace(DEPARTMENTS, without_merged(departments, "department_id", department_ids))
+        subject_ids, merged_subjects = measured(corrections.variant_ids(SUBJECT, subjects), "count(*)")
+        moves, moved_marks = measured(corrections.moved_marks(marks, subject_ids), "count(*)")
+
+        def move_marks() -> None:
+            key = record_key("student_id", "old_subject_id")
+            details = row_json("new_subject_id", "score")
+            moved = moves.where("action = 'moved'").withColumnRenamed("new_subject_id", "subject_id")
+            staying = without_merged(marks, "subject_id", subject_ids)
+            with run.writing(store, [MARKS], as_events(moves, "mark", key, "action", payload=details)):
+                store.replace(MARKS, staying.unionByName(MARKS.conform(moved)))
+
+        def move_students() -> None:
+            store.replace(STUDENTS, repoint(students, "department_id", department_ids))
+
+        if merged_departments or merged_subjects:
+            merged_ids = extend(department_ids, table_name="'departments'").unionByName(
+                extend(subject_ids, table_name="'subjects'")
+            )
+            journal.set_aside(MERGED_IDS, merged_ids)
+            needed = compress([move_marks, move_students], [moved_marks, merged_departments])
+            in_parallel(store.spark, *needed)
+            store.replace(SUBJECTS, without_merged(subjects, "subject_id", subject_ids))
+        if merged_departments:
+            store.replace(DEPARTMENTS, without_merged(departments, "department_id", department_ids))
     return moves
 
 

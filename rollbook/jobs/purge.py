@@ -1,5 +1,10 @@
-"""The purge jobs: empty both stores, or remove the students who joined before a date."""
+"""The purge jobs: empty both stores, or remove the students who joined before a date.
 
+In a folder store, deleted rows stay readable in superseded folders. Each job names those in a
+warning and in the log, and :func:`vacuum` removes the ones that this process wrote.
+"""
+
+import logging
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -8,18 +13,21 @@ from pyspark.sql import DataFrame
 
 from rollbook.operators.skew import lookup
 from rollbook.session import in_parallel
-from rollbook.sources.journal import Journal, describe
+from rollbook.sources.journal import Journal, Run, describe
 from rollbook.sources.store import Store
 from rollbook.tables import (
     DEPARTMENTS,
     GRADE_BANDS,
     MARKS,
+    STORED_TABLES,
     STUDENT_ACADEMICS,
     STUDENTS,
     SUBJECTS,
     Table,
 )
 
+logger = logging.getLogger(__name__)
+
 # Children before parents, so that a purge that stops leaves no orphans.
 PURGE_ORDER = (MARKS, STUDENTS, SUBJECTS, DEPARTMENTS, GRADE_BANDS)
 
@@ -39,6 +47,13 @@ class Deletion(NamedTuple):
     rows_left: int
 
 
+def _report_remains(store: Store, table: Table, run: Run) -> list[str]:
+    if folders := store.superseded(table):
+        run.note("table", "retained", table.name, folders=folders)
+        logger.warning("deleted rows of %s can still be read in %s", table.name, ", ".join(folders))
+    return folders
+
+
 def purge(normalised: Store, report: Store, journal: Journal) -> dict[Table, int]:
     """Empty all six tables and return the rows that each held. Columns and the journal stay.
 
@@ -51,6 +66,7 @@ def purge(normalised: Store, report: Store, journal: Journal) -> dict[Table, int
     with journal.run("purge") as run:
         for store, tables in work:
             store.require(*tables)
+            journal.settle(store, *tables)
         for store, tables in work:
             for table in tables:
                 try:
@@ -60,6 +76,7 @@ def purge(normalised: Store, report: Store, journal: Journal) -> dict[Table, int
                     run.note("table", "failed", table.name, describe(error))
                     break
                 run.note("table", "deleted", table.name, rows=deleted[table])
+                _report_remains(store, table, run)
         if failures:
             raise PurgeFailed(list(failures), deleted) from next(iter(failures.values()))
     return deleted
@@ -74,6 +91,8 @@ def purge_before(
     """
     is_old = f"joining_date < DATE '{cutoff.isoformat()}'"
     with journal.run("purge") as run:
+        journal.settle(normalised, STUDENTS, MARKS)
+        journal.settle(report, STUDENT_ACADEMICS)
         students, marks = normalised.read_all(STUDENTS, MARKS)
         published = report.read(STUDENT_ACADEMICS)
 
@@ -82,6 +101,7 @@ def purge_before(
             store.replace(table, rows)
             left = store.count(table)
             run.note("table", "deleted", table.name, rows=before - left)
+            _report_remains(store, table, run)
             return Deletion(table.name, before, before - left, left)
 
         def of_others(rows: DataFrame, column: str) -> DataFrame:
@@ -94,3 +114,18 @@ def purge_before(
             partial(keep, report, STUDENT_ACADEMICS, of_others(published, "student_academics_id")),
         )
         return [keep(normalised, STUDENTS, students.where(f"({is_old}) IS NOT TRUE")), *children]
+
+
+def vacuum(store: Store, journal: Journal) -> list[str]:
+    """Make deletions final, and return the folders that still hold deleted or replaced rows.
+
+    Only superseded folders that this process wrote are removed, so a table reads the same at every
+    point and a wrong location can do no harm. Those of earlier processes are for their owner to
+    remove. DataFrames that were read from the store before its last write can't be used afterwards.
+    """
+    remaining = []
+    with journal.run("vacuum") as run:
+        for table in filter(store.has, STORED_TABLES):
+            run.note("table", "cleared", table.name, folders=store.vacuum(table))
+            remaining += _report_remains(store, table, run)
+    return remaining

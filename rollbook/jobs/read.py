@@ -31,4 +31,4 @@ def read_rosters(lines: DataFrame, journal: Journal) -> DataFrame:
 
 def read_grades(lines: DataFrame, journal: Journal) -> DataFrame:
     """Grade lines as typed bands. Files with a bad header are named in the journal."""
-    return parse_bands(lines, _layouts(lines, GRADE_FORMAT, "grade", journal))
+    return parse_bands(lines, _layouts(lines, GRADE_FORMAT, "grade", journal)).drop("blame")

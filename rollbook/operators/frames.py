@@ -1,9 +1,10 @@
 """Shorthands for building and combining DataFrames."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -39,8 +40,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+@cache
+def _fields(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
+def _arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    records = [dict(zip(_fields(schema).names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(_fields(schema)))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python tuples as a DataFrame whose size Spark knows and that needs no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(_arrow_table(rows, schema), _fields(schema))
+
+
+def parquet_bytes(rows: Iterable[Sequence], schema: str) -> bytes:
+    """A few Python tuples as the content of a Parquet file, which takes no Spark job."""
+    content = pa.BufferOutputStream()
+    pq.write_table(_arrow_table(rows, schema), content, store_decimal_as_integer=True)
+    return content.getvalue().to_pybytes()

@@ -19,8 +19,8 @@ class KeyGroups:
     """Rows grouped by key, to which values of their group can be added step by step.
 
     A window takes all rows of a key through one task. Here only the usual keys go that way, and
-    they share one shuffle across all steps. The rows of hot keys stay spread out and get the same
-    values from partial aggregates, joins and a sort across all tasks.
+    they share one shuffle across all steps. The rows of hot keys are stored once, stay spread out,
+    and get the same values from partial aggregates, joins and a sort across all tasks.
     """
 
     keys: tuple[str, ...]
@@ -34,7 +34,7 @@ class KeyGroups:
         if is_hot is None:
             return cls(keys, rows.repartition(*keys))
         usual = rows.where(f"NOT ({is_hot})").repartition(*keys)
-        return cls(keys, usual, rows.where(is_hot), is_hot)
+        return cls(keys, usual, materialize(rows.where(is_hot)), is_hot)
 
     def rows(self) -> DataFrame:
         return self.usual if self.hot is None else self.usual.unionByName(self.hot)

@@ -14,7 +14,9 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(narrowed(stored.selectExpr(*key), rows, key), list(key), "left_anti")
 
 
-def compare(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+def compare(
+    target: DataFrame, source: DataFrame, key: Sequence[str], how: str = "full"
+) -> DataFrame:
     """One row per key of either side, with the target's other columns as ``old`` and ``new``.
 
     A side that lacks the key has a null struct. ``action`` says what an upsert would do:
@@ -22,14 +24,20 @@ def compare(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFra
     """
     values = f"struct({listed(column for column in target.columns if column not in key)})"
     both = target.selectExpr(*key, f"{values} AS old").join(
-        source.selectExpr(*key, f"{values} AS new"), list(key), "full"
+        source.selectExpr(*key, f"{values} AS new"), list(key), how
     )
     action = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
                      WHEN old = new THEN 'unchanged' ELSE 'updated' END"""
     return extend(both, action=action)
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The target after taking the source's rows, with ``action`` and an updated row's ``old``."""
-    merged = extend(compare(target, source, key), _row="coalesce(new, old)")
-    return merged.selectExpr(*key, "_row.*", "action", "if(action = 'updated', old, NULL) AS old")
+def upsert_actions(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The source's rows with the ``action`` of an upsert, and with an updated row's ``old`` values."""
+    compared = compare(narrowed(target, source, key), source, key, "right")
+    return compared.selectExpr(*key, "new.*", "action", "if(action = 'updated', old, NULL) AS old")
+
+
+def upserted(target: DataFrame, actions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of :func:`upsert_actions`, and the target's other rows as 'kept'."""
+    kept = extend(target.join(actions.select(*key), list(key), "left_anti"), action="'kept'")
+    return actions.unionByName(kept, allowMissingColumns=True)

@@ -6,18 +6,21 @@ Sizes and hot keys only decide where rows are processed. Results are the same on
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.text import listed
 from rollbook.operators.frames import extend, summarise
-from rollbook.operators.frequent import frequent_values
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, measured
 
 HOT_ROWS_SETTING = "spark.rollbook.hotKeyRows"
 TILE_ROWS_SETTING = "spark.rollbook.tileRows"
 _DEFAULTS = {HOT_ROWS_SETTING: 20_000, TILE_ROWS_SETTING: 500}
 
-# A key is hot only if it also holds this share of the rows, so only about 1,000 can be.
-_HOT_SHARE = 0.001
+# A key is hot only if it also fills this share of an average partition, which bounds their number.
+_HOT_PARTITION_SHARE = 0.25
+# The sample that finds hot keys holds about this many rows of the least hot one.
+_SAMPLED_HOT_ROWS = 100
+_STREAM_SALTS = 32
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -61,26 +64,33 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     """As much of ``table`` as a join with ``rows`` needs.
 
     Spark can't broadcast the side whose rows an outer or anti join keeps, so a day's delivery would
-    make it shuffle the whole store. Cutting the table down to the few keys first takes only a scan.
+    make it shuffle the whole store. Cutting the table down to the few keys first takes only a scan,
+    which skips the files and row groups outside their range.
     """
     if rows.isStreaming or is_small(table) or not _reads_little(rows):
         return table
-    wanted = materialize(rows.selectExpr(*keys).distinct())
-    return materialize(table.join(wanted, list(keys), "left_semi"))
+    wanted = rows.selectExpr(*keys).distinct()
+    wanted, low, high = measured(wanted, f"min({keys[0]})", f"max({keys[0]})")
+    in_range = table.where(F.col(keys[0]).between(low, high))
+    return materialize(in_range.join(wanted, list(keys), "left_semi"))
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A SQL condition that holds for the keys with too many rows for one task; None without any.
 
-    It takes one pass over the key columns.
+    It takes one pass over the key columns, and shuffles only the counts of a sample.
     """
     if rows.isStreaming or _reads_little(rows):
         return None
     digest = f"xxhash64({listed(f'CAST({key} AS STRING)' for key in keys)})"
-    frequent = frequent_values(rows, {"digest": digest}, _HOT_SHARE).collect()
     least = _setting(rows, HOT_ROWS_SETTING)
-    hot = [key.value for key in frequent if key.estimated_rows > least]
-    return f"{digest} IN ({listed(f'{value}L' for value in hot)})" if hot else None
+    fraction = min(_SAMPLED_HOT_ROWS / least, 1.0)
+    sample = rows.selectExpr(*keys).sample(fraction, seed=0).selectExpr(f"{digest} AS digest")
+    counts = summarise(sample, ["digest"], held="count(*)")
+    share = _HOT_PARTITION_SHARE / shuffle_partitions(rows)
+    limit = counts.selectExpr(f"greatest(sum(held) * {share}D, {least * fraction}D)").scalar()
+    hot = counts.where(F.col("held") > limit).collect()
+    return f"{digest} IN ({listed(f'{key.digest}L' for key in hot)})" if hot else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -88,12 +98,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Spark broadcasts a small table.
     Otherwise the rows of each hot key are salted over all partitions, and only their partners in
-    the table are copied. The salt comes from the whole row, so the rows should be distinct.
+    the table are copied. The salt comes from the whole row, so the rows should be distinct. A
+    stream's hot keys can't be known ahead, so all its keys get a few salts.
     """
-    is_hot = None if is_small(table) else hot_key_test(rows, keys)
+    is_hot = None if is_small(table) else "true" if rows.isStreaming else hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(table, list(keys), how)
-    salts = 4 * shuffle_partitions(rows)
+    salts = _STREAM_SALTS if rows.isStreaming else 4 * shuffle_partitions(rows)
     salted = extend(rows, _salt=f"if({is_hot}, pmod(hash(*), {salts}), 0)")
     copied = extend(table, _salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rollbook.functions.numbers import is_decimal, leading_decimal, leading_integer
-from rollbook.functions.text import fits, trimmed
+from rollbook.functions.text import fits, listed, trimmed
 from rollbook.operators.frames import extend
 from rollbook.operators.groups import KeyGroups
 from rollbook.operators.ordering import first_per_key
@@ -12,6 +12,7 @@ from rollbook.operators.skew import lookup
 from rollbook.sources.delimited import DelimitedFormat
 from rollbook.tables import (
     GRADE_BANDS,
+    GRADE_CODE_WIDTH,
     GRADE_FIELDS,
     MAX_POINTS,
     MAX_SCORE,
@@ -28,6 +29,9 @@ BAND_RULES = Rules(
     id="id IS NOT NULL",
     too_long=" AND ".join(fits(column, width) for column, width in GRADE_BANDS.widths.items()),
 )
+_BLAMED_FIELD = f"""CASE fault
+    WHEN 'range' THEN 'percentage_range' WHEN 'gpa' THEN 'gpa_equivalent' WHEN 'id' THEN 'grade_id'
+    ELSE if({fits("grade_code", GRADE_CODE_WIDTH)}, 'grade_label', 'grade_code') END"""
 
 
 def _bound(index: int) -> str:
@@ -37,18 +41,21 @@ def _bound(index: int) -> str:
 
 
 def parse_bands(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One typed band per data line, or its first ``fault``.
+    """One typed band per data line, or its first ``fault`` and what is to ``blame`` for it.
 
     A range is ``min-max``, and an empty bound is 0. Values are checked before they are rounded.
     """
     bands = extend(
-        GRADE_FORMAT.rows(lines, layouts),
+        GRADE_FORMAT.rows(lines, layouts, "line"),
         id=leading_integer("grade_id"),
         low=_bound(0),
         high=_bound(1),
         points=leading_decimal("gpa_equivalent"),
     )
-    return extend(BAND_RULES.check(bands), fault=BAND_RULES.first_broken()).selectExpr(
+    bands = extend(BAND_RULES.check(bands), fault=BAND_RULES.first_broken())
+    fields = listed(f"'{field}', {field}" for field in GRADE_FIELDS)
+    blame = f"struct(grade_id record_id, column_name, map({fields})[column_name] bad_value, line)"
+    return extend(bands, column_name=_BLAMED_FIELD).selectExpr(
         *POSITION,
         "if(fault IS NULL, bigint(id), NULL) AS grade_id",
         "grade_code",
@@ -57,17 +64,19 @@ def parse_bands(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         "if(fault IS NULL, int(round(high)), NULL) AS max_pct",
         "if(fault IS NULL, CAST(points AS DECIMAL(3,1)), NULL) AS gpa",
         "fault",
+        f"if(fault IS NULL, NULL, {blame}) AS blame",
     )
 
 
 def first_faults(bands: DataFrame) -> DataFrame:
     """The first faulty line of each file that has one. Such a file is refused whole."""
-    faulty = bands.where("fault IS NOT NULL").selectExpr(*POSITION, "fault")
+    faulty = bands.where("fault IS NOT NULL").selectExpr(*POSITION, "fault", "blame")
     return first_per_key(faulty, ["file_id"], ["line_no"])
 
 
 def _of_sound_files(bands: DataFrame) -> DataFrame:
-    return lookup(bands, first_faults(bands).selectExpr("file_id"), ["file_id"], "left_anti")
+    refused = bands.where("fault IS NOT NULL").select("file_id").distinct()
+    return lookup(bands.drop("blame"), refused, ["file_id"], "left_anti")
 
 
 def grading_scales(bands: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Typing and validating the rows of delivered rosters."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from rollbook import tables
-from rollbook.functions.dates import calendar_date
+from rollbook.functions.dates import calendar_date, formatted_date
 from rollbook.functions.numbers import is_decimal, leading_digits, leading_integer
 from rollbook.functions.text import (
     EMAIL_PATTERN,
@@ -14,6 +15,7 @@ from rollbook.functions.text import (
     listed,
     matches,
     name_key,
+    quoted,
     trimmed,
 )
 from rollbook.operators.frames import extend, split_generated_code
@@ -67,6 +69,45 @@ MARK_RULES = ("mark_range", "subject")
 STUDENT_RULES = tuple(name for name in ROSTER_RULES.names if name not in MARK_RULES)
 
 
+def _first_field(conditions: dict[str, str]) -> str:
+    return f"CASE {' '.join(f'WHEN {c} THEN {quoted(field)}' for field, c in conditions.items())} END"
+
+
+def blamed_field(rule: str) -> str:
+    """The name of the first field of a checked row that breaks the given rule."""
+
+    def is_bad_subject(slot: int) -> str:
+        repeats = (f"subject_key{slot} = subject_key{earlier}" for earlier in range(1, slot))
+        return " OR ".join([f"length(subject{slot}) > {tables.SUBJECT_WIDTH}", *repeats])
+
+    marks = {f"subject{n}_marks": f"subject{n} IS NOT NULL AND score{n} IS NULL" for n in SLOTS}
+    return f"""CASE {rule}
+        WHEN 'duplicate_id' THEN 'student_id'
+        WHEN 'department' THEN 'department'
+        WHEN 'identity' THEN if(id_digits IS NULL OR student_id = 0, 'student_id', 'joining_date')
+        WHEN 'name' THEN if({matches("first_name", NAME_PATTERN)}, 'last_name', 'first_name')
+        WHEN 'email' THEN 'email'
+        WHEN 'mark_range' THEN {_first_field(marks)}
+        WHEN 'subject' THEN {_first_field({f"subject{n}": is_bad_subject(n) for n in SLOTS})} END"""
+
+
+def text_roster(form: DelimitedFormat, lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The lines of roster files as roster rows. Text doesn't tell when it was exported."""
+    return extend(form.raw_rows(lines, layouts), exported_at="CAST(NULL AS TIMESTAMP_NTZ)")
+
+
+def _readings(text: str, date_formats: Sequence[str]) -> str:
+    days = listed(formatted_date(text, date_format) for date_format in date_formats)
+    return f"CAST(array({days}) AS ARRAY<DATE>)"
+
+
+def _joining_date(date_formats: Sequence[str]) -> str:
+    """The date as yyyy-MM-dd, or else the one day on which the further formats that fit agree."""
+    usual, days = calendar_date("joining_date"), _readings("joining_date", date_formats)
+    agreed = f"if(array_min({days}) = array_max({days}), array_min({days}), NULL)"
+    return f"coalesce({usual}, {agreed})" if date_formats else usual
+
+
 def storable_department(name: str) -> str:
     """A trimmed department name; null if it is too long to store."""
     return f"if({fits(name, tables.DEPARTMENT_WIDTH)}, {name}, NULL)"
@@ -121,7 +162,7 @@ def identify(roster: DataFrame) -> DataFrame:
     return extend(rows, student_key=f"coalesce(student_id, {stand_in})")
 
 
-def check_fields(identified: DataFrame) -> DataFrame:
+def check_fields(identified: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Add the trimmed and typed fields, and flags for the rules that need only the row itself.
 
     ``subjectN`` is null unless slot N is usable.
@@ -135,7 +176,7 @@ def check_fields(identified: DataFrame) -> DataFrame:
         "last_name",
         "email",
         f"{storable_department('department')} AS department",
-        f"{calendar_date('joining_date')} AS joining_date",
+        f"{_joining_date(date_formats)} AS joining_date",
         *(f"if({is_decimal(f'mark{n}')}, subject{n}, NULL) AS subject{n}" for n in SLOTS),
         *(f"{leading_integer(f'mark{n}')} AS number{n}" for n in SLOTS),
     )
@@ -154,12 +195,12 @@ def check_duplicates(students: KeyGroups) -> KeyGroups:
     return counted.transform(_FILE_RULES.check)
 
 
-def checked_by_student(roster: DataFrame) -> KeyGroups:
+def checked_by_student(roster: DataFrame, date_formats: Sequence[str] = ()) -> KeyGroups:
     """All rows with typed fields and all flags, grouped by ``student_key``.
 
     Fields are checked ahead of the shuffle, which then carries only the columns that are used.
     """
-    rows = check_fields(identify(spread(roster, POSITION)))
+    rows = check_fields(identify(spread(roster, POSITION)), date_formats)
     return check_duplicates(KeyGroups.of(rows, "student_key"))
 
 
@@ -169,6 +210,27 @@ def broken_rules(roster: DataFrame) -> DataFrame:
     return checked.selectExpr(*POSITION, "student_id", f"{ROSTER_RULES.all_broken()} AS failed")
 
 
+def recovered_dates(roster: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """The rows whose date isn't a real yyyy-MM-dd, read by the first further format that fits.
+
+    A date is ``ambiguous`` if another format gives another day. A row is ``recovered`` if a load
+    with these formats would find nothing wrong with it.
+    """
+    rows = checked_by_student(roster, date_formats).rows()
+    rows = extend(rows, date_text=trimmed("raw.joining_date"))
+    rows = rows.where(f"{calendar_date('date_text')} IS NULL")
+    rows = extend(rows, days=_readings("date_text", date_formats))
+    names = f"CAST(array({listed(map(quoted, date_formats))}) AS ARRAY<STRING>)"
+    return extend(rows, day="get(array_compact(days), 0)").selectExpr(
+        *POSITION,
+        "date_text",
+        f"get({names}, int(array_position(days, day)) - 1) AS date_format",
+        "day AS joining_date",
+        "array_min(days) IS DISTINCT FROM array_max(days) AS ambiguous",
+        f"{ROSTER_RULES.none_broken()} AS recovered",
+    )
+
+
 def mark_slots(checked: DataFrame, *keep: str) -> DataFrame:
     """The usable slots of checked rows: slot, subject, subject_key and score."""
     patterns = {"subject": "subject{}", "subject_key": "subject_key{}", "score": "score{}"}

@@ -1,5 +1,7 @@
 """Reading, checking and profiling deliveries before anything is loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs.read import read_grades, read_rosters
@@ -7,6 +9,8 @@ from rollbook.plans import admission, deliveries, roster
 from rollbook.sources.snapshot import Snapshot
 from rollbook.tables import DEPARTMENTS, GRADE_LINES, ROSTER, ROSTER_LINES, STUDENTS
 
+OTHER_DATE_FORMATS = ("MM/dd/yyyy", "dd/MM/yyyy", "yyyyMMdd")
+
 
 def read_roster_files(spark: SparkSession, folder: str) -> DataFrame:
     """Roster files of any layout as one table of trimmed fields; bad headers are reported."""
@@ -40,6 +44,13 @@ def roster_validate(spark: SparkSession, folder: str) -> DataFrame:
     return roster.broken_rules(Snapshot(spark, folder)[ROSTER])
 
 
+def recover_joining_dates(
+    spark: SparkSession, folder: str, date_formats: Sequence[str] = OTHER_DATE_FORMATS
+) -> DataFrame:
+    """Joining dates in other formats, the ambiguous ones, and the rejected rows they would save."""
+    return roster.recovered_dates(Snapshot(spark, folder)[ROSTER], date_formats)
+
+
 def roster_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps, padding, and the distinct, widest and commonest values of each raw roster column."""
     return deliveries.profile(Snapshot(spark, folder)[ROSTER])

@@ -106,3 +106,24 @@ DEPARTMENT_HISTORY = select(
         exported_at AS valid_from, lead(exported_at) OVER w AS valid_to
     FROM moves WINDOW w AS (PARTITION BY student_id ORDER BY exported_at)""",
 )
+
+# Each further date format with its shape, and how its groups make a yyyy-MM-dd date.
+_DATE_SHAPES = r"""date_shapes(preference, date_format, shape, reordering) AS (VALUES
+    (1, 'MM/dd/yyyy', '(\d\d)/(\d\d)/(\d{4})', '\3-\1-\2'),
+    (2, 'dd/MM/yyyy', '(\d\d)/(\d\d)/(\d{4})', '\3-\2-\1'),
+    (3, 'yyyyMMdd', '(\d{4})(\d\d)(\d\d)', '\1-\2-\3'))"""
+DATES_IN_OTHER_FORMATS = select(
+    CHECKED,
+    _DATE_SHAPES,
+    """readings AS (
+        SELECT file_id, line_no, arg_min(date_format, preference) AS date_format,
+               arg_min(day, preference) AS day, count(DISTINCT day) > 1 AS ambiguous
+        FROM (SELECT *, try_cast(regexp_replace(joining_date, shape, reordering) AS DATE) AS day
+              FROM tidy JOIN date_shapes ON regexp_full_match(joining_date, shape))
+        WHERE day >= DATE '0001-01-01' GROUP BY file_id, line_no)""",
+    """SELECT file_id, line_no, tidy.joining_date AS date_text, date_format, day AS joining_date,
+        ambiguous IS TRUE AS ambiguous,
+        ambiguous IS FALSE AND failed = 'identity' AND coalesce(c.student_id, 0) != 0 AS recovered
+    FROM checked c JOIN tidy USING (file_id, line_no) LEFT JOIN readings USING (file_id, line_no)
+    WHERE c.joining_date IS NULL""",
+)

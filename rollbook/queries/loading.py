@@ -8,6 +8,7 @@ from rollbook.jobs import load
 from rollbook.operators.frames import summarise
 from rollbook.operators.merge import absent_from
 from rollbook.plans import admission, normalise
+from rollbook.plans.refusals import REFUSALS
 from rollbook.scratch import materialize, scratch_location, scratch_scope
 from rollbook.session import in_parallel
 from rollbook.sources.journal import utc_now
@@ -69,6 +70,14 @@ def load_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return with_mark_totals(described, store)
 
 
+def explain_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the text files; return the line, field and value for which each refused one failed."""
+    snapshot = Snapshot(spark, folder)
+    journal = snapshot.journal()
+    load.load_files(*delivered_files(snapshot), snapshot.copy(), journal)
+    return journal.read(REFUSALS).where("error_rule != 'empty'").drop("content_hash")
+
+
 def load_roster_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Load the roster, each file whole or not at all; return each file's counts or first error."""
     snapshot = Snapshot(spark, folder)
@@ -176,7 +185,7 @@ def load_audit_events(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store, journal = snapshot.copy(), snapshot.journal()
     with journal.run("load") as run:
-        planned = load.plan_roster(snapshot[ROSTER], store, journal, load.Policy.QUARANTINE)
+        planned = load.plan_roster(snapshot[ROSTER], store, load.Policy.QUARANTINE)
         load.commit_roster(planned, store, journal, run)
     events = journal.events().where(f"run_id = '{run.id}' AND entity != 'run'")
     return events.selectExpr("run_id", "entity", "record_key", "outcome", "reason")

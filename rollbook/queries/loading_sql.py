@@ -4,11 +4,17 @@ from rollbook.queries.shared_sql import (
     CHECKED,
     CHECKED_TEXT,
     FROM_STORED,
+    GRADE_FIELDS,
+    NAME,
     NORMALISED,
     PARSED_BANDS,
     QUARANTINE_LOAD,
+    SLOTS,
     STRICT,
+    STUDENT_FIELDS,
+    fold,
     select,
+    trim,
 )
 
 STUDENTS_FROM_TEXT = select(
@@ -22,6 +28,58 @@ STUDENTS_FROM_TEXT = select(
         JOIN mark_totals USING (student_id)""",
 )
 
+_HEADER_REFUSALS = " UNION ALL ".join(
+    f"""SELECT '{source}', file_id, header_line, fault, NULL,
+        coalesce(list_min([x FOR x IN names IF len([y FOR y IN names IF y = x]) > 1]),
+                 list_min([x FOR x IN {required} IF NOT list_contains(names, x)])), NULL
+    FROM {headers} WHERE fault IS NOT NULL"""
+    for source, headers, required in (
+        ("roster", "text_roster_headers", STUDENT_FIELDS),
+        ("grade", "text_grades_headers", GRADE_FIELDS),
+    )
+)
+_BLAMABLE = {field: field for field in (*STUDENT_FIELDS, *(f"subject{n}" for n in SLOTS))} | {
+    f"subject{n}_marks": f"coalesce(subject{n}_marks, subject{n}_mark)" for n in SLOTS
+}
+REFUSED_LINES = select(
+    CHECKED_TEXT,
+    FROM_STORED,
+    STRICT,
+    PARSED_BANDS,
+    f"""bad_slots AS (
+        SELECT file_id, line_no, min(slot) FILTER (score IS NULL) AS mark_slot,
+               min(slot) FILTER (length(subject) > 100 OR nth > 1) AS subject_slot
+        FROM (SELECT *, rank() OVER (PARTITION BY file_id, line_no, {fold("subject")}
+                                     ORDER BY slot) AS nth FROM slots)
+        GROUP BY ALL)""",
+    f"""roster_errors AS (
+        SELECT file_id, line_no, error_rule, CASE error_rule
+            WHEN 'duplicate_id' THEN 'student_id'
+            WHEN 'identity' THEN if(digits IS NULL OR student_id = 0, 'student_id', 'joining_date')
+            WHEN 'name' THEN if(regexp_full_match(first_name, '{NAME}'), 'last_name', 'first_name')
+            WHEN 'mark_range' THEN 'subject' || mark_slot || '_marks'
+            WHEN 'subject' THEN 'subject' || subject_slot ELSE error_rule END AS field
+        FROM checked JOIN errors USING (file_id) LEFT JOIN bad_slots USING (file_id, line_no)
+        WHERE line_no = error_line)""",
+    """grade_errors AS (
+        SELECT *, CASE WHEN fault = 'range' THEN 'percentage_range'
+                       WHEN fault = 'gpa' THEN 'gpa_equivalent' WHEN fault = 'id' THEN 'grade_id'
+                       WHEN length(grade_code) > 10 THEN 'grade_code' ELSE 'grade_label' END field
+        FROM band_faults WHERE fault IS NOT NULL
+        QUALIFY line_no = min(line_no) OVER (PARTITION BY file_id))""",
+    f"""refusals(source, file_id, error_line, error_rule, record_id, column_name, bad_value) AS (
+        SELECT 'roster', file_id, line_no, error_rule, student_id, field,
+               [{", ".join(_BLAMABLE.values())}][list_position({list(_BLAMABLE)}, field)]
+        FROM roster_errors JOIN tidy USING (file_id, line_no)
+        UNION ALL SELECT 'grade', file_id, line_no, fault, grade_id, field,
+               [{", ".join(GRADE_FIELDS)}][list_position({GRADE_FIELDS}, field)]
+        FROM grade_errors UNION ALL {_HEADER_REFUSALS})""",
+    """lines(source, file_id, error_line, line) AS (
+        SELECT 'roster', * FROM roster_lines UNION ALL SELECT 'grade', * FROM grade_lines)""",
+    f"""SELECT refusals.*, {trim("line")} AS line
+    FROM refusals JOIN lines USING (source, file_id, error_line)""",
+)
+
 FILE_VERDICTS = select(
     CHECKED,
     FROM_STORED,

@@ -1,10 +1,14 @@
 """Reports over the jobs' log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.jobs.export import export_log
+from rollbook.jobs.export import append_log, export_log
+from rollbook.operators.frames import extend, summarise, union_all
 from rollbook.plans import log
-from rollbook.scratch import scratch_location
+from rollbook.scratch import materialize, scratch_location
+from rollbook.sources.folders import Folder
 from rollbook.sources.snapshot import Snapshot
 from rollbook.tables import AUDIT_TRAIL
 
@@ -14,6 +18,25 @@ def daily_log_files(spark: SparkSession, folder: str, zone: str = log.DISPLAY_ZO
     return export_log(Snapshot(spark, folder)[AUDIT_TRAIL], scratch_location(spark), zone)
 
 
+def append_daily_logs(
+    spark: SparkSession, folder: str, cutoff: datetime = datetime(2024, 11, 9, 12)
+) -> DataFrame:
+    """Export the log as it was at ``cutoff``, and then twice whole; return how each day grew."""
+    events = Snapshot(spark, folder)[AUDIT_TRAIL]
+    location = Folder(spark, scratch_location(spark)).new_child("logs").location
+
+    def growth(export_no: int, seen: DataFrame) -> DataFrame:
+        added = append_log(seen, location).selectExpr("log_name", "true AS is_added")
+        in_files = spark.read.schema("line STRING, log_name STRING").text(location)
+        lines = added.union(in_files.selectExpr("log_name", "false"))
+        counts = {"lines_added": "count_if(is_added)", "lines_total": "count_if(NOT is_added)"}
+        days = summarise(extend(lines, export_no=export_no), ["export_no", "log_name"], **counts)
+        return materialize(days)
+
+    exports = (events.where(f"event_ts < TIMESTAMP_NTZ '{cutoff}'"), events, events)
+    return union_all([growth(export_no, seen) for export_no, seen in enumerate(exports, 1)])
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged run with its counts, and whether it failed, never finished or lost events."""
     return log.run_summaries(Snapshot(spark, folder)[AUDIT_TRAIL])

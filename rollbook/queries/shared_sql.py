@@ -6,13 +6,13 @@ They share nothing with the Spark code and take the plainest way, so that the tw
 _SPACE = r"\t-\r\p{Z}\x{FEFF}"
 DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 EMAIL = rf"[^@{_SPACE}]+@[^@{_SPACE}]+\.[^@{_SPACE}]+"
-_NAME = rf"[A-Za-z{_SPACE}''-]+"
+NAME = rf"[A-Za-z{_SPACE}''-]+"
 
 SLOTS = range(1, 6)
 STUDENT_FIELDS = ["student_id", "first_name", "last_name", "email", "department", "joining_date"]
 _SLOT_FIELDS = [f"subject{n}{end}" for end in ("", "_marks", "_mark") for n in SLOTS]
 ROSTER_FIELDS = STUDENT_FIELDS + _SLOT_FIELDS
-_GRADE_FIELDS = ["grade_id", "grade_code", "grade_label", "percentage_range", "gpa_equivalent"]
+GRADE_FIELDS = ["grade_id", "grade_code", "grade_label", "percentage_range", "gpa_equivalent"]
 
 
 def select(*parts: str) -> str:
@@ -65,7 +65,7 @@ def _bound(part: str) -> str:
                     THEN try_cast({trim(part)} AS DECIMAL(38, 20)) END"""
 
 
-PARSED_BANDS = rf"""{_text_files("text_grades", "grade_lines", _GRADE_FIELDS, _GRADE_FIELDS)},
+PARSED_BANDS = rf"""{_text_files("text_grades", "grade_lines", GRADE_FIELDS, GRADE_FIELDS)},
     band_numbers AS (
         SELECT *, try_cast(regexp_extract(grade_id, '^[+-]?\d+') AS INTEGER) AS id,
                {_bound("string_split(percentage_range, '-')[1]")} AS low,
@@ -126,7 +126,7 @@ def _checked(roster: str) -> str:
                    if(copies > 1, 'duplicate_id', NULL),
                    if(length(department) <= 100, NULL, 'department'),
                    if(digits IS NULL OR student_id = 0 OR joining_date IS NULL, 'identity', NULL),
-                   if(regexp_full_match(first_name || last_name, '{_NAME}'), NULL, 'name'),
+                   if(regexp_full_match(first_name || last_name, '{NAME}'), NULL, 'name'),
                    if(regexp_full_match(email, '{EMAIL}'), NULL, 'email'),
                    if((digits IS NOT NULL AND student_id IS NULL) OR length(first_name) > 50
                       OR length(last_name) > 50 OR length(email) > 100, 'too_long', NULL),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs import maintain
 from rollbook.jobs.export import export_rosters
-from rollbook.jobs.purge import purge, purge_before
+from rollbook.jobs.purge import purge, purge_before, vacuum
 from rollbook.operators.frames import literal_rows
 from rollbook.plans import integrity
 from rollbook.scratch import scratch_location
@@ -24,6 +24,8 @@ from rollbook.tables import (
     Table,
 )
 
+OLD_STUDENTS_CUTOFF = date(2018, 1, 1)
+
 
 def _contents(snapshot: Snapshot, *tables: Table) -> integrity.Contents:
     return {table: snapshot[table] for table in tables}
@@ -86,10 +88,32 @@ def purge_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purge_old_students(
-    spark: SparkSession, folder: str, cutoff: date = date(2018, 1, 1)
+    spark: SparkSession, folder: str, cutoff: date = OLD_STUDENTS_CUTOFF
 ) -> DataFrame:
     """Delete those who joined before ``cutoff`` from copies of both stores; return the counts."""
     snapshot = Snapshot(spark, folder)
     deletions = purge_before(cutoff, snapshot.copy(), snapshot.copy(), snapshot.journal())
     schema = "table_name STRING, rows_before BIGINT, rows_deleted BIGINT, rows_left BIGINT"
     return literal_rows(spark, deletions, schema)
+
+
+def vacuum_stores(
+    spark: SparkSession, folder: str, cutoff: date = OLD_STUDENTS_CUTOFF
+) -> DataFrame:
+    """Purge old students and then all, with a vacuum after each; return the rows that remain."""
+    snapshot = Snapshot(spark, folder)
+    normalised, report, journal = snapshot.empty_store(), snapshot.empty_store(), snapshot.journal()
+    homes = {table: report if table is STUDENT_ACADEMICS else normalised for table in STORED_TABLES}
+    in_parallel(spark, *(partial(homes[table].append, table, snapshot[table]) for table in homes))
+
+    def tally(round_no: int, table: Table) -> tuple[int, str, int, int]:
+        return round_no, table.name, homes[table].count(table), homes[table].rows_in_files(table)
+
+    tallies = []
+    for round_no, delete in enumerate([partial(purge_before, cutoff), purge], 1):
+        delete(normalised, report, journal)
+        for store in (normalised, report):
+            vacuum(store, journal)
+        tallies += in_parallel(spark, *(partial(tally, round_no, table) for table in homes))
+    schema = "round_no INT, table_name STRING, rows_left BIGINT, rows_in_files BIGINT"
+    return literal_rows(spark, tallies, schema)

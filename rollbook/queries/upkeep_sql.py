@@ -141,3 +141,47 @@ ROWS_OF_OLD_STUDENTS = select(
         )
     ),
 )
+
+ROWS_AFTER_VACUUMS = select(
+    f"""remaining AS (
+        SELECT table_name, coalesce(old.rows_left, whole.rows_deleted) AS n
+        FROM ({PURGED_ROWS}) whole LEFT JOIN ({ROWS_OF_OLD_STUDENTS}) old USING (table_name))""",
+    """SELECT 1 AS round_no, table_name, n AS rows_left, n AS rows_in_files FROM remaining
+    UNION ALL SELECT 2, table_name, 0, 0 FROM remaining""",
+)
+
+
+def _judged(table: str, references: dict[str, str], name: str = "NULL") -> str:
+    broken = (
+        f"{column} NOT IN (SELECT {column} FROM judged_{parent} WHERE outcome = 'stored')"
+        f" AND {column} IS NOT NULL"
+        for column, parent in references.items()
+    )
+    return f"""judged_{table} AS (
+        SELECT *, coalesce(fault, if({name} IS NOT NULL AND rank() OVER (
+            PARTITION BY fault, {name} ORDER BY {_KEYS[table]}) > 1, 'duplicate_name', 'stored'))
+            AS outcome
+        FROM (SELECT *, '{table}' AS table_name, ({_KEYS[table]})::VARCHAR AS own_key, CASE
+                  WHEN ({_KEYS[table]})::VARCHAR IN (
+                      SELECT record_key FROM too_large b WHERE b.table_name = '{table}')
+                  THEN 'bounds' WHEN {" OR ".join(["false", *broken])} THEN 'reference' END AS fault
+              FROM {table}))"""
+
+
+MIGRATION_OUTCOMES = select(
+    f"too_large AS ({VALUES_OUT_OF_BOUNDS})",
+    _judged("departments", {}, fold("department_name")),
+    _judged("students", {"department_id": "departments"}),
+    _judged(
+        "subjects",
+        {"department_id": "departments"},
+        f"department_id || ':' || {fold('subject_name')}",
+    ),
+    _judged("marks", {"student_id": "students", "subject_id": "subjects"}),
+    _judged("grade_bands", {}),
+    " UNION ALL ".join(
+        f"SELECT table_name, own_key AS record_key, outcome FROM judged_{table}"
+        for table in _KEYS
+        if table != "student_academics"
+    ),
+)

@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent steps in it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -47,3 +48,12 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [step.result() for step in running]
+
+
+@contextmanager
+def in_background(spark: SparkSession, step: Callable[[], Any]) -> Iterator[None]:
+    """Run a step beside a block, which ends only when the step has, and fails if it did."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+        yield
+    running.result()

@@ -57,27 +57,36 @@ class DelimitedFormat:
     def layouts(self, lines: DataFrame) -> DataFrame:
         """One row per file: its ``header_line``, its ``fault`` and the ``places`` of its fields.
 
-        The header is the first line that isn't blank.
+        The header is the first line that isn't blank. A faulty one is kept as ``faulty_header``,
+        with the first name that it repeats or lacks as ``faulty_name``.
         """
         header = f"min(if({_IS_BLANK}, NULL, struct(line_no, line)))"
         places = f"transform({_array(self.fields)}, name -> int(array_position(names, name)) - 1)"
+        repeated = "filter(names, (name, place) -> array_position(names, name) <= place)"
+        missing = f"array_except({_array(self.required)}, names)"
         return materialize(
             self._judge(summarise(lines, ["file_id"], header=header)).selectExpr(
-                "file_id", "header.line_no AS header_line", "fault", f"{places} AS places"
+                "file_id",
+                "header.line_no AS header_line",
+                "fault",
+                f"coalesce(array_min({repeated}), array_min({missing})) AS faulty_name",
+                f"if(fault IS NULL, NULL, {trimmed('header.line')}) AS faulty_header",
+                f"{places} AS places",
             )
         )
 
-    def raw_rows(self, lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    def raw_rows(self, lines: DataFrame, layouts: DataFrame, *keep: str) -> DataFrame:
         """The data lines of the files with a sound header, as fields; absent ones are null."""
         data = lookup(lines, layouts.where("fault IS NULL"), ["file_id"], "inner")
         data = data.where(f"line_no > header_line AND NOT {_IS_BLANK}")
         fields = (f"get(cells, places[{i}]) AS {name}" for i, name in enumerate(self.fields))
-        return extend(data, cells=self._split("line")).selectExpr("file_id", "line_no", *fields)
+        cells = extend(data, cells=self._split("line"))
+        return cells.selectExpr("file_id", "line_no", *fields, *keep)
 
-    def rows(self, lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    def rows(self, lines: DataFrame, layouts: DataFrame, *keep: str) -> DataFrame:
         """As :meth:`raw_rows`, but trimmed, and with null for empty fields."""
-        fields = (f"{trimmed(name)} AS {name}" for name in self.fields)
-        return self.raw_rows(lines, layouts).selectExpr("file_id", "line_no", *fields)
+        fields = (f"{trimmed(name)} AS {name}" for name in (*self.fields, *keep))
+        return self.raw_rows(lines, layouts, *keep).selectExpr("file_id", "line_no", *fields)
 
     def check(self, lines: DataFrame) -> DataFrame:
         """One row per file: its status, unknown header names, and blank, short and long lines.

@@ -1,6 +1,14 @@
 """Folders on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_marked(rows: DataFrame, location: str, mode: str = "error") -> None:
+    """Write Parquet with a ``_SUCCESS`` marker at the end, whatever the cluster's default."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(location, mode)
 
 
 class Folder:
@@ -14,6 +22,11 @@ class Folder:
     def _path(self, child: str = ""):
         return self._path_class(f"{self.location}/{child}")
 
+    @property
+    def uri(self) -> str:
+        """The location in full, however it was spelt."""
+        return self._system.makeQualified(self._path()).toString()
+
     def exists(self, child: str = "") -> bool:
         return self._system.exists(self._path(child))
 
@@ -26,17 +39,31 @@ class Folder:
         found = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def file_count(self) -> int:
+        """How many files lie in this folder and below it."""
+        return self._system.getContentSummary(self._path()).getFileCount()
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The location and size of each file in this folder and below it."""
+        found = self._system.listFiles(self._path(), True)
+        while found.hasNext():
+            status = found.next()
+            yield status.getPath().toString(), status.getLen()
+
     def move(self, child: str, new_child: str) -> None:
+        self._system.mkdirs(self._path(new_child).getParent())
         if not self._system.rename(self._path(child), self._path(new_child)):
             raise OSError(f"can't move {child} to {new_child} in {self.location}")
 
     def write(self, child: str, content: bytes) -> None:
-        """Make a file that didn't exist before."""
-        stream = self._system.create(self._path(child), False)
+        """Make a new file, which readers see whole or not at all."""
+        folder, _, name = child.rpartition("/")
+        stream = self._system.create(self._path(f"{folder}/_{name}"), False)
         try:
             stream.write(content)
         finally:
             stream.close()
+        self.move(f"{folder}/_{name}", child)
 
     def new_child(self, name: str) -> "OwnFolder":
         """Make a folder under this one that didn't exist before."""
@@ -55,7 +82,8 @@ class OwnFolder:
         self._path = path
 
     def remove(self) -> None:
-        self._system.delete(self._path, True)
+        if not self._system.delete(self._path, True) and self._system.exists(self._path):
+            raise OSError(f"can't remove {self.location}")
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)

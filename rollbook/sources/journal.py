@@ -1,27 +1,43 @@
-"""What the jobs leave behind besides their results: a log, and the rows that they set aside."""
+"""What the jobs leave behind besides their results: a log, and the rows that they set aside.
 
+The log tells only of writes that happened. Their events are first stored out of sight, under
+``pending``, and move into the log once the store has taken the rows. If a job stops in between, the
+next one to write those tables checks the pending events against the store and logs the true ones.
+"""
+
+import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.text import quoted
-from rollbook.operators.frames import extend, literal_rows, union_all
+from rollbook.functions.text import quoted, record_key, row_json
+from rollbook.operators.frames import extend, parquet_bytes, union_all
 from rollbook.operators.ordering import number_by_places, with_file_places
+from rollbook.operators.skew import lookup
 from rollbook.scratch import materialize
-from rollbook.sources.folders import Folder
+from rollbook.sources.folders import Folder, write_marked
 from rollbook.sources.parquet_store import ParquetStore
-from rollbook.tables import AUDIT_TRAIL, Table
+from rollbook.sources.store import Store
+from rollbook.tables import AUDIT_TRAIL, DEPARTMENTS, STORED_TABLES, Table
 
 logger = logging.getLogger(__name__)
 
 Clock = Callable[[], datetime]
 
+# A run's date and id are in the names of its folders, and each of its writes is a ``part``.
+_FILED = {c: kind for c, kind in AUDIT_TRAIL.columns.items() if c not in ("run_date", "run_id")}
+_EVENT_FILES = Table("events", _FILED, key=("seq",))
+_LOG_SCHEMA = f"{AUDIT_TRAIL.schema}, part STRING"
+
+_TOOK_EFFECT = """CASE outcome WHEN 'inserted' THEN stored IS NOT NULL
+                               WHEN 'updated' THEN stored != payload ELSE stored IS NULL END"""
+
 
 def utc_now() -> datetime:
     """The time in UTC, to the second and without a zone, as the tables store it."""
@@ -52,19 +68,34 @@ def as_events(
     )
 
 
+def _numbered(events: Sequence[DataFrame]) -> tuple[DataFrame, int]:
+    """The events with a ``number`` from 1, and how many there are.
+
+    Events are numbered by their place in a file. Those made from rows ``with_file_places`` have one
+    already; the others are stored first.
+    """
+    placed = [frame for frame in events if "_file" in frame.columns]
+    if loose := [frame for frame in events if "_file" not in frame.columns]:
+        placed.append(with_file_places(materialize(union_all(loose))))
+    return number_by_places(union_all(placed), "number")
+
+
+def _pending_folder(store: Store) -> str:
+    return f"pending/{hashlib.sha256(store.identity.encode()).hexdigest()[:16]}"
+
+
 class Run:
     """One run of a job in the log. Its events are numbered from 1 without gaps."""
 
-    def __init__(self, spark: SparkSession, log_location: str, stage: str, clock: Clock):
+    def __init__(self, journal: Folder, stage: str, clock: Clock):
         self.id = f"{stage}-{uuid.uuid4().hex}"
         self.stage = stage
         self.started_at = clock()
         self._clock = clock
-        self._spark = spark
-        self._folder = f"{log_location}/run_date={self.started_at.date()}/run_id={self.id}"
+        self._journal = journal
+        self._folder = f"run_date={self.started_at.date()}/run_id={self.id}"
         self._lock = Lock()
         self._last_seq = 0
-        self._notes: list[tuple] = []
 
     def note(
         self,
@@ -74,36 +105,31 @@ class Run:
         reason: str | None = None,
         **details: object,
     ) -> None:
-        """Log a single event, with ``details`` as its payload. :meth:`flush` writes it."""
+        """Log a single event at once, with ``details`` as its payload."""
         payload = json.dumps(details) if details else None
-        event = (self.stage, entity, key, outcome, reason, payload)
-        seq = self._reserve(1) + 1
-        self._notes.append((self.id, seq, self._clock(), *event, self.started_at.date()))
+        event, seq = (self.stage, entity, key, outcome, reason, payload), self._reserve(1) + 1
+        content = parquet_bytes([(seq, self._clock(), *event)], _EVENT_FILES.schema)
+        self._journal.write(f"log/{self._folder}/part=notes/{seq}.parquet", content)
         logger.info(" ".join(part for part in event if part))
 
-    def flush(self) -> None:
-        self._write(literal_rows(self._spark, self._notes, AUDIT_TRAIL.schema).coalesce(1))
-        self._notes = []
-
     def record(self, *events: DataFrame) -> None:
-        """Write the events that :func:`as_events` made, however many there are.
-
-        Events are numbered by their place in a file. Those made from rows ``with_file_places`` have
-        one already; the others are stored first.
-        """
-        placed = [frame for frame in events if "_file" in frame.columns]
-        if loose := [frame for frame in events if "_file" not in frame.columns]:
-            placed.append(with_file_places(materialize(union_all(loose))))
-        numbered, count = number_by_places(union_all(placed), "number")
-        if not count:
-            return
-        stamped = extend(
-            numbered,
-            seq=f"number + {self._reserve(count)}",
-            event_ts=f"TIMESTAMP_NTZ '{self._clock()}'",
-            stage=quoted(self.stage),
-        )
-        self._write(stamped)
+        """Log the events that :func:`as_events` made, however many there are."""
+        self._write(events, f"log/{self._folder}/part={uuid.uuid4().hex}")
+
+    @contextmanager
+    def writing(self, store: Store, tables: Sequence[Table], *events: DataFrame) -> Iterator[None]:
+        """Log the events once the block has written what they tell of to the store's ``tables``."""
+        part = f"{self._folder}/part={uuid.uuid4().hex}"
+        pending = f"{_pending_folder(store)}/{'+'.join(table.name for table in tables)}/{part}"
+        numbers = self._write(events, pending)
+        try:
+            yield
+            self._journal.move(pending, f"log/{part}")
+        except Exception:
+            with self._lock:
+                if self._last_seq == numbers.stop - 1:
+                    self._last_seq = numbers.start - 1
+            raise
 
     def _reserve(self, count: int) -> int:
         """Take the next ``count`` event numbers, and return the one before them."""
@@ -111,10 +137,17 @@ class Run:
             self._last_seq += count
             return self._last_seq - count
 
-    def _write(self, events: DataFrame) -> None:
-        # Each run writes only its own partition, so several jobs can log at once.
-        columns = [column for column in AUDIT_TRAIL.columns if column not in ("run_date", "run_id")]
-        events.selectExpr(*columns).write.mode("append").parquet(self._folder)
+    def _write(self, events: Sequence[DataFrame], folder: str) -> range:
+        numbered, count = _numbered(events)
+        before = self._reserve(count)
+        stamped = extend(
+            numbered,
+            seq=f"number + {before}",
+            event_ts=f"TIMESTAMP_NTZ '{self._clock()}'",
+            stage=quoted(self.stage),
+        )
+        write_marked(stamped.select(*_FILED), f"{self._journal.location}/{folder}")
+        return range(before + 1, before + count + 1)
 
 
 class Journal:
@@ -130,34 +163,41 @@ class Journal:
         self.spark = spark
         self._clock = clock
         self.tables = ParquetStore(spark, location, base)
-        self._log = Folder(spark, f"{location}/log")
+        self._folder = Folder(spark, location)
 
     @contextmanager
     def run(self, stage: str) -> Iterator[Run]:
         """Log the start of a block, and then whether it completed or failed."""
-        run = Run(self.spark, self._log.location, stage, self._clock)
+        run = Run(self._folder, stage, self._clock)
         run.note("run", "started")
-        run.flush()
         try:
             yield run
-            run.note("run", "completed")
         except Exception as error:
             run.note("run", "failed", reason=describe(error))
             raise
-        finally:
-            run.flush()
+        run.note("run", "completed")
+
+    def settle(self, store: Store, *tables: Table) -> None:
+        """Log what stopped runs did get written. A job calls this before it writes the ``tables``."""
+        for marker in self._folder.glob(f"{_pending_folder(store)}/*/*/*/*/_SUCCESS"):
+            *_, names, day, run, part, _ = marker.split("/")
+            written = [table for table in STORED_TABLES if table.name in names.split("+")]
+            if set(written) & set(tables) and not self._folder.exists(f"log/{day}/{run}/{part}"):
+                pending = self._read_files(marker.removesuffix("/_SUCCESS"))
+                self._add_to_run(f"log/{day}/{run}", part, _confirmed(pending, store, written))
 
     def events(self) -> DataFrame:
         """The whole log."""
         earlier = self.read(AUDIT_TRAIL)
-        if not self._log.exists():
+        if not self._folder.exists("log"):
             return earlier
-        logged = self.spark.read.schema(AUDIT_TRAIL.schema).parquet(self._log.location)
-        return earlier.unionByName(logged)
+        logged = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self._folder.location}/log")
+        return earlier.unionByName(logged.drop("part"))
 
     def stream(self) -> DataFrame:
         """The events of this journal's runs as they are logged. One run must have started."""
-        return self.spark.readStream.schema(AUDIT_TRAIL.schema).parquet(self._log.location)
+        reader = self.spark.readStream.schema(_LOG_SCHEMA)
+        return reader.parquet(f"{self._folder.location}/log").drop("part")
 
     def set_aside(self, table: Table, rows: DataFrame) -> None:
         """Keep rows that a job couldn't use, each once however often the job runs."""
@@ -165,3 +205,30 @@ class Journal:
 
     def read(self, table: Table) -> DataFrame:
         return self.tables.read_or_empty(table)
+
+    def _read_files(self, location: str) -> DataFrame:
+        return self.spark.read.schema(_EVENT_FILES.schema).parquet(location)
+
+    def _add_to_run(self, run: str, part: str, events: DataFrame) -> None:
+        """Append events to an ended run, all at once."""
+        logged = self._read_files(f"{self._folder.location}/{run}")
+        last_seq, draft = logged.selectExpr("max(seq)").first()[0], f"drafts/{uuid.uuid4().hex}"
+        numbered = extend(_numbered([events.drop("seq")])[0], seq=f"number + {last_seq}")
+        write_marked(numbered.select(*_FILED), f"{self._folder.location}/{draft}")
+        self._folder.move(draft, f"{run}/{part}")
+
+
+def _confirmed(events: DataFrame, store: Store, tables: Sequence[Table]) -> DataFrame:
+    """The events of changes that the store shows. The job's next run logs the other kinds anew."""
+
+    def as_logged(table: Table) -> DataFrame:
+        values = (column for column in table.columns if column not in table.key)
+        return store.read(table).selectExpr(
+            f"'{table.entity}' AS entity",
+            f"{'department_name' if table is DEPARTMENTS else record_key(*table.key)} AS record_key",
+            f"{row_json(*values)} AS stored",
+        )
+
+    changes = events.where("outcome IN ('inserted', 'updated', 'moved', 'dropped')")
+    rows = union_all(map(as_logged, tables))
+    return lookup(changes, rows, ["entity", "record_key"]).where(_TOOK_EFFECT).drop("stored")

@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources.folders import Folder
+from rollbook.operators.frames import parquet_bytes
+from rollbook.sources.folders import Folder, OwnFolder, write_marked
 from rollbook.sources.store import Store, StoreUnreachable
 from rollbook.tables import Table
 
 _FULL, _ADDED = "full", "added"
+_NO_ROWS = "no-rows.parquet"
+
+# The version folders that this process made, by their URIs. No others are ever removed.
+_own_versions: dict[str, OwnFolder] = {}
 
 
 class ParquetStore(Store):
@@ -14,7 +19,7 @@ class ParquetStore(Store):
 
     A table is its latest ``NNNNNNNN-full`` folder plus the ``NNNNNNNN-added`` ones after it. Only
     folders with Spark's ``_SUCCESS`` marker count, so a write shows completely or not at all, and
-    no file is ever overwritten or removed.
+    no file is ever overwritten.
 
     With a ``base``, a folder of ``<table>.parquet`` datasets, the store starts as a copy of those
     tables. They are read in place and never changed, so the copy is free at any size.
@@ -24,6 +29,7 @@ class ParquetStore(Store):
         self.spark = spark
         self._folder = Folder(spark, location)
         self._base = Folder(spark, base) if base else None
+        self.identity = self._folder.uri
 
     def __str__(self) -> str:
         return self._folder.location
@@ -41,14 +47,19 @@ class ParquetStore(Store):
     def _all_writes(self, table: Table) -> list[str]:
         return self._folder.glob(f"{table.name}/[0-9]*")
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> None:
+    def _new_version(self, table: Table, kind: str) -> str:
         numbers = (int(path.rpartition("/")[2].split("-")[0]) for path in self._all_writes(table))
-        folder = f"{self}/{table.name}/{max(numbers, default=0) + 1:08d}-{kind}"
-        writer = table.conform(rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        version = f"{table.name}/{max(numbers, default=0) + 1:08d}-{kind}"
+        _own_versions[f"{self.identity}/{version}"] = self._folder.new_child(version)
+        return version
+
+    def _write(self, table: Table, rows: DataFrame, kind: str) -> None:
+        write_marked(table.conform(rows), f"{self}/{self._new_version(table, kind)}", "append")
 
     def _create(self, table: Table) -> None:
-        self._write(table, self.empty(table), _FULL)
+        version = self._new_version(table, _FULL)
+        self._folder.write(f"{version}/{_NO_ROWS}", parquet_bytes([], table.schema))
+        self._folder.write(f"{version}/_SUCCESS", b"")
 
     def has(self, table: Table) -> bool:
         return bool(self._current(table))
@@ -68,7 +79,7 @@ class ParquetStore(Store):
 
     def clear(self, table: Table) -> int:
         held = self.count(table)
-        self.replace(table, self.empty(table))
+        self._create(table)
         return held
 
     def folder_count(self, table: Table) -> int:
@@ -80,6 +91,21 @@ class ParquetStore(Store):
         if self.folder_count(table) >= min_folders:
             self.replace(table, self.read(table).hint("rebalance"))
 
-    def superseded(self, table: Table) -> list[str]:
-        """Folders of replaced or unfinished writes, which a retention policy may remove."""
+    def _unused(self, table: Table) -> list[str]:
         return sorted(set(self._all_writes(table)) - set(self._current(table)))
+
+    def superseded(self, table: Table) -> list[str]:
+        empty = self._folder.glob(f"{table.name}/[0-9]*/{_NO_ROWS}")
+        return [folder for folder in self._unused(table) if f"{folder}/{_NO_ROWS}" not in empty]
+
+    def vacuum(self, table: Table) -> list[str]:
+        own = [folder for folder in self._unused(table) if folder in _own_versions]
+        for folder in own:
+            _own_versions[folder].remove()
+            del _own_versions[folder]
+        return own
+
+    def rows_in_files(self, table: Table) -> int:
+        """The rows in all files that the store wrote for the table and still holds, used or not."""
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self}/{table.name}").count()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.frames import literal_rows
 from rollbook.operators.merge import absent_from
+from rollbook.operators.skew import narrowed
 from rollbook.session import in_parallel
 from rollbook.tables import Table
 
@@ -19,11 +20,15 @@ class StoreUnreachable(RuntimeError):
 class Store(ABC):
     """A set of typed tables with one writer at a time.
 
-    A DataFrame that was read from a store keeps its rows when the store is written afterwards.
+    A DataFrame that was read from a store keeps its rows when the store is written afterwards,
+    though not when it is vacuumed.
     """
 
     spark: SparkSession
 
+    # The same for all openings of one store.
+    identity: str
+
     # Whether the store refuses a row whose parent it lacks.
     foreign_keys = False
 
@@ -57,6 +62,21 @@ class Store(ABC):
     def empty(self, table: Table) -> DataFrame:
         return literal_rows(self.spark, [], table.schema)
 
+    def read_for(self, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
+        """At least those rows of the table whose first key column has a value that ``rows`` have.
+
+        This lets the cost of a small change depend on its own size and not on the table's.
+        """
+        return narrowed(self.read(table, *columns), rows, table.key[:1])
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders in which deleted or replaced rows of the table can still be read."""
+        return []
+
+    def vacuum(self, table: Table) -> list[str]:
+        """Remove those superseded folders that this process wrote, and return them."""
+        return []
+
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else self.empty(table)
 

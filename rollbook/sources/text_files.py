@@ -1,14 +1,16 @@
 """Text files as tables of numbered lines, and back."""
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import extend, summarise
+from rollbook.operators.frames import extend, literal_rows, summarise
 from rollbook.operators.ordering import number_rows
 from rollbook.operators.skew import lookup, shuffle_partitions
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, measured
 from rollbook.sources.folders import Folder
 
 _LINES_PER_PART = 100_000
@@ -16,10 +18,14 @@ _SHELVES = 48
 
 
 class TextFiles(NamedTuple):
-    """``lines`` has file_id, line_no and line; ``paths`` has the path of each file_id."""
+    """``lines`` has file_id, line_no and line; ``paths`` has the path of each file_id.
+
+    ``unread`` has the path of each other file, and as ``reason`` 'empty' or 'hidden_name'.
+    """
 
     lines: DataFrame
     paths: DataFrame
+    unread: DataFrame
 
 
 def require_inputs(spark: SparkSession, *locations: str) -> None:
@@ -30,35 +36,52 @@ def require_inputs(spark: SparkSession, *locations: str) -> None:
             raise FileNotFoundError(f"input is missing or empty: {location}")
 
 
+def _unread_files(source: Folder, files_read: int) -> Iterator[tuple[str, str]]:
+    """The files without bytes, and those under a name that Spark passes over, but for markers."""
+    if source.file_count() == files_read + source.exists("_SUCCESS"):
+        return
+    root = source.uri
+    for path, size in source.files():
+        if re.search("/[_.]", path.removeprefix(root)):
+            if not re.search(r"/(_SUCCESS|\..*\.crc)$", path):
+                yield path, "hidden_name"
+        elif not size:
+            yield path, "empty"
+
+
 def read_text_files(spark: SparkSession, location: str) -> TextFiles:
-    """Read one UTF-8 file or a folder of them, keeping every line's place.
+    """Read one UTF-8 file or a tree of them, keeping every line's place.
 
     Files are numbered in the order of their paths, unless each lies in a folder ``file_id=N``.
     Such a folder may hold its file in several parts. Many tasks read a large file at once; a line's
     number is its place in its split plus the sizes of the splits before it.
     """
-    text = spark.read.text(str(location), lineSep="\n")
-    has_ids = "file_id" in text.columns
+    text = spark.read.text(str(location), lineSep="\n", recursiveFileLookup=True)
     split = ["path", "start"]
     scanned = materialize(
         text.selectExpr(
-            "bigint(file_id) AS file_id" if has_ids else "bigint(NULL) AS file_id",
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS start",
             "monotonically_increasing_id() AS place",
             "value AS line",
         )
     )
-    splits = summarise(scanned, ["file_id", *split], first_place="min(place)", size="count(*)")
+    splits = summarise(scanned, split, first_place="min(place)", size="count(*)")
+    named_id = "try_cast(regexp_extract(path, '/file_id=(-?[0-9]+)/[^/]*$') AS BIGINT)"
+    splits, has_ids, files_read = measured(
+        extend(splits, file_id=named_id), "count(file_id) = count(*)", "count_if(start = 0)"
+    )
     if not has_ids:
-        ids = number_rows(scanned.select("path").distinct(), "file_id", ["path"])
+        ids = number_rows(splits.where("start = 0").select("path"), "file_id", ["path"])
         splits = splits.drop("file_id").join(ids, "path")
-    so_far = "sum(size) OVER (PARTITION BY file_id ORDER BY length(path), path, start)"
-    splits = materialize(extend(splits, shift=f"{so_far} - size + 1 - first_place"))
-    lines = lookup(scanned.drop("file_id"), splits, split, "inner")
+    before = "sum(size) OVER (PARTITION BY file_id ORDER BY length(path), path, start) - size"
+    splits = materialize(extend(splits, before=before))
+    lines = lookup(scanned, splits, split, "inner")
+    unread = _unread_files(Folder(spark, location), files_read)
     return TextFiles(
-        lines.selectExpr("file_id", "place + shift AS line_no", "line"),
-        summarise(splits, ["file_id"], path="min(path)"),
+        lines.selectExpr("file_id", "before + place - first_place + 1 AS line_no", "line"),
+        splits.where("before = 0").select("file_id", "path"),
+        literal_rows(spark, unread, "path STRING, reason STRING"),
     )
 
 

@@ -3,10 +3,12 @@
 Both jobs add only absent keys, so an arrival that is replayed after a failure adds nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.jobs.load import ROSTER_TABLES, Policy, commit_roster, plan_roster
+from rollbook.jobs.load import ROSTER_TABLES, Policy, commit_roster, plan_roster, prepare
 from rollbook.jobs.publish import publish
 from rollbook.scratch import materialize
 from rollbook.sources.journal import Journal
@@ -21,7 +23,12 @@ ADMISSIONS = Table(
 
 
 def load_continuously(
-    roster: DataFrame, store: Store, journal: Journal, progress: str, interval: str | None = None
+    roster: DataFrame,
+    store: Store,
+    journal: Journal,
+    progress: str,
+    interval: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> StreamingQuery:
     """Load a stream of whole roster files, setting bad rows aside.
 
@@ -30,8 +37,9 @@ def load_continuously(
 
     def load(batch: DataFrame, _: int) -> None:
         with journal.run("load") as run:
+            prepare(store, journal, *ROSTER_TABLES)
             rows = materialize(batch, store.spark)
-            planned = plan_roster(rows, store, journal, Policy.QUARANTINE)
+            planned = plan_roster(rows, store, Policy.QUARANTINE, date_formats)
             journal.set_aside(ADMISSIONS, planned.outcomes.where("outcome = 'inserted'"))
             commit_roster(planned, store, journal, run)
 

@@ -1,13 +1,11 @@
 """Live tables over the arriving log, in which events come in any order and sometimes twice."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rollbook.functions.dates import epoch_micros
 from rollbook.operators.frames import extend, summarise
-from rollbook.operators.skew import tiled_join
+from rollbook.operators.skew import lookup, tiled_join
+from rollbook.scratch import materialize, measured
 from rollbook.streaming.live_table import LiveTable, with_batch_id
 from rollbook.tables import Table
 
@@ -24,20 +22,8 @@ def _period(micros: str, length: int) -> str:
 
 
 def _without_copies(events: DataFrame, *columns: str) -> DataFrame:
-    """Each event once. No watermark is set, because a copy may come any time after its original.
-
-    A stream's ``dropDuplicates`` has no step ahead of its shuffle, so each task first thins out
-    its own copies. One event repeated a billion times then doesn't land on a single task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    narrow = events.selectExpr("run_id", "seq", *columns)
-    return narrow.mapInArrow(thin_out, narrow.schema).dropDuplicates(["run_id", "seq"])
+    """Each event once. There is no watermark, as a copy may come any time after its original."""
+    return events.selectExpr("run_id", "seq", *columns).dropDuplicates(["run_id", "seq"])
 
 
 class HourlyEvents(LiveTable):
@@ -107,8 +93,9 @@ class RunActivity(LiveTable):
 class PublishLag(LiveTable):
     """Each load of a student with every publish of theirs in the ``MAX_LAG_DAYS`` that follow.
 
-    Either event may arrive first and any time later, so all are kept in a table, and each batch's
-    new ones are joined to it. Unlike a join of two streams, that can split a crowded key.
+    Either event may arrive first and any time later, so all are kept in a table. A batch scans it
+    only within reach of its own times, and shuffles only the events of its own students. Unlike a
+    join of two streams, that can split a crowded key.
     """
 
     table = Table(
@@ -146,9 +133,22 @@ class PublishLag(LiveTable):
         return inserts.selectExpr("run_id", "seq", "stage", "record_key", micros)
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        self._store.append_absent(self._inserts, extend(changes.distinct(), batch_id=str(batch_id)))
-        self._store.compact(self._inserts, self._max_folders)
-        events = self._store.read(self._inserts)
+        arrived, first, last = measured(
+            changes.distinct(),
+            "min(micros)",
+            "max(micros)",
+            store=lambda rows: materialize(rows, self._store.spark),
+        )
+        if first is None:
+            return
+        history = self._store.read_or_empty(self._inserts)
+        history = history.where(f"micros BETWEEN {first - _MAX_LAG} AND {last + _MAX_LAG}")
+        students = arrived.select("record_key").distinct()
+        known = materialize(lookup(history, students, ["record_key"], "left_semi"))
+        new = arrived.join(known, list(self._inserts.key), "left_anti")
+        new = materialize(extend(new, batch_id=f"{batch_id}L").sortWithinPartitions("micros"))
+        self._store.append(self._inserts, new)
+        events = known.unionByName(new)
 
         # A partner lies in the same period or in the next one, later for a load and earlier for a
         # publish. Where both events are new, the load finds the pair.

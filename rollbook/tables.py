@@ -12,11 +12,13 @@ class Table:
 
     ``unique_name`` is a name column followed by the columns within which the name is unique,
     ignoring case and accents. ``parents`` maps a foreign key to the table that it points to.
+    ``entity`` is what the log calls a row.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
+    entity: str | None = None
     unique_name: tuple[str, ...] = ()
     parents: Mapping[str, "Table"] = field(default_factory=dict)
     widths: Mapping[str, int] = field(default_factory=dict)
@@ -68,6 +70,7 @@ DEPARTMENTS = Table(
     "departments",
     {"department_id": "BIGINT", "department_name": "STRING"},
     key=("department_id",),
+    entity="department",
     unique_name=("department_name",),
     widths={"department_name": DEPARTMENT_WIDTH},
 )
@@ -82,6 +85,7 @@ STUDENTS = Table(
         "joining_date": "DATE",
     },
     key=("student_id",),
+    entity="student",
     parents={"department_id": DEPARTMENTS},
     widths={"first_name": PERSON_NAME_WIDTH, "last_name": PERSON_NAME_WIDTH, "email": EMAIL_WIDTH},
 )
@@ -94,6 +98,7 @@ SUBJECTS = Table(
         "created_at": "TIMESTAMP_NTZ",
     },
     key=("subject_id",),
+    entity="subject",
     unique_name=("subject_name", "department_id"),
     parents={"department_id": DEPARTMENTS},
     widths={"subject_name": SUBJECT_WIDTH},
@@ -102,6 +107,7 @@ MARKS = Table(
     "marks",
     {"student_id": "BIGINT", "subject_id": "BIGINT", "score": "INT"},
     key=("student_id", "subject_id"),
+    entity="mark",
     parents={"student_id": STUDENTS, "subject_id": SUBJECTS},
     ranges={"score": (MIN_SCORE, MAX_SCORE)},
 )
@@ -116,6 +122,7 @@ GRADE_BANDS = Table(
         "gpa": "DECIMAL(3,1)",
     },
     key=("grade_id",),
+    entity="grade",
     widths={"grade_code": GRADE_CODE_WIDTH, "grade_label": GRADE_LABEL_WIDTH},
 )
 STUDENT_ACADEMICS = Table(
@@ -130,6 +137,7 @@ STUDENT_ACADEMICS = Table(
         "student_academics_gpa": "DECIMAL(3,2)",
     },
     key=("student_academics_id",),
+    entity="student",
     widths={
         "student_academics_first_name": PERSON_NAME_WIDTH,
         "student_academics_last_name": PERSON_NAME_WIDTH,

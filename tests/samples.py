@@ -1,4 +1,4 @@
-"""Builders of small tables. All names, emails and marks in the tests are made up."""
+"""Builders of small tables. The people and their emails are made up."""
 
 from datetime import date, datetime
 from decimal import Decimal

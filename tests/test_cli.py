@@ -3,6 +3,7 @@
 import pytest
 
 from rollbook import cli
+from rollbook.sources import parquet_store
 from rollbook.tables import NORMALISED_TABLES, ROSTER_FIELDS, STUDENT_ACADEMICS, STUDENTS
 from tests.compare import rows
 from tests.samples import GRADE_HEADER, band, entry, fill, roster_of
@@ -19,7 +20,7 @@ SCALE = {
     "21-32": 1.2,
     "0-20": 0,
 }
-# Five made-up students: department, marks, and the GPA worked out by hand.
+# A known sample class of five: department, marks, and the GPA worked out by hand.
 CLASS = {
     101: ("Art", (78, 70, 64, 54, 77), "2.88"),
     102: ("Law", (56, 43, 78, 45, 48), "2.32"),
@@ -46,7 +47,7 @@ def run(spark, tmp_path):
     return run_command
 
 
-def test_install_export_reload_check_and_purge(spark, run, store, report, tmp_path):
+def test_install_export_reload_check_and_purge(spark, run, store, report, tmp_path, monkeypatch):
     places = ("store", "report", "journal")
     assert run("install", "rosters", "grades", *places) == cli.OK
     gpas = [(row[0], str(row[-1])) for row in rows(report.read(STUDENT_ACADEMICS))]
@@ -62,10 +63,15 @@ def test_install_export_reload_check_and_purge(spark, run, store, report, tmp_pa
     assert run("check", *places) == cli.OK
 
     assert run("purge", *places) == cli.OK
+    # Outside a test, each command is a process of its own.
+    monkeypatch.setattr(parquet_store, "_own_versions", {})
+    assert run("vacuum", "store", "journal") == cli.FINDINGS
+    assert run("export-log --first-day=2020-01-01", "journal", "logs") == cli.OK
+    assert "students retained" in "".join(f.read_text() for f in tmp_path.glob("logs/log*/*.txt"))
     assert run(f"snapshot --output={tmp_path / 'snapshot'}", *places) == cli.OK
     assert run("query --name=run_summary", "snapshot", "output") == cli.OK
     runs = rows(spark.read.parquet(str(tmp_path / "output")), "stage", "status", "missing_events")
-    stages = ("export", "load", "load", "publish", "purge")
+    stages = ("export", "load", "load", "publish", "purge", "vacuum")
     assert runs == [(stage, "completed", 0) for stage in stages]
 
 

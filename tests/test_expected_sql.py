@@ -31,12 +31,14 @@ EXPECTED = {
     intake.roster_marks: intake_sql.USABLE_MARKS,
     intake.ignored_marks: intake_sql.IGNORED_SLOTS,
     intake.roster_validate: intake_sql.BROKEN_RULES,
+    intake.recover_joining_dates: intake_sql.DATES_IN_OTHER_FORMATS,
     intake.roster_profile: intake_sql.COLUMN_PROFILE,
     intake.roster_quality_by_department: intake_sql.QUALITY_BY_DEPARTMENT,
     intake.quarantine_follow_up: intake_sql.REJECTION_FOLLOW_UP,
     intake.resent_files: intake_sql.REPEATED_DELIVERIES,
     intake.student_department_history: intake_sql.DEPARTMENT_HISTORY,
     loading.load_text_files: loading_sql.STUDENTS_FROM_TEXT,
+    loading.explain_refusals: loading_sql.REFUSED_LINES,
     loading.load_roster_strict: loading_sql.FILE_VERDICTS,
     loading.load_roster_quarantine: loading_sql.ROW_OUTCOMES,
     loading.load_restart: loading_sql.STUDENTS_AFTER_LOAD,
@@ -55,6 +57,7 @@ EXPECTED = {
     publishing.rebuild_report: publishing_sql.REBUILT_REPORT,
     databases.load_into_database: loading_sql.TABLE_GROWTH,
     databases.publish_between_databases: publishing_sql.NEWLY_PUBLISHED,
+    databases.migrate_with_constraints: upkeep_sql.MIGRATION_OUTCOMES,
     upkeep.check_unique_keys: upkeep_sql.KEY_SUMMARY,
     upkeep.check_foreign_keys: upkeep_sql.ORPHANS,
     upkeep.check_column_bounds: upkeep_sql.VALUES_OUT_OF_BOUNDS,
@@ -64,6 +67,7 @@ EXPECTED = {
     upkeep.export_roster: upkeep_sql.ROSTER_SHEETS,
     upkeep.purge_stores: upkeep_sql.PURGED_ROWS,
     upkeep.purge_old_students: upkeep_sql.ROWS_OF_OLD_STUDENTS,
+    upkeep.vacuum_stores: upkeep_sql.ROWS_AFTER_VACUUMS,
     analysis.band_coverage: analysis_sql.SCORE_COVERAGE,
     analysis.regrade_impact: analysis_sql.REGRADING_EFFECTS,
     analysis.department_gpa_summary: analysis_sql.GPA_SUMMARY,
@@ -74,6 +78,7 @@ EXPECTED = {
     analysis.subject_pair_correlation: analysis_sql.SUBJECT_CORRELATIONS,
     analysis.suspect_marks: analysis_sql.OUTLYING_MARKS,
     monitoring.daily_log_files: monitoring_sql.LOG_LINES,
+    monitoring.append_daily_logs: monitoring_sql.LOG_GROWTH,
     monitoring.run_summary: monitoring_sql.RUN_SUMMARIES,
     monitoring.open_rejections: monitoring_sql.OPEN_REJECTIONS,
     streams.stream_load_roster: loading_sql.ADMITTED_STUDENTS,

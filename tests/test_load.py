@@ -1,13 +1,16 @@
 import json
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from rollbook.jobs.load import ROSTER_TABLES, Policy, load_files, load_grades, load_roster
 from rollbook.plans import admission
-from rollbook.plans.roster import ROSTER_QUARANTINE, broken_rules, usable_marks
+from rollbook.plans.log import run_summaries
+from rollbook.plans.refusals import REFUSALS
+from rollbook.plans.roster import ROSTER_QUARANTINE, broken_rules, recovered_dates, usable_marks
 from rollbook.sources.embedded import embedded_database
+from rollbook.sources.folders import Folder
 from rollbook.sources.jdbc_store import JdbcStore
 from rollbook.sources.journal import Journal
 from rollbook.sources.store import StoreUnreachable
@@ -195,9 +198,44 @@ def test_a_load_that_stops_before_each_write_ends_as_one_that_did_not(
     assert repeated.outcomes.where("outcome = 'inserted'").isEmpty()
     rejected = roster.join(finished.outcomes.where("outcome = 'rejected'"), "line_no", "left_semi")
     assert rows(journal.read(ROSTER_QUARANTINE), *roster.columns) == rows(rejected, *roster.columns)
+    assert_each_insert_is_logged_once(store, journal)
 
 
-def test_a_strict_load_names_the_first_error_and_refuses_alike_next_time(spark, store, journal):
+def assert_each_insert_is_logged_once(store, journal):
+    before = OneByOne().load([], Policy.QUARANTINE)
+    added = (set(now) - set(then) for now, then in zip(contents(store), before, strict=True))
+    departments, students, subjects, marks = added
+    assert rows(journal.events().where("outcome = 'inserted'"), "entity", "record_key") == sorted(
+        [
+            *(("department", name) for _, name in departments),
+            *(("student", str(row[0])) for row in students),
+            *(("subject", str(row[0])) for row in subjects),
+            *(("mark", f"{row[0]}:{row[1]}") for row in marks),
+        ]
+    )
+    assert set(rows(run_summaries(journal.events()), "missing_events")) == {(0,)}
+
+
+def test_a_restart_logs_what_was_stored_just_before_a_stop(spark, store, journal, monkeypatch):
+    move = Folder.move
+
+    def stop_before_logging(folder, child, new_child):
+        if child.startswith("pending"):
+            raise Stopped
+        move(folder, child, new_child)
+
+    roster = table_of(spark, ROSTER, random_backlog(3))
+    fill(store, **STORED)
+    monkeypatch.setattr(Folder, "move", stop_before_logging)
+    with pytest.raises(Stopped):
+        load_roster(roster, store, journal)
+    monkeypatch.undo()
+    assert rows(journal.events(), "outcome") == [("failed",), ("started",)]
+    assert load_roster(roster, store, journal).students.isEmpty()
+    assert_each_insert_is_logged_once(store, journal)
+
+
+def test_a_strict_load_names_the_first_error_and_judges_afresh_next_time(spark, store, journal):
     files = [
         [entry("1", email="nobody"), entry("2", department=""), entry("3"), entry("3")],
         [entry("1", email="nobody"), entry("2", department="")],
@@ -210,11 +248,61 @@ def test_a_strict_load_names_the_first_error_and_refuses_alike_next_time(spark,
         (2, "refused", 2, 0, 0, 6, "department"),
         (3, "refused", 2, 0, 0, 7, "mark_range"),
     ]
-    for inserted in (1, 0):
-        load = load_roster(roster, store, journal, Policy.STRICT)
-        loaded = (4, "loaded", 3, inserted, 3 - inserted, None, None)
-        assert rows(admission.file_report(load.verdicts, load.outcomes)) == [*refusals, loaded]
-        assert contents(store) == [[(1, "Art")], [(4, 1)], [(1, "A", 1)], [(4, 1, 1)]]
+    load = load_roster(roster, store, journal, Policy.STRICT)
+    loaded = (4, "loaded", 3, 1, 2, None, None)
+    assert rows(admission.file_report(load.verdicts, load.outcomes)) == [*refusals, loaded]
+    assert contents(store) == [[(1, "Art")], [(4, 1)], [(1, "A", 1)], [(4, 1, 1)]]
+
+    # Student 4 is stored now, so the third file's bad mark for them no longer counts.
+    load = load_roster(roster, store, journal, Policy.STRICT)
+    loaded = [(3, "loaded", 2, 1, 1, None, None), (4, "loaded", 3, 0, 3, None, None)]
+    assert rows(admission.file_report(load.verdicts, load.outcomes)) == [*refusals[:2], *loaded]
+    assert contents(store)[:2] == [[(1, "Art"), (2, "Only Here")], [(4, 1), (5, 2)]]
+    assert rows(journal.read(REFUSALS), "file_id") == [(1,), (2,), (3,)]
+
+
+def test_a_corrected_file_loads_with_the_same_journal(spark, store, journal):
+    faulty = entry("1", ("Maps", "50"), ("Maps", "60"))
+    corrected = faulty | {"subject2_marks": None, "subject1_mark": "60"}
+    for row, status in ((faulty, "refused"), (corrected, "loaded")):
+        load = load_roster(roster_of(spark, row), store, journal, Policy.STRICT)
+        assert rows(load.verdicts, "status") == [(status,)]
+
+
+def test_a_refusal_blames_the_first_field_that_breaks_its_rule(spark, store, journal):
+    cases = [
+        (entry(" 00 ", joining_date="soon"), "student_id", "00"),
+        (entry("9" * 24, joining_date=" soon"), "joining_date", "soon"),
+        (entry("1", department=" "), "department", None),
+        (entry("2", first_name=None, last_name="R2"), "first_name", None),
+        (entry("3", last_name="R2", email="x"), "last_name", "R2"),
+        (entry("4", (None, "999"), ("B", " "), subject2_mark="101 "), "subject2_marks", "101"),
+        (entry("5", ("A", "absent"), ("a", "1"), ("Á", "1")), "subject3", "Á"),
+    ]
+    roster = roster_of(spark, *(row | {"file_id": n} for n, (row, *_) in enumerate(cases)))
+    load_roster(roster, store, journal, Policy.STRICT)
+    expected = [(n, row["student_id"].strip(), *blame) for n, (row, *blame) in enumerate(cases)]
+    blame = ("record_id", "column_name", "bad_value")
+    assert rows(journal.read(REFUSALS), "file_id", *blame) == expected
+    logged = rows(journal.events().where("outcome = 'rejected'"), "int(record_key)", "payload")
+    assert [(n, *map(json.loads(payload).get, blame)) for n, payload in logged] == expected
+
+
+def test_further_date_formats_are_an_option_and_must_agree(spark, store, journal):
+    formats = ["MM/dd/yyyy", "dd/MM/yyyy"]
+    texts = ["2024-09-02", " 13/09/2024", "09/09/2024", "02/09/2024", "13/13/2024", None]
+    entries = [entry(str(n), joining_date=text) for n, text in enumerate(texts, 1)]
+    roster = roster_of(spark, *entries, entry("7", joining_date="09/13/2024", email="x"))
+    assert [row[1:] for row in rows(recovered_dates(roster, formats))] == [
+        (2, "13/09/2024", "dd/MM/yyyy", date(2024, 9, 13), False, True),
+        (3, "09/09/2024", "MM/dd/yyyy", date(2024, 9, 9), False, True),
+        (4, "02/09/2024", "MM/dd/yyyy", date(2024, 2, 9), True, False),
+        (5, "13/13/2024", None, None, False, False),
+        (6, None, None, None, False, False),
+        (7, "09/13/2024", "MM/dd/yyyy", date(2024, 9, 13), False, False),
+    ]
+    load_roster(roster, store, journal, date_formats=formats)
+    assert rows(store.read(STUDENTS), "student_id", "day(joining_date)") == [(1, 2), (2, 13), (3, 9)]
 
 
 def test_the_log_accounts_for_every_record(spark, store, tmp_path):
@@ -265,20 +353,30 @@ def test_a_refused_text_file_stops_no_other(store, journal, tmp_path):
         "a.txt": f"{ROSTER_HEADER}\n{row.format(1, 'a@b.c')}\n\n{row.format(2, 'nobody')}",
         "b.txt": f"{ROSTER_HEADER}\r\n{row.format(3, 'a@b.c')}\r\n",
         "c.txt": "student_id\n4",
+        "more/d.txt": f"{ROSTER_HEADER}\n{row.format(5, 'a@b.c')}",
+        "_e.txt": f"{ROSTER_HEADER}\n{row.format(6, 'a@b.c')}",
+        "f.txt": "",
     }
-    (tmp_path / "in").mkdir()
+    (tmp_path / "in/more").mkdir(parents=True)
     for name, text in texts.items():
         (tmp_path / "in" / name).write_bytes(text.encode())
     (tmp_path / "scale.txt").write_text(f"{GRADE_HEADER}\n1,A,,0-100,4")
 
     refused = load_files(str(tmp_path / "in"), str(tmp_path / "scale.txt"), store, journal)
-    assert rows(refused, "right(path, 5)", "reason", "line_no") == [
-        ("a.txt", "email", 4),
-        ("c.txt", "missing_column", 1),
+    assert rows(refused, "right(path, 5)", "reason", "line_no", "column_name", "bad_value") == [
+        ("a.txt", "email", 4, "email", "nobody"),
+        ("c.txt", "missing_column", 1, "department", None),
+        ("e.txt", "hidden_name", None, None, None),
+        ("f.txt", "empty", None, None, None),
+    ]
+    assert (rows(store.read(STUDENTS, "student_id")), store.count(GRADE_BANDS)) == ([(3,), (5,)], 1)
+    assert rows(journal.read(REFUSALS), "line") == [(row.format(2, "nobody"),), ("student_id",)]
+    assert rows(journal.events().where("outcome = 'rejected'"), "record_key", "reason") == [
+        (None, "empty"),
+        (None, "hidden_name"),
+        ("1", "email"),
+        ("3", "missing_column"),
     ]
-    assert (rows(store.read(STUDENTS, "student_id")), store.count(GRADE_BANDS)) == ([(3,)], 1)
-    logged = journal.events().where("outcome = 'rejected'")
-    assert rows(logged, "record_key", "reason") == [("1", "email"), ("3", "missing_column")]
 
 
 def test_a_missing_input_fails_before_anything_is_written(store, journal, tmp_path):

@@ -1,10 +1,14 @@
 import random
 from datetime import timedelta
 
-from rollbook.jobs.export import export_log
+import pytest
+
+from rollbook.jobs import export
+from rollbook.jobs.export import append_log, export_log
 from rollbook.plans.log import open_rejections, run_summaries
+from rollbook.sources.folders import Folder
 from tests.compare import rows
-from tests.samples import NOON, event, log_of
+from tests.samples import NOON, Stopped, event, log_of
 
 
 def test_daily_files_are_in_time_order_and_keep_a_run_together(spark, tmp_path, both_routes):
@@ -21,6 +25,32 @@ def test_daily_files_are_in_time_order_and_keep_a_run_together(spark, tmp_path,
     ]
 
 
+@pytest.mark.parametrize("owner, step", [(export, "write_marked"), (Folder, "move")])
+def test_daily_files_grow_by_each_event_once_despite_a_stop(spark, tmp_path, monkeypatch, owner, step):
+    def files():
+        return {path: path.read_text() for path in tmp_path.glob("log_name=*/*.txt")}
+
+    def stop(*_):
+        raise Stopped
+
+    def on_day(day, *numbers):
+        return [event(n, run_id=f"r{day}", run_date=NOON.date().replace(day=day)) for n in numbers]
+
+    append_log(log_of(spark, *on_day(1, 1), *on_day(2, 2, 2)), str(tmp_path))
+    earlier, grown = files(), log_of(spark, *on_day(1, 1), *on_day(2, 1, 2, 3), *on_day(3, 1))
+    days = {"last_day": NOON.date().replace(day=2)}
+    monkeypatch.setattr(owner, step, stop)
+    with pytest.raises(Stopped):
+        append_log(grown, str(tmp_path), **days)
+    monkeypatch.undo()
+    append_log(grown, str(tmp_path), **days)
+    assert append_log(grown, str(tmp_path), **days).isEmpty()
+
+    assert files().items() >= earlier.items()
+    lines = [path.parent.name[-2:] for path, text in files().items() for _ in text.splitlines()]
+    assert sorted(lines) == ["01", "02", "02", "02"]
+
+
 def test_run_summaries(spark):
     events = log_of(
         spark,

@@ -15,14 +15,14 @@ from rollbook.operators.frequent import frequent_values
 from rollbook.operators.groups import KeyGroups
 from rollbook.operators.histograms import histogram, value_at_rank
 from rollbook.operators.linear import solve
-from rollbook.operators.merge import absent_from, upsert
+from rollbook.operators.merge import absent_from, upsert_actions, upserted
 from rollbook.operators.ordering import first_per_key, last_per_key, number_rows
 from rollbook.operators.rules import Rules
 from rollbook.operators.similarity import edit_distance_join, one_slip_pairs
 from rollbook.operators.skew import lookup, tiled_join
 from rollbook.operators.slots import pivot_slots, unpivot_slots
 from rollbook.scratch import materialize
-from tests.brute_force import edit_distance, lowest_reachable
+from tests.brute_force import edit_distance, lowest_reachable, one_slip_apart
 from tests.compare import rows
 
 
@@ -162,7 +162,8 @@ def test_slots_round_trip(spark):
 def test_upsert_treats_null_as_a_value(spark):
     target = literal_rows(spark, [(1, None), (2, "a"), (3, None), (4, None)], "k INT, v STRING")
     source = literal_rows(spark, [(1, None), (2, None), (3, "b"), (5, None)], "k INT, v STRING")
-    assert rows(upsert(target, source, ["k"]), "k", "v", "action", "old.v AS old") == [
+    merged = upserted(target, upsert_actions(target, source, ["k"]), ["k"])
+    assert rows(merged, "k", "v", "action", "old.v AS old") == [
         (1, None, "unchanged", None),
         (2, None, "updated", "a"),
         (3, "b", "updated", None),
@@ -211,14 +212,10 @@ def test_edit_distance_join_misses_nothing(spark, max_edits):
 
 def test_one_slip_pairs_miss_nothing(spark):
     texts = [(n, n % 2, word) for n, word in enumerate(words(3, 120))]
-
-    def variants(word):
-        return {word[:cut] + word[cut + 1 :] for cut in range(len(word) + 1)}
-
     expected = [
         (a[0], b[0])
         for a, b in combinations(texts, 2)
-        if a[1] == b[1] and variants(a[2]) & variants(b[2])
+        if a[1] == b[1] and one_slip_apart(a[2], b[2])
     ]
     frame = literal_rows(spark, texts, "id INT, side INT, word STRING")
     assert rows(one_slip_pairs(frame, "id", "word", ["side"])) == expected

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from rollbook import scratch
-from rollbook.scratch import materialize, scratch_scope, shared_folder
+from rollbook.scratch import Iteration, materialize, scratch_scope, shared_folder
 from rollbook.sources.embedded import embedded_database
 from rollbook.sources.jdbc_store import JdbcStore, create_statement
 from rollbook.sources.locations import open_store
@@ -107,6 +107,12 @@ def test_database_reads_are_balanced_despite_a_stray_id(database):
     assert max(sizes) < len(marks) / 3
 
 
+def test_a_database_gives_out_only_the_rows_of_the_wanted_ids(spark, database):
+    fill(database, marks=[(student_id, n, 50) for student_id in range(50) for n in (1, 2)])
+    wanted = table_of(spark, STUDENTS, map(student, (7, 7, None, 40, 99)))
+    assert rows(database.read_for(MARKS, wanted, *MARKS.key)) == [(7, 1), (7, 2), (40, 1), (40, 2)]
+
+
 def test_table_definitions_follow_the_kind_of_database():
     assert create_statement(SUBJECTS, "jdbc:postgresql://db.example/school") == (
         "CREATE TABLE subjects (subject_id BIGINT NOT NULL, subject_name TEXT, "
@@ -133,10 +139,18 @@ def test_a_settings_file_takes_values_from_the_environment(spark, database, tmp_
     assert renamed.has(MARKS) and not database.has(MARKS)
 
 
-def test_a_scratch_scope_removes_only_its_own_results(spark):
-    def path(frame):
-        return Path(frame.inputFiles()[0].removeprefix("file://"))
+def path(frame):
+    return Path(frame.inputFiles()[0].removeprefix("file://"))
+
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    steps = Iteration()
+    first = steps.store(spark.range(1))
+    first_path, second = path(first), steps.store(first.selectExpr("id + 1 AS id"))
+    assert rows(second) == [(1,)] and not first_path.exists()
+
+
+def test_a_scratch_scope_removes_only_its_own_results(spark):
     outside = path(materialize(spark.range(1)))
     with scratch_scope(spark):
         inside = path(materialize(spark.range(1)))

@@ -1,15 +1,17 @@
 import json
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.jobs import maintain
 from rollbook.jobs.export import export_rosters
 from rollbook.jobs.install import rebuild
-from rollbook.jobs.purge import PURGE_ORDER, PurgeFailed, purge, purge_before
+from rollbook.jobs.purge import PURGE_ORDER, PurgeFailed, purge, purge_before, vacuum
 from rollbook.plans.corrections import MERGED_IDS, UNRESOLVED_SLOTS
 from rollbook.plans.integrity import KEY_VIOLATIONS
 from rollbook.plans.roster import ROSTER_QUARANTINE
+from rollbook.sources import parquet_store
 from rollbook.sources.store import StoreUnreachable
 from rollbook.tables import (
     DEPARTMENTS,
@@ -93,6 +95,40 @@ def test_purging_old_students_can_be_restarted(school, store, report, journal, m
     assert rows(store.read(MARKS, "student_id")) == [(2,), (9,)]
 
 
+def students_on_disk(tmp_path):
+    files = tmp_path.glob("store/students/**/*.parquet")
+    return sorted(n for path in files for n in pq.read_table(path)["student_id"].to_pylist())
+
+
+def test_a_purge_names_what_is_left_and_a_vacuum_removes_it(school, store, report, journal, tmp_path):
+    purge_before(date(2018, 1, 1), store, report, journal)
+    retained = journal.events().where("outcome = 'retained' AND record_key = 'students'")
+    assert rows(retained, "contains(payload, 'students/00000001-added')") == [(True,)]
+    assert students_on_disk(tmp_path) == [1, 2, 2]
+    assert vacuum(store, journal) == vacuum(store, journal) == []
+    assert students_on_disk(tmp_path) == [2] and store.count(STUDENTS) == 1
+
+    purge(store, report, journal)
+    vacuum(store, journal)
+    assert students_on_disk(tmp_path) == [] and store.read(STUDENTS).columns == [*STUDENTS.columns]
+
+
+def test_a_vacuum_only_reports_the_folders_of_other_processes(
+    school, store, report, journal, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(parquet_store, "_own_versions", {})
+    purge(store, report, journal)
+    assert len(vacuum(store, journal)) == 5 and students_on_disk(tmp_path) == [1, 2]
+
+
+def test_a_merge_writes_a_table_once_and_only_if_it_changes(spark, school, store, journal, tmp_path):
+    before = set(tmp_path.glob("store/*/*"))
+    for _ in range(2):
+        maintain.correct_marks(roster_of(spark, entry("1", ("Drawing", "51"))), store, journal)
+    maintain.merge_spellings(store, journal)
+    assert set(tmp_path.glob("store/*/*")) - before == {tmp_path / "store/marks/00000002-full"}
+
+
 def test_a_rebuild_starts_ids_again_and_keeps_the_log(spark, school, store, report, journal):
     roster = roster_of(spark, entry("1", ("Maps", "5"), department="ART"))
     rebuild(roster, lines_of(spark, f"{GRADE_HEADER}\n1,A,,0-9,3"), store, report, journal)
@@ -101,7 +137,13 @@ def test_a_rebuild_starts_ids_again_and_keeps_the_log(spark, school, store, repo
     assert set(rows(journal.events(), "stage")) == {("purge",), ("load",), ("publish",)}
 
 
-def test_a_refresh_updates_once_and_logs_what_it_overwrote(school, store, report, journal):
+def test_a_refresh_updates_once_and_logs_what_it_overwrote(
+    school, store, report, journal, monkeypatch
+):
+    stop_at(monkeypatch, report, "replace", STUDENT_ACADEMICS)
+    with pytest.raises(Stopped):
+        maintain.refresh_report(store, report, journal)
+    monkeypatch.undo()
     for action in ("updated", "unchanged"):
         merged = maintain.refresh_report(store, report, journal)
         assert rows(merged, "student_academics_id", "action") == [(1, action), (9, "kept")]
