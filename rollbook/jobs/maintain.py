@@ -110,15 +110,17 @@ def merge_spellings(store: Store, journal: Journal) -> DataFrame:
         department_ids = corrections.variant_ids(DEPARTMENT, departments)
         department_ids, merged_departments = measured(department_ids, "count(*)")
         subjects = repoint(subjects, "department_id", department_ids)
-        subject_ids, merged_subjects = measured(corrections.variant_ids(SUBJECT, subjects), "count(*)")
+        subject_ids = corrections.variant_ids(SUBJECT, subjects)
+        subject_ids, merged_subjects = measured(subject_ids, "count(*)")
         moves, moved_marks = measured(corrections.moved_marks(marks, subject_ids), "count(*)")
 
         def move_marks() -> None:
             key = record_key("student_id", "old_subject_id")
             details = row_json("new_subject_id", "score")
-            moved = moves.where("action = 'moved'").withColumnRenamed("new_subject_id", "subject_id")
+            events = as_events(moves, "mark", key, "action", payload=details)
+            moved = extend(moves.where("action = 'moved'"), subject_id="new_subject_id")
             staying = without_merged(marks, "subject_id", subject_ids)
-            with run.writing(store, [MARKS], as_events(moves, "mark", key, "action", payload=details)):
+            with run.writing(store, [MARKS], events):
                 store.replace(MARKS, staying.unionByName(MARKS.conform(moved)))
 
         def move_students() -> None:

@@ -32,7 +32,7 @@ def compare(
 
 
 def upsert_actions(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The source's rows with the ``action`` of an upsert, and with an updated row's ``old`` values."""
+    """The source's rows with the ``action`` of an upsert, and an updated row's ``old`` values."""
     compared = compare(narrowed(target, source, key), source, key, "right")
     return compared.selectExpr(*key, "new.*", "action", "if(action = 'updated', old, NULL) AS old")
 

@@ -53,5 +53,5 @@ def one_slip_pairs(rows: DataFrame, row_id: str, text: str, same: Sequence[str])
         row_id, f"xxhash64({listed(same)}, {shortened}) AS variant"
     )
     variants = materialize(variants)
-    met = tiled_join(variants.toDF("one", "variant"), variants.toDF("other", "variant"), ["variant"])
-    return met.where("one < other").drop("variant").distinct()
+    one, other = variants.toDF("one", "variant"), variants.toDF("other", "variant")
+    return tiled_join(one, other, ["variant"]).where("one < other").drop("variant").distinct()

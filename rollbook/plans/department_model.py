@@ -55,8 +55,8 @@ def _classes(counts: DataFrame, departments: DataFrame) -> DataFrame:
 
     A model suggests only departments that it has seen, or else the one with the lowest id.
     """
-    fallback = extend(summarise(departments, [], department_id="min(department_id)"), fold=_EACH_FOLD)
-    fallback = extend(fallback, seen=_SMOOTHING).where("department_id IS NOT NULL")
+    lowest = summarise(departments, [], department_id="min(department_id)").dropna()
+    fallback = extend(lowest, fold=_EACH_FOLD, seen=_SMOOTHING)
     sizes = summarise(
         counts.unionByName(fallback, allowMissingColumns=True),
         ["fold", "department_id"],
@@ -114,13 +114,14 @@ def suggested_departments(roster: DataFrame, departments: DataFrame) -> DataFram
     ``confidence`` is the model's probability for its suggestion.
     """
     examples = _examples(roster, departments)
-    sets = extend(examples.select("fold", "names").distinct(), set_id="monotonically_increasing_id()")
+    distinct = examples.select("fold", "names").distinct()
     counts, sets = in_parallel(
         roster.sparkSession,
         lambda: materialize(_training_counts(examples)),
-        lambda: materialize(sets),
+        lambda: materialize(extend(distinct, set_id="monotonically_increasing_id()")),
     )
-    suggestions = materialize(_suggestions(sets, counts, materialize(_classes(counts, departments))))
+    classes = materialize(_classes(counts, departments))
+    suggestions = materialize(_suggestions(sets, counts, classes))
     return lookup(examples, suggestions, ["fold", "names"]).selectExpr(
         *POSITION, "department_id", "fold", "predicted_id", "round(confidence, 9) AS confidence"
     )

@@ -70,7 +70,8 @@ STUDENT_RULES = tuple(name for name in ROSTER_RULES.names if name not in MARK_RU
 
 
 def _first_field(conditions: dict[str, str]) -> str:
-    return f"CASE {' '.join(f'WHEN {c} THEN {quoted(field)}' for field, c in conditions.items())} END"
+    cases = (f"WHEN {condition} THEN '{field}'" for field, condition in conditions.items())
+    return f"CASE {' '.join(cases)} END"
 
 
 def blamed_field(rule: str) -> str:

@@ -18,7 +18,8 @@ LOG_LINES = select(
 LOG_GROWTH = select(
     EVENTS,
     """first_seen AS (
-        SELECT run_date, if(event_ts < TIMESTAMP '2024-11-09 12:00:00', 1, 2) AS since FROM once)""",
+        SELECT run_date, if(event_ts < TIMESTAMP '2024-11-09 12:00:00', 1, 2) AS since
+        FROM once)""",
     """SELECT export_no, 'etl_log_' || run_date AS log_name,
         count(*) FILTER (since = export_no) AS lines_added, count(*) AS lines_total
     FROM first_seen JOIN (VALUES (1), (2), (3)) exports(export_no) ON since <= export_no

@@ -178,7 +178,7 @@ class Journal:
         run.note("run", "completed")
 
     def settle(self, store: Store, *tables: Table) -> None:
-        """Log what stopped runs did get written. A job calls this before it writes the ``tables``."""
+        """Log what stopped runs did get written. A job calls this before writing ``tables``."""
         for marker in self._folder.glob(f"{_pending_folder(store)}/*/*/*/*/_SUCCESS"):
             *_, names, day, run, part, _ = marker.split("/")
             written = [table for table in STORED_TABLES if table.name in names.split("+")]
@@ -223,10 +223,9 @@ def _confirmed(events: DataFrame, store: Store, tables: Sequence[Table]) -> Data
 
     def as_logged(table: Table) -> DataFrame:
         values = (column for column in table.columns if column not in table.key)
+        key = "department_name" if table is DEPARTMENTS else record_key(*table.key)
         return store.read(table).selectExpr(
-            f"'{table.entity}' AS entity",
-            f"{'department_name' if table is DEPARTMENTS else record_key(*table.key)} AS record_key",
-            f"{row_json(*values)} AS stored",
+            f"'{table.entity}' AS entity", f"{key} AS record_key", f"{row_json(*values)} AS stored"
         )
 
     changes = events.where("outcome IN ('inserted', 'updated', 'moved', 'dropped')")

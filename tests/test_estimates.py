@@ -141,14 +141,15 @@ def test_suggestions_equal_dense_naive_bayes_whatever_else_is_stored(spark, both
         counts = Counter((n, d) for f, d, seen in cases if f != file_id for n in seen)
         known = {name for name, _ in counts}
         for label in range(1, 5):
-            size = sum(counts[name, label] for name in known)
-            shares = [(counts[n, label] + 0.01) / (size + 0.01 * len(known)) for n in own if n in known]
+            size = sum(counts[name, label] + 0.01 for name in known)
+            shares = [(counts[name, label] + 0.01) / size for name in own if name in known]
             slots = 5 * sum(f != file_id and d == label for f, d, _ in cases)
             yield (slots + 0.01 * (label == 1)) * np.prod(shares)
 
     for line_no, predicted, confidence in rows(found, "line_no", "predicted_id", "confidence"):
         odds = np.array([*dense(*cases[line_no - 1][::2])])
-        assert (predicted, confidence) == (odds.argmax() + 1, pytest.approx(odds.max() / odds.sum()))
+        assert predicted == odds.argmax() + 1
+        assert confidence == pytest.approx(odds.max() / odds.sum())
 
 
 def test_no_label_helps_to_predict_its_own_file(spark):

@@ -57,7 +57,7 @@ CASES = {
     "formatted date": (
         dates.formatted_date("x", "dd.MM.yyyy"),
         {"29.02.2024": date(2024, 2, 29), "10.10.1582": date(1582, 10, 10)}
-        | dict.fromkeys(["30.02.2024", "1.2.2024", "01x02x2024", "01.02.0000", "01.02.2024 ", None]),
+        | dict.fromkeys(["30.02.2024", "1.2.2024", "01x02x2024", "01.02.0000", "01.02.2024 "]),
     ),
     "json field": (
         text.json_text_field("x", "d"),

@@ -302,7 +302,8 @@ def test_further_date_formats_are_an_option_and_must_agree(spark, store, journal
         (7, "09/13/2024", "MM/dd/yyyy", date(2024, 9, 13), False, False),
     ]
     load_roster(roster, store, journal, date_formats=formats)
-    assert rows(store.read(STUDENTS), "student_id", "day(joining_date)") == [(1, 2), (2, 13), (3, 9)]
+    days = rows(store.read(STUDENTS), "student_id", "day(joining_date)")
+    assert days == [(1, 2), (2, 13), (3, 9)]
 
 
 def test_the_log_accounts_for_every_record(spark, store, tmp_path):

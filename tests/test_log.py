@@ -26,7 +26,7 @@ def test_daily_files_are_in_time_order_and_keep_a_run_together(spark, tmp_path,
 
 
 @pytest.mark.parametrize("owner, step", [(export, "write_marked"), (Folder, "move")])
-def test_daily_files_grow_by_each_event_once_despite_a_stop(spark, tmp_path, monkeypatch, owner, step):
+def test_logs_grow_by_each_event_once_despite_a_stop(spark, tmp_path, monkeypatch, owner, step):
     def files():
         return {path: path.read_text() for path in tmp_path.glob("log_name=*/*.txt")}
 

@@ -37,7 +37,7 @@ BANDS = [
 
 
 def school(spark, scores, students=()):
-    """Records in which each student has these scores in the subjects from 1; the fifth is unknown."""
+    """Records with each student's scores in the subjects from 1, of which four are stored."""
     return records_of(
         spark,
         departments=[(1, "Art"), (2, "Law")],
@@ -120,7 +120,8 @@ def test_a_history_places_late_files_and_counts_a_return(spark):
     ]
     invalid = entry("1", file_id=99, exported_at=days[5], department="Law", email="x")
     departments = table_of(spark, DEPARTMENTS, [(1, "Art"), (2, "Law")])
-    assert rows(deliveries.department_history(roster_of(spark, *entries, invalid), departments)) == [
+    roster = roster_of(spark, *entries, invalid)
+    assert rows(deliveries.department_history(roster, departments)) == [
         (1, 1, 1, days[0], days[2]),
         (1, 2, 2, days[2], days[3]),
         (1, 3, 1, days[3], None),
@@ -128,7 +129,8 @@ def test_a_history_places_late_files_and_counts_a_return(spark):
 
 
 def test_a_transcript_shows_overlaps_gaps_and_missing_scores(spark):
-    records = school(spark, {1: [50, 85, None, 100, 10], 2: [100], 3: [85]}, map(student, (1, 2, 3)))
+    scores = {1: [50, 85, None, 100, 10], 2: [100], 3: [85]}
+    records = school(spark, scores, map(student, scores))
     shown = ("student_id", "string(gpa)", "entries.subject_name", "entries.grade_id")
     assert rows(transcripts(records), *shown) == [
         (1, "1.50", ["S1", "S1", "S2", "S3", "S4"], [1, 2, None, None, 4]),

@@ -100,7 +100,7 @@ def students_on_disk(tmp_path):
     return sorted(n for path in files for n in pq.read_table(path)["student_id"].to_pylist())
 
 
-def test_a_purge_names_what_is_left_and_a_vacuum_removes_it(school, store, report, journal, tmp_path):
+def test_a_vacuum_removes_what_a_purge_says_is_left(school, store, report, journal, tmp_path):
     purge_before(date(2018, 1, 1), store, report, journal)
     retained = journal.events().where("outcome = 'retained' AND record_key = 'students'")
     assert rows(retained, "contains(payload, 'students/00000001-added')") == [(True,)]
@@ -121,7 +121,7 @@ def test_a_vacuum_only_reports_the_folders_of_other_processes(
     assert len(vacuum(store, journal)) == 5 and students_on_disk(tmp_path) == [1, 2]
 
 
-def test_a_merge_writes_a_table_once_and_only_if_it_changes(spark, school, store, journal, tmp_path):
+def test_a_merge_writes_only_a_changed_table_and_once(spark, school, store, journal, tmp_path):
     before = set(tmp_path.glob("store/*/*"))
     for _ in range(2):
         maintain.correct_marks(roster_of(spark, entry("1", ("Drawing", "51"))), store, journal)
