@@ -24,8 +24,9 @@ from rollbook.llm.window_network import Architecture, WindowNetwork
 from rollbook.llm.words import word_hashes
 from rollbook.llm.workers import Batches, map_batches, text_slices, tree_fold
 from rollbook.operators.frames import extend, summarise
+from rollbook.operators.histograms import histogram
 from rollbook.operators.skew import lookup
-from rollbook.scratch import materialize, measured
+from rollbook.scratch import materialize
 
 _COUNTED_BYTES = 32 << 20
 _SCORED_WORDS = 4096
@@ -60,7 +61,7 @@ class Vocabulary:
         own = 1 + architecture.branches + np.arange(len(classes))
         inputs = np.where(own < architecture.inputs, own, 1 + classes // architecture.branches)
         ranks = HashTable.of(frequent["word"].to_numpy().view(np.uint64))
-        return cls(ranks, inputs, classes, log_shares, class_counts)
+        return cls(ranks, inputs.astype(np.int32), classes, log_shares, class_counts)
 
     def windows(
         self, ranks: Ragged, reach: int, order: np.ndarray, size: int
@@ -69,11 +70,11 @@ class Vocabulary:
         centres = np.arange(len(ranks.values)) + reach * (ranks.owners() + 1)
         edged = np.zeros(len(centres) + reach * (len(ranks) + 1), np.int64)
         edged[centres] = self.inputs[ranks.values]
-        sides, classes = np.r_[-reach:0, 1 : reach + 1], self.classes[ranks.values]
+        sides, classes = np.r_[-reach:0, 1 : reach + 1][:, None], self.classes[ranks.values]
         for start in range(0, len(order), size):
             words = order[start : start + size]
             words = words[np.argsort(classes[words], kind="stable")]
-            yield words, edged[centres[words, None] + sides], classes[words]
+            yield words, edged.take(centres[words] + sides).T.copy(), classes[words]
 
 
 @dataclass(frozen=True)
@@ -110,18 +111,23 @@ def fit_masked_model(
     epochs: int = 1,
     batch_words: int = 4096,
     rate: float = 0.02,
-    max_frequent_words: int = 1 << 22,
+    max_frequent_words: int = 1 << 20,
     seed: int = 0,
 ) -> MaskedModel:
     """Count all words, and train on all of them ``epochs`` times.
 
     Documents are dealt into ``rounds``. In a round, every partition trains a copy of the network on
     its part, and the copies are averaged (McMahan et al. 2017). The network therefore depends a
-    little on how the input is partitioned. A word is frequent if it makes up one in
-    ``max_frequent_words`` of the corpus, which bounds what is broadcast.
+    little on how the input is partitioned. The counts of at most ``max_frequent_words`` are
+    broadcast; words of equal count are all frequent or all rare.
     """
-    counts, total = measured(word_counts(docs), "coalesce(sum(count), 0)")
-    is_frequent = f"count >= {-(-total // max_frequent_words)}"
+    counts = materialize(word_counts(docs))
+    levels = histogram(counts, [], "count").selectExpr(
+        "coalesce(sum(count * frequency), 0)",
+        f"coalesce(max(if(above + frequency > {max_frequent_words}, count, NULL)), 0)",
+    )
+    total, most_if_rare = levels.first()
+    is_frequent = f"count > {most_if_rare}"
     vocabulary = Vocabulary.of(counts.where(is_frequent).toArrow(), total, architecture)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -131,18 +137,16 @@ def fit_masked_model(
             for rows in text_slices(batches):
                 ranks = _ranks(_words(rows), shared.value)
                 order = random.permutation(len(ranks.values))
-                for _, *batch in shared.value.windows(ranks, architecture.reach, order, batch_words):
-                    yield batch
+                windows = shared.value.windows(ranks, architecture.reach, order, batch_words)
+                yield from ((contexts, classes) for _, contexts, classes in windows)
 
         def train(batches: Batches) -> np.ndarray:
             copy, words = network.trained(shuffled(batches), rate * (1 - number / epochs / rounds))
-            return np.append(copy.parameters, 1.0) * words
+            return np.append(copy.parameters, np.float32(1)) * words
 
-        dealt = texts_of(docs).where(f"pmod(xxhash64(doc_id, text), {rounds}) = {number % rounds}")
-        sums = tree_fold(dealt.select("text"), train, np.add)
-        if not sums[-1]:
-            return network
-        return WindowNetwork(architecture, (sums[:-1] / sums[-1]).astype(np.float32))
+        dealt = docs.where(f"pmod(xxhash64(doc_id, text), {rounds}) = {number % rounds}")
+        sums = tree_fold(texts_of(dealt).select("text"), train, np.add)
+        return WindowNetwork(architecture, sums[:-1] / sums[-1]) if sums[-1] else network
 
     network = WindowNetwork.untrained(architecture, vocabulary.class_counts, seed)
     for number in range(epochs * rounds):

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from math import prod
 from typing import NamedTuple
@@ -11,6 +12,7 @@ import numpy as np
 from rollbook.llm.arrays import bounds_of
 
 _ADAM_DECAYS = 0.9, 0.99
+_ADAM_FLOOR = 1e-14
 
 
 class _Layers(NamedTuple):
@@ -25,7 +27,7 @@ class _Layers(NamedTuple):
 
 @dataclass(frozen=True)
 class Architecture:
-    """``reach`` words on each side, one of ``inputs`` each, go in; ``branches``² classes come out."""
+    """In go ``reach`` words a side, each one of ``inputs``; out come ``branches``² classes."""
 
     reach: int = 2
     inputs: int = 8192
@@ -54,7 +56,8 @@ class WindowNetwork:
     """Embeddings, a tanh layer, and a two-level softmax: over groups, then over a group's classes.
 
     A batch is a matrix of contexts, one row of inputs per word, and the words' classes, ascending.
-    Activations have a column per word, so that NumPy reduces along long rows.
+    Activations have a column per word, so that NumPy reduces along long rows, and are updated in
+    place, so that they stay in the cache.
     """
 
     architecture: Architecture
@@ -80,7 +83,7 @@ class WindowNetwork:
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Of the batch's summed negative log-probability, by backpropagation."""
         gradient = np.zeros_like(self.parameters)
-        layers, slopes = map(self.architecture.layers, (self.parameters, gradient))
+        layers, slopes = self._layers, self.architecture.layers(gradient)
         inputs, hidden, errors = self._forward(contexts, classes)
         errors[self._targets(classes)] -= 1
         slopes.to_group[:], slopes.group_bias[:, 0] = errors[0] @ hidden.T, errors[0].sum(axis=1)
@@ -90,12 +93,14 @@ class WindowNetwork:
             slopes.to_class[group] = error @ hidden[:, words].T
             slopes.class_bias[group, :, 0] = error.sum(axis=1)
             back[:, words] += layers.to_class[group].T @ error
-        back *= 1 - hidden * hidden
+        hidden *= hidden
+        back *= np.subtract(1, hidden, out=hidden)
         slopes.to_hidden[:], slopes.hidden_bias[:, 0] = back @ inputs, back.sum(axis=1)
-        back = (layers.to_hidden.T @ back).reshape(-1, self.architecture.width, len(classes))
-        seen = contexts.T.ravel()
-        for column, slope in enumerate(slopes.embedding.T):
-            slope[:] = np.bincount(seen, back[:, column].ravel(), len(slope))
+        # Seen as complex numbers, two columns of the embeddings are scattered at the cost of one.
+        pairs = np.result_type(gradient, np.complex64)
+        at_inputs = np.matmul(back.T, layers.to_hidden, out=inputs).view(pairs)
+        for number, column in enumerate(at_inputs.reshape(contexts.size, -1).T):
+            np.add.at(slopes.embedding.view(pairs)[:, number], contexts.ravel(), column)
         return gradient
 
     def trained(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float):
@@ -105,13 +110,22 @@ class WindowNetwork:
         fast, slow = _ADAM_DECAYS
         for step, (contexts, classes) in enumerate(batches, 1):
             gradient = network.gradient(contexts, classes)
-            mean += (1 - fast) * (gradient - mean)
-            square += (1 - slow) * (gradient * gradient + 1e-12 - square)
-            size = rate * (1 - slow**step) ** 0.5 / (1 - fast**step)
-            network.parameters[:] -= size * mean / np.sqrt(square)
+            gradient *= 1 - fast
+            mean *= fast
+            mean += gradient
+            gradient *= gradient
+            square *= slow
+            square += np.add(gradient, _ADAM_FLOOR, out=gradient)
+            change = np.divide(mean, np.sqrt(square, out=gradient), out=gradient)
+            change *= rate * (1 - fast) / (1 - fast**step) * ((1 - slow**step) / (1 - slow)) ** 0.5
+            np.subtract(network.parameters, change, out=network.parameters)
             words += len(classes)
         return network, words
 
+    @cached_property
+    def _layers(self) -> _Layers:
+        return self.architecture.layers(self.parameters)
+
     def _groups(self, classes: np.ndarray) -> list[tuple[int, slice]]:
         branches = self.architecture.branches
         bounds = np.searchsorted(classes, np.arange(branches + 1) * branches).tolist()
@@ -121,15 +135,16 @@ class WindowNetwork:
         return [[0], [1]], np.divmod(classes, self.architecture.branches), np.arange(len(classes))
 
     def _forward(self, contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-        layers = self.architecture.layers(self.parameters)
+        layers = self._layers
         inputs = layers.embedding.take(contexts, axis=0).reshape(len(classes), -1)
-        hidden = np.tanh(layers.to_hidden @ inputs.T + layers.hidden_bias)
+        hidden = layers.to_hidden @ inputs.T
+        np.tanh(np.add(hidden, layers.hidden_bias, out=hidden), out=hidden)
         logits = np.empty((2, self.architecture.branches, len(classes)), hidden.dtype)
-        logits[0] = layers.to_group @ hidden + layers.group_bias
+        np.add(np.matmul(layers.to_group, hidden, out=logits[0]), layers.group_bias, out=logits[0])
         for group, words in self._groups(classes):
             weights, bias = layers.to_class[group], layers.class_bias[group]
-            logits[1][:, words] = weights @ hidden[:, words] + bias
+            np.add(weights @ hidden[:, words], bias, out=logits[1][:, words])
         logits -= logits.max(axis=1, keepdims=True)
         chances = np.exp(logits, out=logits)
-        chances /= chances.sum(axis=1, keepdims=True)
+        chances *= 1 / chances.sum(axis=1, keepdims=True)
         return inputs, hidden, chances

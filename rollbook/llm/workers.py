@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 import rollbook
 from rollbook.llm.arrays import bounds_of
-from rollbook.scratch import application_folder, measured
+from rollbook.scratch import application_folder, measured, scratch_scope
 from rollbook.sources.folders import Folder
 
 type Batches = Iterator[pa.RecordBatch]
@@ -138,10 +138,12 @@ def tree_fold[Summary](
         return pa.table({"place": level["parent"][:1], "summary": [pickle.dumps(merged(level))]})
 
     schema = "place BIGINT, summary BINARY"
-    level, last = measured(map_batches(rows, leaf, schema), "max(place)")
-    if last is None:
-        return summarise(iter(()))
-    while last >= _MERGE_FAN_IN:
-        level = level.selectExpr("*", f"place DIV {_MERGE_FAN_IN} AS parent")
-        level, last = level.groupBy("parent").applyInArrow(branch, schema), last // _MERGE_FAN_IN
-    return merged(level.toArrow())
+    with scratch_scope(rows.sparkSession):
+        level, last = measured(map_batches(rows, leaf, schema), "max(place)")
+        if last is None:
+            return summarise(iter(()))
+        while last >= _MERGE_FAN_IN:
+            parents = level.selectExpr("*", f"place DIV {_MERGE_FAN_IN} AS parent")
+            level = parents.groupBy("parent").applyInArrow(branch, schema)
+            last //= _MERGE_FAN_IN
+        return merged(level.toArrow())
