@@ -1,9 +1,11 @@
 """Live tables over the arriving log, in which events come in any order and sometimes twice."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from rollbook.functions.dates import epoch_micros
-from rollbook.operators.frames import extend, summarise
+from rollbook.operators.frames import extend, summarise, union_all
 from rollbook.operators.skew import lookup, tiled_join
 from rollbook.scratch import materialize, measured
 from rollbook.streaming.live_table import LiveTable, with_batch_id
@@ -93,9 +95,9 @@ class RunActivity(LiveTable):
 class PublishLag(LiveTable):
     """Each load of a student with every publish of theirs in the ``MAX_LAG_DAYS`` that follow.
 
-    Either event may arrive first and any time later, so all are kept in a table. A batch scans it
-    only within reach of its own times, and shuffles only the events of its own students. Unlike a
-    join of two streams, that can split a crowded key.
+    Either event may arrive first and any time later, so all are kept, in a table per period of
+    that length. A batch scans only the periods next to its own, and keeps only the events of its
+    own students. Unlike a join of two streams, that can split a crowded key.
     """
 
     table = Table(
@@ -119,6 +121,7 @@ class PublishLag(LiveTable):
                 "stage": "STRING",
                 "record_key": "STRING",
                 "micros": "BIGINT",
+                "period": "BIGINT",
             },
             key=("run_id", "seq"),
         )
@@ -130,29 +133,33 @@ class PublishLag(LiveTable):
                AND stage IN ('load', 'publish')"""
         )
         micros = f"{epoch_micros('event_ts')} AS micros"
-        return inserts.selectExpr("run_id", "seq", "stage", "record_key", micros)
+        inserts = inserts.selectExpr("run_id", "seq", "stage", "record_key", micros)
+        return extend(inserts, period=_period("micros", _MAX_LAG))
+
+    def _history(self, period: int) -> Table:
+        return replace(self._inserts, name=f"{self._inserts.name}_{period}")
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        arrived, first, last = measured(
+        arrived, periods = measured(
             changes.distinct(),
-            "min(micros)",
-            "max(micros)",
+            "collect_set(period)",
             store=lambda rows: materialize(rows, self._store.spark),
         )
-        if first is None:
+        if not periods:
             return
-        history = self._store.read_or_empty(self._inserts)
-        history = history.where(f"micros BETWEEN {first - _MAX_LAG} AND {last + _MAX_LAG}")
+        in_reach = {period + step for period in periods for step in (-1, 0, 1)}
+        history = union_all(self._store.read_or_empty(self._history(period)) for period in in_reach)
         students = arrived.select("record_key").distinct()
         known = materialize(lookup(history, students, ["record_key"], "left_semi"))
         new = arrived.join(known, list(self._inserts.key), "left_anti")
-        new = materialize(extend(new, batch_id=f"{batch_id}L").sortWithinPartitions("micros"))
-        self._store.append(self._inserts, new)
+        new = materialize(extend(new, batch_id=f"{batch_id}L"))
+        for period in periods:
+            self._store.append(self._history(period), new.where(f"period = {period}"))
+            self._store.compact(self._history(period), self._max_folders)
         events = known.unionByName(new)
 
         # A partner lies in the same period or in the next one, later for a load and earlier for a
         # publish. Where both events are new, the load finds the pair.
-        events = extend(events, period=_period("micros", _MAX_LAG))
         event = "struct(run_id, seq, micros, batch_id)"
         seekers = events.where(f"batch_id = {batch_id}").selectExpr(
             "record_key",
