@@ -107,7 +107,7 @@ def _load(
 def _load_rows(roster, store, journal, policy=load.Policy.QUARANTINE, date_formats=()):
     """Load roster rows that are already split into fields."""
     done = load.load_roster(roster, store, journal, policy, date_formats)
-    return _show_findings(*(files.drop("content_hash") for files in done.refusals()))
+    return OK if done.refusals is None else _show_findings(done.refusals.drop("content_hash"))
 
 
 def _publish(store, report, journal):

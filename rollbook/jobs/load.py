@@ -1,6 +1,6 @@
 """The load job: validate rosters and grade files, and add what is new to the normalised tables.
 
-Everything is decided before the first table is written, and students are written last. A stored
+A roster is decided whole before any of it is written, and students are written last. A stored
 student therefore has all their marks, and running a stopped load again finishes it.
 """
 
@@ -55,7 +55,7 @@ class RosterLoad:
 
     ``outcomes`` has a row per roster row. Under the strict policy it covers the loaded files only,
     and ``verdicts`` has a row per file. Departments and subjects are all those in use, flagged with
-    ``is_new``.
+    ``is_new``. ``refusals`` is there if any file could have been refused.
     """
 
     outcomes: DataFrame
@@ -64,25 +64,27 @@ class RosterLoad:
     subjects: DataFrame
     marks: DataFrame
     verdicts: DataFrame | None = None
-
-    def refusals(self, lines: DataFrame | None = None) -> list[DataFrame]:
-        """The files refused for a row, quoting its text if the roster was read from ``lines``."""
-        return [] if self.verdicts is None else [roster_refusals(self.verdicts, lines)]
+    refusals: DataFrame | None = None
 
     def events(self) -> list[DataFrame]:
         is_new = "if(is_new, 'inserted', 'existing')"
         row = f"if(raw IS NULL, NULL, {row_json(*POSITION, 'exported_at', 'raw.*')})"
         outcomes, marks = with_file_places(self.outcomes), with_file_places(self.marks)
-        return [
+        events = [
             as_events(self.departments, "department", "department_name", is_new),
             as_events(outcomes, "student", "student_id", "outcome", "reason", row),
             as_events(self.subjects, "subject", "subject_id", is_new),
             as_events(marks, "mark", record_key(*MARKS.key), "'inserted'"),
         ]
+        if self.refusals is not None:
+            events.append(_refusal_events(self.refusals, "roster_file"))
+        return events
 
     def set_aside(self, journal: Journal) -> None:
         rejected = self.outcomes.where("outcome = 'rejected'")
         journal.set_aside(ROSTER_QUARANTINE, quarantine_rows(rejected))
+        if self.refusals is not None:
+            journal.set_aside(REFUSALS, self.refusals)
 
     def write_ahead(self, store: Store, created_at: datetime) -> None:
         """Write all that may precede the students.
@@ -119,13 +121,11 @@ class GradeLoad:
         bands = as_events(with_file_places(self.outcomes), "grade", "grade_id", "outcome")
         return [bands, _refusal_events(self.refusals, "grade_file")]
 
-    def write(self, store: Store) -> None:
-        store.append(GRADE_BANDS, self.outcomes.where("outcome = 'inserted'"))
-
 
 def _refusal_events(refusals: DataFrame, entity: str) -> DataFrame:
     details = row_json("error_line", "record_id", "column_name", "bad_value")
-    return as_events(refusals, entity, "file_id", "'rejected'", "error_rule", details)
+    placed = with_file_places(refusals)
+    return as_events(placed, entity, "file_id", "'rejected'", "error_rule", details)
 
 
 def _file_events(files: TextFiles, entity: str) -> DataFrame:
@@ -141,9 +141,17 @@ def prepare(store: Store, journal: Journal, *tables: Table) -> None:
 
 
 def plan_roster(
-    roster: DataFrame, store: Store, policy: Policy, date_formats: Sequence[str] = ()
+    roster: DataFrame,
+    store: Store,
+    policy: Policy,
+    date_formats: Sequence[str] = (),
+    lines: DataFrame | None = None,
+    layouts: DataFrame | None = None,
 ) -> RosterLoad:
-    """Validate a roster against the store and work out what it adds. The store isn't written."""
+    """Validate a roster against the store and work out what it adds. The store isn't written.
+
+    A roster that was read from text comes with its ``lines`` and the ``layouts`` of its files.
+    """
     stored_ids, stored_departments, stored_subjects = in_parallel(
         store.spark,
         lambda: store.read_for(STUDENTS, identify(roster), *STUDENTS.key),
@@ -157,12 +165,22 @@ def plan_roster(
         outcomes = materialize(admission.strict_outcomes(faults, verdicts))
     else:
         outcomes = materialize(admission.quarantine_outcomes(roster, stored_ids, date_formats))
-    departments = normalise.resolve_departments(outcomes, stored_departments)
-    students = normalise.new_students(outcomes, departments)
-    subjects = normalise.resolve_subjects(students, stored_subjects)
-    stored_marks = store.read_for(MARKS, students, *MARKS.key)
-    marks = materialize(normalise.new_marks(students, subjects, stored_marks))
-    return RosterLoad(outcomes, departments, students, subjects, marks, verdicts)
+
+    def additions() -> tuple[DataFrame, ...]:
+        departments = normalise.resolve_departments(outcomes, stored_departments)
+        students = normalise.new_students(outcomes, departments)
+        subjects = normalise.resolve_subjects(students, stored_subjects)
+        stored_marks = store.read_for(MARKS, students, *MARKS.key)
+        marks = materialize(normalise.new_marks(students, subjects, stored_marks))
+        return departments, students, subjects, marks
+
+    def refusals() -> DataFrame | None:
+        files = [] if verdicts is None else [roster_refusals(verdicts, lines)]
+        files += [] if layouts is None else [header_refusals(layouts, "roster")]
+        return materialize(union_all(files)) if files else None
+
+    added, refused = in_parallel(store.spark, additions, refusals)
+    return RosterLoad(outcomes, *added, verdicts, refused)
 
 
 def plan_grades(lines: DataFrame, store: Store) -> GradeLoad:
@@ -188,18 +206,30 @@ def add_subjects(store: Store, subjects: DataFrame, created_at: datetime) -> Non
     store.append(SUBJECTS, extend(subjects.where("is_new"), created_at=stamp))
 
 
-def commit_roster(load: RosterLoad, store: Store, journal: Journal, run: Run) -> None:
-    """Write a planned load. What it sets aside is kept before its students are stored."""
-    refusals = load.refusals()
-    events = [*load.events(), *(_refusal_events(files, "roster_file") for files in refusals)]
-    with run.writing(store, ROSTER_TABLES, *events):
-        with in_background(store.spark, lambda: load.write_ahead(store, run.started_at)):
-            load.set_aside(journal)
-            for files in refusals:
-                journal.set_aside(REFUSALS, files)
+def commit_roster(
+    load: RosterLoad, store: Store, journal: Journal, run: Run, *events: DataFrame
+) -> None:
+    """Write a planned load, its students last of all, and log further ``events`` with its own."""
+    with (
+        in_background(store.spark, lambda: load.set_aside(journal)) as set_aside,
+        run.writing(store, ROSTER_TABLES, *load.events(), *events),
+    ):
+        load.write_ahead(store, run.started_at)
+        set_aside.result()
         load.write_students(store)
 
 
+def commit_grades(
+    load: GradeLoad, store: Store, journal: Journal, run: Run, *events: DataFrame
+) -> None:
+    """Write planned bands, and log further ``events`` with their own."""
+    with (
+        in_background(store.spark, lambda: journal.set_aside(REFUSALS, load.refusals)),
+        run.writing(store, [GRADE_BANDS], *load.events(), *events),
+    ):
+        store.append(GRADE_BANDS, load.outcomes.where("outcome = 'inserted'"))
+
+
 def load_roster(
     roster: DataFrame,
     store: Store,
@@ -223,11 +253,7 @@ def load_grades(lines: DataFrame, store: Store, journal: Journal) -> GradeLoad:
     with journal.run("load") as run:
         prepare(store, journal, GRADE_BANDS)
         load = plan_grades(lines, store)
-        with (
-            in_background(store.spark, lambda: journal.set_aside(REFUSALS, load.refusals)),
-            run.writing(store, [GRADE_BANDS], *load.events()),
-        ):
-            load.write(store)
+        commit_grades(load, store, journal, run)
     return load
 
 
@@ -250,39 +276,24 @@ def load_files(
     spark = store.spark
     roster_format = replace(ROSTER_FORMAT, quoting=quoting)
 
-    def plan_roster_files() -> tuple[TextFiles, RosterLoad, DataFrame]:
+    def plan_roster_files() -> tuple[TextFiles, RosterLoad]:
         files = read_text_files(spark, rosters)
-        layouts = roster_format.layouts(files.lines)
+        layouts = roster_format.layouts(files.openings)
         roster = text_roster(roster_format, files.lines, layouts)
-        load = plan_roster(roster, store, policy, date_formats)
-        refusals = union_all([header_refusals(layouts, "roster"), *load.refusals(files.lines)])
-        return files, load, materialize(refusals)
+        return files, plan_roster(roster, store, policy, date_formats, files.lines, layouts)
 
-    def plan_grade_files() -> tuple[TextFiles, GradeLoad, DataFrame]:
+    def load_grade_files() -> DataFrame:
         files = read_text_files(spark, grade_files)
         load = plan_grades(files.lines, store)
-        return files, load, load.refusals
+        commit_grades(load, store, journal, run, _file_events(files, "grade_file"))
+        return _not_loaded(files, load.refusals)
 
     with journal.run("load") as run:
         require_inputs(spark, rosters, grade_files)
         prepare(store, journal, *NORMALISED_TABLES)
-        planned = in_parallel(spark, plan_roster_files, plan_grade_files)
-        (roster_texts, roster, refusals), (grade_texts, bands, _) = planned
-        about_files = [
-            _file_events(roster_texts, "roster_file"),
-            _file_events(grade_texts, "grade_file"),
-            _refusal_events(refusals, "roster_file"),
-        ]
-        with run.writing(store, NORMALISED_TABLES, *about_files, *bands.events(), *roster.events()):
-            in_parallel(
-                spark,
-                lambda: bands.write(store),
-                lambda: roster.write_ahead(store, run.started_at),
-                lambda: roster.set_aside(journal),
-                lambda: journal.set_aside(REFUSALS, refusals.union(bands.refusals)),
-            )
-            roster.write_students(store)
-    return union_all(_not_loaded(files, refusals) for files, _, refusals in planned)
+        (files, load), refused_grades = in_parallel(spark, plan_roster_files, load_grade_files)
+        commit_roster(load, store, journal, run, _file_events(files, "roster_file"))
+    return _not_loaded(files, load.refusals).union(refused_grades)
 
 
 def _not_loaded(files: TextFiles, refusals: DataFrame) -> DataFrame:

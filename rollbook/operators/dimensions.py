@@ -9,7 +9,7 @@ from rollbook.functions.text import listed, name_key
 from rollbook.operators.frames import extend, summarise
 from rollbook.operators.ordering import number_rows
 from rollbook.operators.skew import is_small, lookup
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, measured
 
 
 @dataclass(frozen=True)
@@ -36,18 +36,31 @@ class Dimension:
         lowest = summarise(keyed, self._match, _row=f"min(struct({self.id}, {self.name}))")
         return lowest.selectExpr(*self._match, "_row.*")
 
-    def resolve(
+    def _tally(
         self, mentions: DataFrame, spelling: str, order: Sequence[str], stored: DataFrame
     ) -> DataFrame:
-        """Per member mentioned: its ``mentions``, ``first_mention``, and stored id and name."""
-        mentioned = summarise(
-            mentions,
+        """Each member that is stored or mentioned, from one aggregate over both kinds of rows."""
+        mention = f"struct({listed(order)}, {spelling} AS spelling) AS _mention"
+        keyed = extend(stored, **{self.key: self.fold(self.name)})
+        rows = mentions.selectExpr(*self._match, mention).unionByName(
+            keyed.selectExpr(*self._match, f"struct({self.id}, {self.name}) AS _row"),
+            allowMissingColumns=True,
+        )
+        members = summarise(
+            rows,
             self._match,
-            first_mention=f"min(struct({listed(order)}, {spelling} AS spelling))",
-            mentions="count(*)",
+            first_mention="min(_mention)",
+            mentions="count(_mention.spelling)",
+            _row="min(_row)",
+            _last_id=f"max(_row.{self.id})",
         )
-        named = mentioned.where("first_mention.spelling IS NOT NULL")
-        return named.join(self.stored_members(stored), self._match, "left")
+        return members.selectExpr("* EXCEPT (_row)", "_row.*")
+
+    def resolve(
+        self, mentions: DataFrame, spelling: str, order: Sequence[str], stored: DataFrame
+    ) -> DataFrame:
+        """Per member mentioned: its ``mentions``, ``first_mention``, and stored id and name."""
+        return self._tally(mentions, spelling, order, stored).where("mentions > 0").drop("_last_id")
 
     def get_or_create(
         self, mentions: DataFrame, spelling: str, order: Sequence[str], stored: DataFrame
@@ -57,12 +70,12 @@ class Dimension:
         A new member is spelled as at its first mention in ``order``. New ids follow the largest
         stored one in that order, so equal inputs give equal ids however they are partitioned.
         """
-        last_id = stored.selectExpr(f"coalesce(max({self.id}), 0)").scalar()
-        members = self.resolve(mentions, spelling, order, stored).withColumn("last_id", last_id)
+        members, last_id = measured(self._tally(mentions, spelling, order, stored), "max(_last_id)")
         # Null ids sort first, so the new members take the numbers from 1.
-        members = number_rows(members, "number", [self.id, "first_mention"]).selectExpr(
+        members = number_rows(members.where("mentions > 0"), "number", [self.id, "first_mention"])
+        members = members.selectExpr(
             *self._match,
-            f"coalesce({self.id}, last_id + number) AS {self.id}",
+            f"coalesce({self.id}, {last_id or 0} + number) AS {self.id}",
             f"coalesce({self.name}, first_mention.spelling) AS {self.name}",
             f"{self.id} IS NULL AS is_new",
             "mentions",

@@ -1,7 +1,7 @@
 """Starting a Spark session, and running independent steps in it side by side."""
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
@@ -22,6 +22,8 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load generates more classes than the default cache holds, and a stream repeats it.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the plan anew after every stage, and the roster checks make long plans.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -51,9 +53,9 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def in_background(spark: SparkSession, step: Callable[[], Any]) -> Iterator[None]:
+def in_background(spark: SparkSession, step: Callable[[], Any]) -> Iterator[Future]:
     """Run a step beside a block, which ends only when the step has, and fails if it did."""
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
-        yield
+        yield running
     running.result()

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import is_blank
 from rollbook.operators.frames import extend, literal_rows, summarise
 from rollbook.operators.ordering import number_rows
 from rollbook.operators.skew import lookup, shuffle_partitions
@@ -20,11 +21,13 @@ _SHELVES = 48
 class TextFiles(NamedTuple):
     """``lines`` has file_id, line_no and line; ``paths`` has the path of each file_id.
 
-    ``unread`` has the path of each other file, and as ``reason`` 'empty' or 'hidden_name'.
+    ``openings`` are a few of each file's lines, among them the first that isn't blank. ``unread``
+    has the path of each other file, and as ``reason`` 'empty' or 'hidden_name'.
     """
 
     lines: DataFrame
     paths: DataFrame
+    openings: DataFrame
     unread: DataFrame
 
 
@@ -66,21 +69,23 @@ def read_text_files(spark: SparkSession, location: str) -> TextFiles:
             "value AS line",
         )
     )
-    splits = summarise(scanned, split, first_place="min(place)", size="count(*)")
+    opening = f"min(struct({is_blank('line')} AS is_blank, place, line))"
+    splits = summarise(scanned, split, first_place="min(place)", size="count(*)", opening=opening)
     named_id = "try_cast(regexp_extract(path, '/file_id=(-?[0-9]+)/[^/]*$') AS BIGINT)"
+    splits = extend(extend(splits, file_id=named_id), file="coalesce(string(file_id), path)")
+    before = "sum(size) OVER (PARTITION BY file ORDER BY length(path), path, start) - size"
     splits, has_ids, files_read = measured(
-        extend(splits, file_id=named_id), "count(file_id) = count(*)", "count_if(start = 0)"
+        extend(splits, before=before), "count(file_id) = count(*)", "count_if(start = 0)"
     )
     if not has_ids:
-        ids = number_rows(splits.where("start = 0").select("path"), "file_id", ["path"])
-        splits = splits.drop("file_id").join(ids, "path")
-    before = "sum(size) OVER (PARTITION BY file_id ORDER BY length(path), path, start) - size"
-    splits = materialize(extend(splits, before=before))
-    lines = lookup(scanned, splits, split, "inner")
+        ids = number_rows(splits.where("before = 0").select("file", "path"), "file_id", ["path"])
+        splits = materialize(splits.drop("file_id").join(ids.drop("path"), "file"))
+    numbered = "file_id", "before + place - first_place + 1 AS line_no", "line"
     unread = _unread_files(Folder(spark, location), files_read)
     return TextFiles(
-        lines.selectExpr("file_id", "before + place - first_place + 1 AS line_no", "line"),
+        lookup(scanned, splits, split, "inner").selectExpr(*numbered),
         splits.where("before = 0").select("file_id", "path"),
+        splits.select("*", "opening.*").selectExpr(*numbered),
         literal_rows(spark, unread, "path STRING, reason STRING"),
     )
 

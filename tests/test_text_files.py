@@ -22,7 +22,7 @@ def test_line_numbers_run_on_across_splits(spark, tmp_path, configured, both_rou
     (tmp_path / "b long.txt").write_bytes("\n".join(long).encode())
     (tmp_path / "a.txt").write_bytes(b"one\rline\n")
     with configured({"spark.sql.files.maxPartitionBytes": "300"}):
-        lines, paths, _ = read_text_files(spark, str(tmp_path))
+        lines, paths, *_ = read_text_files(spark, str(tmp_path))
     assert rows(lines) == [(1, 1, "one\rline"), *((2, n, line) for n, line in enumerate(long, 1))]
     assert rows(paths)[0][1].endswith("/a.txt")
 
