@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
-from math import comb
+from math import ceil, comb, log2
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from rollbook.llm.arrays import Ragged, ranges
 from rollbook.llm.hashing import GOLDEN, mix
 from rollbook.llm.shingles import SKETCH_SIZE, SKETCH_TYPE
-from rollbook.llm.tiles import in_tiles, united
+from rollbook.llm.tiles import in_tiles, united, with_blocks
 from rollbook.llm.workers import Batches, map_batches, whole_groups
 from rollbook.operators.frames import extend, summarise, union_all
 from rollbook.operators.skew import lookup
@@ -49,20 +49,24 @@ class ChosenPath:
 
         A bucket gives at most one link per member, however many pairs it holds.
         """
-        leaves, runs, depth = [], 0, 2 * _LEVELS_PER_PASS
+        # The first runs are planned for buckets that halve at every level.
+        halvings = log2(max(sets.count() / self.small_bucket, 2))
+        leaves, runs, depth = [], 0, ceil(halvings / _LEVELS_PER_PASS) * _LEVELS_PER_PASS
         while (wanted := self.runs_needed(depth)) > runs:
             roots = f"transform(sequence({runs + 1}, {wanted}), run -> xxhash64({self.seed}, run))"
-            passes = list(self._split(sets.selectExpr("set_id", "sketch", f"{roots} AS paths")))
+            passes = list(self._split(sets.select("set_id", "sketch"), roots))
             leaves, runs, depth = leaves + passes, wanted, len(passes) * _LEVELS_PER_PASS
-        blocks = f"ceil(size / {self.block_sets})"
-        tiles = in_tiles(union_all(leaves), "path", "set_id", blocks, "sketch")
-        return map_batches(tiles, self._brute_force, "set_id BIGINT, root BIGINT")
+        members = materialize(union_all(leaves))
+        blocked = with_blocks(members, "path", f"1 / {self.block_sets}")
+        tiles = in_tiles(blocked, "path", "set_id", "sketch")
+        compared = map_batches(tiles, self._brute_force, "set_id BIGINT, root BIGINT")
+        return compared.union(members.where("is_core").select("set_id", "pivot_id"))
 
     @cached_property
     def _agreement_chances(self) -> np.ndarray:
         """For a pair at the threshold, the chance that its sketches agree at 0, 1, ... places."""
-        size, same = SKETCH_SIZE, self.threshold
-        return np.array([comb(size, n) * same**n * (1 - same) ** (size - n) for n in range(size + 1)])
+        n, p = SKETCH_SIZE, self.threshold
+        return np.array([comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
     @cached_property
     def least_agreement(self) -> int:
@@ -80,35 +84,44 @@ class ChosenPath:
         missed = (self._agreement_chances @ (1 - survival) ** runs for runs in count(1))
         return next(runs for runs, chance in enumerate(missed, 1) if chance <= 1 - self.recall)
 
-    def _split(self, frontier: DataFrame) -> Iterator[DataFrame]:
+    def _split(self, sets: DataFrame, roots: str) -> Iterator[DataFrame]:
         """Pass by pass, the members of the buckets that are split no further."""
+        frontier = extend(sets, paths=roots)
         while True:
             nodes = materialize(map_batches(frontier, self._descend, "set_id BIGINT, path BIGINT"))
             sizes = materialize(summarise(nodes, ["path"], size="count(*)").where("size > 1"))
-            members = lookup(nodes, sizes, ["path"], "inner").join(frontier.drop("paths"), "set_id")
-            members = materialize(members)
-            mixed, left = measured(self._mixed_buckets(members), "count(*)")
-            if not left:
-                yield members
+            members = materialize(lookup(nodes, sizes, ["path"], "inner").join(sets, "set_id"))
+            large, mixed = measured(self._large_buckets(members), "count_if(is_mixed)")
+            members = lookup(members, large, ["path"])
+            is_core = f"pivot_id IS NOT NULL AND {self._are_candidates('sketch', 'pivot')}"
+            leaves = extend(members.where("is_mixed IS NOT TRUE"), is_core=is_core)
+            yield leaves.select("path", "set_id", "sketch", "pivot_id", "is_core")
+            if not mixed:
                 return
-            yield lookup(members, mixed, ["path"], "left_anti")
-            going_on = lookup(members, mixed, ["path"], "left_semi")
-            frontier = summarise(going_on, ["set_id", "sketch"], paths="collect_list(path)")
-            frontier = materialize(frontier)
+            frontier = members.where("is_mixed").selectExpr(*sets.columns, "array(path) AS paths")
+            sets = frontier.drop("paths").distinct()
 
-    def _mixed_buckets(self, members: DataFrame) -> DataFrame:
-        """The large buckets in which a random pair is no candidate.
+    def _large_buckets(self, members: DataFrame) -> DataFrame:
+        """Each large bucket's random ``pivot``; it ``is_mixed`` unless another random set is alike.
 
         The chance that a bucket is left to brute force is thus the share of candidates among its
         pairs, and the expected work is no more than their number.
         """
-        draw = "xxhash64(path, sketch)"
+        drawn = "struct(xxhash64(path, sketch), sketch, set_id)"
         large = members.where(f"size > {self.small_bucket}")
-        pairs = summarise(large, ["path"], a=f"min_by(sketch, {draw})", b=f"max_by(sketch, {draw})")
+        return summarise(large, ["path"], one=f"min({drawn})", other=f"max({drawn})").selectExpr(
+            "path",
+            "one.set_id AS pivot_id",
+            "one.sketch AS pivot",
+            f"NOT {self._are_candidates('one.sketch', 'other.sketch')} AS is_mixed",
+        )
+
+    def _are_candidates(self, one: str, other: str) -> str:
+        """SQL for whether two sketches agree at enough places."""
         step = SKETCH_TYPE.itemsize
         places = f"sequence(1, {SKETCH_SIZE * step}, {step})"
-        agreeing = f"filter({places}, n -> substring(a, n, {step}) = substring(b, n, {step}))"
-        return pairs.where(f"size({agreeing}) < {self.least_agreement}").select("path")
+        agree = f"n -> substring({one}, n, {step}) = substring({other}, n, {step})"
+        return f"(size(filter({places}, {agree})) >= {self.least_agreement})"
 
     def _descend(self, batches: Batches):
         for rows in batches:
@@ -123,9 +136,10 @@ class ChosenPath:
             yield rows["set_id"].take(sets), paths.view(np.int64)
 
     def _brute_force(self, batches: Batches):
-        """Compare each row with those 1, 2, ... further on in its tile, unless already connected."""
+        """Compare each row with the later ones of its tile, unless they are connected already."""
         for rows in whole_groups(batches, "tile"):
-            sketches, tiles, sides = _sketches(rows), rows["tile"].to_numpy(), rows["side"].to_numpy()
+            sketches = _sketches(rows)
+            tiles, sides = rows["tile"].to_numpy(), rows["side"].to_numpy()
             ids, nodes = np.unique(rows["set_id"].to_numpy(), return_inverse=True)
             roots, active = np.arange(len(ids)), np.arange(len(rows))
             following = np.searchsorted(tiles, tiles, "right") - active - 1
@@ -133,7 +147,8 @@ class ChosenPath:
                 one = active = active[following[active] >= gap]
                 one = one[sides[one] + sides[one + gap] == 0]
                 one = one[roots[nodes[one]] != roots[nodes[one + gap]]]
-                one = one[(sketches[one] == sketches[one + gap]).sum(axis=1) >= self.least_agreement]
+                agreement = (sketches[one] == sketches[one + gap]).sum(axis=1)
+                one = one[agreement >= self.least_agreement]
                 roots = united(roots, nodes[one], nodes[one + gap])
             linked = ids != ids[roots]
             yield ids[linked], ids[roots[linked]]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "coalesce(make_valid_utf8(CAST(text AS STRING)), '')"
 
-# Tells apart rows that share an id. Structs are equal where their fields are null.
-ROW_KEY = f"struct({DOC_ID} AS doc_id, xxhash64({TEXT}) AS text_hash)"
+# Tells apart rows that share an id.
+ROW_KEY = f"concat_ws(':', hex(xxhash64({TEXT})), hex({DOC_ID}))"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

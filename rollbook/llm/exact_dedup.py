@@ -10,8 +10,8 @@ spread over tasks by digest, so the last one is no bottleneck either.
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import quoted
-from rollbook.llm.corpus import ROW_KEY, TEXT, rows_with_keys
-from rollbook.operators.frames import summarise
+from rollbook.llm.corpus import ROW_KEY, rows_with_keys, texts_of
+from rollbook.operators.frames import extend, summarise
 from rollbook.operators.skew import lookup
 from rollbook.scratch import materialize, measured
 
@@ -28,7 +28,7 @@ def exact_duplicates(
 
     Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``row_key``.
     Exactly one row of a group is kept, even among identical rows: the one with the most code
-    points, and then the smallest id. A null id comes last. Null, empty and blank texts are one group.
+    points, and then the smallest id, with null last. Null, empty and blank texts are one group.
     """
     if fan_in < 2:
         raise ValueError("a merge needs at least two runs")
@@ -39,7 +39,7 @@ def exact_duplicates(
         runs = _merge_round(runs, span)
     groups = runs.where("copies > 1").selectExpr(*_SAME_TEXT, "best AS keeper", "copies AS size")
     return lookup(entries, materialize(groups), _SAME_TEXT).selectExpr(
-        "row_key.doc_id",
+        "best.doc_id",
         "coalesce(keeper, best).doc_id AS keep_id",
         "coalesce(size, 1) AS group_size",
         "coalesce(keeper, best).row = best.row AS kept",
@@ -58,13 +58,13 @@ def _sorted_runs(docs: DataFrame, ignored: str) -> DataFrame:
     normal = "text"
     for character in ignored:
         normal = f"replace({normal}, {quoted(character)}, '')"
-    texts = docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text")
-    rows = texts.selectExpr("row_key", "length(text) AS chars", f"{normal} AS normal").selectExpr(
+    texts = texts_of(docs, f"{ROW_KEY} AS row_key")
+    rows = extend(texts, chars="length(text)", normal=normal).selectExpr(
         "row_key",
         "bigint(spark_partition_id()) AS run",
         "unhex(sha2(normal, 256)) AS digest",
         "struct(octet_length(normal) AS bytes, xxhash64(normal) AS hash) AS witness",
-        """struct(-chars AS shortness, row_key.doc_id IS NULL AS lacks_id, row_key.doc_id,
+        """struct(-chars AS shortness, doc_id IS NULL AS lacks_id, doc_id,
                   monotonically_increasing_id() AS row) AS best""",
         "1L AS copies",
     )
@@ -74,7 +74,7 @@ def _sorted_runs(docs: DataFrame, ignored: str) -> DataFrame:
 def _merge_round(runs: DataFrame, span: int) -> DataFrame:
     """Merge the runs within each ``span`` of run numbers into the first of them.
 
-    Spark has to take the least struct by sorting, so each task reads its runs as one ordered stream.
+    Spark takes the least struct by sorting, so each task reads its runs as one ordered stream.
     """
     sent = runs.selectExpr(f"run - run % {span} AS run", *_SAME_TEXT, "best", "copies")
     return summarise(sent, ["run", *_SAME_TEXT], best="min(best)", copies="sum(copies)")

@@ -9,19 +9,21 @@
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rollbook.llm.arrays import run_starts
 from rollbook.llm.chosen_path import ChosenPath
-from rollbook.llm.corpus import ROW_KEY, TEXT, rows_with_keys
-from rollbook.llm.shingles import min_hashes, overlaps, shingle_sets
-from rollbook.llm.tiles import in_tiles, united
+from rollbook.llm.corpus import ROW_KEY, rows_with_keys, texts_of
+from rollbook.llm.shingles import min_hashes, overlaps, shingle_sets, similarity
+from rollbook.llm.tiles import in_tiles, united, with_blocks
 from rollbook.llm.workers import Batches, map_batches, text_slices, whole_groups
 from rollbook.operators.components import connected_components
 from rollbook.operators.frames import extend, summarise
 from rollbook.operators.skew import lookup
-from rollbook.scratch import materialize
+from rollbook.scratch import Iteration, materialize
 
 _BLOCK_SHINGLES = 500_000
 
@@ -31,32 +33,49 @@ def near_duplicates(
 ) -> DataFrame:
     """Link the rows that are at least ``search.threshold`` alike, and group the linked ones.
 
-    Per row: ``doc_id``, ``class_id``, ``class_size``, ``n_links``, ``kept`` and ``row_key``. A class
-    is named after its smallest id, and exactly one row with that id is kept; null ids come last.
+    Per row: ``doc_id``, ``class_id``, ``class_size``, ``n_links``, ``kept`` and ``row_key``.
+    A class is named after its smallest id, with null last, and exactly one such row is kept.
     ``n_links`` counts the other rows that are linked to this one, its copies too. No link is false,
     and each true one is found with a probability of ``search.recall`` or more.
 
-    Case and ASCII punctuation are ignored. A text of under ``shingle_words`` words is linked only to
-    texts of the same words, and one without words only to its exact copies; null equals empty.
+    Case and ASCII punctuation are ignored. A text of under ``shingle_words`` words is linked only
+    to texts of the same words, and one without words only to its exact copies; null equals empty.
     """
-    texts = docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text")
-    rows = materialize(_sketched(texts, shingle_words))
+    # Jaccard distance is a metric, so sets within half the allowed distance of a pivot are linked.
+    return _classes(docs, search, shingle_words, (1 + search.threshold) / 2 + 1e-12)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, search: ChosenPath = ChosenPath(), shingle_words: int = 5
+) -> DataFrame:
+    """The one row of each class that ``near_duplicates`` keeps, with all its columns.
+
+    No links are counted, so sets that are linked to the same pivot need no comparison.
+    """
+    classes = _classes(docs, search, shingle_words, search.threshold)
+    return rows_with_keys(docs, classes.where("kept"))
+
+
+def _classes(docs: DataFrame, search: ChosenPath, width: int, core: float) -> DataFrame:
+    """As ``near_duplicates``, taking any sets that are ``core`` alike to one pivot as linked."""
+    texts = texts_of(docs, f"{ROW_KEY} AS row_key")
+    rows = materialize(_sketched(texts, width))
     sets = summarise(rows, ["digest", "shingles", "sketch"], first="min(rank)", copies="count(*)")
     sets = materialize(extend(sets, set_id="monotonically_increasing_id()"))
 
-    groups = connected_components(search.links(sets), "set_id", "root").toDF("set_id", "group")
-    candidates = materialize(sets.drop("digest", "sketch").join(groups, "set_id"))
-    verified = materialize(_verified(candidates, texts, search, shingle_words))
+    candidates = _with_cores(_candidates(sets, texts, search), search, width, core)
+    verified = materialize(_verified(candidates, search, width))
 
     components = connected_components(verified, "set_id", "root").toDF("set_id", "component")
     linked = summarise(verified, ["set_id"], partners="sum(partners)").join(components, "set_id")
-    repeated = sets.drop("sketch").join(linked, "set_id", "left").where("copies > 1 OR partners > 0")
+    repeated = sets.drop("sketch").join(linked, "set_id", "left")
+    repeated = repeated.where("copies > 1 OR partners > 0")
     repeated = materialize(extend(repeated, class_key="coalesce(component, set_id)"))
     classes = summarise(repeated, ["class_key"], keeper="min(first)", size="sum(copies)")
     repeated = materialize(lookup(repeated, materialize(classes), ["class_key"]))
     return lookup(rows.select("digest", "rank"), repeated, ["digest"]).selectExpr(
-        "rank.row_key.doc_id",
-        "coalesce(keeper, rank).row_key.doc_id AS class_id",
+        "rank.doc_id",
+        "coalesce(keeper, rank).doc_id AS class_id",
         "coalesce(size, 1) AS class_size",
         "coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links",
         "coalesce(keeper, rank).row = rank.row AS kept",
@@ -64,13 +83,6 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, search: ChosenPath = ChosenPath(), shingle_words: int = 5
-) -> DataFrame:
-    """The one row of each class that ``near_duplicates`` keeps, with all its columns."""
-    return rows_with_keys(docs, near_duplicates(docs, search, shingle_words).where("kept"))
-
-
 def _sketched(texts: DataFrame, width: int) -> DataFrame:
     """Per row, its set's ``digest``, size and ``sketch``, and a unique ``rank`` among all rows."""
 
@@ -78,16 +90,48 @@ def _sketched(texts: DataFrame, width: int) -> DataFrame:
         for rows in text_slices(batches):
             sets = shingle_sets(rows["text"], width)
             sketches = [min_hashes(shingles).tobytes() for shingles in sets]
-            yield rows["row_key"], [*map(xxh3_128_digest, sets)], [*map(len, sets)], sketches
+            digests = [*map(xxh3_128_digest, sets)]
+            yield rows["doc_id"], rows["row_key"], digests, [*map(len, sets)], sketches
+
+    schema = "doc_id BIGINT, row_key STRING, digest BINARY, shingles BIGINT, sketch BINARY"
+    rank = "struct(doc_id IS NULL AS no_id, doc_id, row_key, monotonically_increasing_id() AS row)"
+    return extend(map_batches(texts, sketch, schema), rank=rank).drop("doc_id", "row_key")
+
+
+def _candidates(sets: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFrame:
+    """The sets that the search linked, how often (``finds``), and their ``group`` and ``text``."""
+    links = materialize(search.links(sets))
+    groups = connected_components(links, "set_id", "root").toDF("set_id", "group")
+    mentions = groups.unionByName(links, allowMissingColumns=True)
+    found = summarise(mentions, ["set_id"], group="max(group)", finds="count(*)").dropna()
+    found = sets.select("set_id", "first.row_key", "copies", "shingles").join(found, "set_id")
+    return texts.drop("doc_id").dropDuplicates(["row_key"]).join(found, "row_key").drop("row_key")
+
+
+def _with_cores(candidates: DataFrame, search: ChosenPath, width: int, core: float) -> DataFrame:
+    """Add ``is_core`` and ``pivot_id``. A large group's pivot is the set found most often."""
+
+    @F.arrow_udf("BOOLEAN")
+    def is_core(text: pa.Array, pivot: pa.Array) -> pa.Array:
+        flags = np.zeros(len(text), bool)
+        pairs = pa.record_batch({"text": text, "pivot": pivot, "place": np.arange(len(text))})
+        for rows in text_slices([pairs.drop_null()]):
+            sets = (shingle_sets(rows[name], width) for name in ("text", "pivot"))
+            flags[rows["place"]] = np.fromiter(map(similarity, *sets), float) >= core
+        return pa.array(flags)
 
-    schema = """row_key STRUCT<doc_id: BIGINT, text_hash: BIGINT>,
-                digest BINARY, shingles BIGINT, sketch BINARY"""
-    rank = "struct(row_key.doc_id IS NULL lacks_id, row_key, monotonically_increasing_id() AS row)"
-    return extend(map_batches(texts, sketch, schema), rank=rank).drop("row_key")
+    steps = Iteration()
+    candidates = steps.store(candidates)
+    top = "max(struct(finds, set_id, text))"
+    groups = summarise(candidates, ["group"], size="count(*)", top=top)
+    large = groups.where(f"size > {search.block_sets}")
+    pivots = materialize(large.selectExpr("group", "top.set_id AS pivot_id", "top.text AS pivot"))
+    flagged = lookup(candidates, pivots, ["group"]).withColumn("is_core", is_core("text", "pivot"))
+    return steps.store(flagged.drop("pivot"))
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, search: ChosenPath, width: int) -> DataFrame:
-    """Per tile and linked set: the ``root`` of its tree, and how many rows its ``partners`` have."""
+def _verified(candidates: DataFrame, search: ChosenPath, width: int) -> DataFrame:
+    """Per linked set and tile or core: its ``root`` there, and the rows of its ``partners``."""
 
     def verify(batches: Batches):
         for rows in whole_groups(text_slices(batches), "tile"):
@@ -97,16 +141,15 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: ChosenPath, width
             for start, stop in pairwise([*run_starts(rows["tile"].to_numpy()), len(rows)]):
                 tile = slice(start, stop)
                 shared = overlaps(sets[tile])
-                similarity = shared / (np.add.outer(sizes[tile], sizes[tile]) - shared)
+                unions = np.add.outer(sizes[tile], sizes[tile]) - shared
                 is_own = np.add.outer(sides[tile], sides[tile]) == 0
-                links = is_own & (similarity >= search.threshold)
+                links = is_own & (shared / unions >= search.threshold)
                 partners[tile] = links @ copies[tile]
                 roots[tile] = ids[tile][united(np.arange(stop - start), *np.nonzero(links))]
             yield [column[partners > 0] for column in (ids, roots, partners)]
 
-    blocks = f"ceil(greatest(count(*) / {search.block_sets}, sum(shingles) / {_BLOCK_SHINGLES}))"
-    cut = summarise(candidates, ["group"], blocks=f"least({blocks}, count(*))").where("blocks > 1")
-    members = extend(lookup(candidates, materialize(cut), ["group"]), row_key="first.row_key")
-    members = lookup(texts, members, ["row_key"], "inner").dropDuplicates(["set_id"])
-    tiles = in_tiles(members, "group", "set_id", "coalesce(blocks, 1)", "copies", "text")
-    return map_batches(tiles, verify, "set_id BIGINT, root BIGINT, partners BIGINT")
+    load = f"least(greatest(1 / {search.block_sets}, shingles / {_BLOCK_SHINGLES}), 1)"
+    members = with_blocks(candidates, "group", load, core_rows="sum(if(is_core, copies, 0))")
+    in_cores = members.where("is_core").selectExpr("set_id", "pivot_id", "core_rows - copies")
+    tiles = in_tiles(members, "group", "set_id", "copies", "text")
+    return map_batches(tiles, verify, "set_id BIGINT, root BIGINT, partners BIGINT").union(in_cores)

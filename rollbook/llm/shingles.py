@@ -46,13 +46,19 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return np.minimum.reduce(least).astype(SKETCH_TYPE)
 
 
+def similarity(one: np.ndarray, other: np.ndarray) -> float:
+    """The Jaccard similarity of two sets."""
+    shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
+    return shared / (len(one) + len(other) - shared)
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """For each two different sets, how many shingles they share. The diagonal is 0."""
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
     holders = np.diff(run_starts(shingles[order]), append=len(order))
-    rows = np.repeat(np.arange(len(sets)), [*map(len, sets)])[order[np.repeat(holders > 1, holders)]]
-    holders = holders[holders > 1]
+    rows = np.repeat(np.arange(len(sets)), [*map(len, sets)])[order]
+    rows, holders = rows[np.repeat(holders > 1, holders)], holders[holders > 1]
     bounds, step = bounds_of(holders), max(_CELLS_AT_ONCE // len(sets), 1)
     shared = np.zeros((len(sets), len(sets)), np.int64)
     for start in range(0, len(holders), step):

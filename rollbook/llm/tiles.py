@@ -1,22 +1,45 @@
-"""Comparing all members of a group of any size in tasks of bounded size, without listing pairs."""
+"""Comparing the members of a group of any size in tasks of bounded size, without listing pairs.
+
+A large group of near copies mostly lies close to one member, its pivot. Those members are its
+*core*, and their closeness to the pivot settles the pairs among them. Only pairs with a member of
+the *rim*, the rest, are compared, so a tight group costs about as much as its size.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from rollbook.operators.frames import extend
-from rollbook.operators.skew import shuffle_partitions
+from rollbook.operators.frames import extend, summarise
+from rollbook.operators.skew import lookup, shuffle_partitions
+from rollbook.scratch import materialize
+
+
+def with_blocks(members: DataFrame, group: str, load: str, **totals: str) -> DataFrame:
+    """Add the ``rim_blocks`` and ``core_blocks`` of each group, and ``totals`` if it has a core.
+
+    Members tell whether they are in it by ``is_core``. Each fills the share ``load`` of a block.
+    """
+    groups = summarise(
+        members,
+        [group],
+        rim_blocks=f"ceil(sum(if(is_core, 0D, {load})))",
+        core_blocks=f"ceil(sum(if(is_core, {load}, 0D)))",
+        **totals,
+    )
+    large = materialize(groups.where("rim_blocks > 1 OR core_blocks > 0"))
+    return lookup(members, large, [group]).fillna({"rim_blocks": 1, "core_blocks": 0})
 
 
-def in_tiles(members: DataFrame, group: str, member: str, blocks: str, *columns: str) -> DataFrame:
-    """Cut each group into ``blocks``, and sort the members of each two blocks into one ``tile``.
+def in_tiles(members: DataFrame, group: str, member: str, *columns: str) -> DataFrame:
+    """Deal members ``with_blocks`` into those, and sort each two to be compared into a ``tile``.
 
     A member's ``side`` is -1 or 1, or 0 in the tile of its block with itself. Every pair of a group
-    has exactly one tile in which its sides add up to 0.
+    that isn't within the core has exactly one tile in which its sides add up to 0.
     """
+    draw = f"xxhash64({member})"
     dealt = extend(
-        members,
-        own_block=f"pmod(xxhash64({member}), {blocks})",
-        other_block=f"explode(sequence(0L, {blocks} - 1))",
+        members.where("rim_blocks > 0"),
+        own_block=f"if(is_core, rim_blocks + pmod({draw}, core_blocks), pmod({draw}, rim_blocks))",
+        other_block="explode(sequence(0L, rim_blocks - 1 + if(is_core, 0, core_blocks)))",
     )
     tile = f"xxhash64({group}, least(own_block, other_block), greatest(own_block, other_block))"
     tiles = dealt.selectExpr(

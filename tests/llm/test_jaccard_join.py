@@ -5,10 +5,11 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from rollbook.llm import shingles
+from rollbook.llm import chosen_path, jaccard_join, shingles
 from rollbook.llm.chosen_path import ChosenPath
 from rollbook.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from rollbook.llm.shingles import min_hashes, overlaps, shingle_sets
+from rollbook.llm.tiles import in_tiles
 from tests.brute_force import lowest_reachable
 from tests.compare import rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, prose, words
@@ -54,7 +55,24 @@ def test_links_and_classes_equal_comparing_all_pairs(spark, scattered):
     records = [*ODD_ROWS, *enumerate(texts), (None, "two words")]
     search = ChosenPath(small_bucket=6, block_sets=16)
     found = near_duplicates(documents(spark, records), search)
-    assert rows(found.drop("row_key")) == brute_force(records, 0.8)
+    expected = brute_force(records, 0.8)
+    assert rows(found.drop("row_key")) == expected
+    kept = drop_near_duplicates(documents(spark, records), ChosenPath(block_sets=16))
+    assert rows(kept, "doc_id") == [row[:1] for row in expected if row[-1]]
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    tiled = []
+
+    def counting_tiles(*arguments):
+        tiled.append((tiles := in_tiles(*arguments)).count())
+        return tiles
+
+    for module in (chosen_path, jaccard_join):
+        monkeypatch.setattr(module, "in_tiles", counting_tiles)
+    base = prose(200, "base")
+    found = near_duplicates(documents(spark, [(n, f"{base} page{n}") for n in range(1500)]))
+    assert set(rows(found, "class_id", "n_links")) == {(0, 1499)} and sum(tiled) < 1500
 
 
 @pytest.mark.parametrize("threshold, recall", [(0.8, 0.9), (0.5, 0.95)])
