@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +30,27 @@ _ROW_BYTES = 128
 _MERGE_FAN_IN = 8
 
 _shipped_to: set[str] = set()
+_shipping = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the application's workers import this package, installed there or not."""
-    context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
-    _shipped_to.add(context.applicationId)
-    package = Path(rollbook.__file__).parent
-    if not package.is_dir():
-        return  # It was imported from an archive that spark-submit distributes.
-    content, name = io.BytesIO(), f"rollbook-{uuid.uuid4().hex}.zip"
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, application_folder(spark))
-    folder.write(name, content.getvalue())
-    context.addPyFile(f"{folder.location}/{name}")
+    return content.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the application's workers import this package, installed there or not."""
+    context, package = spark.sparkContext, Path(rollbook.__file__).parent
+    with _shipping:
+        # A package that isn't a folder came from an archive, which spark-submit distributes.
+        if context.applicationId not in _shipped_to and package.is_dir():
+            folder, name = application_folder(spark), f"rollbook-{uuid.uuid4().hex}.zip"
+            Folder(spark, folder).write(name, _zipped(package))
+            context.addPyFile(f"{folder}/{name}")
+            _shipped_to.add(context.applicationId)
 
 
 def map_batches(
