@@ -4,6 +4,8 @@ A written table outlives any executor, and it has a measured size, so Spark can
 be broadcast. It also stays as it is when the tables that it came from are written to.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -31,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+    private = tempfile.mkdtemp(prefix="rollbook-")
+    atexit.register(shutil.rmtree, private, ignore_errors=True)
+    context.setCheckpointDir(private)
     return context.getCheckpointDir()
 
 
