@@ -2,8 +2,9 @@
 
 1. Documents with equal shingle sets become one set, so copies are never compared.
 2. The Chosen Path search connects the sets that are probably similar into candidate groups.
-3. Within those groups, similarities are worked out exactly from the whole texts, tile by tile.
-   A tile returns a count of links per set and a spanning forest, and never the pairs.
+3. Within those groups, similarities are worked out exactly from the whole texts: to a large group's
+   pivot first, and then tile by tile. A tile returns a count of links per set and a spanning
+   forest, and never the pairs.
 """
 
 from itertools import pairwise

@@ -45,7 +45,8 @@ def pack_by_retrieval(
     in exactly one piece, which gives its ``doc_id``, ``start`` in the document, ``length``, the
     document's ``doc_tokens``, its ``offset`` in the sequence, and the ``relevance`` for which the
     document was retrieved. Of equal scores the smaller id goes first; repeated rows are all packed.
-    Sequence ids are unique but not consecutive, and don't depend on the input's partitions.
+    Sequence ids are unique but not consecutive. The input's partitions affect the result only
+    through the estimated document frequencies of a large vocabulary.
     """
     context, texts = docs.sparkSession.sparkContext, texts_of(docs)
     statistics = context.broadcast(totals := CorpusStatistics.of(texts))
@@ -76,7 +77,7 @@ def pack_by_retrieval(
 
 
 def retrieval_order(index: ShardIndex, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The order in which a shard's documents fill its windows, and each one's score for its seed."""
+    """The order in which a shard's documents fill its windows, and their scores for the seeds."""
     order, relevance = np.empty(len(sizes), np.int64), np.empty(len(sizes))
     scores, is_used, filled = np.zeros(len(sizes)), np.zeros(len(sizes), bool), 0
     for place in range(len(sizes)):

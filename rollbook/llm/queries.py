@@ -32,8 +32,8 @@ def vocabulary_path(name: str) -> str:
 
 def token_stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write a token store and read it back: each document's place and a checksum of its ids."""
-    store = scratch_location(spark)
-    write_token_store(read_documents(spark, folder), store, vocabulary_path(BYTE_VOCABULARY), 2)
+    docs, store = read_documents(spark, folder), scratch_location(spark)
+    write_token_store(docs, store, vocabulary_path(BYTE_VOCABULARY), end_id=2)
     stored = read_token_store(spark, store)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
@@ -84,7 +84,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in sequences of 1,024 tokens, each with a checksum of its ids."""
-    sequences = pack_by_retrieval(read_documents(spark, folder), vocabulary_path(BYTE_VOCABULARY), 0)
+    docs = read_documents(spark, folder)
+    sequences = pack_by_retrieval(docs, vocabulary_path(BYTE_VOCABULARY), end_id=0)
     return sequences.selectExpr("sequence_id", "input_ids", "inline(pieces)").selectExpr(
         "doc_id",
         "start",

@@ -40,7 +40,7 @@ def read_stream(location: str) -> Iterator[pa.RecordBatch]:
 
 
 class EvenStream:
-    """Random access to a stream of fixed-width columns whose batches, but the last, are of one size.
+    """Random access to a stream of fixed-width columns in which only the last batch is short.
 
     A stream has no footer, but such batches lie at equal distances. A local file is memory-mapped,
     so its batches are read without a copy.

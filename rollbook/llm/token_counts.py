@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = 1 << 17
 
 
 def frequent_lengths(texts: DataFrame, tokenizer: Broadcast[Tokenizer], size: int) -> HashTable:
-    """The lengths in tokens of at most ``size`` of the most frequent pre-tokens, by their hashes."""
+    """The lengths in tokens of at most ``size`` of the most frequent pre-tokens, by hash."""
 
     def summarise(batches: Batches) -> FrequentKeys:
         summary = FrequentKeys(size)

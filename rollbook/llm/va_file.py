@@ -1,7 +1,7 @@
 """A vector-approximation file (Weber et al. 1998) for inner products of integer vectors.
 
 ``<shard>.cells.arrows`` holds a few bits per component, which name its cell in a grid, and is
-scanned whole. ``<shard>.vectors.arrows`` holds the vectors in small pages, which are read on demand.
+scanned whole. ``<shard>.vectors.arrows`` holds the vectors in small pages, to be read on demand.
 """
 
 from dataclasses import dataclass, field

@@ -105,7 +105,7 @@ def search_vector_index(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS ARRAY<BIGINT>) AS vector")
+    typed = vectors.selectExpr("CAST(vec_id AS BIGINT)", "CAST(vector AS ARRAY<BIGINT>)")
     return typed.where("vec_id IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
 
 
