@@ -7,7 +7,7 @@ A store is a folder of shards, and a Parquet ``manifest`` that lists them in ord
 * ``<shard>.index.arrows``: each document's ``doc_id``, ``offset`` in the shard and ``n_tokens``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -19,7 +19,7 @@ from rollbook.llm.corpus import texts_of
 from rollbook.llm.stream_files import EvenStream, attempt_name, read_stream, stream_writer
 from rollbook.llm.tokenizer import Tokenizer
 from rollbook.llm.workers import SLICE_BYTES, Batches, map_batches, rebatched, text_slices
-from rollbook.operators.frames import extend
+from rollbook.operators.frames import extend, named
 from rollbook.operators.skew import shuffle_partitions
 
 _INDEX = pa.schema({"doc_id": pa.int64(), "offset": pa.int64(), "n_tokens": pa.int64()})
@@ -33,12 +33,13 @@ def write_token_store(
     end_id: int,
     sequence_length: int = 2048,
     batch_sequences: int = 128,
+    order: Sequence[str] = ("doc_id",),
 ) -> None:
-    """Write every text's ids and then ``end_id``, by ascending ``doc_id``, as a new store.
+    """Write every text's ids and then ``end_id``, sorted by the columns ``order``, as a new store.
 
-    An empty or null text is ``end_id`` alone. Null ids come first, and rows that share an id are
-    ordered by a hash of their texts. Ids take 16 bits if the vocabulary allows it, and else 32.
-    An empty table gives a store without shards.
+    An empty or null text is ``end_id`` alone. Nulls come first, and ties go by a hash of the id and
+    the text. Token ids take 16 bits if the vocabulary allows it, and else 32. An empty table gives
+    a store without shards.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
 
@@ -64,9 +65,9 @@ def write_token_store(
                 sequences.write(batch)
         yield first["place"][:1], [shard], [documents], [tokens], [-(-tokens // sequence_length)]
 
-    order = ["doc_id", "text_hash"]
-    ranged = extend(texts_of(docs), text_hash="xxhash64(text)").repartitionByRange(*order)
-    placed = extend(ranged.sortWithinPartitions(*order), place="spark_partition_id()")
+    keys = {f"key{n}": key for n, key in enumerate([*order, "xxhash64(doc_id, text)"])}
+    ranged = texts_of(docs, *named(**keys)).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = ranged.selectExpr("doc_id", "text", "spark_partition_id() AS place")
     manifest = extend(
         map_batches(placed, write_shard, _SHARDS),
         first_token="sum(n_tokens) OVER (ORDER BY place) - n_tokens",

@@ -87,8 +87,8 @@ def test_a_store_returns_every_id_in_the_order_of_documents(spark, byte_ids, tmp
 @pytest.mark.parametrize("end_id, id_type", [(2, pa.uint16()), (70_000, pa.uint32())])
 def test_sequences_are_read_at_random_without_a_copy(spark, byte_ids, tmp_path, end_id, id_type):
     texts = [prose(n, n) for n in range(30)]
-    docs, path = documents(spark, enumerate(texts)), vocabulary_path(BYTE_VOCABULARY)
-    write_token_store(docs, f"file://{tmp_path}", path, end_id, 37, batch_sequences=4)
+    docs, path = documents(spark, enumerate(reversed(texts))), vocabulary_path(BYTE_VOCABULARY)
+    write_token_store(docs, f"file://{tmp_path}", path, end_id, 37, 4, order=["-doc_id"])
     [entry] = pq.read_table(tmp_path / "manifest").to_pylist()
     table = pa.ipc.open_stream(tmp_path / f"{entry['shard']}.arrows").read_all()
     assert table.schema.field("input_ids").type == pa.list_(id_type, 37)
