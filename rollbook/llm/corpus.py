@@ -1,7 +1,6 @@
 """Reading the corpus tables, and picking rows from them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "coalesce(make_valid_utf8(CAST(text AS STRING)), '')"
@@ -9,6 +8,8 @@ TEXT = "coalesce(make_valid_utf8(CAST(text AS STRING)), '')"
 # Tells apart rows that share an id.
 ROW_KEY = f"concat_ws(':', hex(xxhash64({TEXT})), hex({DOC_ID}))"
 
+_OWN = "own:"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -24,15 +25,16 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def wrapped(docs: DataFrame, *more: str) -> DataFrame:
-    """Each row as the struct ``source_row``, out of the way of working columns of any name."""
-    return docs.selectExpr("struct(*) AS source_row", *more)
+    """Add SQL expressions, and rename the table's own columns so that no name can clash."""
+    rows = docs.selectExpr("*", *more)
+    return rows.toDF(*(_OWN + name for name in docs.columns), *rows.columns[len(docs.columns) :])
 
 
 def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
-    """The columns of ``source_row``, and then the ``results``, which replace their namesakes."""
-    names = rows.schema["source_row"].dataType.names
-    kept = [F.col("source_row")[name].alias(name) for name in names if name.lower() not in results]
-    return rows.select(*kept, *results)
+    """A wrapped table's own columns, and then the ``results``, which replace their namesakes."""
+    own = [c for c in rows.columns if c.startswith(_OWN) and c[len(_OWN) :].lower() not in results]
+    chosen = rows.select(*(f"`{name.replace('`', '``')}`" for name in own), *results)
+    return chosen.toDF(*(name.removeprefix(_OWN) for name in own), *results)
 
 
 def rows_with_keys(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Sparse multinomial logistic regression by FTRL-Proximal (McMahan et al. 2013), and calibration."""
+"""Sparse multinomial logistic regression by FTRL-Proximal (McMahan et al. 2013)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,20 +26,18 @@ class Ftrl:
     beta: float = 0.1
     l1: float = 0.01
     l2: float = 0.01
-    epochs: int = 3
 
-    def fit(self, examples: Sequence[Example], features: int, classes: int) -> np.ndarray:
-        """A weight per feature and class. The L1 penalty leaves most at exactly 0."""
+    def fit(self, examples: Iterable[Example], features: int, classes: int) -> np.ndarray:
+        """A weight per feature and class, from one pass. The L1 penalty leaves most at 0."""
         linear, root_squares = np.zeros((2, features, classes), np.float32)
-        for _ in range(self.epochs):
-            for seen, values, label in examples:
-                own_linear, roots = linear.take(seen, axis=0), root_squares.take(seen, axis=0)
-                weights = self._leader(own_linear, roots)
-                error = softmax(values @ weights)
-                error[label] -= 1
-                gradient = np.outer(values, error)
-                root_squares[seen] = grown = np.sqrt(roots**2 + gradient**2)
-                linear[seen] = own_linear + gradient - (grown - roots) / self.alpha * weights
+        for seen, values, label in examples:
+            own_linear, roots = linear.take(seen, axis=0), root_squares.take(seen, axis=0)
+            weights = self._leader(own_linear, roots)
+            error = softmax(values @ weights)
+            error[label] -= 1
+            gradient = np.outer(values, error)
+            root_squares[seen] = grown = np.sqrt(roots**2 + gradient**2)
+            linear[seen] = own_linear + gradient - (grown - roots) / self.alpha * weights
         return self._leader(linear, root_squares)
 
     def _leader(self, linear: np.ndarray, root_squares: np.ndarray) -> np.ndarray:
@@ -53,8 +51,6 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     Targets are smoothed as in Platt scaling, or else a faultless classifier would claim certainty.
     """
     count, classes = logits.shape
-    if not count:
-        return 1.0
     targets = (count * np.eye(classes)[labels] + 1) / (count + classes)
     cold, hot = 1e-2, 1e2
     # The loss is convex in the inverse temperature, so the sign of its slope leads to the minimum.

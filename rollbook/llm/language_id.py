@@ -1,17 +1,18 @@
 """Language identification by logistic regression on the TF-IDF of hashed character n-grams."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import TEXT, unwrapped, wrapped
 from rollbook.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from rollbook.llm.workers import Batches, map_batches, ship_package, text_slices, tree_fold
-from rollbook.operators.frames import literal_rows, summarise
+from rollbook.operators.frames import extend, literal_rows, summarise
 from rollbook.scratch import materialize
 
 UNDETERMINED = "und"
@@ -88,25 +89,35 @@ def fit_language_classifier(
     """
     labelled = docs.selectExpr(f"{TEXT} AS text", "CAST(lang AS STRING) AS lang")
     labelled = labelled.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    labelled = extend(labelled, draw="shiftrightunsigned(xxhash64(text), 11) / pow(2, 53)")
+    sizes = summarise(labelled, ["lang"], rows="count(*)", texts="approx_count_distinct(draw)")
+    sizes = sorted(sizes.limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang may have at most {MAX_LANGUAGES} values")
-    languages = tuple(sorted(sizes))
+    if not (languages := tuple(size.lang for size in sizes)):
+        return LanguageClassifier((), np.empty(0), np.empty(0), 1.0)
     frequencies = tree_fold(labelled.select("text"), _document_frequencies, np.add)
-    idf = 1 + np.log((1 + sum(sizes.values())) / (1 + frequencies)).astype(np.float32)
-
-    sample = _features(_sample(labelled, sizes, max_examples), idf).toArrow()
-    training, calibration = [], []
-    for turn, lang, features, values in zip(*sample.sort_by("turn").columns, strict=True):
-        label = languages.index(lang.as_py())
-        example = Example(features.values.to_numpy(), values.values.to_numpy(), label)
-        is_set_aside = (turn.as_py() // len(languages) + 1) % _CALIBRATION_EVERY == 0
-        (calibration if is_set_aside else training).append(example)
-
-    weights = optimiser.fit(training, _FEATURES, len(languages))
-    logits = np.array([values @ weights[features] for features, values, _ in calibration], float)
-    labels = np.array([example.label for example in calibration], int)
-    temperature = fit_temperature(logits.reshape(len(labels), len(languages)), labels)
+    idf = 1 + np.log((1 + sum(size.rows for size in sizes)) / (1 + frequencies), dtype=np.float32)
+
+    def learn(batches: Batches):
+        """Stream the sample through the optimiser; the texts that are set aside come last."""
+        weights, logits, labels = np.zeros((_FEATURES, len(languages)), np.float32), [], []
+        records = (record for rows in text_slices(batches) for record in rows.to_pylist())
+        for is_set_aside, part in groupby(records, itemgetter("is_set_aside")):
+            examples = (Example(*tf_idf(record["text"], idf), record["label"]) for record in part)
+            if not is_set_aside:
+                weights = optimiser.fit(examples, *weights.shape)
+                continue
+            for features, values, label in examples:
+                logits.append(values @ weights[features])
+                labels.append(label)
+        temperature = fit_temperature(np.array(logits, float), np.array(labels)) if labels else 1.0
+        yield [weights.tobytes()], [temperature]
+
+    sample = _sample(labelled, sizes, max_examples).repartition(1)
+    sample = sample.sortWithinPartitions("is_set_aside", "place", "label")
+    weights, temperature = map_batches(sample, learn, "weights BINARY, temperature DOUBLE").first()
+    weights = np.frombuffer(weights, np.float32).reshape(_FEATURES, len(languages))
     return LanguageClassifier(languages, idf, weights, temperature)
 
 
@@ -116,17 +127,16 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataF
     A text that is null or has no letter gets ``und`` and 0, as do all if nothing was learned.
     """
     rows = wrapped(docs, f"{TEXT} AS text")
-    guessed = rows.select("source_row", _guess(docs.sparkSession, classifier).alias("guess"))
-    return unwrapped(guessed.select("source_row", "guess.*"), "lang_pred", "score")
+    guessed = rows.withColumn("guess", _guess(docs.sparkSession, classifier))
+    return unwrapped(guessed.select("*", "guess.*"), "lang_pred", "score")
 
 
 def keep_identified(
     docs: DataFrame, classifier: LanguageClassifier, min_score: float = 0.5
 ) -> DataFrame:
     """The rows, unchanged, whose language is known with a probability of ``min_score`` or more."""
-    rows = wrapped(docs, "text").withColumnRenamed("source_row", "row")
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return identify_languages(rows, classifier).where(known).select("row.*")
+    return unwrapped(identify_languages(wrapped(docs, "text"), classifier).where(known))
 
 
 def _guess(spark: SparkSession, classifier: LanguageClassifier) -> Column:
@@ -141,39 +151,26 @@ def _guess(spark: SparkSession, classifier: LanguageClassifier) -> Column:
     return guess_language("text")
 
 
-def _texts(batches: Batches) -> Iterator[str]:
-    return (text.as_py() for batch in batches for text in batch["text"])
-
-
 def _document_frequencies(batches: Batches) -> np.ndarray:
     frequencies = np.zeros(_FEATURES, np.int64)
-    for text in _texts(batches):
-        frequencies[ngram_counts(text)[0]] += 1
+    for batch in batches:
+        for text in batch["text"]:
+            frequencies[ngram_counts(text.as_py())[0]] += 1
     return frequencies
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
-    """Each language's distinct texts with the lowest hashes. By ``turn``, languages alternate.
+def _sample(labelled: DataFrame, sizes: list[Row], max_examples: int) -> DataFrame:
+    """Each language's distinct texts with the lowest hashes, and their ``place`` among those.
 
     About twice as many as are wanted pass a filter on the hash, and only their hashes are ranked.
     """
-    each = max(max_examples // max(len(sizes), 1), 1)
-    chances = [(lang, label, 2 * each / sizes[lang]) for label, lang in enumerate(sorted(sizes))]
+    each = max(max_examples // len(sizes), 1)
+    chances = [(size.lang, label, (2 * each + 20) / size.texts) for label, size in enumerate(sizes)]
     chances = literal_rows(labelled.sparkSession, chances, "lang STRING, label INT, chance DOUBLE")
-    drawn = labelled.selectExpr("*", "shiftrightunsigned(xxhash64(text), 11) / pow(2, 53) AS draw")
-    drawn = drawn.join(F.broadcast(chances), "lang").where("draw < chance")
+    drawn = labelled.join(F.broadcast(chances), "lang").where("draw < chance")
     drawn = materialize(drawn.dropDuplicates(["label", "draw"]))
     lowest = summarise(drawn, ["label"], draws=f"slice(sort_array(collect_list(draw)), 1, {each})")
     places = lowest.selectExpr("label", "posexplode(draws) AS (place, draw)")
     chosen = drawn.join(F.broadcast(places), ["label", "draw"])
-    return chosen.selectExpr(f"place * {len(sizes)} + label AS turn", "lang", "text")
-
-
-def _features(sample: DataFrame, idf: np.ndarray) -> DataFrame:
-    def extract(batches: Batches):
-        for rows in text_slices(batches):
-            features, values = zip(*(tf_idf(text, idf) for text in _texts([rows])), strict=True)
-            yield rows["turn"], rows["lang"], [f.view(np.int32) for f in features], values
-
-    schema = "turn INT, lang STRING, features ARRAY<INT>, values ARRAY<FLOAT>"
-    return map_batches(sample, extract, schema)
+    is_set_aside = f"(place + 1) % {_CALIBRATION_EVERY} = 0 AS is_set_aside"
+    return chosen.selectExpr("place", is_set_aside, "label", "text")

@@ -113,9 +113,8 @@ def mix_sources(
 
 def mixture(docs: DataFrame, shares: Mapping[Source, int], **options: int) -> DataFrame:
     """The rows that ``mix_sources`` puts in the mix, unchanged and in its order."""
-    shielded = wrapped(docs, "doc_id", "text", "source").withColumnRenamed("source_row", "row")
-    mixed = mix_sources(shielded, shares, **options).where("in_mix")
-    return mixed.orderBy("slot", "block_offset").select("row.*")
+    mixed = mix_sources(wrapped(docs, "doc_id", "text", "source"), shares, **options)
+    return unwrapped(mixed.where("in_mix").orderBy("slot", "block_offset"))
 
 
 def _lane(sources: list[Source]) -> str:
@@ -140,7 +139,7 @@ def _with_offsets(rows: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """For each ``place`` in the ``period``: the ``lane`` served, its ``share``, and which ``turn``."""
+    """Per ``place`` in the ``period``: the ``lane`` served, its ``share``, and which ``turn``."""
     divisor = gcd(*shares) or 1
     period = sum(shares) // divisor
     if period > MAX_PERIOD:

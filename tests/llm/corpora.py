@@ -14,7 +14,7 @@ SYLLABLES = {
 }
 
 # Extra columns, named like the operators' results and working columns.
-CLASHES = """score Start kept keep_id row row_key source_row digest slot weight lane bucket shard
+CLASHES = """score Start kept keep_id row row_key own:text digest slot weight lane bucket shard
 n_tokens class_id place text_hash draw offset guess size a.b""".split()
 
 

@@ -57,9 +57,8 @@ def test_before_training_each_word_scores_its_share_of_the_corpus(spark, max_fre
     docs, counts = documents(spark, enumerate(texts)), Counter(" ".join(texts).split())
     model = fit_masked_model(docs, TINY, epochs=0, max_frequent_words=max_frequent_words)
     texts.append("Unheard, " + texts[0].upper())
-    expected = [
-        sum(math.log(max(counts[word], 1) / 1001) for word in text.lower().split()) for text in texts
-    ]
+    shares = ([max(counts[word], 1) / 1001 for word in text.lower().split()] for text in texts)
+    expected = [np.log(own).sum() for own in shares]
     scores = score_documents(documents(spark, enumerate(texts)), model)
     assert [row[2] for row in rows(scores)] == pytest.approx(expected, rel=1e-5)
 
@@ -70,7 +69,8 @@ def test_a_score_depends_on_the_text_alone(spark, scattered):
     apart = rows(score_documents(documents(spark, ODD_ROWS[::-1], 6), model))
     assert len(together) == len(ODD_ROWS)
     assert [row[2] for row in together] == pytest.approx([row[2] for row in apart], rel=1e-5)
-    assert together[1][1] == 170_000 and together[2:5] == [(n, 0, 0, None) for n in range(1000, 1003)]
+    assert together[1][1] == 170_000
+    assert together[2:5] == [(n, 0, 0, None) for n in range(1000, 1003)]
 
 
 @pytest.mark.parametrize("records", [[], [(1, None)]])

@@ -43,7 +43,7 @@ def test_held_out_languages_are_predicted_with_fitting_confidence(spark, corpus)
 @pytest.mark.parametrize("query", [queries.source_mix, queries.exact_duplicate_groups])
 def test_no_step_of_the_built_in_operators_runs_python(spark, corpus, query, monkeypatch, capsys):
     store = scratch._stored
-    monkeypatch.setattr(scratch, "_stored", lambda step, *rest: step.explain() or store(step, *rest))
+    monkeypatch.setattr(scratch, "_stored", lambda step, *to: step.explain() or store(step, *to))
     query(spark, corpus).explain()
     plans = capsys.readouterr().out
     assert plans.count("Physical Plan") > 2
