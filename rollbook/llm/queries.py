@@ -40,9 +40,9 @@ def token_stream_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's block and slot in a mix that weighs sources by the root of their size."""
-    docs = read_documents(spark, folder).select("doc_id", "source", "text")
-    mixed = mix_sources(docs, temperature_shares(docs))
-    return extend(mixed, n_bytes="bigint(coalesce(octet_length(text), 0))").drop("text")
+    n_bytes = "bigint(coalesce(octet_length(text), 0)) AS n_bytes"
+    docs = read_documents(spark, folder).selectExpr("doc_id", "source", n_bytes, "text")
+    return mix_sources(docs, temperature_shares(docs)).drop("text")
 
 
 def pseudo_likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
