@@ -47,7 +47,8 @@ class ChosenPath:
     def links(self, sets: DataFrame) -> DataFrame:
         """Links from ``set_id`` to ``root`` that connect the pairs found, given each ``sketch``.
 
-        A bucket gives at most one link per member, however many pairs it holds.
+        A tile gives at most one link per member, however many pairs it holds. The two sets of a
+        pair that was found have a root in common, or one is the root of the other.
         """
         # The first runs are planned for buckets that halve at every level.
         halvings = log2(max(sets.count() / self.small_bucket, 2))

@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets become one set, so copies are never compared.
 2. The Chosen Path search connects the sets that are probably similar into candidate groups.
 3. Within those groups, similarities are worked out exactly from the whole texts: to a large group's
-   pivot first, and then tile by tile. A tile returns a count of links per set and a spanning
-   forest, and never the pairs.
+   pivot first, and then tile by tile. A set goes only to the tiles of those near which the search
+   found it. A tile returns a count of links per set and a spanning forest, and never the pairs.
 """
 
 from itertools import pairwise
@@ -64,8 +64,9 @@ def _classes(docs: DataFrame, search: ChosenPath, width: int, core: float) -> Da
     sets = summarise(rows, ["digest", "shingles", "sketch"], first="min(rank)", copies="count(*)")
     sets = materialize(extend(sets, set_id="monotonically_increasing_id()"))
 
-    candidates = _with_cores(_candidates(sets, texts, search), search, width, core)
-    verified = materialize(_verified(candidates, search, width))
+    links = materialize(search.links(sets))
+    candidates = _with_cores(_candidates(sets, texts, links), search, width, core)
+    verified = materialize(_verified(candidates, _circles(links), search, width))
 
     components = connected_components(verified, "set_id", "root").toDF("set_id", "component")
     linked = summarise(verified, ["set_id"], partners="sum(partners)").join(components, "set_id")
@@ -99,9 +100,8 @@ def _sketched(texts: DataFrame, width: int) -> DataFrame:
     return extend(map_batches(texts, sketch, schema), rank=rank).drop("doc_id", "row_key")
 
 
-def _candidates(sets: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFrame:
+def _candidates(sets: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
     """The sets that the search linked, how often (``finds``), and their ``group`` and ``text``."""
-    links = materialize(search.links(sets))
     groups = connected_components(links, "set_id", "root").toDF("set_id", "group")
     mentions = groups.unionByName(links, allowMissingColumns=True)
     found = summarise(mentions, ["set_id"], group="max(group)", finds="count(*)").dropna()
@@ -109,6 +109,11 @@ def _candidates(sets: DataFrame, texts: DataFrame, search: ChosenPath) -> DataFr
     return texts.drop("doc_id").dropDuplicates(["row_key"]).join(found, "row_key").drop("row_key")
 
 
+def _circles(links: DataFrame) -> DataFrame:
+    """Each root with the sets linked to it. Any pair that the search found shares a ``circle``."""
+    return links.selectExpr("explode(array(set_id, root)) AS set_id", "root AS circle").distinct()
+
+
 def _with_cores(candidates: DataFrame, search: ChosenPath, width: int, core: float) -> DataFrame:
     """Add ``is_core`` and ``pivot_id``. A large group's pivot is the set found most often."""
 
@@ -131,7 +136,9 @@ def _with_cores(candidates: DataFrame, search: ChosenPath, width: int, core: flo
     return steps.store(flagged.drop("pivot"))
 
 
-def _verified(candidates: DataFrame, search: ChosenPath, width: int) -> DataFrame:
+def _verified(
+    candidates: DataFrame, circles: DataFrame, search: ChosenPath, width: int
+) -> DataFrame:
     """Per linked set and tile or core: its ``root`` there, and the rows of its ``partners``."""
 
     def verify(batches: Batches):
@@ -152,5 +159,5 @@ def _verified(candidates: DataFrame, search: ChosenPath, width: int) -> DataFram
     load = f"least(greatest(1 / {search.block_sets}, shingles / {_BLOCK_SHINGLES}), 1)"
     members = with_blocks(candidates, "group", load, core_rows="sum(if(is_core, copies, 0))")
     in_cores = members.where("is_core").selectExpr("set_id", "pivot_id", "core_rows - copies")
-    tiles = in_tiles(members, "group", "set_id", "copies", "text")
+    tiles = in_tiles(members, "group", "set_id", "copies", "text", circles=circles)
     return map_batches(tiles, verify, "set_id BIGINT, root BIGINT, partners BIGINT").union(in_cores)

@@ -3,13 +3,16 @@
 A large group of near copies mostly lies close to one member, its pivot. Those members are its
 *core*, and their closeness to the pivot settles the pairs among them. Only pairs with a member of
 the *rim*, the rest, are compared, so a tight group costs about as much as its size.
+
+So does a group that is a long chain of small edits, once it is known who is near whom: a member
+then visits only the blocks that hold one of its neighbours.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import extend, summarise
-from rollbook.operators.skew import lookup, shuffle_partitions
+from rollbook.operators.skew import lookup, shuffle_partitions, tiled_join
 from rollbook.scratch import materialize
 
 
@@ -29,25 +32,47 @@ def with_blocks(members: DataFrame, group: str, load: str, **totals: str) -> Dat
     return lookup(members, large, [group]).fillna({"rim_blocks": 1, "core_blocks": 0})
 
 
-def in_tiles(members: DataFrame, group: str, member: str, *columns: str) -> DataFrame:
+def in_tiles(
+    members: DataFrame, group: str, member: str, *columns: str, circles: DataFrame | None = None
+) -> DataFrame:
     """Deal members ``with_blocks`` into those, and sort each two to be compared into a ``tile``.
 
     A member's ``side`` is -1 or 1, or 0 in the tile of its block with itself. Every pair of a group
     that isn't within the core has exactly one tile in which its sides add up to 0.
+
+    ``circles`` puts each ``member`` into one ``circle`` or more, each within its group. Then only
+    the pairs that share a circle are sure of their tile, and the others have one at most.
     """
     draw = f"xxhash64({member})"
     dealt = extend(
         members.where("rim_blocks > 0"),
         own_block=f"if(is_core, rim_blocks + pmod({draw}, core_blocks), pmod({draw}, rim_blocks))",
-        other_block="explode(sequence(0L, rim_blocks - 1 + if(is_core, 0, core_blocks)))",
     )
+    visits = _to_all_blocks(dealt) if circles is None else _to_near_blocks(dealt, circles, member)
     tile = f"xxhash64({group}, least(own_block, other_block), greatest(own_block, other_block))"
-    tiles = dealt.selectExpr(
+    tiles = visits.selectExpr(
         f"{tile} AS tile", "tinyint(sign(own_block - other_block)) AS side", member, *columns
     )
     return tiles.repartition(shuffle_partitions(members), "tile").sortWithinPartitions("tile")
 
 
+def _to_all_blocks(dealt: DataFrame) -> DataFrame:
+    last = "rim_blocks - 1 + if(is_core, 0, core_blocks)"
+    return extend(dealt, other_block=f"explode(sequence(0L, {last}))")
+
+
+def _to_near_blocks(dealt: DataFrame, circles: DataFrame, member: str) -> DataFrame:
+    """Each member, once for every ``other_block`` that holds someone of its circles."""
+    divided = dealt.where("rim_blocks + core_blocks > 1")
+    seats = materialize(circles.join(divided.select(member, "own_block", "is_core"), member))
+    # A block of the core takes visitors from the rim only, so the join never pairs up the core.
+    admits = "explode(if(is_core, array(false), array(false, true))) AS is_core"
+    hosts = materialize(seats.selectExpr("circle", "own_block AS other_block", admits).distinct())
+    near = tiled_join(seats, hosts, ["circle", "is_core"]).where("other_block != own_block")
+    away = divided.join(near.select(member, "other_block").distinct(), member)
+    return extend(dealt.where("NOT is_core"), other_block="own_block").unionByName(away)
+
+
 def united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Each node's root in a flat forest, after the nodes ``one`` are linked to the ``other``."""
     while (apart := roots[one] != roots[other]).any():

@@ -61,20 +61,37 @@ def test_links_and_classes_equal_comparing_all_pairs(spark, scattered):
     assert rows(kept, "doc_id") == [row[:1] for row in expected if row[-1]]
 
 
-def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    tiled = []
+@pytest.fixture
+def tiled(monkeypatch):
+    """How many sketches go into tiles, and then how many texts."""
+    counts = []
 
-    def counting_tiles(*arguments):
-        tiled.append((tiles := in_tiles(*arguments)).count())
+    def counting_tiles(*arguments, **options):
+        counts.append((tiles := in_tiles(*arguments, **options)).count())
         return tiles
 
     for module in (chosen_path, jaccard_join):
         monkeypatch.setattr(module, "in_tiles", counting_tiles)
+    return counts
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, tiled):
     base = prose(200, "base")
     found = near_duplicates(documents(spark, [(n, f"{base} page{n}") for n in range(1500)]))
     assert set(rows(found, "class_id", "n_links")) == {(0, 1499)} and sum(tiled) < 1500
 
 
+def test_a_long_chain_of_edits_is_compared_only_among_neighbours(spark, tiled, configured):
+    size, strip = 2000, [f"word{n}" for n in range(16_100)]
+    texts = [" ".join(strip[8 * n : 8 * n + 100]) for n in range(size)]
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = near_duplicates(documents(spark, enumerate(texts)), ChosenPath(block_sets=16))
+    expected = [(n, 0, 2 if 0 < n < size - 1 else 1) for n in range(size)]
+    assert rows(found, "doc_id", "class_id", "n_links") == expected
+    # The chain fills 125 blocks.
+    assert tiled[-1] < 25 * size
+
+
 @pytest.mark.parametrize("threshold, recall", [(0.8, 0.9), (0.5, 0.95)])
 def test_pairs_right_at_the_threshold_are_found_with_the_recall(spark, threshold, recall):
     sizes = (104, 4 + int(100 * threshold))
