@@ -3,18 +3,25 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return some of those rows unchanged, with any extra columns; the last returns one
 row per sequence. An empty table passes through as an empty table.
+
+As a script, it writes the sequences to a folder of your choice and resumes a run that stopped.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.llm.corpus import read_documents
 from rollbook.llm.exact_dedup import drop_exact_duplicates
 from rollbook.llm.jaccard_join import drop_near_duplicates
 from rollbook.llm.language_id import fit_language_classifier, keep_identified
 from rollbook.llm.mixing import mixture, temperature_shares
 from rollbook.llm.packing import pack_by_retrieval
 from rollbook.llm.queries import BYTE_VOCABULARY, vocabulary_path
-from rollbook.scratch import Iteration
+from rollbook.llm.stages import run_stages
+from rollbook.scratch import scratch_location
+from rollbook.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +63,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs, results = read_documents(spark, sf_dir), Iteration()
-    for _, stage in STAGES:
-        docs = results.store(stage(spark, docs, sf_dir))
-    return docs
+    return spark.read.parquet(run_stages(spark, STAGES, sf_dir, scratch_location(spark)))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that the output folder lacks, and print the location of the sequences."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--corpus", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' results")
+    parser.add_argument("--keep-all", action="store_true", help="keep every stage's result")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rollbook").setLevel(logging.INFO)
+    print(run_stages(build_session(), STAGES, options.corpus, options.output, options.keep_all))
+
+
+if __name__ == "__main__":
+    main()
