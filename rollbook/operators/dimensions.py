@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed, name_key
 from rollbook.operators.frames import extend, summarise
-from rollbook.operators.ordering import number_rows
+from rollbook.operators.ordering import number_as_stored
 from rollbook.operators.skew import is_small, lookup
 from rollbook.scratch import materialize, measured
 
@@ -70,9 +70,11 @@ class Dimension:
         A new member is spelled as at its first mention in ``order``. New ids follow the largest
         stored one in that order, so equal inputs give equal ids however they are partitioned.
         """
-        members, last_id = measured(self._tally(mentions, spelling, order, stored), "max(_last_id)")
+        members = self._tally(mentions, spelling, order, stored)
+        members = members.where(f"mentions > 0 OR {self.id} IS NOT NULL")
         # Null ids sort first, so the new members take the numbers from 1.
-        members = number_rows(members.where("mentions > 0"), "number", [self.id, "first_mention"])
+        members, last_id = measured(members.orderBy(self.id, "first_mention"), "max(_last_id)")
+        members = number_as_stored(members, "number").where("mentions > 0")
         members = members.selectExpr(
             *self._match,
             f"coalesce({self.id}, {last_id or 0} + number) AS {self.id}",

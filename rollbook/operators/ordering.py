@@ -51,9 +51,13 @@ def number_by_places(placed: DataFrame, name: str) -> tuple[DataFrame, int]:
     return numbered, sum(sizes.values())
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Add a column that counts the rows from 1 in ``order``, by a sort across all tasks."""
-    stored = materialize(rows.orderBy(*order))
+def number_as_stored(stored: DataFrame, name: str) -> DataFrame:
+    """Add a column that counts a materialized table's rows from 1, in the order of writing."""
     if len(stored.inputFiles()) <= 1:
         return extend(stored, **{name: "_metadata.row_index + 1"})
     return number_by_places(with_file_places(stored), name)[0]
+
+
+def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add a column that counts the rows from 1 in ``order``, by a sort across all tasks."""
+    return number_as_stored(materialize(rows.orderBy(*order)), name)
