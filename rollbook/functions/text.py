@@ -63,6 +63,11 @@ def fits(text: str, width: int) -> str:
     return f"coalesce(length({text}) <= {width}, true)"
 
 
+def lower_case(text: str) -> str:
+    """The text in lower case. I becomes i even on a JVM whose locale is Turkish."""
+    return f"lower(replace({text}, 'I', 'i'))"
+
+
 def name_key(name: str) -> str:
     """A key that is equal for names that differ only in case and accents.
 
@@ -70,7 +75,7 @@ def name_key(name: str) -> str:
     that differ in their kind of white space. ASCII names skip the accent handling.
     """
     letters, bases = "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values())
-    unaccented = f"translate(lower({name}), {quoted(letters + _ACCENTS)}, {quoted(bases)})"
+    unaccented = f"translate({lower_case(name)}, {quoted(letters + _ACCENTS)}, {quoted(bases)})"
     return f"if(octet_length({name}) > length({name}), {unaccented}, lower({name}))"
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.text import listed, trimmed
+from rollbook.functions.text import listed, lower_case, trimmed
 from rollbook.operators.frames import extend, literal_rows, summarise
 from rollbook.operators.frequent import frequent_values
 from rollbook.operators.groups import KeyGroups
@@ -107,7 +107,7 @@ def department_typos(roster: DataFrame, departments: DataFrame, max_edits: int =
         "first_mention.spelling AS new_name", "mentions AS roster_rows"
     )
     near = edit_distance_join(
-        new, "lower(new_name)", departments, "lower(department_name)", max_edits
+        new, lower_case("new_name"), departments, lower_case("department_name"), max_edits
     )
     return first_per_key(near, ["new_name"], ["distance", "department_id"])
 
@@ -159,4 +159,4 @@ def placeholders(
     roster: DataFrame, columns: tuple[str, ...] = KEY_FIELDS, share: float = 0.003
 ) -> DataFrame:
     """The trimmed, lower-cased values that about ``share`` of all rows or more hold."""
-    return frequent_values(roster, {name: f"lower({trimmed(name)})" for name in columns}, share)
+    return frequent_values(roster, {name: lower_case(trimmed(name)) for name in columns}, share)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.text import name_key, trimmed
+from rollbook.functions.text import lower_case, name_key, trimmed
 from rollbook.operators.components import connected_components
 from rollbook.operators.frames import extend, summarise
 from rollbook.operators.groups import KeyGroups
@@ -19,7 +19,8 @@ _WEIGHTS = {"name_similarity": 0.4, "email_similarity": 0.35, "date_similarity":
 
 def _people(students: DataFrame) -> DataFrame:
     """Each student's two exact identities: ``email``, and names and date as ``enrolment``."""
-    texts = (f"lower({trimmed(name)}) AS {name}" for name in ("first_name", "last_name", "email"))
+    fields = ("first_name", "last_name", "email")
+    texts = (f"{lower_case(trimmed(name))} AS {name}" for name in fields)
     people = students.selectExpr("student_id", *texts, "string(joining_date) AS joined")
     # The length keeps 'ann marie' 'lee' apart from 'ann' 'marie lee'. Any null part gives null.
     enrolment = "concat(joined, ' ', string(length(first_name)), ' ', first_name, last_name)"

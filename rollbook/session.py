@@ -22,6 +22,8 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load generates more classes than the default cache holds, and a stream repeats it.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # ICU's case tables hold up all tasks of a new JVM for seconds; Java's own need no building.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Spark describes the plan anew after every stage, and the roster checks make long plans.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
