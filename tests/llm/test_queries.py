@@ -70,6 +70,18 @@ def test_each_stage_removes_what_it_should(spark):
     assert rows(sequences.selectExpr("inline(pieces)").where("start = 0"), "doc_id") == left[-1]
 
 
+def test_the_script_prints_where_its_result_stays(spark, tmp_path, monkeypatch, capsys, caplog):
+    caplog.set_level("INFO", "rollbook")
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:2])
+    documents(spark, [(1, "a b"), (2, "ab")]).write.parquet(str(tmp_path / "documents.parquet"))
+    for _ in range(2):
+        corpus_pipeline.main(["--corpus", str(tmp_path), "--output", str(tmp_path / "out")])
+    first, second = capsys.readouterr().out.splitlines()
+    assert first.endswith(second.partition("/out/")[2]) and caplog.text.count("is complete") == 1
+    assert rows(spark.read.parquet(second), "doc_id") == [(1,)]
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
