@@ -6,19 +6,20 @@ slot takes the released block with the earliest deadline. After any number t of
 has then had its w * t blocks, give or take less than one.
 
 Weights are whole shares, so the schedule repeats after as many slots as there are shares. Only that
-one period is worked out slot by slot; all other blocks find their slots by arithmetic.
+one period is worked out; all other blocks find their slots by arithmetic.
 """
 
 from collections.abc import Mapping
 from enum import Enum
 from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rollbook.functions.text import listed, quoted
 from rollbook.llm.corpus import DOC_ID, unwrapped, wrapped
-from rollbook.operators.frames import extend, summarise
+from rollbook.llm.pfair import one_period
+from rollbook.operators.frames import extend, literal_rows, summarise
+from rollbook.operators.ordering import number_rows
 from rollbook.operators.skew import shuffle_partitions
 from rollbook.scratch import materialize, measured
 
@@ -28,95 +29,123 @@ class Pool(Enum):
 
 
 type Source = str | None | Pool
+type Shares = DataFrame | Mapping[Source, int]
 
 MAX_PERIOD = 10_000
 _SOURCE = "CAST(source AS STRING)"
+_SOURCE_KEY = f"coalesce(concat('=', {_SOURCE}), '')"
 _BYTES = "bigint(greatest(octet_length(text), 1))"
 _RESULTS = ("weight", "block", "block_offset", "release", "deadline", "slot", "in_mix")
 
 
 def temperature_shares(
-    docs: DataFrame, exponent: float = 0.5, least_kept: float = 0.75, resolution: int = 1000
-) -> dict[Source, int]:
-    """About ``resolution`` shares, in proportion to each source's bytes to the ``exponent``.
+    docs: DataFrame, exponent: float = 0.5, least_kept: float = 0.75, block_bytes: int = 4096
+) -> DataFrame:
+    """Every ``source`` with a ``share`` in proportion to its bytes to the ``exponent``.
 
     That favours small sources, but none beyond what it can supply to a mix of ``least_kept`` of
-    the corpus. Sources too small for one share are pooled, and left out if the pool is too.
+    the corpus. A share is the source's part of that mix in blocks, rounded up, so it is at least 1.
+    Mix with the same ``block_bytes``.
     """
     rows = docs.selectExpr(f"{_SOURCE} AS source", f"{_BYTES} AS bytes")
-    sources, total = measured(summarise(rows, ["source"], bytes="sum(bytes)"), "sum(bytes)")
-    if not total:
-        return {}
-    sizes = dict(sources.where(F.col("bytes") >= total / resolution).orderBy("source").collect())
-    if (rest := total - sum(sizes.values())) >= total / resolution:
-        sizes[Pool.OTHERS] = rest
-
-    wanted, quotas = least_kept * sum(sizes.values()), {}
-    appeal = sum(size**exponent for size in sizes.values())
-    for source in sorted(sizes, key=lambda source: sizes[source] ** (1 - exponent)):
-        quotas[source] = min(sizes[source], wanted * sizes[source] ** exponent / appeal)
-        wanted, appeal = wanted - quotas[source], appeal - sizes[source] ** exponent
-    unit = sum(quotas.values()) / resolution
-    return {source: max(int(round(quotas[source] / unit, 6)), 1) for source in sizes}
+    sizes = summarise(rows, ["source"], bytes="sum(bytes)", appeal=f"pow(sum(bytes), {exponent}D)")
+    sizes, total, appeal = measured(sizes, "coalesce(sum(bytes), 0)", "sum(appeal)")
+
+    # What exhausted sources can't supply raises the rate of the others, which may exhaust more.
+    rate, supplied = 0.0, 0
+    while appeal:
+        rate, before = max(rate, (least_kept * total - supplied) / appeal), supplied
+        exhausted = f"bytes <= {rate}D * appeal"
+        supplied, appeal = sizes.selectExpr(
+            f"sum(if({exhausted}, bytes, 0))", f"sum(if({exhausted}, 0, appeal))"
+        ).first()
+        if supplied == before:
+            break
+    blocks = f"round(least(bytes, {rate}D * appeal), 3) / {block_bytes}"
+    return sizes.selectExpr("source", f"greatest(ceil({blocks}), 1) AS share")
 
 
 def mix_sources(
-    docs: DataFrame, shares: Mapping[Source, int], block_bytes: int = 4096, seed: int = 0
+    docs: DataFrame, shares: Shares, block_bytes: int = 4096, seed: int = 0
 ) -> DataFrame:
     """Every row with its place in the mix; read it in the order of ``slot`` and ``block_offset``.
 
+    ``shares`` is a table of any size with one whole ``share`` per ``source``, or a mapping whose
+    shares add up to at most ``MAX_PERIOD`` in lowest terms.
+
     Adds the source's ``weight``, the ``block`` in which the text starts and the ``block_offset``
     there, that block's ``release``, ``deadline`` and ``slot``, and ``in_mix``. The mix ends at the
     first slot whose source has run out; later rows keep their slots, but aren't ``in_mix``.
 
     A null source is the source ``None``. Rows of a source without a share have nulls and aren't in
     the mix, and the share of a source without rows lapses. An empty or null text counts as one
-    byte. Of equal deadlines, that of the source named first goes first.
+    byte. Of equal deadlines, that of the source named first goes first; a table counts as sorted.
     """
-    sources = [source for source, share in shares.items() if share > 0]
+    origin, lanes = _lanes(docs, shares)
     buckets = 4 * shuffle_partitions(docs)
     draw = f"xxhash64({seed}, {DOC_ID}, text)"
     rows = wrapped(
         docs,
-        f"{_lane(sources)} AS lane",
+        f"{origin} AS origin",
         f"{_BYTES} AS bytes",
         f"{draw} AS draw",
         f"shiftright(shiftright({draw}, 32) * {buckets}, 32) AS bucket",
     )
-    totals = materialize(summarise(rows, ["lane", "bucket"], bytes="sum(bytes)"))
-    supply = dict(totals.groupBy("lane").sum("bytes").collect())
-    lane_shares = [shares[source] * (lane in supply) for lane, source in enumerate(sources)]
-    lane_blocks = [-(-supply.get(lane, 0) // block_bytes) for lane in range(len(sources))]
-
-    timetable = _one_period(docs.sparkSession, lane_shares)
-    missing = f"CAST(array({listed(map(str, lane_blocks))}) AS ARRAY<BIGINT>)[lane]"
-    first_gap = f"min(if({missing} % share = turn, {missing} DIV share * period + place, NULL))"
-    timetable, end = measured(timetable, f"coalesce({first_gap}, 0)")
+    totals = materialize(summarise(rows, ["origin", "bucket"], bytes="sum(bytes)"))
+    supply = summarise(totals, ["origin"], supply=f"(sum(bytes) - 1) DIV {block_bytes} + 1")
+    lanes = lanes.join(supply, "origin")
+    if isinstance(shares, Mapping):
+        lanes = _in_lowest_terms(lanes)
+    lanes, period, last_lane = measured(lanes, "coalesce(sum(share), 1)", "coalesce(max(lane), 0)")
+
+    first_gap = f"min(if(supply % share = turn, supply DIV share * {period} + place, NULL))"
+    timetable, end = measured(
+        one_period(lanes, period, last_lane).join(lanes.drop("origin"), "lane"),
+        f"coalesce({first_gap}, 0)",
+    )
 
     blocks = extend(
-        _with_offsets(rows, totals),
-        block=f"if(lane >= 0, offset DIV {block_bytes}, NULL)",
-        block_offset=f"if(lane >= 0, offset % {block_bytes}, NULL)",
+        _with_offsets(rows, totals.join(lanes, "origin", "left")),
+        block=f"if(share > 0, offset DIV {block_bytes}, NULL)",
+        block_offset=f"if(share > 0, offset % {block_bytes}, NULL)",
     )
-    lanes = timetable.where("turn = 0").select("lane", "share", "period")
-    turns = extend(blocks.join(F.broadcast(lanes), "lane", "left"), turn="block % share")
-    places = F.broadcast(timetable.select("lane", "turn", "place"))
+    # Rows without a share match no turn, and their offsets keep them from meeting in one task.
+    turns = extend(blocks, turn="coalesce(block % share, offset)")
     scheduled = extend(
-        turns.join(places, ["lane", "turn"], "left"),
-        weight="share / period",
-        release="block * period DIV share",
-        deadline="((block + 1) * period + share - 1) DIV share",
-        slot="block DIV share * period + place",
+        turns.join(timetable.select("lane", "turn", "place"), ["lane", "turn"], "left"),
+        weight=f"share / {period}",
+        release=f"block * {period} DIV share",
+        deadline=f"((block + 1) * {period} + share - 1) DIV share",
+        slot=f"block DIV share * {period} + place",
     )
     return unwrapped(extend(scheduled, in_mix=f"coalesce(slot < {end}, false)"), *_RESULTS)
 
 
-def mixture(docs: DataFrame, shares: Mapping[Source, int], **options: int) -> DataFrame:
+def mixture(docs: DataFrame, shares: Shares, **options: int) -> DataFrame:
     """The rows that ``mix_sources`` puts in the mix, unchanged and in its order."""
     mixed = mix_sources(wrapped(docs, "doc_id", "text", "source"), shares, **options)
     return unwrapped(mixed.where("in_mix").orderBy("slot", "block_offset"))
 
 
+def _lanes(docs: DataFrame, shares: Shares) -> tuple[str, DataFrame]:
+    """SQL for a row's ``origin``, never null, and the ``lane`` and ``share`` of those with one."""
+    if isinstance(shares, Mapping):
+        sources = [source for source, share in shares.items() if share > 0]
+        lanes = [(lane, lane, shares[source]) for lane, source in enumerate(sources)]
+        schema = "origin INT, lane BIGINT, share BIGINT"
+        return _lane(sources), literal_rows(docs.sparkSession, lanes, schema)
+    keyed = shares.selectExpr(f"{_SOURCE_KEY} AS origin", "bigint(share) AS share")
+    return _SOURCE_KEY, number_rows(keyed.where("share > 0"), "lane", ["origin"])
+
+
+def _in_lowest_terms(lanes: DataFrame) -> DataFrame:
+    shares = [lane.share for lane in lanes.select("share").collect()]
+    divisor = gcd(*shares) or 1
+    if (period := sum(shares) // divisor) > MAX_PERIOD:
+        raise ValueError(f"shares may add up to {MAX_PERIOD} in lowest terms, not {period}")
+    return lanes.selectExpr("* EXCEPT (share)", f"share DIV {divisor} AS share")
+
+
 def _lane(sources: list[Source]) -> str:
     """SQL for the place of a row's source among ``sources``; -1 if it has none."""
     otherwise = sources.index(Pool.OTHERS) if Pool.OTHERS in sources else -1
@@ -127,42 +156,13 @@ def _lane(sources: list[Source]) -> str:
 
 
 def _with_offsets(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the ``offset`` of each row in its lane, by ascending ``draw``.
+    """Add each row's ``lane`` and ``share``, and its ``offset`` there by ascending ``draw``.
 
     A bucket is a range of draws. Rows are summed within their bucket and only the buckets' totals
     across the lane, so a large source is spread over all tasks.
     """
-    before = "sum(bytes) OVER (PARTITION BY lane ORDER BY bucket) - bytes"
-    starts = totals.selectExpr("lane", "bucket", f"{before} AS bucket_start")
-    within = "sum(bytes) OVER (PARTITION BY lane, bucket ORDER BY draw ROWS UNBOUNDED PRECEDING)"
-    return extend(rows.join(starts, ["lane", "bucket"]), offset=f"bucket_start + {within} - bytes")
-
-
-def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Per ``place`` in the ``period``: the ``lane`` served, its ``share``, and which ``turn``."""
-    divisor = gcd(*shares) or 1
-    period = sum(shares) // divisor
-    if period > MAX_PERIOD:
-        raise ValueError(f"shares may add up to {MAX_PERIOD} in lowest terms, not {period}")
-    windows = f"""transform(shares, (share, lane) -> if(share = 0, NULL, named_struct(
-        'deadline', ((state.served[lane] + 1) * {period} + share - 1) DIV share,
-        'lane', lane,
-        'turn', state.served[lane],
-        'release', state.served[lane] * {period} DIV share)))"""
-    most_urgent = f"array_min(filter({windows}, next -> next.release <= now))"
-    serve = """named_struct(
-        'served', transform(state.served, (count, lane) -> count + int(lane = chosen.lane)),
-        'turns', array_append(state.turns, struct(chosen.lane, chosen.turn)))"""
-    earliest_deadline_first = f"""aggregate(
-        slice(sequence(0, {period}), 1, {period}),
-        named_struct('served', array_repeat(0, size(shares)),
-                     'turns', CAST(array() AS ARRAY<STRUCT<lane: INT, turn: INT>>)),
-        (state, now) -> transform(array({most_urgent}), chosen -> {serve})[0]).turns"""
-    lowest_terms = listed(str(share // divisor) for share in shares)
-    given = spark.range(1, numPartitions=1).selectExpr(
-        f"CAST(array({lowest_terms}) AS ARRAY<BIGINT>) AS shares"
-    )
-    served = given.selectExpr("shares", f"posexplode({earliest_deadline_first}) AS (place, served)")
-    return served.selectExpr(
-        "served.*", "shares[served.lane] AS share", f"{period}L AS period", "place"
-    )
+    keys = ["origin", "bucket"]
+    before = "sum(bytes) OVER (PARTITION BY origin ORDER BY bucket) - bytes"
+    starts = totals.selectExpr(*keys, "lane", "share", f"{before} AS bucket_start")
+    within = "sum(bytes) OVER (PARTITION BY origin, bucket ORDER BY draw ROWS UNBOUNDED PRECEDING)"
+    return extend(rows.join(starts, keys), offset=f"bucket_start + {within} - bytes")

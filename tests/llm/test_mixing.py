@@ -4,6 +4,7 @@ from math import ceil, floor
 
 import pytest
 
+from rollbook.llm import pfair
 from rollbook.llm.mixing import MAX_PERIOD, Pool, mix_sources, mixture, temperature_shares
 from tests.compare import rows
 from tests.llm.corpora import ODD_ROWS, documents
@@ -75,10 +76,39 @@ def test_sources_without_a_share_and_shares_without_a_source(spark):
 
 def test_temperature_favours_small_sources_as_far_as_they_can_supply(spark):
     docs = corpus(spark, {"large": 900, None: 400, "small": 100, "crumb": 9, "speck": 9})
-    shares = temperature_shares(docs.where("doc_id < 1400"), least_kept=0.1, resolution=60)
-    assert shares == {"large": 30, None: 20, "small": 10}
-    shares = temperature_shares(docs, least_kept=0.7, resolution=100)
-    assert shares == {"large": 52, None: 35, "small": 10, Pool.OTHERS: 1}
+    shares = temperature_shares(docs.where("doc_id < 1400"), least_kept=0.1, block_bytes=1)
+    assert dict(rows(shares)) == {"large": 700, None: 467, "small": 234}
+    shares = temperature_shares(docs, least_kept=0.7, block_bytes=10)
+    assert dict(rows(shares)) == {"large": 525, None: 350, "small": 100, "crumb": 9, "speck": 9}
+
+
+def test_a_source_far_smaller_than_a_block_is_in_the_mix(spark):
+    large = [(n, "x" * 4096, None, "large") for n in range(100)]
+    docs = documents(spark, [*large, (100, "x", None, ""), (101, "y", None, None)])
+    mixed = mix_sources(docs, temperature_shares(docs)).where("doc_id >= 100")
+    assert rows(mixed, "source", "weight", "in_mix") == [(None, 1 / 77, True), ("", 1 / 77, True)]
+
+
+def test_thousands_of_small_sources_each_keep_their_own_weight(spark):
+    small = {f"small{n}": 2 for n in range(2000)}
+    docs = corpus(spark, {"hot": 2000, **small})
+    mixed = mix_sources(docs, temperature_shares(docs, block_bytes=10), block_bytes=10)
+    found = mixed.where("in_mix").orderBy("slot").collect()
+    # The hot source opens the second period, and then the first small one has run out.
+    assert Counter(row.source for row in found) == {"hot": 501, **small}
+    for slot, row in enumerate(found):
+        weight = Fraction(small.get(row.source, 500), 4500)
+        assert row.weight == float(weight)
+        assert floor(row.block / weight) <= row.slot == slot < ceil((row.block + 1) / weight)
+
+
+@pytest.mark.parametrize("stretch", [3, 32])
+def test_stretches_join_up_to_the_slot_by_slot_schedule(spark, monkeypatch, scattered, stretch):
+    monkeypatch.setattr(pfair, "_STRETCH", stretch)
+    shares = dict(enumerate([211, 1, 97, 50, *(n * n % 13 + 1 for n in range(40))]))
+    lanes, period = spark.createDataFrame(shares.items(), ["lane", "share"]), sum(shares.values())
+    found = rows(pfair.one_period(lanes, period, max(shares)), "place", "lane", "turn")
+    assert found == [served[:3] for served in earliest_deadline_first(shares, period)]
 
 
 def test_an_overlong_period_is_refused(spark):
@@ -88,5 +118,5 @@ def test_an_overlong_period_is_refused(spark):
 
 def test_an_empty_table(spark):
     nothing = documents(spark, [])
-    assert temperature_shares(nothing) == {}
+    assert rows(shares := temperature_shares(nothing)) == rows(mixture(nothing, shares)) == []
     assert rows(mixture(nothing, {})) == rows(mixture(nothing, {"a": 1})) == []
