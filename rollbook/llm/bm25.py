@@ -1,21 +1,26 @@
 """BM25 (Robertson and Zaragoza 2009): statistics of a whole corpus, and an index of one shard."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rollbook.llm.arrays import Ragged, bounds_of, ranges, run_starts
-from rollbook.llm.hashing import FrequentKeys, HashTable
+from rollbook.llm.hashing import HashTable
 from rollbook.llm.words import word_hashes
-from rollbook.llm.workers import Batches, text_bytes, text_slices, tree_fold
+from rollbook.llm.workers import Batches, map_batches, text_bytes, text_slices
+from rollbook.operators.frames import summarise
+from rollbook.operators.histograms import histogram
+from rollbook.scratch import measured
 
 # The usual saturation of term frequencies, and the usual strength of the length norm.
 K1, B = 1.2, 0.75
 
 _DOCUMENT_BITS = 20
 _COUNTED_BYTES = 8 << 20
+# No term is negative, so the documents, words and bytes are counted under these keys.
+_TOTALS = (-1, -2, -3)
 
 
 class Postings:
@@ -38,45 +43,62 @@ class Postings:
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """Totals, and the document frequencies of the commoner terms to within ``error``."""
+    """Exact totals and document frequencies: of all frequent terms, and of chosen rare ones."""
 
     documents: int
     words: int
     size: int
-    frequencies: HashTable
-    error: int
+    frequent: HashTable
+    rare: HashTable = field(default_factory=lambda: HashTable(0))
 
-    @classmethod
-    def of(cls, texts: DataFrame, max_terms: int = 1 << 18) -> "CorpusStatistics":
-        """Go through all texts once. No term is shuffled, and the result is of bounded size."""
+    def with_rare(self, terms: np.ndarray, holders: np.ndarray) -> "CorpusStatistics":
+        """The statistics for texts that have these rare terms, which may be given repeatedly."""
+        terms, firsts = np.unique(terms.view(np.uint64), return_index=True)
+        return replace(self, rare=HashTable.of(terms, holders[firsts]))
 
-        def merge(one: tuple, other: tuple) -> tuple:
-            return one[0] + other[0], one[1].merge(other[1])
-
-        def summarise(batches: Batches) -> tuple:
-            summary = np.zeros(3, np.int64), FrequentKeys(max_terms)
-            for rows in text_slices(batches, _COUNTED_BYTES):
-                lists = Postings(rows)
-                totals = len(rows), lists.lengths.sum(), text_bytes(rows).sum()
-                terms = FrequentKeys(max_terms, lists.terms, lists.documents.sizes)
-                summary = merge(summary, (totals, terms))
-            return summary
-
-        totals, terms = tree_fold(texts.select("text"), summarise, merge)
-        return cls(*totals.tolist(), HashTable.of(terms.keys, terms.counts), terms.error)
-
-    def least_frequencies(self, terms: np.ndarray) -> np.ndarray:
-        """How many documents are sure to hold each term."""
-        return np.maximum(self.frequencies.get(terms), 0)
+    def holders(self, terms: np.ndarray) -> np.ndarray:
+        """How many documents hold each term. One that is neither frequent nor rare is in one."""
+        return np.maximum(self.frequent.get(terms), self.rare.get(terms)).clip(1)
 
     def weights(self, lists: Postings) -> np.ndarray:
         """What each posting adds to its document's score for a query with that term."""
-        holders = np.minimum(self.least_frequencies(lists.terms) + self.error, self.documents)
+        holders = self.holders(lists.terms)
         idf = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
         norms = K1 * (1 - B + B * lists.lengths * (self.documents / max(self.words, 1)))
         saturated = lists.counts * (K1 + 1) / (lists.counts + norms[lists.documents.values])
         return (np.repeat(idf, lists.documents.sizes) * saturated).astype(np.float32)
 
+    def weight_sql(self) -> str:
+        """The same weight, from a term's ``holders`` and ``count`` and the text's ``length``."""
+        idf = f"log1p(({self.documents} - holders + 0.5D) / (holders + 0.5D))"
+        norm = f"{K1}D * ({1 - B}D + {B}D * length * {self.documents / max(self.words, 1)}D)"
+        return f"float({idf} * (count * {K1 + 1}D / (count + {norm})))"
+
+
+def count_terms(texts: DataFrame, max_terms: int = 1 << 18) -> tuple[CorpusStatistics, DataFrame]:
+    """Statistics with at most ``max_terms`` frequent terms, and a table of the rare ones.
+
+    The table has the ``holders`` of every other ``term`` that is in more than one document.
+    """
+
+    def count(batches: Batches):
+        for rows in text_slices(batches, _COUNTED_BYTES):
+            lists = Postings(rows)
+            yield _TOTALS, [len(rows), lists.lengths.sum(), text_bytes(rows).sum()]
+            yield lists.terms.view(np.int64), lists.documents.sizes
+
+    counted = map_batches(texts.select("text"), count, "term BIGINT, holders BIGINT")
+    counts, *totals = measured(
+        summarise(counted, ["term"], holders="sum(holders)").where("holders > 1 OR term < 0"),
+        *(f"coalesce(max(if(term = {key}, holders, NULL)), 0)" for key in _TOTALS),
+    )
+    counts = counts.where("term >= 0")
+    most_if_rare = f"coalesce(max(if(above + frequency > {max_terms}, holders, NULL)), 0)"
+    is_rare = f"holders <= {histogram(counts, [], 'holders').selectExpr(most_if_rare).first()[0]}"
+    frequent = counts.where(f"NOT {is_rare}").toArrow()
+    terms, holders = frequent["term"].to_numpy().view(np.uint64), frequent["holders"].to_numpy()
+    return CorpusStatistics(*totals, HashTable.of(terms, holders)), counts.where(is_rare)
+
 
 class ShardIndex:
     """An inverted index of one shard, which is searched with the shard's own documents.

@@ -13,14 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import Ragged, bounds_of
-from rollbook.llm.bm25 import CorpusStatistics, Postings, ShardIndex
+from rollbook.llm.bm25 import CorpusStatistics, Postings, ShardIndex, count_terms
 from rollbook.llm.corpus import texts_of
 from rollbook.llm.tokenizer import Tokenizer
 from rollbook.llm.workers import Batches, group_slices, map_batches, text_slices
+from rollbook.operators.frames import extend, summarise
 from rollbook.operators.skew import shuffle_partitions
+from rollbook.scratch import materialize
 
 _SEQUENCES = """sequence_id BIGINT, n_tokens BIGINT, input_ids BINARY, pieces ARRAY<STRUCT<
     doc_id: BIGINT, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT,
@@ -37,6 +38,7 @@ def pack_by_retrieval(
     window: int = 1024,
     shard_bytes: int = 8 << 20,
     query_terms: int = 32,
+    max_frequent_terms: int = 1 << 18,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``input_ids`` and ``pieces``.
 
@@ -45,23 +47,23 @@ def pack_by_retrieval(
     in exactly one piece, which gives its ``doc_id``, ``start`` in the document, ``length``, the
     document's ``doc_tokens``, its ``offset`` in the sequence, and the ``relevance`` for which the
     document was retrieved. Of equal scores the smaller id goes first; repeated rows are all packed.
-    Sequence ids are unique but not consecutive. The input's partitions affect the result only
-    through the estimated document frequencies of a large vocabulary.
+    Sequence ids are unique but not consecutive. The frequencies of ``max_frequent_terms`` are
+    broadcast and the others joined; neither that nor the input's partitions affect the result.
     """
     context, texts = docs.sparkSession.sparkContext, texts_of(docs)
-    statistics = context.broadcast(totals := CorpusStatistics.of(texts))
+    totals, rare_terms = count_terms(texts, max_frequent_terms)
+    statistics = context.broadcast(totals)
     tokenizer = context.broadcast(Tokenizer.from_file(tokenizer_path))
     shards = max(-(-totals.size // shard_bytes), 1)
 
     def pack(batches: Batches):
-        slices = group_slices(batches, "shard")
-        for shard, members in groupby(slices, lambda rows: rows["shard"][0].as_py()):
+        for shard, known, members in _shards(batches, statistics.value):
             next_id = shard << 32
             # A shard that came out far too large is packed in parts.
             for rows in text_slices(members, 3 * shard_bytes // 2):
                 parts = (part["text"] for part in text_slices([rows]))
                 ids = Ragged.joined([tokenizer.value.encode(part, end_id) for part in parts])
-                index = ShardIndex(rows, statistics.value, query_terms)
+                index = ShardIndex(rows, known, query_terms)
                 order, relevance = retrieval_order(index, ids.sizes, window)
                 pieces = _pieces(rows["doc_id"].take(order), ids.sizes[order], relevance, window)
                 padding = np.full(-len(ids.values) % window, end_id, np.uint32)
@@ -71,9 +73,10 @@ def pack_by_retrieval(
                 yield next_id + np.arange(len(pieces)), filled, input_ids.to_binary(), pieces
                 next_id += len(pieces)
 
-    dealt = _with_shards(texts, statistics, shards)
+    dealt = _with_shards(texts, statistics, rare_terms, shards)
     dealt = dealt.repartitionById(min(shards, shuffle_partitions(docs)), "shard")
-    return map_batches(dealt.sortWithinPartitions("shard", "doc_id", "text"), pack, _SEQUENCES)
+    dealt = extend(dealt, section="2L * shard + int(text IS NOT NULL)")
+    return map_batches(dealt.sortWithinPartitions("section", "doc_id", "text"), pack, _SEQUENCES)
 
 
 def retrieval_order(index: ShardIndex, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -107,27 +110,69 @@ def _pieces(doc_ids: pa.Array, sizes: np.ndarray, relevance: np.ndarray, window:
     return pa.ListArray.from_arrays(per_window, pa.record_batch(fields).to_struct_array())
 
 
-def _with_shards(texts: DataFrame, shared: Broadcast[CorpusStatistics], shards: int) -> DataFrame:
-    """Add each row's ``shard``. A common term is salted, and a text without one goes anywhere."""
-
-    def cells(rows: pa.RecordBatch) -> np.ndarray:
-        statistics, lists = shared.value, Postings(rows)
-        holders = statistics.least_frequencies(lists.terms)
-        weights = statistics.weights(lists) * np.repeat(holders > 1, lists.documents.sizes)
-        # The weight's bits lead and the term's place follows, so the maximum names the term.
-        strongest, keys = np.zeros(len(rows), np.int64), weights.view(np.int32).astype(np.int64)
-        np.maximum.at(strongest, lists.documents.values, keys << 32 | lists.documents.owners())
-        has_term, found = strongest >> 32 > 0, rows["draw"].to_numpy().copy()
-        terms = strongest[has_term] % (1 << 32)
-        share = (holders[terms] + statistics.error) / statistics.documents
-        salts = np.ceil(share * shards / _TERM_SHARE).astype(np.int64)
-        found[has_term] = lists.terms[terms].view(np.int64) + found[has_term] % salts
-        return found
-
-    @F.arrow_udf("BIGINT")
-    def cell(text: pa.Array, draw: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": text, "draw": draw})])
-        return pa.chunked_array(map(cells, slices), pa.int64()).combine_chunks()
-
-    shard = F.pmod(F.xxhash64(cell("text", F.xxhash64("doc_id", "text"))), shards)
-    return texts.withColumn("shard", shard.cast("int"))
+def _shards(batches: Batches, statistics: CorpusStatistics):
+    """Each shard with its statistics and texts. Its rare terms come in the section before those."""
+    known = statistics
+    slices = group_slices(batches, "section")
+    for section, members in groupby(slices, lambda rows: rows["section"][0].as_py()):
+        shard, has_texts = divmod(section, 2)
+        if has_texts:
+            yield shard, known, (rows.select(["doc_id", "text"]) for rows in members)
+        else:
+            rare = pa.concat_arrays([rows["rare"].flatten() for rows in members])
+            known = statistics.with_rare(*(column.to_numpy() for column in rare.flatten()))
+
+
+def _with_shards(
+    texts: DataFrame, shared: Broadcast[CorpusStatistics], rare_terms: DataFrame, shards: int
+) -> DataFrame:
+    """Each row with its ``shard``, and rows without a text that bring a shard its ``rare`` terms.
+
+    A common term is salted, and a text that shares no term goes anywhere.
+    """
+    texts = extend(texts, draw="xxhash64(doc_id, text)")
+    # A frequent term needs no partner; a negative key keeps its rows from meeting in one task.
+    mentions = extend(_mentions(texts, shared), key="if(known > 1, -1 - abs(draw DIV 2), term)")
+    counted = mentions.join(rare_terms.withColumnRenamed("term", "key"), "key", "left").selectExpr(
+        "draw", "term", "count", "length", "coalesce(holders, known) AS holders"
+    )
+    found = summarise(
+        counted.where("holders > 1").repartition(shuffle_partitions(texts), "draw"),
+        ["draw"],
+        best=f"max(struct({shared.value.weight_sql()} AS weight, term, holders))",
+        rare="collect_list(struct(term, holders))",
+    )
+    salts = f"ceil(best.holders / {shared.value.documents} * {shards} / {_TERM_SHARE}D)"
+    found = materialize(found.selectExpr("draw", f"best.term + pmod(draw, {salts}) cell", "rare"))
+    # Stored apart from the terms, the cells are small enough to be broadcast for longer.
+    routed = texts.join(materialize(found.select("draw", "cell")), "draw", "left")
+    shard = f"int(pmod(xxhash64(coalesce(cell, draw)), {shards})) AS shard"
+    return routed.selectExpr(shard, "doc_id", "text").unionByName(
+        found.selectExpr(shard, "rare"), allowMissingColumns=True
+    )
+
+
+def _mentions(texts: DataFrame, shared: Broadcast[CorpusStatistics]) -> DataFrame:
+    """Per text, its strongest frequent term with its ``known`` holders, and all infrequent ones."""
+
+    def mention(batches: Batches):
+        for rows in text_slices(batches):
+            statistics, lists = shared.value, Postings(rows)
+            documents, terms = lists.documents.values, lists.documents.owners()
+            known = statistics.holders(lists.terms)[terms]
+            weights = statistics.weights(lists) * (known > 1)
+            # The weight's bits lead and the posting's place follows, so the maximum names it.
+            strongest, keys = np.full(len(rows), -1), weights.view(np.int32).astype(np.int64)
+            np.maximum.at(strongest, documents, keys << 32 | np.arange(len(keys)))
+            chosen = known == 1
+            chosen[strongest[strongest >= 0] % (1 << 32)] = True
+            yield (
+                rows["draw"].take(documents[chosen]),
+                lists.terms[terms[chosen]].view(np.int64),
+                lists.counts[chosen],
+                lists.lengths[documents[chosen]],
+                known[chosen],
+            )
+
+    schema = "draw BIGINT, term BIGINT, count BIGINT, length BIGINT, known BIGINT"
+    return map_batches(texts.select("draw", "text"), mention, schema)

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pyarrow as pa
 import pytest
 
-from rollbook.llm.bm25 import K1, B, CorpusStatistics, ShardIndex
+from rollbook.llm.bm25 import K1, B, ShardIndex, count_terms
 from rollbook.llm.corpus import texts_of
 from rollbook.llm.packing import pack_by_retrieval
 from rollbook.llm.queries import BYTE_VOCABULARY, vocabulary_path
@@ -56,7 +56,7 @@ def test_documents_on_one_topic_share_windows(spark, shard_bytes):
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     corpus = [Counter(prose(10 + n, n).split()) for n in range(40)]
     texts = [" ".join(counts.elements()) for counts in corpus]
-    statistics = CorpusStatistics.of(texts_of(documents(spark, enumerate(texts))))
+    statistics, _ = count_terms(texts_of(documents(spark, enumerate(texts))))
     mean_length = sum(counts.total() for counts in corpus) / 40
 
     def weight(term, counts):
@@ -75,6 +75,23 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     assert index.scores(0)[1:] == pytest.approx(expected)
 
 
+def test_terms_of_two_documents_bring_them_together_in_a_large_vocabulary(spark):
+    filler = [(1000 + n, " ".join(f"w{n}x{k}" for k in range(1000))) for n in range(270)]
+    pairs = [(n, f"pair{n // 2}") for n in range(40)]
+    sequences = packed(documents(spark, filler + pairs), shard_bytes=300_000)
+    pieces = [(s["sequence_id"] >> 32, p) for s in sequences for p in s["pieces"]]
+    pieces = [(shard, piece) for shard, piece in pieces if piece["doc_id"] < 40]
+    assert len({(shard, piece["doc_id"] // 2) for shard, piece in pieces}) == 20
+    weight = math.log(1 + 308.5 / 2.5) * (K1 + 1) / (1 + K1 * (1 - B + B * 310 / 270_040))
+    assert max(piece["relevance"] for _, piece in pieces) == pytest.approx(weight)
+
+
+def test_joined_frequencies_give_what_broadcast_ones_do(spark, scattered):
+    docs = documents(spark, [*ODD_ROWS[-5:], *((n, prose(n, n % 70)) for n in range(100))])
+    options = {"window": 100, "shard_bytes": 8000}
+    assert packed(docs, max_frequent_terms=25, **options) == packed(docs, **options)
+
+
 def test_tables_without_words(spark):
     assert packed(documents(spark, [])) == []
     [sequence] = packed(documents(spark, [(2, None), (1, "")]))
