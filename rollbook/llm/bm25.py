@@ -21,6 +21,8 @@ _DOCUMENT_BITS = 20
 _COUNTED_BYTES = 8 << 20
 # No term is negative, so the documents, words and bytes are counted under these keys.
 _TOTALS = (-1, -2, -3)
+# For a term in this share of a shard's documents, adding a full row of weights beats its list.
+_DENSE_SHARE = 1 / 12
 
 
 class Postings:
@@ -103,23 +105,29 @@ def count_terms(texts: DataFrame, max_terms: int = 1 << 18) -> tuple[CorpusStati
 class ShardIndex:
     """An inverted index of one shard, which is searched with the shard's own documents.
 
-    As a query, a document is its ``query_terms`` strongest terms that another one shares.
+    As a query, a document is all its terms that another one shares.
     """
 
-    def __init__(self, rows: pa.RecordBatch, statistics: CorpusStatistics, query_terms: int):
+    def __init__(self, rows: pa.RecordBatch, statistics: CorpusStatistics):
         lists = Postings(rows)
         self._lists, self._sizes = lists.documents, lists.documents.sizes
-        self._weights, self._query_terms = statistics.weights(lists), query_terms
-        shared = np.flatnonzero(np.repeat(self._sizes > 1, self._sizes))
-        documents = self._lists.values[shared]
-        # The bits of positive floats rise with their values.
-        strongest_first = np.argsort((documents << 32) - self._weights[shared].view(np.int32))
-        bounds = bounds_of(np.bincount(documents, minlength=len(rows)))
-        self._queries = Ragged(self._lists.owners()[shared[strongest_first]], bounds)
+        self._weights = statistics.weights(lists)
+        terms, documents = self._lists.owners(), self._lists.values
+        shared = (self._sizes > 1)[terms]
+        by_document = np.sort(documents[shared] << 32 | terms[shared])
+        bounds = bounds_of(np.bincount(documents[shared], minlength=len(rows)))
+        self._queries = Ragged(by_document % (1 << 32), bounds)
+
+        self._is_dense = self._sizes > max(_DENSE_SHARE * len(rows), 1)
+        self._dense_rows, dense = np.cumsum(self._is_dense) - 1, self._is_dense[terms]
+        self._dense = np.zeros((self._is_dense.sum(), len(rows)), np.float32)
+        self._dense[self._dense_rows[terms[dense]], documents[dense]] = self._weights[dense]
 
     def scores(self, seed: int) -> np.ndarray:
         """Every document's score for the query that document ``seed`` makes."""
-        terms = self._queries[seed][: self._query_terms]
-        postings = ranges(self._lists.bounds[terms], self._sizes[terms])
+        terms = self._queries[seed]
+        dense, sparse = terms[self._is_dense[terms]], terms[~self._is_dense[terms]]
+        postings = ranges(self._lists.bounds[sparse], self._sizes[sparse])
         documents = self._lists.values[postings]
-        return np.bincount(documents, self._weights[postings], len(self._queries))
+        scores = self._dense.take(self._dense_rows[dense], axis=0).sum(axis=0, dtype=np.float64)
+        return scores + np.bincount(documents, self._weights[postings], len(self._queries))

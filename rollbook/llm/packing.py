@@ -37,7 +37,6 @@ def pack_by_retrieval(
     end_id: int,
     window: int = 1024,
     shard_bytes: int = 8 << 20,
-    query_terms: int = 32,
     max_frequent_terms: int = 1 << 18,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``input_ids`` and ``pieces``.
@@ -63,7 +62,7 @@ def pack_by_retrieval(
             for rows in text_slices(members, 3 * shard_bytes // 2):
                 parts = (part["text"] for part in text_slices([rows]))
                 ids = Ragged.joined([tokenizer.value.encode(part, end_id) for part in parts])
-                index = ShardIndex(rows, known, query_terms)
+                index = ShardIndex(rows, known)
                 order, relevance = retrieval_order(index, ids.sizes, window)
                 pieces = _pieces(rows["doc_id"].take(order), ids.sizes[order], relevance, window)
                 padding = np.full(-len(ids.values) % window, end_id, np.uint32)

@@ -67,10 +67,8 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
 
     seed, *others = corpus[25:]
     shared = [term for term in seed if any(term in other for other in others)]
-    for terms in (shared, [max(shared, key=lambda term: weight(term, seed))]):
-        index = ShardIndex(pa.record_batch({"text": texts[25:]}), statistics, len(terms))
-        assert index.scores(0)[0] == pytest.approx(sum(weight(term, seed) for term in terms))
-    index = ShardIndex(pa.record_batch({"text": texts[25:]}), statistics, 999)
+    index = ShardIndex(pa.record_batch({"text": texts[25:]}), statistics)
+    assert index.scores(0)[0] == pytest.approx(sum(weight(term, seed) for term in shared))
     expected = [sum(weight(term, other) for term in seed) for other in others]
     assert index.scores(0)[1:] == pytest.approx(expected)
 
@@ -92,6 +90,15 @@ def test_joined_frequencies_give_what_broadcast_ones_do(spark, scattered):
     assert packed(docs, max_frequent_terms=25, **options) == packed(docs, **options)
 
 
+def test_a_seed_retrieves_by_its_weakest_term_too(spark):
+    strong = " ".join(f"strong{n} strong{n}" for n in range(40))
+    unrelated = [(n, f"alone{n}") for n in range(1, 30)]
+    records = [(0, f"{strong} weak"), *unrelated, *((n, strong) for n in (30, 31)), (32, "weak")]
+    [sequence] = packed(documents(spark, records))
+    assert [piece["doc_id"] for piece in sequence["pieces"][:5]] == [0, 30, 31, 32, 1]
+    assert sequence["pieces"][3]["relevance"] > 0
+
+
 def test_tables_without_words(spark):
     assert packed(documents(spark, [])) == []
     [sequence] = packed(documents(spark, [(2, None), (1, "")]))
