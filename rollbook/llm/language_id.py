@@ -79,13 +79,14 @@ def tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_language_classifier(
-    docs: DataFrame, max_examples: int = 6000, optimiser: Ftrl = Ftrl()
+    docs: DataFrame, max_examples: int = 6000, optimiser: Ftrl = Ftrl(), epochs: int = 3
 ) -> LanguageClassifier:
     """Learn from ``text`` and ``lang``; rows without a language or without a letter teach nothing.
 
     Document frequencies are counted over all these rows. The weights and the temperature are
     fitted on at most ``max_examples`` distinct texts, drawn by hash and equally many per language,
-    of which every fifth is set aside for the temperature.
+    of which every fifth is set aside for the temperature. The others are gone through
+    ``epochs`` times.
     """
     labelled = docs.selectExpr(f"{TEXT} AS text", "CAST(lang AS STRING) AS lang")
     labelled = labelled.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
@@ -115,7 +116,8 @@ def fit_language_classifier(
         yield [weights.tobytes()], [temperature]
 
     sample = _sample(labelled, sizes, max_examples).repartition(1)
-    sample = sample.sortWithinPartitions("is_set_aside", "place", "label")
+    sample = extend(sample, epoch=f"explode(sequence(1, if(is_set_aside, 1, {epochs}), 1))")
+    sample = sample.sortWithinPartitions("is_set_aside", "epoch", "place", "label")
     weights, temperature = map_batches(sample, learn, "weights BINARY, temperature DOUBLE").first()
     weights = np.frombuffer(weights, np.float32).reshape(_FEATURES, len(languages))
     return LanguageClassifier(languages, idf, weights, temperature)

@@ -8,6 +8,7 @@ from rollbook.llm.language_id import (
     identify_languages,
     keep_identified,
     ngram_counts,
+    tf_idf,
 )
 from tests.compare import rows
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, prose
@@ -27,6 +28,13 @@ def test_unseen_texts_get_their_language_whatever_their_label_says(spark, classi
     assert [lang for _, lang in rows(found, "doc_id", "lang_pred")] == LANGUAGES * 9
 
 
+def test_the_sample_is_gone_through_three_times(spark):
+    records = [(n, prose(40, n, lang), lang) for n, lang in enumerate(sorted(SYLLABLES))]
+    fitted = fit_language_classifier(documents(spark, records))
+    examples = [Example(*tf_idf(text, fitted.idf), label) for label, text, _ in records]
+    assert np.allclose(fitted.weights, Ftrl().fit(examples * 3, *fitted.weights.shape), atol=1e-6)
+
+
 def test_only_labelled_letters_teach_and_partitions_do_not_matter(spark, classifier, scattered):
     useless = [*ODD_ROWS, (500, None, "fr"), (501, "12 ?", "fr")]
     again = fit_language_classifier(documents(spark, LABELLED + useless, 5), max_examples=60)
