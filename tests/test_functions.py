@@ -79,6 +79,13 @@ def test_white_space_is_all_of_unicodes_separators():
     assert set(text.WHITE_SPACE) == separators | set("\t\n\v\f\r\ufeff")
 
 
+def test_trimming_a_column_misses_no_padding(spark):
+    ends = ["", "x", "à", "潮", "\0", "\x7f", *text.WHITE_SPACE]
+    values = [first + middle + last for first in ends for middle in ("", "a b") for last in ends]
+    expected = {value: value.strip(text.WHITE_SPACE) or None for value in values} | {None: None}
+    assert evaluate(spark, text.trimmed_column("x"), list(expected)) == expected
+
+
 def test_name_key_agrees_with_decomposition(spark):
     letters = [c for c in map(chr, [*range(0xC0, 0x180), *range(0x400, 0x460)]) if c.isalpha()]
     expected = {c: unicodedata.normalize("NFD", c.lower())[0] for c in letters}

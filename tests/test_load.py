@@ -5,14 +5,16 @@ from datetime import date, datetime
 import pytest
 
 from rollbook.jobs.load import ROSTER_TABLES, Policy, load_files, load_grades, load_roster
+from rollbook.operators.ordering import with_file_places
 from rollbook.plans import admission
 from rollbook.plans.log import run_summaries
 from rollbook.plans.refusals import REFUSALS
 from rollbook.plans.roster import ROSTER_QUARANTINE, broken_rules, recovered_dates, usable_marks
+from rollbook.scratch import materialize
 from rollbook.sources.embedded import embedded_database
 from rollbook.sources.folders import Folder
 from rollbook.sources.jdbc_store import JdbcStore
-from rollbook.sources.journal import Journal
+from rollbook.sources.journal import Journal, as_events
 from rollbook.sources.store import StoreUnreachable
 from rollbook.tables import GRADE_BANDS, MARKS, ROSTER, STUDENTS, SUBJECTS
 from tests.brute_force import fold
@@ -235,6 +237,31 @@ def test_a_restart_logs_what_was_stored_just_before_a_stop(spark, store, journal
     assert_each_insert_is_logged_once(store, journal)
 
 
+def test_settling_sets_only_doubtful_events_apart(spark, store, journal, monkeypatch):
+    def events(outcome, *students):
+        marks = table_of(spark, MARKS, [(n, 4, 1) for n in students])
+        marks = with_file_places(materialize(marks))
+        return as_events(marks, "mark", "student_id || ':4'", f"'{outcome}'", payload=old_score)
+
+    def noting(frame):
+        copies.append(materialize(frame))
+        return copies[-1]
+
+    old_score, copies = """'{"score":1}'""", []
+    claims = events("inserted", -1, 2), events("updated", -1, 2, 3), events("dropped", 2, 3)
+    with pytest.raises(Stopped), journal.run("load") as run, run.writing(store, [MARKS], *claims):
+        fill(store, marks=[(-1, 4, 1), (2, 4, 9), (3, 5, 9)])
+        raise Stopped
+    monkeypatch.setattr("rollbook.sources.journal.materialize", noting)
+    journal.settle(store, MARKS)
+
+    doubtful = [("dropped", "3:4"), ("updated", "2:4")]
+    logged = rows(journal.events().where("entity = 'mark'"), "outcome", "record_key")
+    assert logged == sorted([*doubtful, ("inserted", "-1:4"), ("inserted", "2:4")])
+    assert rows(journal.events(), "seq") == [(seq,) for seq in range(1, 7)]
+    assert [rows(copy, "outcome", "record_key") for copy in copies] == [doubtful]
+
+
 def test_a_strict_load_names_the_first_error_and_judges_afresh_next_time(spark, store, journal):
     files = [
         [entry("1", email="nobody"), entry("2", department=""), entry("3"), entry("3")],

@@ -130,6 +130,25 @@ def test_get_or_create_keeps_stored_ids_and_numbers_new_names_in_order(spark, bo
     ]
 
 
+def test_first_mentions_are_exact_without_a_sort_of_all_mentions(spark, capsys):
+    places = [None, -(2**63), -(2**31) - 1, -1, 0, 1, 2**31 - 1, 2**31, 2**63 - 1]
+    chance = random.Random(1)
+    seen = [(*place, chance.choice("abcdefghijABCDEFGHIJ")) for place in product(places, places)]
+    expected = {name.lower(): (page, line, name) for page, line, name in reversed(seen)}
+    counts = Counter(name.lower() for *_, name in seen)
+    chance.shuffle(seen)
+    towns = Dimension("id", "name", key="key")
+    mentions = literal_rows(spark, seen, "page BIGINT, line BIGINT, seen STRING")
+    mentions = extend(mentions, key=towns.fold("seen"))
+    stored = literal_rows(spark, [], "id BIGINT, name STRING")
+    members = towns.resolve(mentions, "seen", ["page", "line"], stored)
+    assert rows(members, "key", "first_mention.*", "mentions") == [
+        (key, *expected[key], counts[key]) for key in sorted(expected)
+    ]
+    members.explain()
+    assert capsys.readouterr().out.rpartition("Aggregate(")[0].endswith("- Hash")
+
+
 def test_get_or_create_can_match_exactly(spark):
     towns = Dimension("id", "name", key="key", fold=str)
     stored = literal_rows(spark, [(1, "Art")], "id BIGINT, name STRING")
