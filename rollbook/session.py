@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent steps in it side by side."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,7 +8,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SETTINGS = {
@@ -43,6 +44,27 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for ``settings``, which jobs in the given one don't see."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
+@contextmanager
+def in_session(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """The same rows in another session of the application, without a copy of them being made."""
+    view, views = f"rows_{uuid.uuid4().hex}", spark.conf.get("spark.sql.globalTempDatabase")
+    rows.createGlobalTempView(view)
+    try:
+        yield spark.table(f"{views}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks don't leave the cluster idle.
 

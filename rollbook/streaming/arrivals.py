@@ -7,9 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.frames import extend
 from rollbook.scratch import scratch_location, scratch_scope
+from rollbook.session import in_session, session_with
 from rollbook.sources.folders import Folder
 from rollbook.tables import Table
 
+# A task keeps a file open for each of so many arrivals. Without that it sorts its rows by arrival.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """The rows that arrive in an inbox, in the table's schema.
@@ -51,7 +55,9 @@ class Replay:
         self._table = table
         self._folder = Folder(self._spark, scratch_location(self._spark))
         pending = f"{self._folder.location}/pending"
-        extend(rows, arrival=arrival).write.partitionBy("arrival").parquet(pending)
+        writer = session_with(self._spark, _OPEN_FILES)
+        with in_session(extend(rows, arrival=arrival), writer) as arrivals:
+            arrivals.write.partitionBy("arrival").parquet(pending)
 
     def __iter__(self) -> Iterator[DataFrame]:
         inbox = self._folder.new_child("inbox").location

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.jobs.load import ROSTER_TABLES, Policy, commit_roster, plan_roster, prepare
 from rollbook.jobs.publish import publish
 from rollbook.scratch import materialize
+from rollbook.session import in_session
 from rollbook.sources.journal import Journal
 from rollbook.sources.store import Store
 from rollbook.streaming.arrivals import for_each_batch
@@ -36,9 +37,8 @@ def load_continuously(
     """
 
     def load(batch: DataFrame, _: int) -> None:
-        with journal.run("load") as run:
+        with journal.run("load") as run, in_session(batch, store.spark) as rows:
             prepare(store, journal, *ROSTER_TABLES)
-            rows = materialize(batch, store.spark)
             planned = plan_roster(rows, store, Policy.QUARANTINE, date_formats)
             journal.set_aside(ADMISSIONS, planned.outcomes.where("outcome = 'inserted'"))
             commit_roster(planned, store, journal, run)

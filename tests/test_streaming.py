@@ -7,8 +7,12 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.jobs.load import plan_roster
 from rollbook.plans.roster import ROSTER_QUARANTINE
-from rollbook.streaming.arrivals import read_inbox
+from rollbook.scratch import shared_folder
+from rollbook.session import session_with
+from rollbook.streaming import continuous
+from rollbook.streaming.arrivals import Replay, read_inbox
 from rollbook.streaming.continuous import ADMISSIONS, load_continuously, publish_continuously
 from rollbook.streaming.log_monitors import HourlyEvents, PublishLag, RunActivity
 from rollbook.streaming.record_monitors import CurrentGpa, RosterQuality
@@ -89,6 +93,35 @@ def test_rosters_load_once_across_a_crash(deliver, store, journal, tmp_path, mon
     assert rows(journal.read(ROSTER_QUARANTINE), "file_id", "line_no") == [(1, 2), (2, 3)]
 
 
+def test_an_arrival_is_loaded_without_a_copy(
+    spark, deliver, store, journal, tmp_path, monkeypatch, both_routes
+):
+    def noting(roster, *arguments):
+        copies = [file for file in roster.inputFiles() if shared_folder(spark) in file]
+        planned.append((roster.sparkSession is spark, copies))
+        return plan_roster(roster, *arguments)
+
+    planned = []
+    monkeypatch.setattr(continuous, "plan_roster", noting)
+    resent = (entry("1", ("A", str(n)), file_id=n) for n in range(1, 21))
+    stream = deliver(ROSTER, numbered([*resent, entry("2", ("B", "5"))]))
+    load_continuously(stream, store, journal, str(tmp_path / "progress")).awaitTermination()
+    assert planned == [(True, [])]
+    assert rows(store.read(MARKS)) == [(1, 1, 1), (2, 2, 5)]
+
+
+def test_a_replay_delivers_every_row_and_changes_no_setting(spark, configured):
+    marks = [(n, 1, n) for n in range(10, 40)]
+    with configured({"spark.sql.shuffle.partitions": "5"}):
+        settings = spark.conf.getAll
+        replay = Replay(table_of(spark, MARKS, marks).coalesce(1), MARKS, "student_id % 10")
+        assert spark.conf.getAll == settings == session_with(spark, {}).conf.getAll
+    streams = list(replay)
+    writer = streams[-1].writeStream.format("memory").queryName("replayed")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(streams) == 10 and rows(spark.table("replayed")) == marks
+
+
 def test_a_student_who_arrives_again_is_published_once(deliver, store, report, journal, tmp_path):
     catalogue = {"departments": [(1, "Art")], "subjects": [subject(1)]}
     fill(store, **catalogue, marks=[(1, 1, 5), (2, 1, 5)], grade_bands=[band(1, 0, 9, "2.0")])
