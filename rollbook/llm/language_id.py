@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import TEXT, unwrapped, wrapped
 from rollbook.llm.ftrl import Example, Ftrl, fit_temperature, softmax
-from rollbook.llm.workers import Batches, map_batches, ship_package, text_slices, tree_fold
+from rollbook.llm.workers import Batches, map_batches, prepare_workers, text_slices, tree_fold
 from rollbook.operators.frames import extend, literal_rows, summarise
 from rollbook.scratch import materialize
 
@@ -142,7 +142,7 @@ def keep_identified(
 
 
 def _guess(spark: SparkSession, classifier: LanguageClassifier) -> Column:
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(classifier)
     fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 

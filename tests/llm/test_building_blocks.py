@@ -12,7 +12,7 @@ from rollbook.llm.corpus import texts_of
 from rollbook.llm.hashing import ABSENT, FrequentKeys, HashTable
 from rollbook.llm.tiles import united
 from rollbook.llm.words import word_hashes
-from rollbook.llm.workers import rebatched, tree_fold, whole_groups
+from rollbook.llm.workers import map_batches, rebatched, tree_fold, whole_groups
 from tests.brute_force import lowest_reachable
 from tests.compare import rows
 
@@ -88,6 +88,21 @@ def test_a_tree_fold_merges_partitions_in_order(spark):
     assert tree_fold(spark.range(0), listed, list.__add__) == []
 
 
+@pytest.mark.parametrize("own_limit, most_bytes", [(None, 4 << 20), ("1m", 1 << 20)])
+def test_long_texts_reach_workers_whole_in_small_batches(spark, own_limit, most_bytes):
+    def arrivals(batches):
+        for batch in batches:
+            yield [len(batch)], [sum(len(text.as_py()) for text in batch["text"])]
+
+    session, length = spark.newSession(), 100_000
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    texts = session.range(300, numPartitions=1).selectExpr(f"rpad(id, {length}, 'a') AS text")
+    found = rows(map_batches(texts, arrivals, "texts BIGINT, size BIGINT"))
+    assert [*map(sum, zip(*found, strict=True))] == [300, 300 * length]
+    assert max(size for _, size in found) <= most_bytes + length
+
+
 def test_invalid_utf8_reaches_workers_as_replacement_characters(spark):
     # The text is corrupted on purpose.
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
