@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rollbook.llm.arrays import Ragged, bounds_of, ranges, run_starts
+from rollbook.llm.arrays import Ragged, ranges, run_starts
 from rollbook.llm.hashing import HashTable
 from rollbook.llm.words import word_hashes
 from rollbook.llm.workers import Batches, map_batches, text_bytes, text_slices
@@ -31,16 +31,28 @@ class Postings:
     def __init__(self, rows: pa.RecordBatch):
         if len(rows) > 1 << _DOCUMENT_BITS:
             raise ValueError(f"a shard may hold {1 << _DOCUMENT_BITS} documents")
-        words = Ragged.joined([word_hashes(part["text"]) for part in text_slices([rows])])
-        # With the document in the low bits of the hash, one sort orders by both.
-        keys = words.values << _DOCUMENT_BITS | words.owners().view(np.uint64)
+        keys, self.lengths = _word_keys(rows)
         keys.sort()
-        firsts = run_starts(keys)
-        self.lengths, self.counts = words.sizes, np.diff(firsts, append=len(keys))
-        terms, documents = keys[firsts] >> _DOCUMENT_BITS, keys[firsts] % (1 << _DOCUMENT_BITS)
-        starts = run_starts(terms)
-        self.terms = terms[starts]
-        self.documents = Ragged(documents.view(np.int64), np.append(starts, len(terms)))
+        firsts = run_starts(keys).astype(np.int32)
+        keys, self.counts = keys[firsts], np.diff(firsts, append=np.int32(len(keys)))
+        documents = keys.astype(np.int32)
+        documents &= (1 << _DOCUMENT_BITS) - 1
+        keys >>= _DOCUMENT_BITS
+        starts = run_starts(keys)
+        self.terms = keys[starts]
+        self.documents = Ragged(documents, np.append(starts, len(keys)))
+
+
+def _word_keys(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A key for every word of the texts, and the number of words in each text."""
+    keys, lengths, first = [], [], 0
+    for part in text_slices([rows]):
+        words = word_hashes(part["text"])
+        # With the document in the low bits of the hash, one sort orders by both.
+        keys.append(words.values << _DOCUMENT_BITS | (first + words.owners()).view(np.uint64))
+        lengths.append(words.sizes)
+        first += len(part)
+    return np.concatenate(keys), np.concatenate(lengths)
 
 
 @dataclass(frozen=True)
@@ -67,8 +79,11 @@ class CorpusStatistics:
         holders = self.holders(lists.terms)
         idf = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
         norms = K1 * (1 - B + B * lists.lengths * (self.documents / max(self.words, 1)))
-        saturated = lists.counts * (K1 + 1) / (lists.counts + norms[lists.documents.values])
-        return (np.repeat(idf, lists.documents.sizes) * saturated).astype(np.float32)
+        weights = norms[lists.documents.values]
+        weights += lists.counts
+        np.divide(lists.counts * (K1 + 1), weights, out=weights)
+        weights *= np.repeat(idf, lists.documents.sizes)
+        return weights.astype(np.float32)
 
     def weight_sql(self) -> str:
         """The same weight, from a term's ``holders`` and ``count`` and the text's ``length``."""
@@ -112,16 +127,23 @@ class ShardIndex:
         lists = Postings(rows)
         self._lists, self._sizes = lists.documents, lists.documents.sizes
         self._weights = statistics.weights(lists)
-        terms, documents = self._lists.owners(), self._lists.values
-        shared = (self._sizes > 1)[terms]
-        by_document = np.sort(documents[shared] << 32 | terms[shared])
-        bounds = bounds_of(np.bincount(documents[shared], minlength=len(rows)))
-        self._queries = Ragged(by_document % (1 << 32), bounds)
+        self._queries = self._shared_terms(len(rows))
 
         self._is_dense = self._sizes > max(_DENSE_SHARE * len(rows), 1)
-        self._dense_rows, dense = np.cumsum(self._is_dense) - 1, self._is_dense[terms]
+        self._dense_rows = np.cumsum(self._is_dense) - 1
         self._dense = np.zeros((self._is_dense.sum(), len(rows)), np.float32)
-        self._dense[self._dense_rows[terms[dense]], documents[dense]] = self._weights[dense]
+        weights = Ragged(self._weights, self._lists.bounds)
+        for row, term in enumerate(np.flatnonzero(self._is_dense)):
+            self._dense[row, self._lists[term]] = weights[term]
+
+    def _shared_terms(self, documents: int) -> Ragged:
+        """Per document, the numbers of the terms that another one has too."""
+        is_shared = self._sizes > 1
+        keys = self._lists.values[np.repeat(is_shared, self._sizes)].astype(np.int64)
+        keys <<= 32
+        keys |= np.repeat(np.flatnonzero(is_shared).astype(np.int32), self._sizes[is_shared])
+        keys.sort()
+        return Ragged(keys.astype(np.int32), np.searchsorted(keys, np.arange(documents + 1) << 32))
 
     def scores(self, seed: int) -> np.ndarray:
         """Every document's score for the query that document ``seed`` makes."""

@@ -50,12 +50,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return hashes
 
 
+def _slot_mask(capacity: int) -> int:
+    """The bits of a hash that choose its slot, in a table that gets half full at most."""
+    return (1 << max(2 * capacity - 1, 1).bit_length()) - 1
+
+
 class HashTable:
     """An open-addressing map from up to ``capacity`` hashes to whole numbers from 0."""
 
     def __init__(self, capacity: int, value_type: type = np.int32):
         self.room = capacity
-        self._mask = (1 << max(2 * capacity - 1, 1).bit_length()) - 1
+        self._mask = _slot_mask(capacity)
         self._keys = np.zeros(self._mask + 1, np.uint64)
         self._values = np.full(self._mask + 1, ABSENT, value_type)
 
@@ -94,6 +99,44 @@ class HashTable:
             keys, values, slots = keys[~won], values[~won], (slots[~won] + 1) & self._mask
 
 
+class HashNumbering:
+    """Numbers up to ``capacity`` hashes from 0, in the order in which they are added.
+
+    The hashes lie end to end and a slot holds only a number, so an empty slot takes four bytes.
+    """
+
+    def __init__(self, capacity: int):
+        self.room, self._mask = capacity, _slot_mask(capacity)
+        self._keys = np.zeros(capacity + 1, np.uint64)
+        self._numbers = np.full(self._mask + 1, ABSENT, np.int32)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's number, or ``ABSENT``."""
+        slots = keys.view(np.int64) & self._mask
+        numbers = self._numbers.take(slots)
+        probing = np.flatnonzero((numbers != ABSENT) & (self._keys.take(numbers) != keys))
+        while len(probing):
+            slots[probing] += 1
+            numbers[probing] = found = self._numbers.take(slots[probing] & self._mask)
+            probing = probing[(found != ABSENT) & (self._keys.take(found) != keys[probing])]
+        return numbers
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Enter distinct keys that have no number yet, and return their numbers."""
+        if len(keys) > self.room:
+            raise OverflowError("the numbering is full")
+        first = len(self._keys) - 1 - self.room
+        self.room -= len(keys)
+        numbers = waiting = np.arange(first, first + len(keys), dtype=np.int32)
+        self._keys[numbers], slots = keys, keys.view(np.int64) & self._mask
+        while len(waiting):
+            free = self._numbers[slots] == ABSENT
+            self._numbers[slots[free]] = waiting[free]
+            lost = self._numbers[slots] != waiting
+            waiting, slots = waiting[lost], (slots[lost] + 1) & self._mask
+        return numbers
+
+
 @dataclass(frozen=True)
 class FrequentKeys:
     """A mergeable Misra-Gries summary: at most ``capacity`` keys, each with a count and a value.

@@ -18,7 +18,14 @@ from rollbook.llm.arrays import Ragged, bounds_of
 from rollbook.llm.bm25 import CorpusStatistics, Postings, ShardIndex, count_terms
 from rollbook.llm.corpus import texts_of
 from rollbook.llm.tokenizer import Tokenizer
-from rollbook.llm.workers import Batches, group_slices, map_batches, text_slices
+from rollbook.llm.workers import (
+    SLICE_BYTES,
+    Batches,
+    group_slices,
+    map_batches,
+    release_memory,
+    text_slices,
+)
 from rollbook.operators.frames import extend, summarise
 from rollbook.operators.skew import shuffle_partitions
 from rollbook.scratch import materialize
@@ -60,17 +67,11 @@ def pack_by_retrieval(
             next_id = shard << 32
             # A shard that came out far too large is packed in parts.
             for rows in text_slices(members, 3 * shard_bytes // 2):
-                parts = (part["text"] for part in text_slices([rows]))
-                ids = Ragged.joined([tokenizer.value.encode(part, end_id) for part in parts])
-                index = ShardIndex(rows, known)
-                order, relevance = retrieval_order(index, ids.sizes, window)
-                pieces = _pieces(rows["doc_id"].take(order), ids.sizes[order], relevance, window)
-                padding = np.full(-len(ids.values) % window, end_id, np.uint32)
-                bounds = np.arange(len(pieces) + 1) * window
-                input_ids = Ragged(np.concatenate([*(ids[row] for row in order), padding]), bounds)
-                filled = np.diff(np.minimum(bounds, len(ids.values)))
-                yield next_id + np.arange(len(pieces)), filled, input_ids.to_binary(), pieces
-                next_id += len(pieces)
+                for filled, *columns in _sequences(rows, known, tokenizer.value, end_id, window):
+                    yield next_id + np.arange(len(filled)), filled, *columns
+                    next_id += len(filled)
+                del rows
+                release_memory()
 
     dealt = _with_shards(texts, statistics, rare_terms, shards)
     dealt = dealt.repartitionById(min(shards, shuffle_partitions(docs)), "shard")
@@ -78,6 +79,25 @@ def pack_by_retrieval(
     return map_batches(dealt.sortWithinPartitions("section", "doc_id", "text"), pack, _SEQUENCES)
 
 
+def _sequences(
+    rows: pa.RecordBatch, known: CorpusStatistics, tokenizer: Tokenizer, end_id: int, window: int
+):
+    """``n_tokens``, ``input_ids`` and ``pieces`` of one shard, a slice of its windows at a time."""
+    id_type = np.min_scalar_type(max(tokenizer.size - 1, end_id))
+    encoded = (tokenizer.encode(part["text"], end_id) for part in text_slices([rows]))
+    ids = Ragged.joined([Ragged(part.values.astype(id_type), part.bounds) for part in encoded])
+    release_memory()
+    order, relevance = retrieval_order(ShardIndex(rows, known), ids.sizes, window)
+    pieces = _pieces(rows["doc_id"].take(order), ids.sizes[order], relevance, window)
+    stream, step = np.concatenate([ids[row] for row in order]), max(SLICE_BYTES // (4 * window), 1)
+    for first in range(0, len(pieces), step):
+        own = stream[first * window : (first + step) * window]
+        padded = np.append(own, np.full(-len(own) % window, end_id, np.uint32))
+        bounds = np.arange(0, len(padded) + 1, window)
+        filled = np.diff(np.minimum(bounds, len(own)))
+        yield filled, Ragged(padded, bounds).to_binary(), pieces[first : first + step]
+
+
 def retrieval_order(index: ShardIndex, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """The order in which a shard's documents fill its windows, and their scores for the seeds."""
     order, relevance = np.empty(len(sizes), np.int64), np.empty(len(sizes))

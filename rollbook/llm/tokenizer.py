@@ -9,7 +9,7 @@ import os
 from array import array
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -18,12 +18,14 @@ import sentencepiece
 import tokenizers
 
 from rollbook.llm.arrays import Ragged, bounds_of, ranges
-from rollbook.llm.hashing import ABSENT, HashTable, mix, span_hashes
+from rollbook.llm.hashing import ABSENT, HashNumbering, mix, span_hashes
 from rollbook.llm.words import is_ascii_alphanumeric
 
 _CACHED_PRE_TOKENS = 1 << 21
 _CACHED_IDS = 1 << 23
 _PRE_TOKENS_PER_TEXT = 64
+# The library's result takes many times the memory of the ids in it.
+_TEXTS_PER_CALL = 32
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,11 @@ class _JsonVocabulary:
             self._token_bytes[token["id"]] = len(token["content"].encode())
 
     def _ids(self, texts: list[str]) -> Ragged:
-        encoded = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        return _ragged([encoding.ids for encoding in encoded])
+        parts = []
+        for some in batched(texts, _TEXTS_PER_CALL):
+            encoded = self._library.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(_ragged([encoding.ids for encoding in encoded]))
+        return Ragged.joined(parts)
 
     def encode(self, pre_tokens: PreTokens) -> Ragged:
         if not self.can_be_cut:
@@ -178,7 +183,8 @@ class Tokenizer:
         return Ragged(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
     def _empty_cache(self, capacity: int) -> None:
-        self._entries, self._ids, self._bounds = HashTable(capacity), array("I"), array("i", [0])
+        self._ids, self._bounds = array("I"), array("i", [0])
+        self._entries = HashNumbering(capacity)
 
     def _cached(self, pre_tokens: PreTokens) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each pre-token's ids in the cache, which is emptied when it is full."""
@@ -190,8 +196,7 @@ class Tokenizer:
         if len(missed):
             new, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
             encoded = self._vocabulary.encode(pre_tokens.take(missed[firsts]))
-            numbers = np.arange(len(new), dtype=np.int32) + (len(self._bounds) - 1)
-            self._entries.add(new, numbers)
+            numbers = self._entries.add(new)
             self._bounds.extend((encoded.bounds[1:] + len(self._ids)).tolist())
             self._ids.frombytes(encoded.values.tobytes())
             entries[missed] = numbers[which]

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm.corpus import texts_of
-from rollbook.llm.hashing import ABSENT, FrequentKeys, HashTable
+from rollbook.llm.hashing import ABSENT, FrequentKeys, HashNumbering, HashTable
 from rollbook.llm.tiles import united
 from rollbook.llm.words import word_hashes
 from rollbook.llm.workers import map_batches, rebatched, tree_fold, whole_groups
@@ -45,6 +45,15 @@ def test_a_hash_table_finds_keys_that_crowd_one_slot():
         table.add(keys[30:], np.arange(10))
 
 
+def test_keys_that_crowd_the_last_slot_are_numbered_as_they_come():
+    keys = ~(np.arange(40, dtype=np.uint64) << 32)
+    numbering = HashNumbering(30)
+    assert [*numbering.add(keys[:10]), *numbering.add(keys[10:30])] == [*range(30)]
+    assert numbering.get(np.append(keys, np.uint64(0))).tolist() == [*range(30), *[ABSENT] * 11]
+    with pytest.raises(OverflowError):
+        numbering.add(keys[30:])
+
+
 @many
 @given(st.lists(small_numbers, min_size=1))
 def test_merged_summaries_undercount_by_no_more_than_their_error(parts):
